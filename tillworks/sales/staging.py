@@ -58,3 +58,8 @@ def stage(fact: DataFrame) -> DataFrame:
 def with_month_start(staged: DataFrame) -> DataFrame:
     """Add `sale_month_start`, the first day of the sale's month."""
     return staged.withColumn("sale_month_start", month_start("sale_date"))
+
+
+def having(staged: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which all `columns` are known. Unlike `dropna`, this reaches the scan as plain null checks."""
+    return staged.filter(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

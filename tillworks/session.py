@@ -55,6 +55,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: slower to start, but compact, prunable and of a size Spark knows."""
+    path = work_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost blocks are recomputed from their lineage."""

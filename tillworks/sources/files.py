@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -67,6 +68,25 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot rename {source} to {target}")
 
 
+class OwnFolders:
+    """The folders that one writer has made in this run, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def add(self, path: str) -> None:
+        """Note a folder that the writer has just made."""
+        self._paths.append(path)
+
+    def remove_except(self, needed: Collection[str]) -> None:
+        """Remove the noted folders that are no longer `needed`."""
+        for path in [path for path in self._paths if path not in needed]:
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._paths.remove(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, creating its folder if that is absent."""
     file_system, location = _locate(spark, path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from abc import ABC, abstractmethod
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,11 @@ class Version(NamedTuple):
     path: str
 
 
-class _VersionedTable:
+class _VersionedTable(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self._written = files.OwnFolders(spark)
 
     def versions(self) -> list[Version]:
         """The completed writes, oldest first."""
@@ -49,6 +51,25 @@ class _VersionedTable:
         """The ids of the completed loads, oldest first."""
         return [version.load_id for version in self.versions() if version.load_id != _COMPACTION]
 
+    def superseded(self) -> list[str]:
+        """The folders that only earlier states need, for a retention job to remove."""
+        versions = self.versions()
+        return [version.path for version in versions[: len(versions) - len(self._in_use(versions))]]
+
+    def drop_own_history(self, keep: int) -> None:
+        """Remove the superseded folders that this object wrote, except the last `keep` for readers under way."""
+        versions = self.versions()
+        self._written.remove_except({version.path for version in versions[-len(self._in_use(versions)) - keep :]})
+
+    @staticmethod
+    @abstractmethod
+    def _in_use(versions: list[Version]) -> list[Version]:
+        """The last of `versions`, which together make up the state after them."""
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        files.marking_completion(rows.write).parquet(version.path)
+        self._written.add(version.path)
+
     def _version(self, number: int | str, load_id: str, buckets: int | str, token: str) -> Version:
         folder = f"{int(number):08d}.{load_id}.{buckets}.{token}"
         if not _VERSION_FOLDER.fullmatch(folder):
@@ -75,7 +96,7 @@ class ReplacedTable(_VersionedTable):
     def replace(self, rows: DataFrame, load_id: str = "rebuild") -> str:
         """Make `rows` the table's content, and return the folder that holds them."""
         version = self._next_version(self.versions(), load_id)
-        files.marking_completion(rows.write).parquet(version.path)
+        self._write(rows, version)
         return version.path
 
     def read(self, after: str | None = None, schema: Schema | None = None) -> DataFrame:
@@ -87,9 +108,9 @@ class ReplacedTable(_VersionedTable):
             return literal_rows(self.spark, schema)
         raise FileNotFoundError(f"{self.path} has not been written yet")
 
-    def superseded(self) -> list[str]:
-        """The folders that only earlier states need, for a retention job to remove."""
-        return [version.path for version in self.versions()[:-1]]
+    @staticmethod
+    def _in_use(versions: list[Version]) -> list[Version]:
+        return versions[-1:]
 
 
 class KeyedTable(_VersionedTable):
@@ -136,9 +157,8 @@ class KeyedTable(_VersionedTable):
             self._write_base(batch, self._next_version(versions, load_id, self.buckets))
             return True
         version = self._next_version(versions, load_id)
-        numbered = batch.withColumn("load_number", F.lit(version.number)).hint("rebalance")
-        files.marking_completion(numbered.write).parquet(version.path)
-        if len(_in_use(versions)) > self.max_pending:
+        self._write(batch.withColumn("load_number", F.lit(version.number)).hint("rebalance"), version)
+        if len(self._in_use(versions)) > self.max_pending:
             self.compact()
         return True
 
@@ -159,13 +179,13 @@ class KeyedTable(_VersionedTable):
     def compact(self) -> None:
         """Fold the pending batches into a new base."""
         versions = self.versions()
-        if len(_in_use(versions)) > 1:
+        if len(self._in_use(versions)) > 1:
             self._write_base(self.read(), self._next_version(versions, _COMPACTION, self.buckets))
 
-    def superseded(self) -> list[str]:
-        """The folders that only earlier states need, for a retention job to remove."""
-        versions = self.versions()
-        return [version.path for version in versions[: len(versions) - len(_in_use(versions))]]
+    @staticmethod
+    def _in_use(versions: list[Version]) -> list[Version]:
+        bases = [position for position, version in enumerate(versions) if version.buckets]
+        return versions[bases[-1] :] if bases else []
 
     def _definition(self) -> dict:
         rules = {name: rule.name for name, rule in self.rules.items()}
@@ -181,7 +201,7 @@ class KeyedTable(_VersionedTable):
         """The rows after `versions`. Given `keys`, only the rows of those keys can be relied on."""
         if not versions:
             return literal_rows(self.spark, self.schema)
-        base, *pending = _in_use(versions)
+        base, *pending = self._in_use(versions)
         rows = self._read_base(base)
         if keys is not None:
             rows = rows.join(keys, self.key, "left_semi")
@@ -198,6 +218,7 @@ class KeyedTable(_VersionedTable):
         writer = files.marking_completion(rows.repartition(version.buckets, self.key).write)
         bucketed = writer.bucketBy(version.buckets, self.key).sortBy(self.key)
         bucketed.saveAsTable(_catalog_name(version), format="parquet", path=files.absolute(self.spark, version.path))
+        self._written.add(version.path)
 
     def _read_base(self, version: Version) -> DataFrame:
         """Spark takes a bucket layout only from its catalog, which need not have outlived the writing session."""
@@ -216,9 +237,3 @@ def sql_location(spark: SparkSession, path: str) -> str:
 
 def _catalog_name(version: Version) -> str:
     return f"tillworks_base_{version.token}"
-
-
-def _in_use(versions: list[Version]) -> list[Version]:
-    """The latest base and the batches after it."""
-    bases = [position for position, version in enumerate(versions) if version.buckets]
-    return versions[bases[-1] :] if bases else []
