@@ -87,18 +87,18 @@ def load_metrics(warehouse: Warehouse) -> DataFrame:
     return spark.read.schema(ddl(LOAD_METRICS)).parquet(*loads).orderBy("batch_date")
 
 
-def _load_days(warehouse: Warehouse, inbox: str, days: Iterable[date]) -> DataFrame:
+def _load_days(warehouse: Warehouse, inbox: str, days: Iterable[date], database: str | None) -> DataFrame:
     for day in days:
         load_delivery(warehouse, inbox, day)
-    rebuild_marts(warehouse)
+    rebuild_marts(warehouse, database)
     return load_metrics(warehouse)
 
 
-def run_day(warehouse: Warehouse, inbox: str, run_date: date) -> DataFrame:
-    """Run the job for one date, and return that day's metrics."""
-    return _load_days(warehouse, inbox, [run_date]).filter(F.col("batch_date") == run_date)
+def run_day(warehouse: Warehouse, inbox: str, run_date: date, database: str | None = None) -> DataFrame:
+    """Run the job for one date, and return that day's metrics. `database` is as in `rebuild_marts`."""
+    return _load_days(warehouse, inbox, [run_date], database).filter(F.col("batch_date") == run_date)
 
 
-def catch_up(warehouse: Warehouse, inbox: str) -> DataFrame:
+def catch_up(warehouse: Warehouse, inbox: str, database: str | None = None) -> DataFrame:
     """Load all waiting deliveries in order, refresh the marts once, and return the metrics of every day."""
-    return _load_days(warehouse, inbox, delivery_dates(warehouse.spark, inbox))
+    return _load_days(warehouse, inbox, delivery_dates(warehouse.spark, inbox), database)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.warehouse import Warehouse
 from tillworks.sales import summary
-from tillworks.sales.enrich import enrich
+from tillworks.sales.enrich import enrich, with_assumed_cost_ratio
 from tillworks.sales.screening import screen_extract
 from tillworks.schemas import EXTRACT
 from tillworks.session import run_together
 from tillworks.sources.csv_files import stamped
 from tillworks.sources.fallback import LoadOutcome, load_or_save
+from tillworks.sources.landing import scan_latest_extract
 from tillworks.sources.tables import publish_figures, read_declared
 
 
@@ -55,3 +56,11 @@ def load_sales(warehouse: Warehouse, sales: DataFrame, output: str, run_time: da
 def load_extract(spark: SparkSession, extract: str, warehouse: str, output: str, run_time: datetime) -> ExtractLoad:
     """Load the Parquet extract at `extract`. Loading it again changes only the stored `processed_at`."""
     return load_sales(Warehouse(spark, warehouse), read_declared(spark, extract, EXTRACT), output, run_time)
+
+
+def load_landed_extract(
+    spark: SparkSession, landing: str, warehouse: str, output: str, run_time: datetime
+) -> ExtractLoad:
+    """Load the newest CSV extract of a landing folder. It reports no costs, so those are assumed."""
+    sales = scan_latest_extract(spark, landing, quarantine=f"{output}/{stamped('landing', run_time)}")
+    return load_sales(Warehouse(spark, warehouse), with_assumed_cost_ratio(sales.drop("file_name")), output, run_time)

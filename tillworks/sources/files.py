@@ -36,6 +36,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file, as opposed to a folder or nothing."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The entries of a folder in code-point order of their names; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
