@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillworks.functions.reuse import built_once
+
 _WORD_BREAK = "| "
 
 
+@built_once
 def clean_id(name: str) -> Column:
     """An identifier without outer spaces, in upper case."""
     return F.upper(F.trim(name))
@@ -24,15 +25,16 @@ def title_case(text: Column) -> Column:
     return F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
 
 
-def clean_label(name: str, usual: Iterable[str] = ()) -> Column:
+@built_once
+def clean_label(name: str, usual: tuple[str, ...] = ()) -> Column:
     """A label without outer spaces, in title case.
 
-    The `usual` spellings are cleaned once, while the query is planned, and then only looked up. They make
-    the cleaning cheaper and never change its result.
+    The `usual` spellings, single lines without outer spaces, are cleaned while the query is planned and then
+    only looked up. They make the cleaning cheaper and do not change its result.
     """
     cleaned = title_case(F.trim(name))
-    spellings = [F.lit(label) for label in usual]
-    if not spellings:
+    if not usual:
         return cleaned
-    known = F.map_from_arrays(F.array(*spellings), F.array(*(title_case(F.trim(text)) for text in spellings)))
+    spellings = F.lit("\n".join(usual))
+    known = F.map_from_arrays(F.split(spellings, "\n"), F.split(title_case(spellings), "\n"))
     return F.coalesce(F.try_element_at(known, name), cleaned)

@@ -3,16 +3,14 @@
 A wide basket is not expanded into its pairs. It becomes a hub: one more node that holds the mean of its
 members, which takes two links per member and gives exactly the same scores.
 
-The unknown of an item is its score divided by its total weight. The links are symmetric, so the iteration has
-real eigenvalues and Chebyshev acceleration applies (Golub and Varga, 1961). That needs about a quarter of the
-steps of the power method, at one shuffle per step.
+The value of an item's node is its score divided by its total weight. The weights are symmetric, so the iteration
+has real eigenvalues and Chebyshev acceleration applies (Golub and Varga, 1961). That takes about a quarter of
+the steps that the power method can need.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +18,25 @@ from pyspark.sql import functions as F
 from tillworks.functions.bits import bit_of, word_of
 from tillworks.operators.baskets import NARROW_ITEMS, narrow_pair_counts, wide_baskets
 from tillworks.operators.reshape import union_all
-from tillworks.session import materialized
+from tillworks.session import cached, checkpointed, materialized, shuffle_partitions
 
-_STEPS_PER_CHECKPOINT = 8
-_MOST_STEPS = 1000
+# The values of up to this many nodes are broadcast to the links, which saves all shuffles of a step.
+BROADCAST_NODES = 1_000_000
 
-_LINK = ("node", "is_hub", "target", "target_is_hub", "factor", "base")
+_STEPS_PER_CHECKPOINT = 6
+_MOST_STEPS = 1200
 
 
 def _items(edges: DataFrame, spokes: DataFrame) -> DataFrame:
-    """Each linked `item` with its total `weight`, its number of `hubs` and its number of distinct `partners`."""
-    hub_words = spokes.groupBy("basket", word_of("item").alias("word")).agg(F.bit_or(bit_of("item")).alias("bits"))
+    """Each linked `item` with its total `weight`, its number of `hubs` and its number of distinct `partners`.
+
+    The partners that an item has directly and through its hubs overlap, so they are united as sets of bits.
+    """
     direct = edges.select("item", word_of("partner").alias("word"), bit_of("partner").alias("bits"), "baskets")
+    hub_words = spokes.groupBy("hub", word_of("item").alias("word")).agg(F.bit_or(bit_of("item")).alias("bits"))
     own_bit = F.when(F.col("word") == word_of("item"), bit_of("item")).otherwise(0)
     others = F.col("bits").bitwiseXOR(own_bit)
-    through_hubs = spokes.join(hub_words, "basket").select(
+    through_hubs = spokes.join(hub_words, "hub").select(
         "item", "word", others.alias("bits"), F.bit_count(others).alias("baskets"), (own_bit != 0).alias("is_own")
     )
     words = direct.unionByName(through_hubs, allowMissingColumns=True).groupBy("item", "word")
@@ -46,75 +48,71 @@ def _items(edges: DataFrame, spokes: DataFrame) -> DataFrame:
     return united.groupBy("item").agg(*(F.sum(name).alias(name) for name in ("weight", "hubs", "partners")))
 
 
-def _links(edges: DataFrame, spokes: DataFrame, items: DataFrame, wide: DataFrame, damping: float) -> DataFrame:
+def _links(edges: DataFrame, spokes: DataFrame, items: DataFrame, damping: float) -> DataFrame:
     """The terms of `target = base + sum(factor * node)`. Only a node's link to itself has a `base`."""
-    item, hub, no_base = F.lit(False), F.lit(True), F.lit(None).cast("double")
-    scaled = items.select("item", (1 / (F.col("weight") + damping * F.col("hubs"))).alias("scale"))
-    scale, size = F.col("scale"), F.col("size")
+    scale, size, no_base = F.col("scale"), F.col("size"), F.lit(None).cast("double")
+    targets = items.select("item", "node", 1 / (F.col("weight") + damping * F.col("hubs")))
+    targets = targets.toDF("item", "target", "scale")
+    numbered_edges = edges.join(targets, "item").join(items.select(F.col("item").alias("partner"), "node"), "partner")
+    numbered_spokes = spokes.join(targets, "item")
     links = [
-        edges.join(scaled, "item").select("partner", item, "item", item, damping * scale * F.col("baskets"), no_base),
-        spokes.join(scaled, "item").select("basket", hub, "item", item, damping * scale * size, no_base),
-        spokes.select("item", item, "basket", hub, 1 / size, no_base),
-        scaled.select("item", item, "item", item, F.lit(0.0), (1 - damping) * scale),
-        wide.select("basket", hub, "basket", hub, F.lit(0.0), F.lit(0.0)),
+        numbered_edges.select("node", "target", damping * scale * F.col("baskets"), no_base),
+        numbered_spokes.select("hub", "target", damping * scale * size, no_base),
+        numbered_spokes.select("target", "hub", 1 / size, no_base),
+        targets.select("target", "target", F.lit(0.0), (1 - damping) * scale),
+        spokes.select("hub").distinct().select("hub", "hub", F.lit(0.0), F.lit(0.0)),
     ]
-    return union_all(link.toDF(*_LINK) for link in links)
-
+    return union_all(link.toDF("node", "target", "factor", "base") for link in links)
 
-def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - spectral_radius**2 * weight / 4)
-        yield weight
 
-
-def _step(state: DataFrame, links: DataFrame, weight: float) -> DataFrame:
+def _step(state: DataFrame, links: DataFrame, spectral_radius: float) -> DataFrame:
     """One accelerated step. A node's own history arrives over its link to itself, so the state is read once."""
-    received = state.join(links, ["node", "is_hub"]).groupBy("target", "target_is_hub")
-    sums = received.agg(
-        F.expr("sum(factor * value) + max(base) AS plain"),
-        F.expr("max(nvl2(base, value, NULL)) AS value"),
-        F.expr("max(nvl2(base, before, NULL)) AS before"),
-    )
+    history = (F.expr(f"max(nvl2(base, {name}, NULL)) AS {name}") for name in ("value", "before", "boost"))
+    sums = links.join(state, "node").groupBy("target").agg(F.expr("max(base) + sum(factor * value) AS plain"), *history)
     return sums.selectExpr(
         "target AS node",
-        "target_is_hub AS is_hub",
-        f"before + {weight!r}D * (plain - before) AS value",
+        "nvl2(before, before + boost * (plain - before), plain) AS value",
         "value AS before",
+        f"1 / (1 - {spectral_radius**2 / 4!r}D * boost) AS boost",
     )
 
 
-def _solve(links: DataFrame, spectral_radius: float, tolerance: float) -> DataFrame:
-    state = links.filter(F.col("base").isNotNull()).selectExpr("node", "is_hub", "base AS value", "base AS before")
-    weights = _chebyshev_weights(spectral_radius)
+def _solve(links: DataFrame, spectral_radius: float, tolerance: float, broadcast_nodes: int) -> DataFrame:
+    """The `value` of every `node`."""
+    state = links.filter("base IS NOT NULL").selectExpr("node", "base AS value", "double(NULL) AS before", "2D AS boost")
+    is_small = state.count() <= broadcast_nodes
     for _ in range(_MOST_STEPS // _STEPS_PER_CHECKPOINT):
-        for weight in islice(weights, _STEPS_PER_CHECKPOINT):
-            state = _step(state, links, weight)
-        state = materialized(state)
-        if state.filter(F.abs(F.col("value") - F.col("before")) > tolerance * F.col("value")).isEmpty():
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            state = _step(F.broadcast(state) if is_small else state, links, spectral_radius)
+        state = checkpointed(state)
+        if not state.filter(F.abs(F.col("value") - F.col("before")) > tolerance * F.col("value")).count():
             return state
     raise ArithmeticError(f"The scores did not settle within {_MOST_STEPS} steps")
 
 
 def basket_centrality(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, narrow_items: int = NARROW_ITEMS
+    members: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-8,
+    narrow_items: int = NARROW_ITEMS,
+    broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
     """The number of `partners` and the `centrality` of each `item` with a partner; the centralities sum to 1.
 
-    `members` has distinct rows of whole-number `basket` and `item` ids. The iteration ends when no value changes
+    `members` has distinct rows of a `basket` and a whole-number `item`. The iteration ends when no value changes
     by more than the relative `tolerance`.
     """
     wide = wide_baskets(members, narrow_items)
-    spokes = materialized(members.join(wide, "basket"))
     both_ways = "inline(array(struct(a AS item, b AS partner), struct(b AS item, a AS partner)))"
     edges = materialized(narrow_pair_counts(members, wide).selectExpr(both_ways, "baskets"))
-    items = materialized(_items(edges, spokes))
-    links = materialized(_links(edges, spokes, items, wide, damping))
+    hubs = materialized(wide.withColumn("hub", -1 - F.monotonically_increasing_id()))
+    spokes = materialized(members.join(hubs, "basket"))
+    items = materialized(_items(edges, spokes).withColumn("node", F.monotonically_increasing_id()))
 
     # Through a hub, one damping takes two steps, and a member gets a little of its own value back.
-    via_hub = math.sqrt(damping * (narrow_items + 1) / (narrow_items + damping))
-    state = _solve(links, damping if wide.isEmpty() else via_hub, tolerance)
-    values = state.filter(~F.col("is_hub")).select(F.col("node").alias("item"), "value")
+    through_hub = math.sqrt(damping * (narrow_items + 1) / (narrow_items + damping))
+    by_target = _links(edges, spokes, items, damping).repartition(shuffle_partitions(members.sparkSession), "target")
+    with cached(by_target) as links:
+        values = _solve(links, damping if hubs.isEmpty() else through_hub, tolerance, broadcast_nodes)
     centrality = F.col("value") * F.col("weight") / items.agg(F.count("*")).scalar()
-    return items.join(values, "item").select("item", "partners", centrality.alias("centrality"))
+    return items.join(values, "node").select("item", "partners", centrality.alias("centrality"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import percentage
+from tillworks.functions.reuse import built_once
 
 
 def largest_first(totals: DataFrame, measure: str, key: str) -> DataFrame:
@@ -28,6 +29,7 @@ def leaderboard(totals: DataFrame, measure: str, key: str, size: int, rank: str)
     return largest_first(totals, measure, key).limit(size).select(position(measure, key).alias(rank), "*")
 
 
+@built_once
 def share_of_total(measure: str, scale: int) -> Column:
     """Window: each row's `measure` as a percentage of that of all rows."""
     return percentage(measure, F.sum(measure).over(Window.partitionBy()), scale)

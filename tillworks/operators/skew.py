@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate that has one row per `key`, without sending a hot key to a single task.
 
-    This is the skew-safe form of a window over `key`. Adaptive execution broadcasts the aggregate if it is
-    measured to be small, and otherwise splits the oversized partitions of `rows`. It can split them only when
-    both sides come straight from a shuffle, so the aggregate must give up the partitioning that it has.
+    This is the skew-safe form of a window over `key`, so null is a key like any other. Adaptive execution
+    broadcasts the aggregate if it is measured to be small, and otherwise splits the oversized partitions of
+    `rows`. It can split them only if both sides come straight from a shuffle, so the aggregate is made to give up
+    the partitioning that it has.
     """
-    return rows.join(per_key.hint("rebalance"), list(key), how)
+    renamed = {name: f"_key_{name}" for name in key}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(per_key.withColumnsRenamed(renamed).hint("rebalance"), same_key, how).drop(*renamed.values())

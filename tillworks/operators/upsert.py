@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.reuse import built_once
+
 
 class Rule(NamedTuple):
     """How a column combines a stored with an incoming value, and the aggregate that does so for many."""
@@ -44,27 +46,29 @@ def _match(stored: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame
     return stored.alias("stored").join(batch.alias("batch"), F.col(f"stored.{key}") == F.col(f"batch.{key}"), how)
 
 
-def _merged(columns: list[str], key: str, rules: Rules) -> list[Column]:
+@built_once
+def _merged(name: str, key: str, rule: Rule) -> Column:
+    stored, incoming = F.col(f"stored.{name}"), F.col(f"batch.{name}")
     is_new, is_untouched = F.isnull(f"stored.{key}"), F.isnull(f"batch.{key}")
-    merged = []
-    for name in columns:
-        stored, incoming = F.col(f"stored.{name}"), F.col(f"batch.{name}")
-        combined = rules.get(name, KEEP).combine(stored, incoming)
-        merged.append(F.when(is_new, incoming).when(is_untouched, stored).otherwise(combined).alias(name))
-    return merged
+    return F.when(is_new, incoming).when(is_untouched, stored).otherwise(rule.combine(stored, incoming)).alias(name)
+
+
+@built_once
+def _leaving_or_entering(name: str, key: str, rule: Rule) -> Column:
+    return F.when(F.col("sign") < 0, F.col(f"stored.{name}")).otherwise(_merged(name, key, rule)).alias(name)
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: str, rules: Rules) -> DataFrame:
     """The table after the batch."""
-    return _match(stored, batch, key, "full").select(*_merged(stored.columns, key, rules))
+    columns = (_merged(name, key, rules.get(name, KEEP)) for name in stored.columns)
+    return _match(stored, batch, key, "full").select(*columns)
 
 
 def upsert_changes(stored: DataFrame, batch: DataFrame, key: str, rules: Rules) -> DataFrame:
     """What the batch changes: rows that leave the table have `sign` -1, and rows that enter it have 1."""
-    leaving = F.struct(*(f"stored.{name}" for name in stored.columns), F.lit(-1).alias("sign"))
-    entering = F.struct(*_merged(stored.columns, key, rules), F.lit(1).alias("sign"))
-    both = _match(stored, batch, key, "right").select(F.inline(F.array(leaving, entering)))
-    return both.filter(F.col(key).isNotNull())
+    columns = (_leaving_or_entering(name, key, rules.get(name, KEEP)) for name in stored.columns)
+    signs = F.when(F.isnull(f"stored.{key}"), F.lit([1])).otherwise(F.lit([-1, 1]))
+    return _match(stored, batch, key, "right").withColumn("sign", F.explode(signs)).select(*columns, "sign")
 
 
 def collapse(batches: DataFrame, key: str, order: str, rules: Rules) -> DataFrame:

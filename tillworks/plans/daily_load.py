@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,18 +55,35 @@ def _delivery_figures(screened: DataFrame) -> DataFrame:
     )
 
 
+def _table_figures(changes: DataFrame) -> DataFrame:
+    sign = F.col("sign")
+    return changes.agg(
+        sum_or_zero(sign).alias("inserted_rows"),
+        F.count_if(sign < 0).alias("updated_rows"),
+        exact_total(sign * F.col("net_revenue_ghs")).alias("net_change"),
+    )
+
+
+def _stored_net_before(warehouse: Warehouse, load_id: str) -> Decimal:
+    """The table's net revenue before a load. The table is summed only if the load before has no metrics."""
+    spark, folder, loads = warehouse.spark, warehouse.path(METRICS_TABLE), warehouse.fact.load_ids()
+    if loads[0] == load_id:
+        return Decimal(0)
+    previous = loads[loads.index(load_id) - 1]
+    if previous in files.completed_folders(spark, folder):
+        return spark.read.schema(ddl(LOAD_METRICS)).parquet(f"{folder}/{previous}").first().stored_net_revenue_ghs
+    return warehouse.fact.read(after=previous).agg(exact_total("net_revenue_ghs")).first()[0]
+
+
 def _measure(warehouse: Warehouse, screened: DataFrame, day: date) -> DataFrame:
-    fact, load_id = warehouse.fact, delivery_load_id(day)
-    growth = sum_or_zero("sign").alias("inserted_rows"), F.count_if(F.col("sign") < 0).alias("updated_rows")
-    stored_net = exact_total("net_revenue_ghs").alias("stored_net_revenue_ghs")
+    load_id = delivery_load_id(day)
     measurements = [
-        lambda: _delivery_figures(screened).first(),
-        lambda: fact.changes(load_id).agg(*growth).first(),
-        lambda: fact.read(after=load_id).agg(stored_net).first(),
+        lambda: _delivery_figures(screened).first().asDict(),
+        lambda: _table_figures(warehouse.fact.changes(load_id)).first().asDict(),
+        lambda: _stored_net_before(warehouse, load_id),
     ]
-    figures = {"batch_date": day}
-    for row in run_together(warehouse.spark, measurements):
-        figures |= row.asDict()
+    delivered, changed, net_before = run_together(warehouse.spark, measurements)
+    figures = delivered | changed | {"batch_date": day, "stored_net_revenue_ghs": net_before + changed["net_change"]}
     return literal_rows(warehouse.spark, LOAD_METRICS, [[figures[name] for name in LOAD_METRICS]])
 
 

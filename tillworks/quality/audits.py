@@ -74,7 +74,7 @@ def sample_per_store(sales: DataFrame, size: int = 20, seed: int = 42) -> DataFr
     cleaned = with_clean_ids(sales).select("transaction_id", "store_id", "sale_timestamp")
     by_lot = Window.partitionBy("store_id").orderBy(Draws(seed, "transaction_id").bits("audit"), "transaction_id")
     drawn = cleaned.withColumn("lot", F.row_number().over(by_lot)).filter(F.col("lot") <= size)
-    stores = cleaned.groupBy(F.col("store_id").alias("store")).agg(F.count("*").alias("store_rows"))
+    stores = cleaned.groupBy("store_id").agg(F.count("*").alias("store_rows"))
     weight = F.col("store_rows") / F.least("store_rows", F.lit(size))
-    sized = drawn.join(stores, F.col("store_id").eqNullSafe(F.col("store")))
+    sized = join_per_key(drawn, stores, ["store_id"])
     return sized.select(*cleaned.columns, "store_rows", weight.alias("sample_weight"))

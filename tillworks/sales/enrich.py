@@ -11,6 +11,7 @@ from tillworks.functions import pricing
 from tillworks.functions.dates import day_name, time_literal
 from tillworks.functions.draws import Draws
 from tillworks.functions.money import finite
+from tillworks.functions.reuse import built_once
 from tillworks.schemas import FACT_SALES
 
 # The range of cost, as a fraction of net revenue, that is assumed where a source does not report it.
@@ -24,55 +25,59 @@ def with_assumed_cost_ratio(sales: DataFrame) -> DataFrame:
     return sales.withColumn("cost_ratio", Draws(0, "transaction_id").uniform("cost", *ASSUMED_COST_RATIO))
 
 
-def with_missing_as_null(rows: DataFrame) -> DataFrame:
-    """Turn NaN and the infinities into null; Spark would rank NaN above every number."""
-    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+@built_once
+def _finite_values(*names: str) -> dict[str, Column]:
+    return {name: finite(name) for name in names}
 
 
-def with_calendar(sales: DataFrame) -> DataFrame:
-    """Add the calendar parts of `sale_timestamp`."""
+@built_once
+def _calendar() -> dict[str, Column]:
     day = F.col("sale_timestamp").cast("date")
-    return sales.withColumns(
-        {
-            "sale_date": day,
-            "sale_month": F.month(day),
-            "sale_quarter": F.quarter(day),
-            "sale_year": F.year(day),
-            "sale_hour": F.hour("sale_timestamp"),
-            "day_of_week": day_name(day),
-            "is_weekend": F.coalesce(F.weekday(day) >= _SATURDAY, F.lit(False)),
-        }
-    )
-
-
-def with_revenue(sales: DataFrame) -> DataFrame:
-    """Add gross revenue, the discount given and net revenue. `discount_pct` is a fraction."""
-    gross = F.col("gross_revenue_ghs")
-    return (
-        sales.withColumn("gross_revenue_ghs", pricing.times(F.col("unit_price_ghs"), F.col("quantity")))
-        .withColumn("discount_amount_ghs", pricing.times(gross, F.col("discount_pct")))
-        .withColumn("net_revenue_ghs", pricing.less(gross, F.col("discount_amount_ghs")))
-    )
-
-
-def with_profit(sales: DataFrame) -> DataFrame:
-    """Add cost, which is `cost_ratio` of net revenue, and the profit that remains."""
-    net = F.col("net_revenue_ghs")
-    costed = sales.withColumn("cost_ghs", pricing.times(net, F.col("cost_ratio")))
-    return costed.withColumn("gross_profit_ghs", pricing.less(net, F.col("cost_ghs")))
-
-
-def with_ratings(sales: DataFrame) -> DataFrame:
-    """Add the profit margin, the high-value and discount flags, and the revenue tier."""
-    net = F.col("net_revenue_ghs")
-    return sales.withColumns(
+    return {
+        "sale_date": day,
+        "sale_month": F.month(day),
+        "sale_quarter": F.quarter(day),
+        "sale_year": F.year(day),
+        "sale_hour": F.hour("sale_timestamp"),
+        "day_of_week": day_name(day),
+        "is_weekend": F.coalesce(F.weekday(day) >= _SATURDAY, F.lit(False)),
+    }
+
+
+@built_once
+def _pricing_steps() -> list[dict[str, Column]]:
+    gross, net = F.col("gross_revenue_ghs"), F.col("net_revenue_ghs")
+    return [
+        {"gross_revenue_ghs": pricing.times(F.col("unit_price_ghs"), F.col("quantity"))},
+        {"discount_amount_ghs": pricing.times(gross, F.col("discount_pct"))},
+        {"net_revenue_ghs": pricing.less(gross, F.col("discount_amount_ghs"))},
+        {"cost_ghs": pricing.times(net, F.col("cost_ratio"))},
+        {"gross_profit_ghs": pricing.less(net, F.col("cost_ghs"))},
         {
             "profit_margin_pct": pricing.profit_margin(F.col("gross_profit_ghs"), net),
             "is_high_value": pricing.is_high_value(net),
             "is_discounted": pricing.is_discounted(F.col("discount_pct")),
             "revenue_tier": pricing.revenue_tier(net),
-        }
-    )
+        },
+    ]
+
+
+def with_missing_as_null(rows: DataFrame) -> DataFrame:
+    """Turn NaN and the infinities into null; Spark would rank NaN above every number."""
+    return rows.withColumns(_finite_values(*(name for name, kind in rows.dtypes if kind == "double")))
+
+
+def with_calendar(sales: DataFrame) -> DataFrame:
+    """Add the calendar parts of `sale_timestamp`."""
+    return sales.withColumns(_calendar())
+
+
+def with_amounts(sales: DataFrame) -> DataFrame:
+    """Add revenue, discount, cost, profit, margin, flags and tier. `discount_pct` and `cost_ratio` are fractions."""
+    priced = with_missing_as_null(sales)
+    for step in _pricing_steps():
+        priced = priced.withColumns(step)
+    return priced
 
 
 def with_fact_columns(sales: DataFrame, run_time: datetime | Column) -> DataFrame:
@@ -80,7 +85,7 @@ def with_fact_columns(sales: DataFrame, run_time: datetime | Column) -> DataFram
 
     The run time is an argument rather than the clock, so that every action and retry sees the same value.
     """
-    derived = with_ratings(with_profit(with_revenue(with_calendar(with_missing_as_null(sales)))))
+    derived = with_calendar(with_amounts(sales))
     stamp = time_literal(run_time) if isinstance(run_time, datetime) else run_time
     return derived.withColumn("processed_at", stamp)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_name
 from tillworks.functions.money import exact_mean, exact_sum, two_places
+from tillworks.functions.reuse import built_once
 from tillworks.operators.ranking import largest_first, share_of_total
 
 NET_REVENUE = "total_net_revenue_ghs"
@@ -36,9 +37,14 @@ MEASURES: dict[str, Callable[[], Column]] = {
 }
 
 
+@built_once
+def _measure(name: str) -> Column:
+    return MEASURES[name]().alias(name)
+
+
 def measures(*names: str) -> list[Column]:
     """The named aggregates over staged sales."""
-    return [MEASURES[name]().alias(name) for name in names]
+    return [_measure(name) for name in names]
 
 
 def with_revenue_share(totals: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import nightly_run_of, nightly_run_time
+from tillworks.operators.evaluation import split_generated_code
 from tillworks.operators.ranking import largest_first, leaderboard
 from tillworks.sales import history, marts, staging, summary
 from tillworks.sales.enrich import enrich, with_calendar, with_fact_columns
@@ -32,7 +33,7 @@ def staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging model in the types in which the warehouse publishes it."""
-    return staging.stage(in_storage_types(enrich_transactions(spark, data_dir)))
+    return staging.stage(split_generated_code(in_storage_types(enrich_transactions(spark, data_dir))))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

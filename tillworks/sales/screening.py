@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import nightly_run_of
 from tillworks.functions.money import from_cents, to_cents, two_places
+from tillworks.functions.reuse import built_once
+from tillworks.operators.evaluation import split_generated_code, with_column_once
 from tillworks.operators.skew import join_per_key
 from tillworks.sales.enrich import with_fact_columns, with_missing_as_null
 from tillworks.schemas import EXTRACT, FACT_SALES, split_type
@@ -37,7 +39,9 @@ def screen_keys(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """
     key = [*within, KEY]
     distinct = with_missing_as_null(sales).groupBy(*sales.columns).agg(F.count("*").alias("copies"))
-    contested = distinct.groupBy(*key).agg((F.count("*") > 1).alias("contested")).filter("contested")
+    # Asking through `copies` lets both sides of the join share the shuffle that finds the distinct rows.
+    has_differing_rows = F.sum("copies") > F.max("copies")
+    contested = distinct.groupBy(*key).agg(has_differing_rows.alias("contested")).filter("contested")
     reason = F.when(F.col(KEY).isNull(), NULL_KEY).when(F.col("contested"), REPEATED_KEY)
     return join_per_key(distinct, contested, key, "left").withColumn("reason", reason).drop("contested")
 
@@ -56,12 +60,16 @@ def _columns_of(kind: str) -> list[str]:
     return [name for name, sql_type in FACT_SALES.items() if split_type(sql_type)[0] == kind]
 
 
-def screen_limits(screened: DataFrame) -> DataFrame:
-    """Also mark the enriched rows with a text or number that its fact column cannot hold."""
+@built_once
+def _broken_limit() -> Column:
     too_long = reduce(or_, (_exceeds(name) for name in _columns_of("varchar") if name in EXTRACT))
     out_of_range = reduce(or_, map(_exceeds, ["quantity", *_columns_of("decimal")]))
-    broken_limit = F.when(too_long, TEXT_TOO_LONG).when(out_of_range, NUMBER_OUT_OF_RANGE)
-    return screened.withColumn("reason", F.coalesce("reason", broken_limit))
+    return F.when(too_long, TEXT_TOO_LONG).when(out_of_range, NUMBER_OUT_OF_RANGE)
+
+
+def screen_limits(screened: DataFrame) -> DataFrame:
+    """Also mark the enriched rows with a text or number that its fact column cannot hold."""
+    return with_column_once(screened, "reason", F.coalesce("reason", _broken_limit()))
 
 
 def screen_batch(sales: DataFrame, run_time: datetime) -> DataFrame:
@@ -97,10 +105,15 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.filter(F.col("reason").isNotNull()).drop(*derived)
 
 
-def in_storage_types(enriched: DataFrame) -> DataFrame:
-    """The 31 fact columns in the types of the table. A number beyond its limit becomes null, not an error."""
+@built_once
+def _stored_numbers() -> dict[str, Column]:
     stored = {name: F.col(name).try_cast("smallint") for name in _columns_of("smallint")}
     for name in _columns_of("decimal"):
         cents = to_cents(two_places(name) if name in EXTRACT else name)
         stored[name] = F.when(~_exceeds(name), from_cents(cents, split_type(FACT_SALES[name])[1]))
-    return enriched.withColumns(stored).selectExpr(*FACT_SALES)
+    return stored
+
+
+def in_storage_types(enriched: DataFrame) -> DataFrame:
+    """The 31 fact columns in the types of the table. A number beyond its limit becomes null, not an error."""
+    return split_generated_code(enriched).withColumns(_stored_numbers()).selectExpr(*FACT_SALES)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_start
+from tillworks.functions.reuse import built_once
 from tillworks.functions.text import clean_id, clean_label
 from tillworks.vocabulary import SALE_LABELS
 
@@ -32,14 +33,17 @@ def with_clean_ids(sales: DataFrame) -> DataFrame:
 
 def with_clean_labels(sales: DataFrame) -> DataFrame:
     """Trim and title-case the labels."""
-    return sales.withColumns({name: clean_label(name, SALE_LABELS.get(name, ())) for name in LABEL_COLUMNS})
+    usual = {name: tuple(SALE_LABELS.get(name, ())) for name in LABEL_COLUMNS}
+    return sales.withColumns({name: clean_label(name, spellings) for name, spellings in usual.items()})
 
 
+@built_once
 def quarter_label(quarter: str) -> Column:
     """`Q1` to `Q4`. Undated sales are reported with the last quarter."""
     return F.concat(F.lit("Q"), F.coalesce(quarter, F.lit(4)))
 
 
+@built_once
 def time_of_day(hour: str) -> Column:
     """The part of the trading day. Undated sales are reported with the night."""
     parts = (F.when(F.col(hour).between(*hours), part) for part, hours in DAY_PARTS.items())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import parse_time
 from tillworks.functions.money import finite
+from tillworks.operators.evaluation import with_column_once
 from tillworks.operators.reshape import union_all
 from tillworks.schemas import SALE, ddl, literal_rows
 from tillworks.sources import files
@@ -60,8 +61,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     as_text = F.from_csv(text, ddl(dict.fromkeys(SALE, "string")), _FIELD_OPTIONS)
     typed = {name: _typed(F.col(name), sql_type) for name, sql_type in SALE.items() if sql_type != "string"}
     readable = (F.col(name).isNull() | value.isNotNull() for name, value in typed.items())
-    # `inline` keeps a later filter from being pushed below the parser, which would then run once per field.
-    fields = lines.filter(~text.isin("", _HEADER)).select("file_name", text, F.inline(F.array(as_text)))
+    records = with_column_once(lines.filter(~text.isin("", _HEADER)), "fields", as_text)
+    fields = records.select("file_name", text, "fields.*")
     checked = fields.withColumns(typed | {"well_formed": reduce(and_, readable, text.rlike(_RECORD))})
     return checked.withColumns({name: finite(name) for name in SALE if SALE[name] == "double"})
 

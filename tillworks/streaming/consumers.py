@@ -65,6 +65,7 @@ class UniqueEvents(AppendingConsumer):
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
 
     def transform(self, taken: DataFrame) -> DataFrame:

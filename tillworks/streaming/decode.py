@@ -1,19 +1,21 @@
 """Strict decoding of topic messages into sale events. No message can stop the stream.
 
-Spark's JSON readers are lenient: they turn numbers into text, hide which field was wrong and ignore whatever
-follows the first value. So fields are parsed as variants, which keep their JSON type, and are checked one by one.
+Spark's JSON parser is too lenient on its own: it takes any value for text, and ignores whatever follows the first
+object. Both gaps are closed here.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import ISO_TIME, parse_time
-from tillworks.functions.money import finite
+from tillworks.functions.reuse import built_once
+from tillworks.operators.evaluation import with_column_once
+from tillworks.sales.enrich import with_missing_as_null
 from tillworks.schemas import SALE_EVENTS, ddl
 
 # The event columns that go by another name in JSON.
@@ -24,33 +26,45 @@ NOT_AN_OBJECT = "not_an_object"
 NO_EVENT_ID = "no_event_id"
 BAD_FIELD = "bad_field"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_VARIANT_TYPES = {"string": "STRING", "timestamp_ntz": "STRING", "int": "BIGINT", "boolean": "BOOLEAN"}
+# The parser fills `unreadable` if a number or a flag is of another type.
+_FIELDS = {name: SALE_EVENTS[name] for name in SALE_EVENTS if name not in JSON_NAMES} | {
+    "timestamp": "string",
+    "unreadable": "string",
+}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 
-def _with_fields(messages: DataFrame) -> DataFrame:
-    """Add the struct `fields`, which is null unless the payload is exactly one JSON object.
+def _with_object_check(messages: DataFrame) -> DataFrame:
+    """Add `is_one_object`, which says whether the payload is exactly one JSON object.
 
-    The payload is parsed as the first element of an array whose second is the payload's hash. That element comes
-    out in its place only if the payload is complete and nothing follows it.
+    It is parsed as the first element of an array whose second holds the payload's hash. That element comes out in
+    its place only if the payload is complete and nothing follows it.
     """
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal, F.lit("}]"))
-    fields = {JSON_NAMES.get(name, name): "variant" for name in SALE_EVENTS} | {"_seal": "string"}
-    elements = F.from_json(sealed, f"array<struct<{ddl(fields)}>>", _STRICT_JSON)
-    # `explode` keeps a later filter from being pushed below the parser, which would then run once per field.
-    parsed = messages.withColumn("fields", F.explode(F.array(elements)))
-    return parsed.withColumn("fields", F.when(F.get("fields", 1)["_seal"] == seal, F.get("fields", 0)))
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal, F.lit("}]"))
+    parsed = with_column_once(messages, "elements", F.from_json(sealed, "array<struct<seal: string>>", _STRICT))
+    is_sealed = F.get("elements", 1)["seal"].eqNullSafe(seal)
+    return parsed.withColumn("is_one_object", F.get("elements", 0).isNotNull() & is_sealed)
 
 
-def _typed(field: Column, json_type: Column, sql_type: str) -> Column:
-    """The field's value, or null if it is not one of `sql_type`."""
-    if sql_type == "double":
-        fits = json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL")
-    else:
-        fits = json_type == _VARIANT_TYPES[sql_type]
-    value = parse_time(field.try_cast("string"), ISO_TIME) if sql_type == "timestamp_ntz" else field.try_cast(sql_type)
-    return F.when(fits, value)
+def _is_not_a_string(name: str) -> Column:
+    """Whether a text field was another JSON value. Only text that looks like one is parsed again to find out."""
+    as_variant = F.from_json("payload", f"{name} variant", _STRICT)[name]
+    looks_otherwise = F.col(name).rlike(r"\A(?:[-0-9{\[]|true\z|false\z)")
+    return F.when(looks_otherwise, ~F.schema_of_variant(as_variant).eqNullSafe("STRING")).otherwise(False)
+
+
+@built_once
+def _reason() -> Column:
+    texts = [name for name, sql_type in SALE_EVENTS.items() if sql_type == "string" and name != "event_id"]
+    has_bad_time = F.col("timestamp").isNotNull() & F.col("event_timestamp").isNull()
+    has_bad_field = reduce(or_, map(_is_not_a_string, texts), F.col("unreadable").isNotNull() | has_bad_time)
+    return (
+        F.when(F.coalesce("payload", F.lit("")) == "", EMPTY)
+        .when(~F.col("is_one_object"), NOT_AN_OBJECT)
+        .when(F.col("event_id").isNull() | _is_not_a_string("event_id"), NO_EVENT_ID)
+        .when(has_bad_field, BAD_FIELD)
+    )
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -58,17 +72,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
     A valid event is one JSON object with a string id, whose other known fields are absent, null or of their type.
     """
-    values, readable = {}, []
-    for name, sql_type in SALE_EVENTS.items():
-        field = F.col(f"fields.{JSON_NAMES.get(name, name)}")
-        json_type = F.schema_of_variant(field)
-        values[name] = _typed(field, json_type, sql_type)
-        readable.append(F.col(name).isNotNull() | field.isNull() | F.is_variant_null(field))
-    reason = (
-        F.when(F.coalesce("payload", F.lit("")) == "", EMPTY)
-        .when(F.col("fields").isNull(), NOT_AN_OBJECT)
-        .when(F.col("event_id").isNull(), NO_EVENT_ID)
-        .when(~reduce(and_, readable), BAD_FIELD)
-    )
-    amounts = {name: finite(name) for name, sql_type in SALE_EVENTS.items() if sql_type == "double"}
-    return _with_fields(messages).withColumns(values).withColumns(amounts | {"reason": reason}).drop("fields")
+    parsed = with_column_once(_with_object_check(messages), "fields", F.from_json("payload", ddl(_FIELDS), _STRICT))
+    typed = parsed.select("*", "fields.*").withColumn("event_timestamp", parse_time(F.col("timestamp"), ISO_TIME))
+    judged = with_column_once(with_missing_as_null(typed), "reason", _reason())
+    return judged.selectExpr(*messages.columns, *SALE_EVENTS, "reason")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.money import ROW_PRECISION, from_cents, to_cents
 from tillworks.operators.upsert import ADD, GREATEST, LEAST
-from tillworks.sales.enrich import with_missing_as_null, with_revenue
+from tillworks.sales.enrich import with_amounts
 from tillworks.sales.screening import KEY
 from tillworks.session import cached
 from tillworks.sources.stored import KeyedTable
@@ -51,7 +51,7 @@ class DeliveredSales(Consumer):
         load_id = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}_{batch_id}"
         with cached(rows):
             rows.filter(F.col(KEY).isNull()).write.mode("overwrite").parquet(f"{self.output}/quarantine/{load_id}")
-            priced = with_revenue(with_missing_as_null(rows.filter(F.col(KEY).isNotNull())))
+            priced = with_amounts(rows.filter(F.col(KEY).isNotNull()))
             sales = priced.groupBy(KEY).agg(
                 F.max(F.struct("batch_date", to_cents("net_revenue_ghs").alias("net_cents"))).alias("latest"),
                 F.min("batch_date").alias("first_batch_date"),
