@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,6 +61,33 @@ def event(event_id, **changes):
     } | changes
 
 
+def order_book():
+    """A made-up order system: two completed orders, one of them without lines, a returned and a pending one."""
+    return {
+        "customers": [{"customer_id": 1, "first_name": "Made", "last_name": "Up"}],
+        "products": [(1, "Kettle", "Electronics", 100.0, 60.0, 5)],
+        "salespersons": [{"salesperson_id": number, "full_name": "Made Up"} for number in (1, 2)],
+        "sales_orders": [
+            (1, 1, 1, "2024-02-01 10:00:00", "Completed", "Cash", "Volta"),
+            (2, 9, 2, "2024-01-01 10:00:00", "Completed", "Card", "Ashanti"),
+            (3, 1, 1, "2024-03-01 10:00:00", "Returned", "Cash", "Volta"),
+            (4, 1, 1, "2024-03-01 10:00:00", "Pending", "Cash", "Volta"),
+        ],
+        "order_items": [
+            (1, 1, 1, 2, 100.0, 10.0),
+            (2, 1, 9, 1, 0.5, 5.0),
+            (3, 1, 9, -1, 0.5, 5.0),
+            (4, 3, 1, 1, 100.0, 0.0),
+            (5, 4, 1, 1, 100.0, 0.0),
+        ],
+    }
+
+
+def failing(rows):
+    """The rows, but with an error as soon as a task reads them, as if the job had been stopped mid-write."""
+    return rows.filter(F.when(F.rand() < 2, F.raise_error("stopped on purpose")).isNull())
+
+
 def _arrow_table(schema, rows):
     struct = StructType.fromDDL(schema if isinstance(schema, str) else ddl(schema))
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]

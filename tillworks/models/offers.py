@@ -41,9 +41,8 @@ def _tastes(purchases: DataFrame, seed: int) -> tuple[DataFrame, int]:
     if taste_count < 2:
         return profiles.select("customer_id", "bought", F.lit(0).alias("taste")), 1
     hashing = HashingTF(numFeatures=_PROFILE_SLOTS, binary=True, inputCol="slots", outputCol="features")
-    clustering = KMeans(
-        k=taste_count, distanceMeasure="cosine", initMode="random", maxIter=10, predictionCol="taste", seed=seed
-    )
+    clustering = KMeans(k=taste_count, distanceMeasure="cosine", predictionCol="taste", seed=seed)
+    clustering.setParams(solver="row", initMode="random", maxIter=10)
     vectors = hashing.transform(profiles)
     tastes = clustering.fit(vectors).transform(vectors).select("customer_id", "bought", "taste")
     return materialized(tastes), taste_count

@@ -26,7 +26,8 @@ def customer_segments(staged: DataFrame, segments: int = 5, starts: int = 4, see
     scaled = ((x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(measures, moments))
     points = activity.withColumn("features", array_to_vector(F.array(*scaled)))
     with cached(points.select("features")) as features:
-        settings = {"k": segments, "predictionCol": "segment", "initSteps": 4, "maxIter": 50, "tol": 0.01}
+        # The default solver fails when there are fewer distinct points than segments.
+        settings = {"k": segments, "predictionCol": "segment", "solver": "row", "initSteps": 4, "maxIter": 50, "tol": 0.01}
         fits = [partial(KMeans(seed=seed + start, **settings).fit, features) for start in range(starts)]
         best = min(run_together(staged.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -6,9 +6,12 @@ retry a day, even after later days, without losing or doubling a sale.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from datetime import date
 from decimal import Decimal
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from tillworks.plans.mart_refresh import rebuild_marts
 from tillworks.plans.warehouse import Warehouse
 from tillworks.sales.screening import screen_batch
 from tillworks.schemas import Schema, ddl, literal_rows
-from tillworks.session import cached, run_together
+from tillworks.session import CONCURRENT_ACTIONS, cached, run_together
 from tillworks.sources import files
 from tillworks.sources.inbox import delivery_dates, read_delivery
 
@@ -64,50 +67,69 @@ def _table_figures(changes: DataFrame) -> DataFrame:
     )
 
 
+def _recorded_loads(warehouse: Warehouse) -> set[str]:
+    return files.completed_folders(warehouse.spark, warehouse.path(METRICS_TABLE))
+
+
+def _read_metrics(warehouse: Warehouse, load_ids: Iterable[str]) -> DataFrame:
+    folders = (f"{warehouse.path(METRICS_TABLE)}/{load_id}" for load_id in load_ids)
+    return warehouse.spark.read.schema(ddl(LOAD_METRICS)).parquet(*folders)
+
+
 def _stored_net_before(warehouse: Warehouse, load_id: str) -> Decimal:
     """The table's net revenue before a load. The table is summed only if the load before has no metrics."""
-    spark, folder, loads = warehouse.spark, warehouse.path(METRICS_TABLE), warehouse.fact.load_ids()
+    loads = warehouse.fact.load_ids()
     if loads[0] == load_id:
         return Decimal(0)
     previous = loads[loads.index(load_id) - 1]
-    if previous in files.completed_folders(spark, folder):
-        return spark.read.schema(ddl(LOAD_METRICS)).parquet(f"{folder}/{previous}").first().stored_net_revenue_ghs
+    if previous in _recorded_loads(warehouse):
+        return _read_metrics(warehouse, [previous]).first().stored_net_revenue_ghs
     return warehouse.fact.read(after=previous).agg(exact_total("net_revenue_ghs")).first()[0]
 
 
-def _measure(warehouse: Warehouse, screened: DataFrame, day: date) -> DataFrame:
+def _record(warehouse: Warehouse, day: date, figures: dict) -> None:
     load_id = delivery_load_id(day)
-    measurements = [
-        lambda: _delivery_figures(screened).first().asDict(),
-        lambda: _table_figures(warehouse.fact.changes(load_id)).first().asDict(),
-        lambda: _stored_net_before(warehouse, load_id),
-    ]
-    delivered, changed, net_before = run_together(warehouse.spark, measurements)
-    figures = delivered | changed | {"batch_date": day, "stored_net_revenue_ghs": net_before + changed["net_change"]}
-    return literal_rows(warehouse.spark, LOAD_METRICS, [[figures[name] for name in LOAD_METRICS]])
-
-
-def load_delivery(warehouse: Warehouse, inbox: str, day: date) -> None:
-    """Screen and upsert one day's delivery. Its metrics are written last, and so mark the day as done."""
-    spark, load_id, metrics_folder = warehouse.spark, delivery_load_id(day), warehouse.path(METRICS_TABLE)
-    if load_id in files.completed_folders(spark, metrics_folder):
-        return
-    with cached(screen_batch(read_delivery(spark, inbox, day), nightly_run_time(day))) as screened:
-        warehouse.load(screened, load_id)
-        metrics = _measure(warehouse, screened, day)
-    files.marking_completion(metrics.write).mode("overwrite").parquet(f"{metrics_folder}/{load_id}")
+    stored_net = _stored_net_before(warehouse, load_id) + figures["net_change"]
+    figures = figures | {"batch_date": day, "stored_net_revenue_ghs": stored_net}
+    metrics = literal_rows(warehouse.spark, LOAD_METRICS, [[figures[name] for name in LOAD_METRICS]])
+    files.marking_completion(metrics.write).mode("overwrite").parquet(f"{warehouse.path(METRICS_TABLE)}/{load_id}")
+
+
+def _load_together(warehouse: Warehouse, inbox: str, days: Sequence[date]) -> None:
+    """The days are screened and measured side by side, but committed and recorded one after the other."""
+    spark = warehouse.spark
+
+    def inspect(day: date) -> tuple[DataFrame, dict]:
+        rows = caches.enter_context(cached(screen_batch(read_delivery(spark, inbox, day), nightly_run_time(day))))
+        warehouse.quarantine(rows, delivery_load_id(day))
+        return rows, _delivery_figures(rows).first().asDict()
+
+    def measure(day: date) -> dict:
+        return _table_figures(warehouse.fact.changes(delivery_load_id(day))).first().asDict()
+
+    with ExitStack() as caches:
+        screened, delivered = zip(*run_together(spark, [partial(inspect, day) for day in days]), strict=True)
+        for day, rows in zip(days, screened, strict=True):
+            warehouse.upsert(rows, delivery_load_id(day))
+    changed = run_together(spark, [partial(measure, day) for day in days])
+    for day, of_delivery, of_table in zip(days, delivered, changed, strict=True):
+        _record(warehouse, day, of_delivery | of_table)
+
+
+def load_deliveries(warehouse: Warehouse, inbox: str, days: Iterable[date]) -> None:
+    """Screen and upsert the deliveries in order of date. A day's metrics are written last, and mark it as done."""
+    done = _recorded_loads(warehouse)
+    for some_days in batched(sorted(day for day in days if delivery_load_id(day) not in done), CONCURRENT_ACTIONS):
+        _load_together(warehouse, inbox, some_days)
 
 
 def load_metrics(warehouse: Warehouse) -> DataFrame:
     """One row of metrics per delivery that has been loaded."""
-    spark, folder = warehouse.spark, warehouse.path(METRICS_TABLE)
-    loads = [f"{folder}/{load_id}" for load_id in files.completed_folders(spark, folder)]
-    return spark.read.schema(ddl(LOAD_METRICS)).parquet(*loads).orderBy("batch_date")
+    return _read_metrics(warehouse, _recorded_loads(warehouse)).orderBy("batch_date")
 
 
 def _load_days(warehouse: Warehouse, inbox: str, days: Iterable[date], database: str | None) -> DataFrame:
-    for day in days:
-        load_delivery(warehouse, inbox, day)
+    load_deliveries(warehouse, inbox, days)
     rebuild_marts(warehouse, database)
     return load_metrics(warehouse)
 

@@ -34,7 +34,9 @@ def store_extract(warehouse: Warehouse, sales: DataFrame, run_time: datetime) ->
     An extract is about as large as the table, so it is folded in at once rather than merged on every read.
     """
     warehouse.fact.create_if_absent()
-    warehouse.load(screen_extract(sales, run_time), f"{stamped('extract', run_time)}_{uuid.uuid4().hex[:8]}")
+    screened, load_id = screen_extract(sales, run_time), f"{stamped('extract', run_time)}_{uuid.uuid4().hex[:8]}"
+    warehouse.quarantine(screened, load_id)
+    warehouse.upsert(screened, load_id)
     warehouse.fact.compact()
 
 

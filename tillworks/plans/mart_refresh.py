@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -12,10 +13,10 @@ from tillworks.functions.money import exact_total, grand_total, sum_or_zero
 from tillworks.operators.reshape import union_named
 from tillworks.plans.warehouse import STAGING_VIEW, Warehouse
 from tillworks.quality.rules import staging_findings
-from tillworks.sales.marts import MARTS, NET_REVENUE
+from tillworks.sales.marts import MART_INPUTS, MARTS, NET_REVENUE
 from tillworks.schemas import literal_rows
-from tillworks.session import run_together
-from tillworks.sources.stored import sql_location
+from tillworks.session import cached, run_together
+from tillworks.sources.files import sql_location
 
 
 class StagingVerdict(NamedTuple):
@@ -43,21 +44,24 @@ def rebuild_marts(warehouse: Warehouse, database: str | None = None) -> DataFram
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
-    def rebuild(name: str) -> None:
-        mart = MARTS[name](staged)
+    def rebuild(name: str, sales: DataFrame) -> None:
+        mart = MARTS[name](sales)
         folder = warehouse.derived(name).replace(mart)
         spark.read.schema(mart.schema).parquet(folder).createOrReplaceTempView(name)
         if database:
             _point_catalog_table_at(spark, f"`{database}`.{name}", folder)
 
-    run_together(spark, [partial(rebuild, name) for name in MARTS])
-    return _model_totals(spark)
+    # Pending batches are merged once for all marts. Without any, each mart is best off reading its own columns.
+    shared = cached if warehouse.fact.pending_batches() else nullcontext
+    with shared(staged.selectExpr(*MART_INPUTS)) as inputs:
+        run_together(spark, [partial(rebuild, name, inputs) for name in MARTS])
+    return _model_totals(warehouse)
 
 
-def _model_totals(spark: SparkSession) -> DataFrame:
+def _model_totals(warehouse: Warehouse) -> DataFrame:
     def totals(name: str) -> DataFrame:
         is_view = name == STAGING_VIEW
-        return spark.table(name).agg(
+        return warehouse.table(name).agg(
             F.lit("view" if is_view else "table").alias("materialized_as"),
             F.count("*").alias("row_count"),
             (F.count("*") if is_view else sum_or_zero("total_transactions")).alias("total_transactions"),

@@ -7,6 +7,10 @@ leaves a month. Only rows that the load touches are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from tillworks.operators.upsert import ADD, composite_key
 from tillworks.plans.warehouse import Warehouse
 from tillworks.sales.staging import valid_sales, with_clean_ids, with_month_start
 from tillworks.schemas import Schema
+from tillworks.session import CONCURRENT_ACTIONS, checkpointed, run_together
 from tillworks.sources.stored import KeyedTable
 
 MONTHLY_TOTALS: Schema = {
@@ -55,6 +60,17 @@ def _month_movements(ledger_changes: DataFrame) -> DataFrame:
     )
 
 
+def _movements(
+    table: KeyedTable, loads: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """The summarised changes of several loads, worked out side by side."""
+
+    def of_load(load_id: str) -> DataFrame:
+        return checkpointed(summarise(table.changes(load_id)))
+
+    return dict(zip(loads, run_together(table.spark, [partial(of_load, load_id) for load_id in loads]), strict=True))
+
+
 class MonthlyTotals:
     """Sales, distinct customers and net revenue per month of a warehouse's staged sales."""
 
@@ -67,10 +83,12 @@ class MonthlyTotals:
     def refresh(self) -> None:
         """Apply the loads of the fact table that the totals lack. Months that they do not touch are carried over."""
         applied = set(self._totals.load_ids())
-        for load_id in self._fact.load_ids():
-            if load_id not in applied:
-                self._ledger.upsert(_ledger_movements(self._fact.changes(load_id)), load_id)
-                self._totals.replace(self._moved_by(_month_movements(self._ledger.changes(load_id))), load_id)
+        waiting = [load_id for load_id in self._fact.load_ids() if load_id not in applied]
+        for loads in batched(waiting, CONCURRENT_ACTIONS):
+            for load_id, moved in _movements(self._fact, loads, _ledger_movements).items():
+                self._ledger.upsert(moved, load_id)
+            for load_id, moved in _movements(self._ledger, loads, _month_movements).items():
+                self._totals.replace(self._moved_by(moved), load_id)
 
     def read(self, after: str | None = None) -> DataFrame:
         """The totals now, or right `after` a load."""

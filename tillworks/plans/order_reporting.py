@@ -14,7 +14,7 @@ from tillworks.orders import facts, reports
 from tillworks.quality.rules import ORDER_TABLES, foreign_key_findings
 from tillworks.schemas import FACT_ITEMS, FACT_ORDERS
 from tillworks.session import cached, run_together
-from tillworks.sources.csv_files import WHOLE_SECONDS, export_csv, latest_snapshot, read_csv, stamped
+from tillworks.sources.csv_files import QUOTED_EMPTY_TEXT, WHOLE_SECONDS, export_csv, latest_snapshot, read_csv, stamped
 from tillworks.sources.tables import publish_figures, read_table
 
 logger = logging.getLogger(__name__)
@@ -59,15 +59,15 @@ class OrderReports(NamedTuple):
     figures: dict[str, DataFrame]
 
 
-def _export(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    return read_csv(rows.sparkSession, export_csv(rows, folder, name, WHOLE_SECONDS), dict(rows.dtypes))
+def _export(rows: DataFrame, folder: str, name: str, options: dict[str, str]) -> DataFrame:
+    return read_csv(rows.sparkSession, export_csv(rows, folder, name, options), dict(rows.dtypes))
 
 
 def export_report(report: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace one CSV export, under the headers that its readers expect, and return it as read back."""
     headers = EXPORT_HEADERS[name].split(",")
     columns = (F.col(_REPORT_COLUMNS.get(header, header)).alias(header) for header in headers)
-    return _export(report.select(*columns), folder, name)
+    return _export(report.select(*columns), folder, name, WHOLE_SECONDS)
 
 
 def publish_snapshots(spark: SparkSession, source: str, folder: str, run_time: datetime) -> OrderSnapshots:
@@ -78,9 +78,13 @@ def publish_snapshots(spark: SparkSession, source: str, folder: str, run_time: d
     tables = {name: read_table(spark, source, name) for name in ORDER_TABLES}
     items, products = tables["order_items"], tables["products"]
     orders = facts.fact_orders(tables["sales_orders"], items, products, tables["salespersons"])
+
+    def snapshot(prefix: str, rows: DataFrame) -> DataFrame:
+        return _export(rows, folder, stamped(prefix, run_time), WHOLE_SECONDS | QUOTED_EMPTY_TEXT)
+
     steps = [
-        lambda: _export(facts.fact_items(items, products), folder, stamped(ITEM_SNAPSHOT, run_time)),
-        lambda: _export(orders, folder, stamped(ORDER_SNAPSHOT, run_time)),
+        lambda: snapshot(ITEM_SNAPSHOT, facts.fact_items(items, products)),
+        lambda: snapshot(ORDER_SNAPSHOT, orders),
         lambda: publish_figures(foreign_key_findings(tables), folder, stamped("foreign_keys", run_time)),
     ]
     return OrderSnapshots(*run_together(spark, steps))

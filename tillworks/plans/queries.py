@@ -27,7 +27,7 @@ from tillworks.sales.enrich import enrich
 from tillworks.sales.queries import EXTRACT_RUN_TIME, enrich_transactions, staged_sales
 from tillworks.sales.screening import KEY, accepted, in_storage_types, screen_delivery_keys, screen_limits
 from tillworks.schemas import literal_rows
-from tillworks.session import cached, checkpointed, run_together, work_folder
+from tillworks.session import checkpointed, run_together, work_folder
 from tillworks.sources.csv_files import read_csv, stamped
 from tillworks.sources.database import Database, embedded_database
 from tillworks.sources.fallback import WAREHOUSE
@@ -103,13 +103,14 @@ def _load_without_limits(
     warehouse = _new_warehouse(spark, update_columns=update_columns, fact_schema=dict(extract.dtypes))
 
     def screen_deliveries() -> dict[date, DataFrame]:
-        with cached(screen_delivery_keys(_deliveries(spark, data_dir))) as screened:
-            warehouse.quarantine(screened, "deliveries")
-            return hand_over(accepted(screened), work_folder(spark, "inbox"))
+        screened, inbox = screen_delivery_keys(_deliveries(spark, data_dir)), work_folder(spark, "inbox")
+        per_day = hand_over(screened, inbox)
+        warehouse.quarantine(spark.read.schema(screened.schema).parquet(inbox), "deliveries")
+        return per_day
 
     _, batches = run_together(spark, [partial(warehouse.fact.upsert, extract, "extract"), screen_deliveries])
     for day, batch in batches.items():
-        warehouse.fact.upsert(batch, daily_load.delivery_load_id(day))
+        warehouse.fact.upsert(accepted(batch), daily_load.delivery_load_id(day))
     return warehouse, list(batches)
 
 

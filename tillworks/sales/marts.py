@@ -14,6 +14,13 @@ from tillworks.operators.ranking import largest_first, share_of_total
 
 NET_REVENUE = "total_net_revenue_ghs"
 
+# The columns of the staging model that the marts read.
+MART_INPUTS = (
+    *("sale_year", "sale_month", "quarter_label", "category", "region", "channel", "payment_method"),
+    *("customer_id", "product_id", "is_weekend", "is_high_value", "is_discounted", "quantity", "unit_price_ghs"),
+    *("gross_revenue_ghs", "discount_amount_ghs", "net_revenue_ghs", "gross_profit_ghs", "profit_margin_pct"),
+)
+
 # Labels are compared in their staged spelling, in which `MoMo` has become `Momo`.
 MEASURES: dict[str, Callable[[], Column]] = {
     "total_transactions": lambda: F.count("*"),

@@ -65,5 +65,5 @@ def with_month_start(staged: DataFrame) -> DataFrame:
 
 
 def having(staged: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which all `columns` are known. Unlike `dropna`, this reaches the scan as plain null checks."""
+    """The rows in which all `columns` are known. Unlike `dropna`, this is a filter that a scan can take over."""
     return staged.filter(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

@@ -1,11 +1,12 @@
 """CSV exports and stamped snapshots that read back as they were written.
 
-Text keeps its outer spaces, quotes and line breaks; only empty text comes back as null. An export is a folder
-of part files, each with the header, so that its size is not limited by one task.
+Text keeps its outer spaces, quotes and line breaks. An export is a folder of part files, each with the header, so
+that its size is not limited by one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from fnmatch import fnmatchcase
 
@@ -14,31 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.schemas import Schema, ddl
 from tillworks.sources import files
 
-WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
-MICROSECONDS = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-
-CSV_OPTIONS = {
+# In this dialect, empty text and null are both an empty field, which is read as null.
+PLAIN_CSV = {
     "header": "true",
     "escape": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
-    "timestampNTZFormat": MICROSECONDS,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# Changes to that dialect for a writer; `read_csv` understands both.
+WHOLE_SECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+QUOTED_EMPTY_TEXT = {"emptyValue": '""'}
+
+# The reader turns an empty field into this text and this text into null. Its default, "", would take `""` along.
+_NULL_MARK = "\0null\0"
+
 
-def export_csv(rows: DataFrame, folder: str, name: str, time_format: str = MICROSECONDS) -> str:
+def export_csv(rows: DataFrame, folder: str, name: str, options: Mapping[str, str] | None = None) -> str:
     """Write `<folder>/<name>.csv` in place of an earlier export of that name, and return its path."""
     path = f"{folder}/{name}.csv"
-    writer = files.marking_completion(rows.write).options(**CSV_OPTIONS | {"timestampNTZFormat": time_format})
-    writer.mode("overwrite").csv(path)
+    files.marking_completion(rows.write).options(**PLAIN_CSV | dict(options or {})).mode("overwrite").csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read an export. A header or a value that does not fit `schema` is an error."""
-    reader = spark.read.schema(ddl(schema)).options(**CSV_OPTIONS)
+    reader = spark.read.schema(ddl(schema)).options(**PLAIN_CSV, nullValue=_NULL_MARK)
     return reader.csv(files.literal_path(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 

@@ -31,6 +31,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def sql_location(spark: SparkSession, path: str) -> str:
+    """A folder as the SQL literal for a catalog table's location."""
+    return "'" + re.sub(r"(['\\])", r"\\\1", absolute(spark, path)) + "'"
+
+
 def literal_path(path: str) -> str:
     """The pattern that matches only `path`, for readers that would otherwise expand its wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))

@@ -54,22 +54,17 @@ class _VersionedTable(ABC):
     def superseded(self) -> list[str]:
         """The folders that only earlier states need, for a retention job to remove."""
         versions = self.versions()
-        return [version.path for version in versions[: len(versions) - len(self._in_use(versions))]]
+        return [version.path for version in versions[: -len(self._in_use(versions))]]
 
     def drop_own_history(self, keep: int) -> None:
         """Remove the superseded folders that this object wrote, except the last `keep` for readers under way."""
         versions = self.versions()
         self._written.remove_except({version.path for version in versions[-len(self._in_use(versions)) - keep :]})
 
-    @staticmethod
     @abstractmethod
-    def _in_use(versions: list[Version]) -> list[Version]:
+    def _in_use(self, versions: list[Version]) -> list[Version]:
         """The last of `versions`, which together make up the state after them."""
 
-    def _write(self, rows: DataFrame, version: Version) -> None:
-        files.marking_completion(rows.write).parquet(version.path)
-        self._written.add(version.path)
-
     def _version(self, number: int | str, load_id: str, buckets: int | str, token: str) -> Version:
         folder = f"{int(number):08d}.{load_id}.{buckets}.{token}"
         if not _VERSION_FOLDER.fullmatch(folder):
@@ -89,6 +84,10 @@ class _VersionedTable(ABC):
             raise LookupError(f"{self.path} has no load {load_id}")
         return versions[: load_ids.index(load_id) + 1]
 
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        files.marking_completion(rows.write).parquet(version.path)
+        self._written.add(version.path)
+
 
 class ReplacedTable(_VersionedTable):
     """A table that is rebuilt whole, such as a mart."""
@@ -108,17 +107,17 @@ class ReplacedTable(_VersionedTable):
             return literal_rows(self.spark, schema)
         raise FileNotFoundError(f"{self.path} has not been written yet")
 
-    @staticmethod
-    def _in_use(versions: list[Version]) -> list[Version]:
+    def _in_use(self, versions: list[Version]) -> list[Version]:
         return versions[-1:]
 
 
 class KeyedTable(_VersionedTable):
     """A table with one row per key that takes upserts at a cost proportional to the batch.
 
-    Corrections hit keys all over a table, so merging them in place would rewrite it with every load. Instead
-    the batches are stored beside a base and merged on reading, until `compact` folds them into a new base. The
-    base is bucketed and sorted by the key, so only the batches are ever shuffled for the merge.
+    Corrections hit keys all over a table, so merging them in place would rewrite it with every load. Instead the
+    first load becomes the base, and later batches are stored beside it and merged on reading. When more than
+    `max_pending` have gathered, they are folded into a new base. That one is bucketed and sorted by the key, so
+    from then on a merge shuffles only the batches.
     """
 
     def __init__(
@@ -140,58 +139,65 @@ class KeyedTable(_VersionedTable):
 
     def create_if_absent(self) -> None:
         """Record the table's columns, key and rules, or confirm that they are the recorded ones."""
-        if not self._is_defined():
+        if not self._confirm_definition():
             files.write_text(self.spark, f"{self.path}/_table.json", json.dumps(self._definition(), indent=2))
 
-    def upsert(self, batch: DataFrame, load_id: str) -> bool:
-        """Merge a batch of unique, non-null keys, whole or not at all.
-
-        Returns False, and changes nothing, if a load with this id is in the table already.
-        """
+    def upsert(self, batch: DataFrame, load_id: str) -> None:
+        """Merge a batch of unique, non-null keys, whole or not at all. A load that the table has is skipped."""
         self.create_if_absent()
         versions = self.versions()
         if any(version.load_id == load_id for version in versions):
-            return False
-        batch = in_declared_types(batch, self.schema)
-        if not versions:
-            self._write_base(batch, self._next_version(versions, load_id, self.buckets))
-            return True
+            return
         version = self._next_version(versions, load_id)
-        self._write(batch.withColumn("load_number", F.lit(version.number)).hint("rebalance"), version)
-        if len(self._in_use(versions)) > self.max_pending:
+        rows = in_declared_types(batch, self.schema)
+        if versions:
+            rows = rows.withColumn("load_number", F.lit(version.number)).hint("rebalance")
+        self._write(rows, version)
+        if self.pending_batches() > self.max_pending:
             self.compact()
-        return True
 
     def read(self, after: str | None = None) -> DataFrame:
         """The rows now, or right `after` a load."""
-        self._is_defined()
+        self._confirm_definition()
         return self._merge(self._versions_through(after))
 
     def changes(self, load_id: str) -> DataFrame:
         """The rows that a load removed (`sign` -1) and added (`sign` 1); an update is one of each."""
-        self._is_defined()
+        self._confirm_definition()
         *earlier, load = self._versions_through(load_id)
-        if load.buckets:
+        if _is_base(load):
             return self._read_base(load).withColumn("sign", F.lit(1))
+        if not earlier:
+            raise LookupError(f"{self.path} no longer holds the state before load {load_id}")
         batch = self._read_batches([load])
         return upsert_changes(self._merge(earlier, keys=batch.select(self.key)), batch, self.key, self.rules)
 
+    def pending_batches(self) -> int:
+        """The number of batches that a read has to merge."""
+        return len(self._in_use(self.versions())[1:])
+
     def compact(self) -> None:
-        """Fold the pending batches into a new base."""
-        versions = self.versions()
-        if len(self._in_use(versions)) > 1:
-            self._write_base(self.read(), self._next_version(versions, _COMPACTION, self.buckets))
+        """Fold the pending batches, if there are any, into a new base."""
+        if not self.pending_batches():
+            return
+        version = self._next_version(self.versions(), _COMPACTION, self.buckets)
+        writer = files.marking_completion(self.read().repartition(self.buckets, self.key).write)
+        bucketed = writer.bucketBy(self.buckets, self.key).sortBy(self.key).format("parquet")
+        bucketed.saveAsTable(_catalog_name(version), path=files.absolute(self.spark, version.path))
+        self._written.add(version.path)
 
-    @staticmethod
-    def _in_use(versions: list[Version]) -> list[Version]:
-        bases = [position for position, version in enumerate(versions) if version.buckets]
+    def _in_use(self, versions: list[Version]) -> list[Version]:
+        bases = [position for position, version in enumerate(versions) if _is_base(version)]
+        if versions and not bases:
+            raise LookupError(f"{self.path} no longer holds the state after load {versions[-1].load_id}")
         return versions[bases[-1] :] if bases else []
 
     def _definition(self) -> dict:
         rules = {name: rule.name for name, rule in self.rules.items()}
         return {"columns": self.schema, "key": self.key, "rules": rules}
 
-    def _is_defined(self) -> bool:
+    def _confirm_definition(self) -> bool:
+        """Whether the table exists. Reading it with other rules would give other rows, so that is an error."""
         recorded = files.read_text(self.spark, f"{self.path}/_table.json")
         if recorded and json.loads(recorded) != self._definition():
             raise ValueError(f"{self.path} was created with other columns, another key or other rules")
@@ -214,25 +220,20 @@ class KeyedTable(_VersionedTable):
             return batches.drop("load_number")
         return collapse(batches, self.key, "load_number", self.rules)
 
-    def _write_base(self, rows: DataFrame, version: Version) -> None:
-        writer = files.marking_completion(rows.repartition(version.buckets, self.key).write)
-        bucketed = writer.bucketBy(version.buckets, self.key).sortBy(self.key)
-        bucketed.saveAsTable(_catalog_name(version), format="parquet", path=files.absolute(self.spark, version.path))
-        self._written.add(version.path)
-
     def _read_base(self, version: Version) -> DataFrame:
-        """Spark takes a bucket layout only from its catalog, which need not have outlived the writing session."""
+        if not version.buckets:
+            return self.spark.read.schema(ddl(self.schema)).parquet(version.path)
+        # Spark takes a bucket layout only from its catalog, which need not have outlived the writing session.
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_catalog_name(version)} ({ddl(self.schema)}) USING parquet "
             f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {version.buckets} BUCKETS "
-            f"LOCATION {sql_location(self.spark, version.path)}"
+            f"LOCATION {files.sql_location(self.spark, version.path)}"
         )
         return self.spark.table(_catalog_name(version))
 
 
-def sql_location(spark: SparkSession, path: str) -> str:
-    """A folder as the SQL literal for a catalog table's location."""
-    return "'" + re.sub(r"(['\\])", r"\\\1", files.absolute(spark, path)) + "'"
+def _is_base(version: Version) -> bool:
+    return version.number == 1 or version.load_id == _COMPACTION
 
 
 def _catalog_name(version: Version) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.schemas import SALE_EVENTS, SALE_MESSAGES
-from tillworks.sources.csv_files import CSV_OPTIONS
+from tillworks.sources.csv_files import PLAIN_CSV
 from tillworks.streaming import metrics
 from tillworks.streaming.decode import JSON_NAMES, decode
 from tillworks.streaming.inputs import file_stream
@@ -78,7 +78,7 @@ class AlertExport(AppendingConsumer):
 
     schema = SALE_EVENTS | {"alert_date": "date"}
     file_format = "csv"
-    options = CSV_OPTIONS | {"multiLine": "true"}
+    options = PLAIN_CSV | {"multiLine": "true"}
     partition_by = ("alert_date",)
 
     def select(self, stream: DataFrame) -> DataFrame:

@@ -47,10 +47,15 @@ class DeliveredSales(Consumer):
             "deliveries",
         )
 
+    def quarantined(self) -> DataFrame:
+        """The rows without an id, each with the `load_id` of its micro-batch."""
+        return self.spark.read.parquet(f"{self.output}/quarantine")
+
     def _merge(self, rows: DataFrame, batch_id: int) -> None:
         load_id = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}_{batch_id}"
         with cached(rows):
-            rows.filter(F.col(KEY).isNull()).write.mode("overwrite").parquet(f"{self.output}/quarantine/{load_id}")
+            without_id = rows.filter(F.col(KEY).isNull())
+            without_id.write.mode("overwrite").parquet(f"{self.output}/quarantine/load_id={load_id}")
             priced = with_amounts(rows.filter(F.col(KEY).isNotNull()))
             sales = priced.groupBy(KEY).agg(
                 F.max(F.struct("batch_date", to_cents("net_revenue_ghs").alias("net_cents"))).alias("latest"),

@@ -7,16 +7,17 @@ micro-batch that is repeated after a failure writes the same values again.
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.operators.upsert import composite_key, replacing
 from tillworks.schemas import SALE_EVENTS, Schema, ddl, literal_rows
+from tillworks.session import temporary_settings
 from tillworks.sources.stored import KeyedTable, ReplacedTable
 from tillworks.streaming.progress import counted, watch
 
@@ -29,21 +30,7 @@ STATES_KEPT = 30
 SMALL_STATE_PARTITIONS = 4
 _SMALL_STATE = {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)}
 
-
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only for that moment."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 class Consumer(ABC):
@@ -76,7 +63,8 @@ class Consumer(ABC):
         taken = counted(self.select(stream))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(self.transform(taken)).option("checkpointLocation", str(checkpoint)).trigger(**trigger)
-        with _temporary_settings(stream.sparkSession, self.settings):
+        # A query copies the session's settings as it starts, so they need to hold only for that moment.
+        with _ONE_START_AT_A_TIME, temporary_settings(stream.sparkSession, self.settings):
             return writer.start()
 
     def drain(self, stream: DataFrame, checkpoint: str) -> int:
