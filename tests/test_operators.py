@@ -54,7 +54,7 @@ def test_missing_runs(spark, small_group_rows):
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
-    parts = [range(200), range(1000, 1100), range(2000, 2005), range(3000, 3002)]
+    parts = [range(-3000, 200), range(1000, 1100), range(2000, 2005), range(3000, 3002)]
     chain, star, ring = list(pairwise(parts[0])), [(1050, leaf) for leaf in parts[1]], [*pairwise(parts[2]), (2004, 2000)]
     edges = frame(spark, "a bigint, b bigint", chain + star + ring + [(3001, 3000)] * 2)
     expected = [(node, part[0], len(part)) for part in parts for node in part]

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.draws import Draws
 from tillworks.operators.skew import join_per_key
-from tillworks.session import checkpointed
+from tillworks.session import materialized
 
 
 def _merges(edges: DataFrame, step: int) -> DataFrame:
-    """For each `node` with an edge, the `root` that it merges into."""
+    """For each `node` with an edge, the `root` that it merges into.
+
+    The hashes are drawn anew only every second step. That lets a star of any size collapse in two.
+    """
     ends = F.explode(F.array("a", "b"))
     options = edges.withColumn("node", ends).withColumn("option", ends)
-    return options.groupBy("node").agg(F.min_by("option", Draws(step, "option").bits("merge")).alias("root"))
+    return options.groupBy("node").agg(F.min_by("option", Draws(step // 2, "option").bits("merge")).alias("root"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
@@ -29,15 +32,17 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` on the edges (`a`, `b`), the `smallest` node of its component and the component's `size`."""
-    edges, steps = checkpointed(edges), []
+    # Steps are written rather than checkpointed. A checkpoint keeps the size that Spark estimated for its joins,
+    # and these estimates would compound into numbers so long that planning takes minutes.
+    edges, steps = materialized(edges), []
     while not steps or not edges.isEmpty():
-        steps.append(checkpointed(_merges(edges, len(steps))))
-        edges = checkpointed(_contract(edges, steps[-1]))
+        steps.append(materialized(_merges(edges, len(steps))))
+        edges = materialized(_contract(edges, steps[-1]))
 
     roots = steps.pop()
     for merges in reversed(steps):
         followed = merges.join(roots.toDF("root", "final_root"), "root", "left")
         roots = followed.select("node", F.coalesce("final_root", "root").alias("root"))
-    roots = checkpointed(roots)
+    roots = materialized(roots)
     components = roots.groupBy("root").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     return join_per_key(roots, components, ["root"]).drop("root")
