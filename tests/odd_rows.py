@@ -36,9 +36,9 @@ def _odd_sale(pick, transaction_id):
 
 def _deliveries(pick):
     ids = [None, "", "t1", "T1 ", "T" * 21, *(f"T{number}" for number in range(0, 600, 12))]
-    faults = [{}] * 8 + [{"quantity": 40000}, {"store_id": "S12345678"}, {"product_name": "😀" * 50}, {"cost_ratio": 200.0}]
+    faults = [{"quantity": 40000}, {"store_id": "S12345678"}, {"product_name": "😀" * 50}, {"cost_ratio": 200.0}]
     days = [date(2025, 1, 2), date(2025, 1, 3), date(2025, 1, 9)]
-    rows = [_odd_sale(pick, pick(ids)) | pick(faults) | {"batch_date": day} for day in days for _ in range(40)]
+    rows = [_odd_sale(pick, pick(ids)) | pick([{}] * 8 + faults) | {"batch_date": day} for day in sorted(days * 40)]
     only_rejects = sale(None, batch_date=date(2025, 1, 5))
     same_but_for_a_space = [sale(name, batch_date=days[0]) for name in ("PAD", "PAD ")]
     return rows + rows[::7] + [only_rejects] + same_but_for_a_space
@@ -64,7 +64,8 @@ def _extract_lines(pick):
 def _events(pick):
     minutes = [None, 0, 5, 10, 15.00001, 14, 59.99999, 60, 1440]
     rows = []
-    for event_id in ["", "EVT-", "evt-4", "EVT-07", "EVT-999999999999999999", *(f"EVT-{n * n // 40}" for n in range(30, 120))]:
+    odd_ids = ["", "EVT-", "evt-4", "EVT-07", "EVT-999999999999999999"]
+    for event_id in odd_ids + [f"EVT-{number**2 // 40}" for number in range(30, 120)]:
         minute = pick(minutes)
         rows.append(
             event(
@@ -105,10 +106,13 @@ def _messages(pick):
 def _order_system(pick):
     dates = [None, "", "2024-02-30 10:15:00", "2024-3-1 10:15:00", "2024-03-10 02:30:00", "2024-11-03 01:30:00"]
     statuses = ["Completed"] * 6 + ["Returned", "Returned", "completed", "Pending", None]
-    emails, phones = [None, " ", "a@example.com", " A@example.com", "b@example.com"], [None, "none", "000", "+9 1", "(9)1"]
+    emails = [None, " ", "a@example.com", " A@example.com", "b@example.com"]
+    phones = [None, "none", "000", "+9 1", "(9)1"]
+    line_discounts = [None, INF, 0.0, 0.1, 5.0, 12.5, 100.0]
     return {
         "customers": [
-            {"customer_id": number, "first_name": "Made", "last_name": "Up", "email": pick(emails), "phone": pick(phones)}
+            {"customer_id": number, "first_name": "Made", "last_name": "Up"}
+            | {"email": pick(emails), "phone": pick(phones)}
             | {"gender": pick([None, "F", " f", "M", ""]), "age": pick([None, -1, 17, 18, 29, 120, 121])}
             for number in range(1, 13)
         ],
@@ -126,8 +130,8 @@ def _order_system(pick):
             for number in range(1, 61)
         ],
         "order_items": [
-            (number, pick([None, 99, *range(1, 50)]), pick([None, 99, -5, 1, 1, 2, 2, 3, 3, 4, 5]), pick([None, -3, 0, 1, 3]))
-            + (pick([None, NAN, 0.05, 0.1, 19.99]), pick([None, INF, 0.0, 0.1, 5.0, 12.5, 100.0]))
+            (number, pick([None, 99, *range(1, 50)]), pick([None, 99, -5, 1, 1, 2, 2, 3, 3, 4, 5]))
+            + (pick([None, -3, 0, 1, 3]), pick([None, NAN, 0.05, 0.1, 19.99]), pick(line_discounts))
             for number in range(400)
         ],
     }

@@ -1,6 +1,5 @@
 """Building small inputs and comparing results."""
 
-import inspect
 import math
 from datetime import datetime
 from pathlib import Path
@@ -159,19 +158,6 @@ def assert_matches_spec(spark, query, data_dir):
     assert_same_rows(rows_of(result), expected)
 
 
-def queries_in(*modules):
-    """The public functions of `(spark, data_dir)` that the modules define."""
-    return [
-        function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    ]
-
-
 def final_plan(result):
     """The physical plan that produced the result, after adaptive execution has settled it."""
     result.collect()

@@ -23,7 +23,8 @@ FIRST_DAY, SECOND_DAY = date(2025, 1, 2), date(2025, 1, 3)
 @pytest.fixture
 def warehouse(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
-    store_extract(warehouse, frame(spark, EXTRACT, [sale("A"), sale("B", sale_timestamp=datetime(2024, 1, 1))]), RUN_TIME)
+    sales = [sale("A"), sale("B", sale_timestamp=datetime(2024, 1, 1))]
+    store_extract(warehouse, frame(spark, EXTRACT, sales), RUN_TIME)
     return warehouse
 
 
@@ -68,7 +69,9 @@ def test_an_extract_is_saved_and_reported_when_the_warehouse_is_out_of_reach(spa
     assert rows_of(spark.read.csv(run.outcome.snapshot_path, header=True), "transaction_id") == [("A",)]
 
 
-@pytest.mark.parametrize(("owner", "step"), [(KeyedTable, "upsert"), (KeyedTable, "changes"), (ReplacedTable, "replace")])
+@pytest.mark.parametrize(
+    ("owner", "step"), [(KeyedTable, "upsert"), (KeyedTable, "changes"), (ReplacedTable, "replace")]
+)
 def test_a_day_can_be_retried_after_a_stop_at_any_step(warehouse, inbox, monkeypatch, owner, step):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(owner, step, stop)
@@ -78,7 +81,8 @@ def test_a_day_can_be_retried_after_a_stop_at_any_step(warehouse, inbox, monkeyp
     daily_load.load_deliveries(warehouse, inbox, [FIRST_DAY])
     stored = rows_of(warehouse.table(FACT_TABLE), "transaction_id", "quantity", "net_revenue_ghs")
     assert stored == [("A", 1, None), ("B", 1, 100), ("C", 1, 100), ("D", 1, 100)]
-    assert rows_of(warehouse.table("mart_sales_by_region"), "region", "total_transactions") == [("Volta", 2), ("Western", 1)]
+    regions = warehouse.table("mart_sales_by_region")
+    assert rows_of(regions, "region", "total_transactions") == [("Volta", 2), ("Western", 1)]
 
 
 def test_monthly_totals_equal_a_rebuild_even_after_a_stop(warehouse, inbox, monkeypatch):
@@ -125,8 +129,15 @@ def test_order_exports_have_their_headers_and_order(spark, tmp_path):
     published = order_reporting.run_order_reporting(spark, source, tmp_path, RUN_TIME)
     exports = {path.stem: csv_lines(path) for path in (tmp_path / "reports").glob("*.csv")}
     assert {name: lines[0] for name, lines in exports.items()} == order_reporting.EXPORT_HEADERS
-    assert exports["monthly_revenue"][1:] == ["2024,1,January,1,0.00,0.00,0.00,", "2024,2,February,1,180.00,60.00,180.00,33.3"]
-    assert exports["payment_methods"] == ["payment_method,Orders,Net_Revenue,Revenue_%", "Cash,1,180.00,100.0", "Card,1,0.00,0.0"]
+    assert exports["monthly_revenue"][1:] == [
+        "2024,1,January,1,0.00,0.00,0.00,",
+        "2024,2,February,1,180.00,60.00,180.00,33.3",
+    ]
+    assert exports["payment_methods"] == [
+        "payment_method,Orders,Net_Revenue,Revenue_%",
+        "Cash,1,180.00,100.0",
+        "Card,1,0.00,0.0",
+    ]
     assert exports["returns_analysis"][1].startswith("3,1,2024-03-01 10:00:00,2024,3,March,Returned")
     assert rows_of(published.figures["returns_summary"]) == [(1, 25, 100)]
     assert published.figures["executive_summary"].first().first_order_date == date(2024, 1, 1)

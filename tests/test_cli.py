@@ -7,7 +7,7 @@ import pytest
 from tests.support import sale, write_parquet
 from tillworks import cli
 from tillworks.schemas import EXTRACT
-from tillworks.sources.database import embedded_database
+from tillworks.sources.database import absent_database
 
 
 @pytest.fixture
@@ -28,13 +28,19 @@ def test_from_generated_data_to_marts_and_reports(run, tmp_path, capsys):
 
 
 def test_a_landed_extract_is_loaded_with_assumed_costs(run, tmp_path, capsys):
-    (tmp_path / "sales_raw_1.csv").write_text("S1,2025-01-06 08:02:00,C1,P1,Cap,Sports,Volta,Online,Cash,6.17,2,0,SP1,ST1")
+    line = "S1,2025-01-06 08:02:00,C1,P1,Cap,Sports,Volta,Online,Cash,6.17,2,0,SP1,ST1"
+    (tmp_path / "sales_raw_1.csv").write_text(line)
     assert run("load-extract @ @warehouse @output --landed") == 0
     assert "|12.34 " in capsys.readouterr().out
 
 
 def test_an_outage_has_its_own_exit_code(spark, run, tmp_path):
     write_parquet(tmp_path / "delivery.parquet", EXTRACT, [sale("A")])
-    absent = embedded_database(spark, tmp_path / "db", create=False)
+    absent = absent_database(spark)
     (tmp_path / "connection.json").write_text(json.dumps({"url": absent.url}))
     assert run("load-database @delivery.parquet @connection.json @output") == cli.SAVED_AS_SNAPSHOT
+
+
+def test_a_query_is_saved_whole(spark, run, data_root, tmp_path):
+    assert run(f"query check_foreign_keys {data_root}/sf0.001 --save @result") == 0
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 4

@@ -61,7 +61,8 @@ def test_rolling_active_customers(spark, data_dir, sales):
         (channel, day): len(set().union(*(days.get((channel, day - timedelta(back)), ()) for back in range(30))))
         for channel, day in days
     }
-    assert_close(queries.approx_rolling_active_customers(spark, data_dir), {key: len(days[key]) for key in days}, active)
+    sizes = {key: len(customers) for key, customers in days.items()}
+    assert_close(queries.approx_rolling_active_customers(spark, data_dir), sizes, active)
 
 
 def test_quantiles_are_near_their_rank(spark, data_dir, sales):

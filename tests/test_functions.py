@@ -15,7 +15,7 @@ from tillworks.functions.text import clean_id, clean_label
 
 
 def evaluate(spark, sql_type, values, expression):
-    return [row[0] for row in frame(spark, f"x {sql_type}", [(value,) for value in values]).select(expression).collect()]
+    return [row[0] for row in frame(spark, f"x {sql_type}", zip(values)).select(expression).collect()]
 
 
 def test_rounding_to_cents_equals_numpy(spark):
@@ -36,7 +36,7 @@ def test_the_largest_stored_amount_keeps_its_cents(spark):
 @pytest.mark.parametrize("scale", [1, 2, 4])
 def test_ratios_equal_exact_arithmetic(spark, scale):
     draw = random.Random(scale).randint
-    pairs = [(Decimal(draw(-limit, limit)) / 100, Decimal(draw(-40, 40))) for limit in (100, 10**14) for _ in range(300)]
+    pairs = [(Decimal(draw(-limit, limit)) / 100, Decimal(draw(-40, 40))) for limit in (100, 10**14) * 300]
     ratios = frame(spark, "a decimal(18,2), b decimal(18,2)", pairs).select(money.exact_ratio("a", "b", scale))
     with localcontext(prec=60):
         expected = [(a / b).quantize(Decimal(10) ** -scale, ROUND_HALF_UP) if b else None for a, b in pairs]
@@ -50,7 +50,8 @@ def test_a_mean_just_below_half_a_cent_goes_down(spark):
 
 def test_sums_of_nothing(spark):
     nothing = frame(spark, "x double", [(None,)])
-    assert tuple(nothing.agg(money.exact_sum("x"), money.exact_total("x"), money.exact_mean("x")).first()) == (None, 0, None)
+    sums = nothing.agg(money.exact_sum("x"), money.exact_total("x"), money.exact_mean("x"))
+    assert sums.first() == (None, 0, None)
 
 
 CLEANED_LABELS = {

@@ -14,6 +14,7 @@ from tillworks.sales.summary import top_labels
 from tillworks.schemas import SALE
 from tillworks.session import temporary_settings
 from tillworks.sources import generate, queries
+from tillworks.sources.tables import read_table
 from tillworks.vocabulary import SALE_LABELS
 
 ROWS = 25_000
@@ -90,7 +91,7 @@ def test_the_order_system_keeps_its_keys(spark, products):
 
 def test_generated_data_is_as_large_as_the_real_data(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    real_sales, real_orders = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("raw_transactions", "sales_orders"))
+    real_sales, real_orders = (read_table(spark, data_dir, name) for name in ("raw_transactions", "sales_orders"))
     assert queries.generate_transactions(spark, data_dir).count() == real_sales.count()
     orders = Counter(rows_of(queries.generate_order_tables(spark, data_dir), "order_id", "order_status"))
     assert len(orders) == real_orders.count()

@@ -63,7 +63,8 @@ def test_return_risk_ranks_and_is_calibrated(spark, data_root):
 
 
 def test_later_outcomes_do_not_affect_return_risk(spark, data_root):
-    orders, *others = (read_table(spark, data_root / "sf0.01", name) for name in ("sales_orders", "order_items", "products"))
+    names = ("sales_orders", "order_items", "products")
+    orders, *others = (read_table(spark, data_root / "sf0.01", name) for name in names)
     unsettled = F.when(F.col("order_date") >= "2024-07-01", "Pending").otherwise(F.col("order_status"))
     before, after = (
         rows_of(returns.return_risk(table, *others, queries.SCORE_RETURNS_FROM).drop("was_returned"))

@@ -25,7 +25,8 @@ from tillworks.session import temporary_settings
 @pytest.mark.parametrize("small_group_rows", [5, 1000])
 def test_running_totals(spark, small_group_rows):
     draw = random.Random(1)
-    rows = [("hot" if n % 3 == 0 else f"g{draw.randint(0, 40)}", draw.randint(0, 3), n, draw.randint(-9, 9)) for n in range(600)]
+    groups = ["hot"] * 200 + [f"g{draw.randint(0, 40)}" for _ in range(400)]
+    rows = [(group, draw.randint(0, 3), number, draw.randint(-9, 9)) for number, group in enumerate(groups)]
     expected, so_far, before = [], Counter(), {}
     for group, time, number, amount in sorted(rows):
         so_far[group] += amount
@@ -55,7 +56,9 @@ def test_missing_runs(spark, small_group_rows):
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     parts = [range(-3000, 200), range(1000, 1100), range(2000, 2005), range(3000, 3002)]
-    chain, star, ring = list(pairwise(parts[0])), [(1050, leaf) for leaf in parts[1]], [*pairwise(parts[2]), (2004, 2000)]
+    chain = list(pairwise(parts[0]))
+    star = [(1050, leaf) for leaf in parts[1]]
+    ring = [*pairwise(parts[2]), (2004, 2000)]
     edges = frame(spark, "a bigint, b bigint", chain + star + ring + [(3001, 3000)] * 2)
     expected = [(node, part[0], len(part)) for part in parts for node in part]
     assert rows_of(connected_components(edges), "node", "smallest", "size") == expected

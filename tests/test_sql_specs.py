@@ -1,16 +1,14 @@
 """Every query that SQL can state is compared with its statement, on real, odd and empty tables."""
 
-from importlib import import_module
-
 import pytest
 
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_spec, queries_in, write_tables
+from tests.support import assert_matches_spec, write_tables
+from tillworks.catalogue import all_queries
 from tillworks.session import temporary_settings
 from tillworks.sql_specs import has_spec
 
-PACKAGES = ("sales", "orders", "quality", "analytics", "models", "sources", "plans", "streaming")
-QUERIES = queries_in(*(import_module(f"tillworks.{package}.queries") for package in PACKAGES))
+QUERIES = all_queries().values()
 
 stated = pytest.mark.parametrize("query", [query for query in QUERIES if has_spec(query.__name__)])
 unstated = pytest.mark.parametrize("query", [query for query in QUERIES if not has_spec(query.__name__)])

@@ -13,7 +13,8 @@ SCHEMA = {"id": "string", "net": "int", "cost": "int"}
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return lambda **options: KeyedTable(spark, tmp_path / "a table's folder", SCHEMA, "id", replacing(["net"]), **options)
+    path = tmp_path / "a table's folder"
+    return lambda **options: KeyedTable(spark, path, SCHEMA, "id", replacing(["net"]), **options)
 
 
 @pytest.fixture

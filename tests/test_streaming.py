@@ -95,7 +95,8 @@ def test_a_running_job_publishes_and_reports_until_it_is_interrupted(spark, tmp_
 
     def on_report(report):
         if not reports:
-            feed.add([(1, 0, START, '{"event_id": "E1", "net_revenue": 600, "is_high_value": true}'), (2, 0, START, "{")])
+            alert = '{"event_id": "E1", "net_revenue": 600, "is_high_value": true}'
+            feed.add([(1, 0, START, alert), (2, 0, START, "{")])
         reports.append(report)
         assert report.elapsed_seconds < 120
         if report.events == report.alerts == report.events_logged == 1:
@@ -153,7 +154,8 @@ def test_the_reason_for_each_kind_of_message(spark):
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = [(b"{}", shard, offset, START.replace(tzinfo=UTC)) for shard in (0, 1) for offset in (0, 1)]
-    messages = messages_of_records(frame(spark, "value binary, partition int, offset bigint, timestamp timestamp", records))
+    schema = "value binary, partition int, offset bigint, timestamp timestamp"
+    messages = messages_of_records(frame(spark, schema, records))
     assert dict(messages.dtypes) == SALE_MESSAGES and messages.select("message_id").distinct().count() == 4
     assert messages.first()[2:] == (START, "{}")
 

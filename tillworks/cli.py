@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.catalogue import all_queries
 from tillworks.plans import daily_load, extract_load, mart_refresh, order_reporting
 from tillworks.plans.database_load import load_into_database
 from tillworks.plans.monthly_totals import MonthlyTotals
@@ -109,11 +110,22 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _show(LiveJob(spark, args.output, args.checkpoints, args.interval).run(messages))
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries on a data folder."""
+    result = all_queries()[args.name](spark, args.folder)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        _show(result)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     options = {
+        "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+        "--save": {"metavar": "FOLDER", "help": "write the whole result as Parquet instead of showing its start"},
         "--sales": {"type": int, "default": 25_000},
         "--orders": {"type": int, "default": 50_000},
         "--seed": {"type": int, "default": generate.DEFAULT_SEED},
@@ -135,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
         "snapshot-orders": (_snapshot_orders, "source snapshots --run-time"),
         "report-orders": (_report_orders, "snapshots reports"),
         "stream": (_stream, "source output checkpoints --kafka --interval"),
+        "query": (_query, "name folder --save"),
     }
     for name, (job, arguments) in jobs.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)

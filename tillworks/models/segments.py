@@ -13,6 +13,11 @@ from tillworks.analytics.customers import customer_activity
 from tillworks.session import cached, run_together
 
 
+def _k_means(segments: int, seed: int) -> KMeans:
+    """The solver is named because the default one fails when there are fewer distinct points than segments."""
+    return KMeans(k=segments, predictionCol="segment", solver="row", initSteps=4, maxIter=50, tol=0.01, seed=seed)
+
+
 def customer_segments(staged: DataFrame, segments: int = 5, starts: int = 4, seed: int = 42) -> DataFrame:
     """Each known customer's activity and `segment`, by k-means from several starts, of which the tightest wins.
 
@@ -26,8 +31,6 @@ def customer_segments(staged: DataFrame, segments: int = 5, starts: int = 4, see
     scaled = ((x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(measures, moments))
     points = activity.withColumn("features", array_to_vector(F.array(*scaled)))
     with cached(points.select("features")) as features:
-        # The default solver fails when there are fewer distinct points than segments.
-        settings = {"k": segments, "predictionCol": "segment", "solver": "row", "initSteps": 4, "maxIter": 50, "tol": 0.01}
-        fits = [partial(KMeans(seed=seed + start, **settings).fit, features) for start in range(starts)]
+        fits = [partial(_k_means(segments, seed + start).fit, features) for start in range(starts)]
         best = min(run_together(staged.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

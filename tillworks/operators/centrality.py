@@ -23,6 +23,7 @@ from tillworks.session import cached, checkpointed, materialized, shuffle_partit
 # The values of up to this many nodes are broadcast to the links, which saves all shuffles of a step.
 BROADCAST_NODES = 1_000_000
 
+_LINKS_PER_TASK = 100_000
 _STEPS_PER_CHECKPOINT = 6
 _MOST_STEPS = 1200
 
@@ -79,7 +80,8 @@ def _step(state: DataFrame, links: DataFrame, spectral_radius: float) -> DataFra
 
 def _solve(links: DataFrame, spectral_radius: float, tolerance: float, broadcast_nodes: int) -> DataFrame:
     """The `value` of every `node`."""
-    state = links.filter("base IS NOT NULL").selectExpr("node", "base AS value", "double(NULL) AS before", "2D AS boost")
+    nodes = links.filter("base IS NOT NULL")
+    state = nodes.selectExpr("node", "base AS value", "double(NULL) AS before", "2D AS boost")
     is_small = state.count() <= broadcast_nodes
     for _ in range(_MOST_STEPS // _STEPS_PER_CHECKPOINT):
         for _ in range(_STEPS_PER_CHECKPOINT):
@@ -111,8 +113,8 @@ def basket_centrality(
 
     # Through a hub, one damping takes two steps, and a member gets a little of its own value back.
     through_hub = math.sqrt(damping * (narrow_items + 1) / (narrow_items + damping))
-    by_target = _links(edges, spokes, items, damping).repartition(shuffle_partitions(members.sparkSession), "target")
-    with cached(by_target) as links:
+    tasks = min(shuffle_partitions(members.sparkSession), 1 + (edges.count() + 2 * spokes.count()) // _LINKS_PER_TASK)
+    with cached(_links(edges, spokes, items, damping).repartition(tasks, "target")) as links:
         values = _solve(links, damping if hubs.isEmpty() else through_hub, tolerance, broadcast_nodes)
     centrality = F.col("value") * F.col("weight") / items.agg(F.count("*")).scalar()
     return items.join(values, "node").select("item", "partners", centrality.alias("centrality"))

@@ -24,10 +24,10 @@ def _merges(edges: DataFrame, step: int) -> DataFrame:
     return options.groupBy("node").agg(F.min_by("option", Draws(step // 2, "option").bits("merge")).alias("root"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    between_roots = edges.join(merges.toDF("a", "root_a"), "a").join(merges.toDF("b", "root_b"), "b")
+def _between_roots(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    rooted = edges.join(merges.toDF("a", "root_a"), "a").join(merges.toDF("b", "root_b"), "b")
     ends = F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")
-    return between_roots.filter(F.col("root_a") != F.col("root_b")).select(*ends).distinct()
+    return rooted.filter(F.col("root_a") != F.col("root_b")).select(*ends).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, steps = materialized(edges), []
     while not steps or not edges.isEmpty():
         steps.append(materialized(_merges(edges, len(steps))))
-        edges = materialized(_contract(edges, steps[-1]))
+        edges = materialized(_between_roots(edges, steps[-1]))
 
     roots = steps.pop()
     for merges in reversed(steps):

@@ -7,7 +7,6 @@ retry a day, even after later days, without losing or doubling a sale.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from contextlib import ExitStack
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -19,10 +18,10 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import nightly_run_time
 from tillworks.functions.money import exact_total, sum_or_zero
 from tillworks.plans.mart_refresh import rebuild_marts
-from tillworks.plans.warehouse import Warehouse
+from tillworks.plans.warehouse import Warehouse, delivery_load_id
 from tillworks.sales.screening import screen_batch
 from tillworks.schemas import Schema, ddl, literal_rows
-from tillworks.session import CONCURRENT_ACTIONS, cached, run_together
+from tillworks.session import CONCURRENT_ACTIONS, materialized, run_together
 from tillworks.sources import files
 from tillworks.sources.inbox import delivery_dates, read_delivery
 
@@ -42,11 +41,6 @@ LOAD_METRICS: Schema = {
 }
 
 
-def delivery_load_id(day: date) -> str:
-    """The id under which the tables remember a day's delivery."""
-    return f"delivery_{day}"
-
-
 def _delivery_figures(screened: DataFrame) -> DataFrame:
     is_accepted = F.col("reason").isNull()
     return screened.agg(
@@ -100,17 +94,16 @@ def _load_together(warehouse: Warehouse, inbox: str, days: Sequence[date]) -> No
     spark = warehouse.spark
 
     def inspect(day: date) -> tuple[DataFrame, dict]:
-        rows = caches.enter_context(cached(screen_batch(read_delivery(spark, inbox, day), nightly_run_time(day))))
+        rows = materialized(screen_batch(read_delivery(spark, inbox, day), nightly_run_time(day)))
         warehouse.quarantine(rows, delivery_load_id(day))
         return rows, _delivery_figures(rows).first().asDict()
 
     def measure(day: date) -> dict:
         return _table_figures(warehouse.fact.changes(delivery_load_id(day))).first().asDict()
 
-    with ExitStack() as caches:
-        screened, delivered = zip(*run_together(spark, [partial(inspect, day) for day in days]), strict=True)
-        for day, rows in zip(days, screened, strict=True):
-            warehouse.upsert(rows, delivery_load_id(day))
+    screened, delivered = zip(*run_together(spark, [partial(inspect, day) for day in days]), strict=True)
+    for day, rows in zip(days, screened, strict=True):
+        warehouse.upsert(rows, delivery_load_id(day))
     changed = run_together(spark, [partial(measure, day) for day in days])
     for day, of_delivery, of_table in zip(days, delivered, changed, strict=True):
         _record(warehouse, day, of_delivery | of_table)

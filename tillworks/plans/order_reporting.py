@@ -84,10 +84,11 @@ def publish_snapshots(spark: SparkSession, source: str, folder: str, run_time: d
 
     steps = [
         lambda: snapshot(ITEM_SNAPSHOT, facts.fact_items(items, products)),
-        lambda: snapshot(ORDER_SNAPSHOT, orders),
         lambda: publish_figures(foreign_key_findings(tables), folder, stamped("foreign_keys", run_time)),
     ]
-    return OrderSnapshots(*run_together(spark, steps))
+    item_snapshot, foreign_keys = run_together(spark, steps)
+    # The orders come last, so that no report can find them without their lines.
+    return OrderSnapshots(item_snapshot, snapshot(ORDER_SNAPSHOT, orders), foreign_keys)
 
 
 def publish_reports(spark: SparkSession, snapshots: str, folder: str) -> OrderReports:

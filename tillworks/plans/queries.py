@@ -18,25 +18,25 @@ from tillworks.operators.reshape import union_named
 from tillworks.orders import queries as order_queries
 from tillworks.orders.reports import returned_orders
 from tillworks.plans import daily_load, order_reporting
-from tillworks.plans.database_load import load_into_database, read_fact
+from tillworks.plans.database_load import load_backlog, load_into_database, read_fact
 from tillworks.plans.extract_load import load_extract, store_extract
 from tillworks.plans.mart_refresh import rebuild_marts, verify_staging
 from tillworks.plans.monthly_totals import MONTHLY_TOTALS, MonthlyTotals
-from tillworks.plans.warehouse import CORRECTED_COLUMNS, FACT_TABLE, WHOLE_ROW, Warehouse
+from tillworks.plans.replay import Replay, replay_loads
+from tillworks.plans.warehouse import CORRECTED_COLUMNS, FACT_TABLE, WHOLE_ROW, Warehouse, delivery_load_id
 from tillworks.sales.enrich import enrich
 from tillworks.sales.queries import EXTRACT_RUN_TIME, enrich_transactions, staged_sales
 from tillworks.sales.screening import KEY, accepted, in_storage_types, screen_delivery_keys, screen_limits
 from tillworks.schemas import literal_rows
 from tillworks.session import checkpointed, run_together, work_folder
 from tillworks.sources.csv_files import read_csv, stamped
-from tillworks.sources.database import Database, embedded_database
-from tillworks.sources.fallback import WAREHOUSE
+from tillworks.sources.database import Database, absent_database, embedded_database
 from tillworks.sources.inbox import hand_over
 from tillworks.sources.tables import read_table, table_path
 
 
-def _new_warehouse(spark: SparkSession, **options) -> Warehouse:
-    return Warehouse(spark, work_folder(spark, "warehouse"), **options)
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, work_folder(spark, "warehouse"))
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,23 +95,9 @@ def fact_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.select("batch_date", KEY, "product_name", "store_id", "quantity", "reason")
 
 
-def _load_without_limits(
-    spark: SparkSession, data_dir: str, update_columns: Collection[str]
-) -> tuple[Warehouse, list[date]]:
-    """Upsert the extract and each delivery into a fact table that keeps the types of the enriched rows."""
-    extract = enrich_transactions(spark, data_dir)
-    warehouse = _new_warehouse(spark, update_columns=update_columns, fact_schema=dict(extract.dtypes))
-
-    def screen_deliveries() -> dict[date, DataFrame]:
-        screened, inbox = screen_delivery_keys(_deliveries(spark, data_dir)), work_folder(spark, "inbox")
-        per_day = hand_over(screened, inbox)
-        warehouse.quarantine(spark.read.schema(screened.schema).parquet(inbox), "deliveries")
-        return per_day
-
-    _, batches = run_together(spark, [partial(warehouse.fact.upsert, extract, "extract"), screen_deliveries])
-    for day, batch in batches.items():
-        warehouse.fact.upsert(accepted(batch), daily_load.delivery_load_id(day))
-    return warehouse, list(batches)
+def _replay(spark: SparkSession, data_dir: str, update_columns: Collection[str] = CORRECTED_COLUMNS) -> Replay:
+    extract, location = read_table(spark, data_dir, "raw_transactions"), work_folder(spark, "warehouse")
+    return replay_loads(extract, EXTRACT_RUN_TIME, _deliveries(spark, data_dir), location, update_columns)
 
 
 def _decimals(*amounts: str) -> list[Column]:
@@ -120,44 +106,41 @@ def _decimals(*amounts: str) -> list[Column]:
 
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all deliveries, where a sale that is sent again corrects only its net revenue."""
-    warehouse, _ = _load_without_limits(spark, data_dir, CORRECTED_COLUMNS)
+    fact = _replay(spark, data_dir).warehouse.table(FACT_TABLE)
     amounts = _decimals("gross_revenue_ghs", "net_revenue_ghs", "cost_ghs", "gross_profit_ghs")
-    return warehouse.fact.read().select(KEY, "sale_timestamp", "quantity", *amounts, "is_high_value", "processed_at")
+    return fact.select(KEY, "sale_timestamp", "quantity", *amounts, "is_high_value", "processed_at")
 
 
 def upsert_fact_full_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all deliveries, where a sale that is sent again replaces its whole row."""
-    warehouse, _ = _load_without_limits(spark, data_dir, WHOLE_ROW)
+    fact = _replay(spark, data_dir, WHOLE_ROW).warehouse.table(FACT_TABLE)
     dating = ("sale_timestamp", "sale_year", "sale_month")
     amounts = _decimals("net_revenue_ghs", "gross_profit_ghs")
-    return warehouse.fact.read().select(KEY, *dating, "quantity", *amounts, "processed_at")
+    return fact.select(KEY, *dating, "quantity", *amounts, "processed_at")
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly totals after each delivery, kept current by applying only what the delivery changed."""
-    warehouse, days = _load_without_limits(spark, data_dir, CORRECTED_COLUMNS)
+    warehouse, days = _replay(spark, data_dir)
     totals = MonthlyTotals(warehouse)
     totals.refresh()
     if not days:
         return literal_rows(spark, {"batch_date": "date"} | MONTHLY_TOTALS)
-    return union_named({day: totals.read(after=daily_load.delivery_load_id(day)) for day in days}, "batch_date")
+    return union_named({day: totals.read(after=delivery_load_id(day)) for day in days}, "batch_date")
 
 
 def database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load every delivery into a database, by default an embedded one, and read the fact table back."""
     database = database or embedded_database(spark, work_folder(spark, "database"))
-    output = work_folder(spark, "output")
-    for day, sales in hand_over(_deliveries(spark, data_dir), work_folder(spark, "inbox")).items():
-        outcome = load_into_database(sales, database, output, nightly_run_time(day))
-        if outcome.sink != WAREHOUSE:
-            raise ConnectionError(f"The database is out of reach; the delivery is in {outcome.snapshot_path}")
+    deliveries = hand_over(_deliveries(spark, data_dir), work_folder(spark, "inbox"))
+    load_backlog(spark, deliveries, database, work_folder(spark, "output"))
     amounts = ("gross_revenue_ghs", "net_revenue_ghs", "gross_profit_ghs")
     return read_fact(spark, database).select(KEY, "sale_timestamp", *amounts, "processed_at")
 
 
 def fallback_snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """An outage drill: send every delivery to a database that is not there, and read the saved snapshots back."""
-    absent = embedded_database(spark, work_folder(spark, "absent_database"), create=False)
+    absent = absent_database(spark)
     deliveries, output = _deliveries(spark, data_dir), work_folder(spark, "output")
     attempts = [
         partial(load_into_database, sales, absent, output, nightly_run_time(day))

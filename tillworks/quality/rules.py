@@ -75,8 +75,8 @@ def staging_findings(staged: DataFrame) -> DataFrame:
     unique = checks.repeated_keys(staged, ["transaction_id"]).withColumn("column_name", F.lit("transaction_id"))
     not_null = checks.null_values(staged, ["transaction_id", "net_revenue_ghs", "category"])
     tests = {"unique": unique, "not_null": not_null}
-    findings = union_named({name: test.select("column_name", "violations") for name, test in tests.items()}, "check_name")
-    return findings.withColumn("passed", F.col("violations") == 0)
+    findings = {name: test.select("column_name", "violations") for name, test in tests.items()}
+    return union_named(findings, "check_name").withColumn("passed", F.col("violations") == 0)
 
 
 def foreign_key_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
