@@ -13,6 +13,7 @@ from tillworks.sales.enrich import enrich
 from tillworks.sales.queries import staged_sales
 from tillworks.sales.staging import stage
 from tillworks.schemas import EXTRACT
+from tillworks.session import temporary_settings
 from tillworks.sources.tables import read_table
 
 
@@ -116,6 +117,18 @@ def test_offers_are_new_and_beat_the_best_sellers(spark, data_root):
     assert hits >= 1.25 * sum(bool(later[customer] & set(products[:10])) for customer, products in unbought)
 
 
+def test_offers_do_not_depend_on_row_order_or_on_later_orders(spark, data_root):
+    names = ("sales_orders", "order_items", "products", "customers")
+    orders, items, products, customers = (read_table(spark, data_root / "sf0.01", name) for name in names)
+    before, after = (
+        offers.purchases_before(table, items, products, customers, queries.MAKE_OFFERS_ON)
+        for table in (orders, orders.filter(F.col("order_date") < "2024-10-01"))
+    )
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        reordered = rows_of(offers.recommend(after, products))
+    assert rows_of(offers.recommend(before, products)) == reordered
+
+
 def test_a_small_catalogue_is_offered_whole_even_what_never_sold(spark):
     purchases = frame(spark, "customer_id bigint, product_id bigint", [(2, 1), (3, 1), (3, 3), (4, 3), (5, 3)])
     result = rows_of(offers.recommend(purchases, spark.range(1, 4).toDF("product_id")))

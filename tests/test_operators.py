@@ -25,7 +25,7 @@ from tillworks.session import temporary_settings
 @pytest.mark.parametrize("small_group_rows", [5, 1000])
 def test_running_totals(spark, small_group_rows):
     draw = random.Random(1)
-    groups = ["hot"] * 200 + [f"g{draw.randint(0, 40)}" for _ in range(400)]
+    groups = ["hot", "warm"] * 200 + [f"g{draw.randint(0, 40)}" for _ in range(400)]
     rows = [(group, draw.randint(0, 3), number, draw.randint(-9, 9)) for number, group in enumerate(groups)]
     expected, so_far, before = [], Counter(), {}
     for group, time, number, amount in sorted(rows):

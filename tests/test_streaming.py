@@ -9,7 +9,7 @@ import pytest
 from tests.odd_rows import odd_tables
 from tests.support import assert_same_rows, event, frame, rows_of, spec_rows, write_parquet, write_tables
 from tillworks.schemas import INPUT_TABLES, SALE_EVENTS, SALE_MESSAGES
-from tillworks.streaming import consumers, metrics, queries
+from tillworks.streaming import consumers, metrics, queries, sinks
 from tillworks.streaming.decode import decode
 from tillworks.streaming.deliveries import DeliveredSales
 from tillworks.streaming.inputs import file_stream, messages_of_records
@@ -79,6 +79,16 @@ def test_batching_and_a_crash_change_nothing(spark, tmp_path, odd_dir, kind, tab
         assert kind(spark, output).quarantined().count() == without_id
 
 
+def test_a_long_run_compacts_its_table_and_drops_its_history(spark, tmp_path, odd_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "STATES_KEPT", 1)
+    feed, windows = Feed(spark, tmp_path), consumers.WindowedRevenue(spark, tmp_path / "windows")
+    for part in range(6):
+        feed.add(odd_tables()["sale_events"][part::6])
+    windows.drain(feed.stream, tmp_path / "checkpoint")
+    assert_same_rows(rows_of(windows.read()), spec_rows("stream_windowed_revenue", odd_dir)[1])
+    assert len(list(tmp_path.glob("windows/*/_SUCCESS"))) == 3
+
+
 def test_the_live_job_survives_a_crash(spark, tmp_path, odd_dir):
     feed, checkpoints = Feed(spark, tmp_path, SALE_MESSAGES), tmp_path / "checkpoints"
 

@@ -14,6 +14,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.models.training import in_fixed_order
 from tillworks.orders.facts import completed, with_order_calendar
 from tillworks.session import materialized
 from tillworks.vocabulary import WALK_IN_ACCOUNT
@@ -37,15 +38,16 @@ def _tastes(purchases: DataFrame, seed: int) -> tuple[DataFrame, int]:
     """Each customer's `taste` and number of products `bought`, and the number of tastes."""
     slots = F.collect_set(F.pmod("product_id", F.lit(_PROFILE_SLOTS)))
     profiles = materialized(purchases.groupBy("customer_id").agg(F.count("*").alias("bought"), slots.alias("slots")))
-    taste_count = min(_MOST_TASTES, math.isqrt(profiles.count()))
+    customers = profiles.count()
+    taste_count = min(_MOST_TASTES, math.isqrt(customers))
     if taste_count < 2:
         return profiles.select("customer_id", "bought", F.lit(0).alias("taste")), 1
     hashing = HashingTF(numFeatures=_PROFILE_SLOTS, binary=True, inputCol="slots", outputCol="features")
     clustering = KMeans(k=taste_count, distanceMeasure="cosine", predictionCol="taste", seed=seed)
     clustering.setParams(solver="row", initMode="random", maxIter=10)
     vectors = hashing.transform(profiles)
-    tastes = clustering.fit(vectors).transform(vectors).select("customer_id", "bought", "taste")
-    return materialized(tastes), taste_count
+    model = clustering.fit(in_fixed_order(vectors, "customer_id", customers))
+    return materialized(model.transform(vectors).select("customer_id", "bought", "taste")), taste_count
 
 
 def _favourites(purchases: DataFrame, tastes: DataFrame, taste_count: int, products: DataFrame) -> DataFrame:

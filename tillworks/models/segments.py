@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.analytics.customers import customer_activity
+from tillworks.models.training import in_fixed_order
 from tillworks.session import cached, run_together
 
 
@@ -30,7 +31,7 @@ def customer_segments(staged: DataFrame, segments: int = 5, starts: int = 4, see
         return activity.withColumn("segment", F.lit(0))
     scaled = ((x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(measures, moments))
     points = activity.withColumn("features", array_to_vector(F.array(*scaled)))
-    with cached(points.select("features")) as features:
+    with cached(in_fixed_order(points, "customer_id", customers).select("features")) as features:
         fits = [partial(_k_means(segments, seed + start).fit, features) for start in range(starts)]
         best = min(run_together(staged.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

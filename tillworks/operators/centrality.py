@@ -116,5 +116,6 @@ def basket_centrality(
     tasks = min(shuffle_partitions(members.sparkSession), 1 + (edges.count() + 2 * spokes.count()) // _LINKS_PER_TASK)
     with cached(_links(edges, spokes, items, damping).repartition(tasks, "target")) as links:
         values = _solve(links, damping if hubs.isEmpty() else through_hub, tolerance, broadcast_nodes)
-    centrality = F.col("value") * F.col("weight") / items.agg(F.count("*")).scalar()
-    return items.join(values, "node").select("item", "partners", centrality.alias("centrality"))
+    scored = items.join(values, "node").withColumn("score", F.col("value") * F.col("weight"))
+    centrality = F.col("score") / scored.agg(F.sum("score")).scalar()
+    return scored.select("item", "partners", centrality.alias("centrality"))

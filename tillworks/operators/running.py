@@ -71,12 +71,13 @@ def running(
     """Add running sums, and values of the row before, within each `group` in ascending `order`.
 
     `totals` and `previous` map new column names to existing ones. Those and the group hold no nulls, and the
-    order has no ties. As many groups are cut as there are tasks; no other can exceed a task's fair share.
+    order has no ties. A group is cut if it exceeds a task's fair share, so fewer are cut than there are tasks.
     """
     totals, previous = totals or {}, previous or {}
     tasks = shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(group).agg(F.count("*").alias("_rows"))
-    large = dict(sizes.filter(F.col("_rows") > small_group_rows).orderBy(F.desc("_rows")).take(tasks))
+    fair_share = sizes.agg(F.sum("_rows") / tasks).scalar()
+    large = dict(sizes.filter(F.col("_rows") > F.greatest(fair_share, F.lit(small_group_rows))).collect())
     if not large:
         return _windowed(rows, [group], order, totals, previous)
     is_large = F.col(group).isin(list(large))

@@ -6,7 +6,6 @@ Each run gets a new warehouse or output folder in the shared folder, and returns
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
