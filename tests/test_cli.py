@@ -15,8 +15,8 @@ def run(spark, tmp_path):
     return lambda command: cli.main(command.replace("@", f"{tmp_path}/").split())
 
 
-def test_from_generated_data_to_marts_and_reports(run, tmp_path, capsys):
-    assert run("generate @data --sales 321 --orders 123") == 0
+def test_from_generated_data_to_marts_reports_and_live_metrics(run, tmp_path, capsys):
+    assert run("generate @data --sales 321 --orders 123 --events 77") == 0
     assert run("load-extract @data/raw_transactions.parquet @warehouse @output") == 0
     assert run("test-staging @warehouse") == 0
     assert "|321 " in capsys.readouterr().out
@@ -25,6 +25,8 @@ def test_from_generated_data_to_marts_and_reports(run, tmp_path, capsys):
     assert run("test-staging @warehouse") == cli.TESTS_FAILED
     assert run("snapshot-orders @data @snapshots") == run("report-orders @snapshots @reports") == 0
     assert "|123 " in capsys.readouterr().out and len(list(tmp_path.glob("reports/*.csv"))) == 6
+    assert run("stream @data/sale_messages.parquet @live @checkpoints") == 0
+    assert "|77      |77 " in capsys.readouterr().out
 
 
 def test_a_landed_extract_is_loaded_with_assumed_costs(run, tmp_path, capsys):
@@ -41,6 +43,12 @@ def test_an_outage_has_its_own_exit_code(spark, run, tmp_path):
     assert run("load-database @delivery.parquet @connection.json @output") == cli.SAVED_AS_SNAPSHOT
 
 
+@pytest.mark.parametrize("command", ["test-staging", "refresh-marts", "refresh-months", "load-deliveries @mistyped"])
+def test_a_mistyped_folder_is_an_error_and_not_an_empty_success(run, command):
+    with pytest.raises(FileNotFoundError):
+        run(f"{command} @warehouse")
+
+
 def test_a_query_is_saved_whole(spark, run, data_root, tmp_path):
     assert run(f"query check_foreign_keys {data_root}/sf0.001 --save @result") == 0
     assert spark.read.parquet(f"{tmp_path}/result").count() == 4

@@ -15,6 +15,7 @@ from tillworks.schemas import SALE
 from tillworks.session import temporary_settings
 from tillworks.sources import generate, queries
 from tillworks.sources.tables import read_table
+from tillworks.streaming.decode import decode
 from tillworks.vocabulary import SALE_LABELS
 
 ROWS = 25_000
@@ -79,6 +80,13 @@ def test_generated_sales_pass_every_rule_and_have_the_usual_leaders(sales):
     assert rows_of(top_labels(enriched), "label") == [("Greater Accra",), ("Groceries",), ("In-Store",)]
 
 
+def test_generated_messages_decode_to_the_generated_events(spark):
+    events = generate.generate_events(spark, 500)
+    decoded = decode(generate.generate_messages(spark, 500)).filter("reason IS NULL")
+    assert rows_of(decoded, *events.columns) == rows_of(events)
+    assert checks.broken_rules(events, rules.event_rules()).filter("violations > 0").collect() == []
+
+
 @pytest.mark.parametrize("products", [2, 7, 38])
 def test_the_order_system_keeps_its_keys(spark, products):
     tables = generate.generate_order_system(spark, 3000, products=products)

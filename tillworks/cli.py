@@ -16,14 +16,14 @@ from tillworks.plans.database_load import load_into_database
 from tillworks.plans.monthly_totals import MonthlyTotals
 from tillworks.plans.warehouse import STAGING_VIEW, Warehouse
 from tillworks.sales.enrich import with_assumed_cost_ratio
-from tillworks.schemas import EXTRACT, SALE_MESSAGES
+from tillworks.schemas import EXTRACT, SALE_MESSAGES, literal_rows
 from tillworks.session import build_session
 from tillworks.sources import generate
 from tillworks.sources.database import Database
 from tillworks.sources.fallback import WAREHOUSE, LoadOutcome
 from tillworks.sources.tables import read_declared, table_path
 from tillworks.streaming.inputs import file_stream, kafka_messages
-from tillworks.streaming.live import LiveJob
+from tillworks.streaming.live import LIVE_REPORT, LiveJob, LiveReport
 
 # Exit codes besides 0 for success and Python's own 1 for an error and 2 for wrong arguments.
 TESTS_FAILED = 3
@@ -42,9 +42,11 @@ def _exit_code(outcome: LoadOutcome) -> int:
 
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
-    """Write a seeded extract and order system to a new data folder."""
+    """Write a seeded extract, order system and live topic to a new data folder."""
     tables = generate.generate_order_system(spark, args.orders, seed=args.seed)
     tables["raw_transactions"] = with_assumed_cost_ratio(generate.generate_sales(spark, args.sales, args.seed))
+    tables["sale_events"] = generate.generate_events(spark, args.events, args.seed)
+    tables["sale_messages"] = generate.generate_messages(spark, args.events, args.seed)
     for name, table in tables.items():
         table.write.parquet(table_path(args.folder, name))
 
@@ -107,7 +109,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         messages = kafka_messages(spark, args.kafka, args.source)
     else:
         messages = file_stream(spark, args.source, SALE_MESSAGES)
-    _show(LiveJob(spark, args.output, args.checkpoints, args.interval).run(messages))
+
+    def show_progress(report: LiveReport) -> None:
+        _show(literal_rows(spark, LIVE_REPORT, [report]), job.board.read())
+
+    job = LiveJob(spark, args.output, args.checkpoints, args.interval, show_progress)
+    _show(job.run(messages))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -128,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         "--save": {"metavar": "FOLDER", "help": "write the whole result as Parquet instead of showing its start"},
         "--sales": {"type": int, "default": 25_000},
         "--orders": {"type": int, "default": 50_000},
+        "--events": {"type": int, "default": 600},
         "--seed": {"type": int, "default": generate.DEFAULT_SEED},
         "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "the run's stamp; by default, now"},
         "--landed": {"action": "store_true", "help": "the extract is a landing folder of CSV files"},
@@ -137,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
         "--interval": {"help": 'such as "10 seconds"; without it, the job stops when it has caught up'},
     }
     jobs = {
-        "generate": (_generate, "folder --sales --orders --seed"),
+        "generate": (_generate, "folder --sales --orders --events --seed"),
         "load-extract": (_load_extract, "extract warehouse output --landed --run-time"),
         "load-deliveries": (_load_deliveries, "inbox warehouse --date --database"),
         "load-database": (_load_database, "delivery connection output --run-time"),

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.warehouse import Warehouse
 from tillworks.sales import summary
@@ -36,11 +36,8 @@ def store_extract(warehouse: Warehouse, sales: DataFrame, run_time: datetime) ->
     """
     warehouse.fact.create_if_absent()
     screened, load_id = screen_extract(sales, run_time), f"{stamped('extract', run_time)}_{uuid.uuid4().hex[:8]}"
-    # Rejects are counted as the rows are written, so a clean extract is not read again to look for them.
-    during_write = Observation()
-    warehouse.upsert(screened.observe(during_write, F.count("reason").alias("rejected_rows")), load_id)
-    if during_write.get["rejected_rows"]:
-        warehouse.quarantine(screened, load_id)
+    writes = [partial(write, screened, load_id) for write in (warehouse.quarantine, warehouse.upsert)]
+    run_together(warehouse.spark, writes)
     warehouse.fact.compact()
 
 

@@ -82,6 +82,8 @@ class MonthlyTotals:
 
     def refresh(self) -> None:
         """Apply the loads of the fact table that the totals lack. Months that they do not touch are carried over."""
+        if not self._fact.exists():
+            raise FileNotFoundError(f"There is no table at {self._fact.path}")
         applied = set(self._totals.load_ids())
         waiting = [load_id for load_id in self._fact.load_ids() if load_id not in applied]
         for loads in batched(waiting, CONCURRENT_ACTIONS):

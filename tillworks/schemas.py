@@ -88,6 +88,11 @@ SALE_EVENTS: Schema = {
     "is_high_value": "boolean",
     "is_discounted": "boolean",
 }
+
+# How an event is written as JSON: the columns that go by another name there, and the writer's options.
+EVENT_JSON_NAMES = {"event_timestamp": "timestamp"}
+EVENT_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 SALE_MESSAGES: Schema = {
     "message_id": "bigint",
     "topic_shard": "int",

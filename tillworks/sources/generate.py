@@ -1,4 +1,4 @@
-"""Seeded sales and order data of any size, for demonstrations and load tests.
+"""Seeded sales, events and orders of any size, for demonstrations and load tests.
 
 Every value is drawn from the seed and the row's number, so the tables are built without a shuffle and are the
 same under any partitioning. All people and contact details are made up.
@@ -7,14 +7,16 @@ same under any partitioning. All people and contact details are made up.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import schemas
+from tillworks.functions.dates import time_literal
 from tillworks.functions.draws import Draws
 from tillworks.functions.money import round_cents
+from tillworks.sales.enrich import with_amounts, with_assumed_cost_ratio
 from tillworks.sources.tables import in_declared_types
 from tillworks.vocabulary import COMPLETED, PENDING, RETURNED, SALE_LABELS
 
@@ -71,8 +73,7 @@ def _name(draw: Draws, kind: str, syllables: int) -> Column:
     return F.concat(first, *(draw.choice(f"{kind} {position}", _SYLLABLES) for position in range(1, syllables)))
 
 
-def generate_sales(spark: SparkSession, rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A year of till transactions, with log-normal prices and labels in their usual shares."""
+def _sales(spark: SparkSession, rows: int, seed: int) -> DataFrame:
     draw = Draws(seed, "number")
     columns = {
         "transaction_id": _code("SALE-", F.col("number"), 9),
@@ -87,7 +88,34 @@ def generate_sales(spark: SparkSession, rows: int, seed: int = DEFAULT_SEED) ->
         "salesperson_id": _code("SP", draw.integer("salesperson", 1, 100), 4),
         "store_id": _code("STR", draw.integer("store", 1, 50), 3),
     }
-    return in_declared_types(_numbered(spark, rows, "number").withColumns(columns), schemas.SALE)
+    return _numbered(spark, rows, "number").withColumns(columns)
+
+
+def generate_sales(spark: SparkSession, rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A year of till transactions, with log-normal prices and labels in their usual shares."""
+    return in_declared_types(_sales(spark, rows, seed), schemas.SALE)
+
+
+def generate_events(spark: SparkSession, rows: int, seed: int = DEFAULT_SEED, per_second: float = 10) -> DataFrame:
+    """Live sale events at a steady rate from the start of 2025, priced as a till would report them."""
+    sales = with_amounts(with_assumed_cost_ratio(_sales(spark, rows, seed)))
+    number = F.col("number")
+    columns = {
+        "event_id": _code("EVT-", number, 8),
+        "transaction_id": _code("SALE-LIVE-", number, 9),
+        "event_timestamp": time_literal(datetime(2025, 1, 1)) + F.make_dt_interval(secs=number / per_second),
+        **{name: F.col(f"{name}_ghs") for name in ("gross_revenue", "net_revenue", "gross_profit")},
+    }
+    return in_declared_types(sales.withColumns(columns), schemas.SALE_EVENTS)
+
+
+def generate_messages(spark: SparkSession, rows: int, seed: int = DEFAULT_SEED, shards: int = 3) -> DataFrame:
+    """The same events as they lie in a topic."""
+    events = generate_events(spark, rows, seed).withColumnsRenamed(schemas.EVENT_JSON_NAMES)
+    number = F.substring_index("event_id", "-", -1).cast("bigint")
+    payload = F.to_json(F.struct(*events.columns), schemas.EVENT_JSON_OPTIONS)
+    messages = events.select(number, number % shards, "timestamp", payload).toDF(*schemas.SALE_MESSAGES)
+    return in_declared_types(messages, schemas.SALE_MESSAGES)
 
 
 def _customers(spark: SparkSession, rows: int, seed: int) -> DataFrame:

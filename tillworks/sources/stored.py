@@ -137,9 +137,16 @@ class KeyedTable(_VersionedTable):
         self.buckets = buckets or shuffle_partitions(spark)
         self.max_pending = max_pending
 
+    def exists(self) -> bool:
+        """Whether the table has been created. Other rules would give other rows, so a mismatch is an error."""
+        recorded = files.read_text(self.spark, f"{self.path}/_table.json")
+        if recorded and json.loads(recorded) != self._definition():
+            raise ValueError(f"{self.path} was created with other columns, another key or other rules")
+        return bool(recorded)
+
     def create_if_absent(self) -> None:
         """Record the table's columns, key and rules, or confirm that they are the recorded ones."""
-        if not self._confirm_definition():
+        if not self.exists():
             files.write_text(self.spark, f"{self.path}/_table.json", json.dumps(self._definition(), indent=2))
 
     def upsert(self, batch: DataFrame, load_id: str) -> None:
@@ -158,12 +165,10 @@ class KeyedTable(_VersionedTable):
 
     def read(self, after: str | None = None) -> DataFrame:
         """The rows now, or right `after` a load."""
-        self._confirm_definition()
         return self._merge(self._versions_through(after))
 
     def changes(self, load_id: str) -> DataFrame:
         """The rows that a load removed (`sign` -1) and added (`sign` 1); an update is one of each."""
-        self._confirm_definition()
         *earlier, load = self._versions_through(load_id)
         if _is_base(load):
             return self._read_base(load).withColumn("sign", F.lit(1))
@@ -192,17 +197,15 @@ class KeyedTable(_VersionedTable):
             raise LookupError(f"{self.path} no longer holds the state after load {versions[-1].load_id}")
         return versions[bases[-1] :] if bases else []
 
+    def _versions_through(self, load_id: str | None) -> list[Version]:
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return super()._versions_through(load_id)
+
     def _definition(self) -> dict:
         rules = {name: rule.name for name, rule in self.rules.items()}
         return {"columns": self.schema, "key": self.key, "rules": rules}
 
-    def _confirm_definition(self) -> bool:
-        """Whether the table exists. Reading it with other rules would give other rows, so that is an error."""
-        recorded = files.read_text(self.spark, f"{self.path}/_table.json")
-        if recorded and json.loads(recorded) != self._definition():
-            raise ValueError(f"{self.path} was created with other columns, another key or other rules")
-        return bool(recorded)
-
     def _merge(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
         """The rows after `versions`. Given `keys`, only the rows of those keys can be relied on."""
         if not versions:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.schemas import SALE_EVENTS, SALE_MESSAGES
+from tillworks.schemas import EVENT_JSON_NAMES, EVENT_JSON_OPTIONS, SALE_EVENTS, SALE_MESSAGES
 from tillworks.sources.csv_files import PLAIN_CSV
 from tillworks.streaming import metrics
-from tillworks.streaming.decode import JSON_NAMES, decode
+from tillworks.streaming.decode import decode
 from tillworks.streaming.inputs import file_stream
 from tillworks.streaming.sinks import AppendingConsumer, ReplacingConsumer, UpdatingConsumer
 
@@ -94,12 +94,12 @@ class AlertExport(AppendingConsumer):
 class AuditLog(AppendingConsumer):
     """Logs every delivery as one line of JSON in the format of the topic, nulls and microseconds included."""
 
-    schema = {JSON_NAMES.get(name, name): sql_type for name, sql_type in SALE_EVENTS.items()}
+    schema = {EVENT_JSON_NAMES.get(name, name): sql_type for name, sql_type in SALE_EVENTS.items()}
     file_format = "json"
-    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    options = EVENT_JSON_OPTIONS
 
     def transform(self, taken: DataFrame) -> DataFrame:
-        return taken.withColumnsRenamed(JSON_NAMES)
+        return taken.withColumnsRenamed(EVENT_JSON_NAMES)
 
     def read(self) -> DataFrame:
         return super().read().toDF(*SALE_EVENTS)

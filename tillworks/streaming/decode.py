@@ -18,19 +18,14 @@ from tillworks.operators.evaluation import with_column_once
 from tillworks.sales.enrich import with_missing_as_null
 from tillworks.schemas import SALE_EVENTS, ddl
 
-# The event columns that go by another name in JSON.
-JSON_NAMES = {"event_timestamp": "timestamp"}
-
 EMPTY = "empty"
 NOT_AN_OBJECT = "not_an_object"
 NO_EVENT_ID = "no_event_id"
 BAD_FIELD = "bad_field"
 
 # The parser fills `unreadable` if a number or a flag is of another type.
-_FIELDS = {name: SALE_EVENTS[name] for name in SALE_EVENTS if name not in JSON_NAMES} | {
-    "timestamp": "string",
-    "unreadable": "string",
-}
+_FIELDS = {name: sql_type for name, sql_type in SALE_EVENTS.items() if name != "event_timestamp"}
+_FIELDS |= {"timestamp": "string", "unreadable": "string"}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 

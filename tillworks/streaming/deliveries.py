@@ -36,6 +36,7 @@ class DeliveredSales(Consumer):
         self._table = KeyedTable(spark, f"{output}/sales", _SCHEMA, KEY, _RULES, max_pending=STATES_KEPT)
 
     def writer(self, results: DataFrame) -> DataStreamWriter:
+        self._table.create_if_absent()
         return results.writeStream.foreachBatch(self._merge)
 
     def read(self) -> DataFrame:
