@@ -7,8 +7,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.odd_rows import odd_tables
-from tests.support import rows_of, write_tables
+from tests.support import rows_of
 from tillworks.analytics import queries
 from tillworks.quality.audits import sample_per_store
 from tillworks.quality.queries import audit_sample
@@ -17,10 +16,8 @@ from tillworks.sources.tables import read_table
 
 
 @pytest.fixture(scope="module", params=["real", "odd"])
-def data_dir(request, spark, data_root, tmp_path_factory):
-    if request.param == "real":
-        return str(data_root / "sf0.1")
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+def data_dir(request, data_root, odd_dir):
+    return str(data_root / "sf0.1") if request.param == "real" else odd_dir
 
 
 @pytest.fixture(scope="module")

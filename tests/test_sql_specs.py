@@ -1,47 +1,39 @@
 """Every query that SQL can state is compared with its statement, on real, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.odd_rows import odd_tables
-from tests.support import assert_matches_spec, write_tables
+from tests.support import assert_matches_spec
 from tillworks.catalogue import all_queries
 from tillworks.session import temporary_settings
 from tillworks.sql_specs import has_spec
 
-QUERIES = all_queries().values()
-
-stated = pytest.mark.parametrize("query", [query for query in QUERIES if has_spec(query.__name__)])
-unstated = pytest.mark.parametrize("query", [query for query in QUERIES if not has_spec(query.__name__)])
-
-
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
+QUERIES = all_queries()
 
-@stated
-def test_real_tables(spark, data_root, query):
-    assert_matches_spec(spark, query, data_root / "sf0.01")
 
+@pytest.fixture(scope="module", params=["real_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The comparisons of the selected queries, by name.
 
-@stated
-def test_odd_rows_in_a_zone_with_daylight_saving(spark, odd_dir, query):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_spec(spark, query, odd_dir)
+    They run side by side, which saves minutes and shows that queries can share a session. That session is in a
+    zone with daylight saving, on which no result may depend.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(assert_matches_spec, spark, QUERIES[name], data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@stated
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_spec(spark, query, empty_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_spec(name)])
+def test_the_query_returns_what_its_statement_does(comparisons, name):
+    comparisons[name].result()
 
 
-@unstated
-def test_other_queries_keep_their_columns_on_odd_and_empty_tables(spark, odd_dir, empty_dir, query):
-    on_odd, on_empty = query(spark, odd_dir), query(spark, empty_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_spec(name)])
+def test_other_queries_keep_their_columns_on_odd_and_empty_tables(spark, odd_dir, empty_dir, name):
+    on_odd, on_empty = QUERIES[name](spark, odd_dir), QUERIES[name](spark, empty_dir)
     assert on_odd.dtypes == on_empty.dtypes
     assert len(on_odd.collect()) >= max(1, len(on_empty.collect()))

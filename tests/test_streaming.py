@@ -7,7 +7,7 @@ from operator import methodcaller
 import pytest
 
 from tests.odd_rows import odd_tables
-from tests.support import assert_same_rows, event, frame, rows_of, spec_rows, write_parquet, write_tables
+from tests.support import assert_same_rows, event, frame, rows_of, spec_rows, write_parquet
 from tillworks.schemas import INPUT_TABLES, SALE_EVENTS, SALE_MESSAGES
 from tillworks.streaming import consumers, metrics, queries, sinks
 from tillworks.streaming.decode import decode
@@ -49,11 +49,6 @@ def feed_with_a_crash(feed, rows, checkpoints, run):
     return run()
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
-
-
 @pytest.mark.parametrize(
     ("kind", "table", "results"),
     [

@@ -1,10 +1,12 @@
 -- uses: stg_sales
 WITH spans AS (
-    SELECT region, min(sale_date) AS first_day, max(max(sale_date)) OVER () AS last_day FROM stg_sales GROUP BY region
+    SELECT region, min(sale_date) AS first_day, max(max(sale_date)) OVER () AS last_day
+    FROM stg_sales
+    WHERE region IS NOT NULL
+    GROUP BY region
 ), calendar AS (
     SELECT region, first_day, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS sale_date
     FROM spans
-    WHERE region IS NOT NULL
 ), days AS (
     SELECT region, first_day, sale_date, coalesce(sum(net_revenue_ghs), 0) AS net_revenue_ghs
     FROM calendar

@@ -17,7 +17,7 @@ from tillworks.session import checkpointed
 
 
 def daily_revenue(staged: DataFrame, label: str) -> DataFrame:
-    """The `net_cents` of each value of `label`, null included, on each `sale_date` with a sale."""
+    """The `net_cents` of each value of `label` on each `sale_date` with a sale."""
     days = having(staged, "sale_date").groupBy(label, "sale_date")
     return days.agg(F.sum(to_cents("net_revenue_ghs")).alias("net_cents"))
 
@@ -62,10 +62,10 @@ def rolling_store_revenue(staged: DataFrame, spans: Sequence[int] = (7, 28)) ->
 def daily_revenue_anomalies(staged: DataFrame, weeks: int = 4, factor: int = 2) -> DataFrame:
     """The days on which a region took over `factor` times more or less than on that weekday in the `weeks` before.
 
-    A region's calendar runs to the last day of all sales, so that one that has stopped reporting is noticed.
+    A region's calendar runs to the last day of all regions, so that one that has stopped reporting is noticed.
     """
-    daily = checkpointed(daily_revenue(staged, "region"))
-    located = having(daily, "region").withColumn("last_day", daily.agg(F.max("sale_date")).scalar())
+    daily = checkpointed(daily_revenue(having(staged, "region"), "region"))
+    located = daily.withColumn("last_day", daily.agg(F.max("sale_date")).scalar())
     region = Window.partitionBy("region").orderBy("sale_date")
     same_weekdays = sum(F.lag("net_cents", 7 * week).over(region) for week in range(1, weeks + 1))
     usual, actual = F.col("usual_cents"), F.col("net_cents") * weeks

@@ -57,12 +57,12 @@ def _favourites(purchases: DataFrame, tastes: DataFrame, taste_count: int, produ
         F.map_from_entries(F.collect_list(F.struct("taste", "buyers"))).alias("buyers_by_taste"),
         F.sum("buyers").alias("all_buyers"),
     )
-    preference = Window.partitionBy("taste").orderBy(F.desc("buyers"), F.desc("all_buyers"), "product_id")
+    by_appeal = Window.partitionBy("taste").orderBy(F.desc("buyers"), F.desc("all_buyers"), "product_id")
     return (
         products.join(per_product, "product_id", "left")
         .withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(taste_count - 1))))
         .withColumn("buyers", F.try_element_at("buyers_by_taste", "taste"))
-        .select("taste", "product_id", F.row_number().over(preference).alias("place"))
+        .select("taste", "product_id", F.row_number().over(by_appeal).alias("place"))
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,33 +12,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.orders.facts import cost_lines, has_status, with_order_calendar
-from tillworks.session import materialized
+from tillworks.session import checkpointed, materialized
 from tillworks.vocabulary import COMPLETED, RETURNED
 
 _LABELS = ["payment_method", "delivery_region", "main_category"]
-_NUMBERS = ["log_lines", "log_value", "log_top_price", "top_discount", "mean_discount"]
+_NUMBERS = ["log_lines", "log_value", "top_discount", "mean_discount"]
 
 # Labels are hashed into this many slots, so that one never seen before needs no special case.
 _LABEL_SLOTS = 1024
 
-# Discounts beyond this many basis points are write-offs or typing errors, and say no more than this one.
-_LARGEST_USUAL_DISCOUNT = 2000
+# Discounts count in steps of this many basis points. Beyond the last step they are write-offs or typing errors.
+_DISCOUNT_STEP = 250
+_DISCOUNT_STEPS = 8
 
 
 def _log_size(amount: Column) -> Column:
-    return F.log1p(F.greatest(amount, F.lit(0)))
+    """A size in whole steps, of which two make a doubling."""
+    return F.rint(F.log2(F.greatest(amount, F.lit(1))) * 2)
 
 
 def _describe_orders(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """What is known of each order when it is placed, and separately its outcome."""
-    discount = F.least(F.greatest("discount_points", F.lit(0)), F.lit(_LARGEST_USUAL_DISCOUNT))
+    discount = F.least(F.greatest(F.col("discount_points") / _DISCOUNT_STEP, F.lit(0)), F.lit(_DISCOUNT_STEPS))
     contents = cost_lines(items, products).groupBy("order_id").agg(
         F.max(F.struct("gross_cents", "category"))["category"].alias("main_category"),
         _log_size(F.count("*")).alias("log_lines"),
         _log_size(F.sum("gross_cents")).alias("log_value"),
-        _log_size(F.max(F.try_divide("gross_cents", "quantity"))).alias("log_top_price"),
-        F.max(discount).alias("top_discount"),
-        F.avg(discount).alias("mean_discount"),
+        F.rint(F.max(discount)).alias("top_discount"),
+        F.rint(F.avg(F.rint(discount))).alias("mean_discount"),
     )
     outcome = F.when(has_status(RETURNED), True).when(has_status(COMPLETED), False)
     described = with_order_calendar(orders).join(contents, "order_id", "left")
@@ -58,16 +60,17 @@ def _with_features(described: DataFrame) -> DataFrame:
 def return_risk(orders: DataFrame, items: DataFrame, products: DataFrame, score_from: date) -> DataFrame:
     """The return probability of every order from `score_from` on, by logistic regression on the earlier ones.
 
-    If those do not show both outcomes, every order gets their smoothed return rate.
+    The features are coarse, so equal orders are counted up front and the fit does not grow with their number. If
+    the earlier orders do not show both outcomes, every order gets their smoothed return rate.
     """
     described = materialized(_describe_orders(orders, items, products))
     past = described.filter((F.col("order_day") < score_from) & F.col("was_returned").isNotNull())
+    kinds = checkpointed(past.groupBy(*_LABELS, *_NUMBERS, F.col("was_returned").cast("int").alias("label")).count())
+    outcomes = Counter(dict(kinds.groupBy("label").sum("count").collect()))
     scored = described.filter(F.col("order_day") >= score_from)
-    settled, returned = past.agg(F.count("*"), F.count_if("was_returned")).first()
-    if 0 < returned < settled:
-        examples = _with_features(past).withColumn("label", F.col("was_returned").cast("double"))
-        model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(examples)
+    if len(outcomes) == 2:
+        model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=50, tol=1e-4).fit(_with_features(kinds))
         scored, probability = model.transform(_with_features(scored)), vector_to_array("probability")[1]
     else:
-        probability = F.lit((returned + 1) / (settled + 2))
+        probability = F.lit((outcomes[1] + 1) / (outcomes.total() + 2))
     return scored.select("order_id", "was_returned", probability.alias("return_probability"))

@@ -69,5 +69,5 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     parsed = with_column_once(_with_object_check(messages), "fields", F.from_json("payload", ddl(_FIELDS), _STRICT))
     typed = parsed.select("*", "fields.*").withColumn("event_timestamp", parse_time(F.col("timestamp"), ISO_TIME))
-    judged = with_column_once(with_missing_as_null(typed), "reason", _reason())
-    return judged.selectExpr(*messages.columns, *SALE_EVENTS, "reason")
+    checked = with_column_once(with_missing_as_null(typed), "reason", _reason())
+    return checked.selectExpr(*messages.columns, *SALE_EVENTS, "reason")

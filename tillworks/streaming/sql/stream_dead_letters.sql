@@ -1,2 +1,2 @@
--- uses: judged_messages
-SELECT message_id, received_at, reason, payload FROM judged_messages WHERE reason IS NOT NULL
+-- uses: checked_messages
+SELECT message_id, received_at, reason, payload FROM checked_messages WHERE reason IS NOT NULL

@@ -1,4 +1,4 @@
--- uses: judged_messages
+-- uses: checked_messages
 SELECT * RENAME timestamp AS event_timestamp
 FROM (
     SELECT message_id, unnest(json_transform(object, '{
@@ -6,6 +6,6 @@ FROM (
         "region": "VARCHAR", "channel": "VARCHAR", "payment_method": "VARCHAR", "unit_price_ghs": "DOUBLE",
         "quantity": "INTEGER", "discount_pct": "DOUBLE", "gross_revenue": "DOUBLE", "net_revenue": "DOUBLE",
         "gross_profit": "DOUBLE", "is_high_value": "BOOLEAN", "is_discounted": "BOOLEAN"}'))
-    FROM judged_messages
+    FROM checked_messages
     WHERE reason IS NULL
 )
