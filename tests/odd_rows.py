@@ -49,7 +49,7 @@ def _extract_lines(pick):
         fields = [
             pick(["", "A", "a", "B", "C", "D", "E", "#F"]),
             pick(["2025-01-06 08:02:00"] * 9 + ["", "2025-02-30 10:00:00", "2025-1-6 8:02:00"]),
-            *("C1", "P1", pick(["Cap", "Cap", '"Cap, 12"""', " Cap\\ ", '""', 'bare"quote'])),
+            *("C1", "P1", pick(["Cap", "Cap", '"Cap, 12"""', " Cap\\ ", '""', '"a,\rb"', 'bare"quote'])),
             *("Sports\t", "", "Online", "Cash"),
             pick(["1.5"] * 5 + ["1.50", "", "NaN", '"12,50"', "1.5d"]),
             pick(["2"] * 9 + ["-1", "", "2.5", "3000000000"]),

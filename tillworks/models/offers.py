@@ -10,7 +10,7 @@ import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from tillworks.orders.facts import completed, with_order_calendar
 from tillworks.session import materialized
 from tillworks.vocabulary import WALK_IN_ACCOUNT
 
-# Products are hashed into this many slots, which bounds a customer's profile however much they buy.
+# Product ids are folded into this many slots, which bounds a customer's profile however much they buy.
 _PROFILE_SLOTS = 8192
 _MOST_TASTES = 96
 
@@ -36,16 +36,16 @@ def purchases_before(
 
 def _tastes(purchases: DataFrame, seed: int) -> tuple[DataFrame, int]:
     """Each customer's `taste` and number of products `bought`, and the number of tastes."""
-    slots = F.collect_set(F.pmod("product_id", F.lit(_PROFILE_SLOTS)))
-    profiles = materialized(purchases.groupBy("customer_id").agg(F.count("*").alias("bought"), slots.alias("slots")))
-    customers = profiles.count()
+    slots = F.collect_set(F.pmod("product_id", F.lit(_PROFILE_SLOTS))).alias("slots")
+    profiles = materialized(purchases.groupBy("customer_id").agg(F.count("*").alias("bought"), slots))
+    customers, last_slot = profiles.agg(F.count("*"), F.max(F.array_max("slots"))).first()
     taste_count = min(_MOST_TASTES, math.isqrt(customers))
     if taste_count < 2:
         return profiles.select("customer_id", "bought", F.lit(0).alias("taste")), 1
-    hashing = HashingTF(numFeatures=_PROFILE_SLOTS, binary=True, inputCol="slots", outputCol="features")
+    encoding = CountVectorizerModel.from_vocabulary([str(slot) for slot in range(last_slot + 1)], "slots", "features")
+    vectors = encoding.transform(profiles.withColumn("slots", F.col("slots").cast("array<string>")))
     clustering = KMeans(k=taste_count, distanceMeasure="cosine", predictionCol="taste", seed=seed)
     clustering.setParams(solver="row", initMode="random", maxIter=10)
-    vectors = hashing.transform(profiles)
     model = clustering.fit(in_fixed_order(vectors, "customer_id", customers))
     return materialized(model.transform(vectors).select("customer_id", "bought", "taste")), taste_count
 

@@ -25,6 +25,7 @@ from tillworks.sources.csv_files import latest_snapshot, list_snapshots
 
 EXTRACT_PREFIX = "sales_raw"
 
+_LINES = {"file_name": "string", "line_text": "string"}
 _HEADER = ",".join(SALE)
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(SALE) - 1}}}\z"
@@ -34,14 +35,16 @@ _FIELD_OPTIONS = {"escape": '"', "emptyValue": ""}
 
 def read_lines(spark: SparkSession, extracts: Sequence[files.Entry]) -> DataFrame:
     """The `file_name` and `line_text` of all lines of the extracts, which may be files or folders of parts."""
+    # Lines end at a line feed. Left to itself, Spark would also end one at a carriage return inside a field.
+    line = F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
     parts = []
     for is_folder, name_position in ((False, -1), (True, -2)):
         paths = [files.literal_path(entry.path) for entry in extracts if entry.is_folder == is_folder]
         if paths:
             encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", name_position), "/", 1)
             name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-            parts.append(spark.read.text(paths).select(name.alias("file_name"), F.col("value").alias("line_text")))
-    return union_all(parts) if parts else literal_rows(spark, {"file_name": "string", "line_text": "string"})
+            parts.append(spark.read.text(paths, lineSep="\n").select(name, line).toDF(*_LINES))
+    return union_all(parts) if parts else literal_rows(spark, _LINES)
 
 
 def _typed(text: Column, sql_type: str) -> Column:
