@@ -18,6 +18,8 @@ def run(spark, tmp_path):
 def test_from_generated_data_to_marts_reports_and_live_metrics(run, tmp_path, capsys):
     assert run("generate @data --sales 321 --orders 123 --events 77") == 0
     assert run("load-extract @data/raw_transactions.parquet @warehouse @output") == 0
+    assert run("compact @warehouse") == run("compact @warehouse") == 0
+    assert len(list(tmp_path.glob("warehouse/fact_sales/*.compaction.*"))) == 1
     assert run("test-staging @warehouse") == 0
     assert "|321 " in capsys.readouterr().out
     write_parquet(tmp_path / "inbox/batch_date=2025-01-02/sales.parquet", EXTRACT, [sale("NEW", category=None)])

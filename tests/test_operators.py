@@ -86,10 +86,21 @@ def test_frequent_pairs(baskets, members, min_baskets, narrow_items):
     assert rows_of(frequent_pairs(members, min_baskets, narrow_items)) == expected
 
 
-def test_a_giant_basket_counts_without_being_expanded(spark):
+@pytest.fixture(scope="module")
+def with_a_giant(spark):
+    """One basket of 60,000 items, which has 1.8 billion pairs, and 30,000 of those pairs twice more."""
     giant = spark.range(60_000).select(F.lit(-1).alias("basket"), F.col("id").alias("item"))
     small = spark.range(120_000).select(F.floor(F.col("id") / 2).alias("basket"), (F.col("id") % 60_000).alias("item"))
-    assert rows_of(frequent_pairs(giant.union(small), 3).groupBy("baskets").count()) == [(3, 30_000)]
+    return giant.union(small)
+
+
+def test_a_giant_basket_counts_for_pairs_without_being_expanded(with_a_giant):
+    assert rows_of(frequent_pairs(with_a_giant, 3).groupBy("baskets").count()) == [(3, 30_000)]
+
+
+def test_a_giant_basket_counts_for_centrality_without_being_expanded(with_a_giant):
+    ranked = basket_centrality(with_a_giant).groupBy("partners", F.round(F.col("centrality") * 60_000, 6))
+    assert rows_of(ranked.count()) == [(59_999, 1, 60_000)]
 
 
 def test_frequent_sets(baskets, members):

@@ -74,6 +74,11 @@ def _load_database(spark: SparkSession, args: Namespace) -> int:
     return _exit_code(load_into_database(sales, Database.from_file(args.connection), args.output, args.run_time))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Bucket the fact table by its key now, rather than after a week of deliveries."""
+    Warehouse(spark, args.warehouse).fact.compact()
+
+
 def _refresh_marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the four marts from the fact table."""
     _show(mart_refresh.rebuild_marts(Warehouse(spark, args.warehouse), args.database))
@@ -149,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         "load-extract": (_load_extract, "extract warehouse output --landed --run-time"),
         "load-deliveries": (_load_deliveries, "inbox warehouse --date --database"),
         "load-database": (_load_database, "delivery connection output --run-time"),
+        "compact": (_compact, "warehouse"),
         "refresh-marts": (_refresh_marts, "warehouse --database"),
         "refresh-months": (_refresh_months, "warehouse"),
         "test-staging": (_test_staging, "warehouse"),

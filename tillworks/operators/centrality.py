@@ -31,22 +31,33 @@ _MOST_STEPS = 1200
 def _items(edges: DataFrame, spokes: DataFrame) -> DataFrame:
     """Each linked `item` with its total `weight`, its number of `hubs` and its number of distinct `partners`.
 
-    The partners that an item has directly and through its hubs overlap, so they are united as sets of bits.
+    The partners in an item's widest hub are counted by that hub's size alone. Its other partners are united as
+    sets of bits, from which those in the widest hub are then cleared.
     """
-    direct = edges.select("item", word_of("partner").alias("word"), bit_of("partner").alias("bits"), "baskets")
-    hub_words = spokes.groupBy("hub", word_of("item").alias("word")).agg(F.bit_or(bit_of("item")).alias("bits"))
-    own_bit = F.when(F.col("word") == word_of("item"), bit_of("item")).otherwise(0)
-    others = F.col("bits").bitwiseXOR(own_bit)
-    through_hubs = spokes.join(hub_words, "hub").select(
-        "item", "word", others.alias("bits"), F.bit_count(others).alias("baskets"), (own_bit != 0).alias("is_own")
+    in_hubs = spokes.groupBy("item").agg(
+        F.max_by("hub", F.struct("size", "hub")).alias("hub"),
+        F.sum(F.col("size") - 1).alias("weight"),
+        F.count("*").alias("hubs"),
+        F.max(F.col("size") - 1).alias("partners"),
     )
-    words = direct.unionByName(through_hubs, allowMissingColumns=True).groupBy("item", "word")
-    united = words.agg(
-        F.sum("baskets").alias("weight"),
-        F.count_if("is_own").alias("hubs"),
-        F.bit_count(F.bit_or("bits")).alias("partners"),
+    widest = in_hubs.select("item", "hub")
+    hub_words = spokes.groupBy("hub", word_of("item").alias("word")).agg(F.bit_or(bit_of("item")).alias("in_hub"))
+    other_hubs = spokes.join(widest, ["item", "hub"], "left_anti").join(hub_words, "hub")
+    sources = [
+        edges.select("item", word_of("partner"), bit_of("partner"), "baskets"),
+        other_hubs.select("item", "word", "in_hub", F.lit(0)),
+    ]
+    unseen = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("in_hub", F.lit(0))))
+    elsewhere = (
+        union_all(source.toDF("item", "word", "bits", "weight") for source in sources)
+        .groupBy("item", "word")
+        .agg(F.bit_or("bits").alias("bits"), F.sum("weight").alias("weight"))
+        .join(widest, "item", "left")
+        .join(hub_words, ["hub", "word"], "left")
+        .select("item", "weight", F.lit(0).alias("hubs"), F.bit_count(unseen).alias("partners"))
     )
-    return united.groupBy("item").agg(*(F.sum(name).alias(name) for name in ("weight", "hubs", "partners")))
+    totals = (F.sum(name).alias(name) for name in ("weight", "hubs", "partners"))
+    return elsewhere.unionByName(in_hubs.drop("hub")).groupBy("item").agg(*totals)
 
 
 def _links(edges: DataFrame, spokes: DataFrame, items: DataFrame, damping: float) -> DataFrame:

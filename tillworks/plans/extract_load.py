@@ -38,7 +38,8 @@ def store_extract(warehouse: Warehouse, sales: DataFrame, run_time: datetime) ->
     screened, load_id = screen_extract(sales, run_time), f"{stamped('extract', run_time)}_{uuid.uuid4().hex[:8]}"
     writes = [partial(write, screened, load_id) for write in (warehouse.quarantine, warehouse.upsert)]
     run_together(warehouse.spark, writes)
-    warehouse.fact.compact()
+    if warehouse.fact.pending_batches():
+        warehouse.fact.compact()
 
 
 def load_sales(warehouse: Warehouse, sales: DataFrame, output: str, run_time: datetime) -> ExtractLoad:

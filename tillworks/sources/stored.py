@@ -182,10 +182,11 @@ class KeyedTable(_VersionedTable):
         return len(self._in_use(self.versions())[1:])
 
     def compact(self) -> None:
-        """Fold the pending batches, if there are any, into a new base."""
-        if not self.pending_batches():
+        """Rewrite the table as one bucketed base, unless it is one already."""
+        versions = self._versions_through(None)
+        if not versions or versions[-1].buckets:
             return
-        version = self._next_version(self.versions(), _COMPACTION, self.buckets)
+        version = self._next_version(versions, _COMPACTION, self.buckets)
         writer = files.marking_completion(self.read().repartition(self.buckets, self.key).write)
         bucketed = writer.bucketBy(self.buckets, self.key).sortBy(self.key).format("parquet")
         bucketed.saveAsTable(_catalog_name(version), path=files.absolute(self.spark, version.path))
