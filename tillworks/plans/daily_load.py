@@ -6,6 +6,7 @@ retry a day, even after later days, without losing or doubling a sale.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -25,6 +26,8 @@ from tillworks.session import CONCURRENT_ACTIONS, materialized, run_together
 from tillworks.sources import files
 from tillworks.sources.inbox import delivery_dates, read_delivery
 
+logger = logging.getLogger(__name__)
+
 METRICS_TABLE = "load_metrics"
 
 # The four counts after `raw_rows` add up to it. The first two amounts are those of the rows taken in.
@@ -53,6 +56,7 @@ def _delivery_figures(screened: DataFrame) -> DataFrame:
 
 
 def _table_figures(changes: DataFrame) -> DataFrame:
+    """An update removes one row and adds one, so the signs add up to the number of inserts."""
     sign = F.col("sign")
     return changes.agg(
         sum_or_zero(sign).alias("inserted_rows"),
@@ -113,7 +117,10 @@ def load_deliveries(warehouse: Warehouse, inbox: str, days: Iterable[date]) -> N
     """Screen and upsert the deliveries in order of date. A day's metrics are written last, and mark it as done."""
     warehouse.fact.create_if_absent()
     done = _recorded_loads(warehouse)
-    for some_days in batched(sorted(day for day in days if delivery_load_id(day) not in done), CONCURRENT_ACTIONS):
+    waiting = sorted(day for day in days if delivery_load_id(day) not in done)
+    if waiting and delivery_load_id(waiting[0]) < max(done, default=""):
+        logger.warning("%s is loaded after later days, and may undo their corrections", waiting[0])
+    for some_days in batched(waiting, CONCURRENT_ACTIONS):
         _load_together(warehouse, inbox, some_days)
 
 

@@ -16,9 +16,25 @@ NET_REVENUE = "total_net_revenue_ghs"
 
 # The columns of the staging model that the marts read.
 MART_INPUTS = (
-    *("sale_year", "sale_month", "quarter_label", "category", "region", "channel", "payment_method"),
-    *("customer_id", "product_id", "is_weekend", "is_high_value", "is_discounted", "quantity", "unit_price_ghs"),
-    *("gross_revenue_ghs", "discount_amount_ghs", "net_revenue_ghs", "gross_profit_ghs", "profit_margin_pct"),
+    "sale_year",
+    "sale_month",
+    "quarter_label",
+    "is_weekend",
+    "customer_id",
+    "product_id",
+    "category",
+    "region",
+    "channel",
+    "payment_method",
+    "unit_price_ghs",
+    "quantity",
+    "gross_revenue_ghs",
+    "discount_amount_ghs",
+    "net_revenue_ghs",
+    "gross_profit_ghs",
+    "profit_margin_pct",
+    "is_high_value",
+    "is_discounted",
 )
 
 # Labels are compared in their staged spelling, in which `MoMo` has become `Momo`.

@@ -61,12 +61,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is well formed if it has exactly the declared fields, each empty or a valid value of its type.
     """
     text = F.col("line_text")
-    as_text = F.from_csv(text, ddl(dict.fromkeys(SALE, "string")), _FIELD_OPTIONS)
+    # The pattern comes first, because the parser guesses at stray quotes and raises on too many fields.
+    as_text = F.when(text.rlike(_RECORD), F.from_csv(text, ddl(dict.fromkeys(SALE, "string")), _FIELD_OPTIONS))
     typed = {name: _typed(F.col(name), sql_type) for name, sql_type in SALE.items() if sql_type != "string"}
     readable = (F.col(name).isNull() | value.isNotNull() for name, value in typed.items())
     records = with_column_once(lines.filter(~text.isin("", _HEADER)), "fields", as_text)
-    fields = records.select("file_name", text, "fields.*")
-    checked = fields.withColumns(typed | {"well_formed": reduce(and_, readable, text.rlike(_RECORD))})
+    fields = records.select("file_name", text, F.isnotnull("fields").alias("well_formed"), "fields.*")
+    checked = fields.withColumns(typed | {"well_formed": reduce(and_, readable, F.col("well_formed"))})
     return checked.withColumns({name: finite(name) for name in SALE if SALE[name] == "double"})
 
 

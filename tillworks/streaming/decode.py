@@ -45,7 +45,7 @@ def _with_object_check(messages: DataFrame) -> DataFrame:
 def _is_not_a_string(name: str) -> Column:
     """Whether a text field was another JSON value. Only text that looks like one is parsed again to find out."""
     as_variant = F.from_json("payload", f"{name} variant", _STRICT)[name]
-    looks_otherwise = F.col(name).rlike(r"\A(?:[-0-9{\[]|true\z|false\z)")
+    looks_otherwise = F.col(name).rlike(r'\A(?:[-0-9{\[]|true|false|"?-?Infinity)')
     return F.when(looks_otherwise, ~F.schema_of_variant(as_variant).eqNullSafe("STRING")).otherwise(False)
 
 
