@@ -6,11 +6,14 @@ hint: Spark broadcasts them while their measured size allows it, and shuffles ot
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_name, parse_time
 from tillworks.functions.money import ROW_PRECISION, entered_cents, from_cents
+from tillworks.functions.reuse import built_once
 from tillworks.schemas import FACT_ITEMS, FACT_ORDERS
 from tillworks.vocabulary import COMPLETED
 
@@ -32,15 +35,20 @@ def _part_of(cents: Column, basis_points: Column) -> Column:
     return F.call_function("div", exact + half, F.lit(_BASIS_POINTS))
 
 
+@built_once
+def _pricing_steps() -> list[dict[str, Column]]:
+    gross = F.col("gross_cents")
+    return [
+        {"gross_cents": F.col("quantity") * entered_cents("unit_price")},
+        {"discount_points": entered_cents("discount_pct")},
+        {"discount_cents": _part_of(gross, F.col("discount_points"))},
+        {"net_cents": gross - F.col("discount_cents")},
+    ]
+
+
 def price_lines(items: DataFrame) -> DataFrame:
     """Add gross, discount and net in cents, from the price charged. `discount_pct` is in percentage points."""
-    gross = F.col("gross_cents")
-    return (
-        items.withColumn("gross_cents", F.col("quantity") * entered_cents("unit_price"))
-        .withColumn("discount_points", entered_cents("discount_pct"))
-        .withColumn("discount_cents", _part_of(gross, F.col("discount_points")))
-        .withColumn("net_cents", gross - F.col("discount_cents"))
-    )
+    return reduce(DataFrame.withColumns, _pricing_steps(), items)
 
 
 def cost_lines(items: DataFrame, products: DataFrame) -> DataFrame:

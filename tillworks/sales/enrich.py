@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,10 +75,7 @@ def with_calendar(sales: DataFrame) -> DataFrame:
 
 def with_amounts(sales: DataFrame) -> DataFrame:
     """Add revenue, discount, cost, profit, margin, flags and tier. `discount_pct` and `cost_ratio` are fractions."""
-    priced = with_missing_as_null(sales)
-    for step in _pricing_steps():
-        priced = priced.withColumns(step)
-    return priced
+    return reduce(DataFrame.withColumns, _pricing_steps(), with_missing_as_null(sales))
 
 
 def with_fact_columns(sales: DataFrame, run_time: datetime | Column) -> DataFrame:

@@ -20,6 +20,7 @@ from tillworks.functions.money import finite
 from tillworks.operators.evaluation import with_column_once
 from tillworks.operators.reshape import union_all
 from tillworks.schemas import SALE, ddl, literal_rows
+from tillworks.session import materialized
 from tillworks.sources import files
 from tillworks.sources.csv_files import latest_snapshot, list_snapshots
 
@@ -84,6 +85,8 @@ def malformed(parsed: DataFrame) -> DataFrame:
 def _scan(spark: SparkSession, extracts: Sequence[files.Entry], quarantine: str | None) -> DataFrame:
     parsed = parse_lines(read_lines(spark, extracts))
     if quarantine is not None:
+        # Parsing costs far more than writing its result, so it is done once for the good and the bad lines.
+        parsed = materialized(parsed.withColumn("line_text", F.when(~F.col("well_formed"), F.col("line_text"))))
         malformed(parsed).write.mode("overwrite").parquet(f"{quarantine}/malformed_lines")
     return well_formed(parsed)
 

@@ -29,17 +29,20 @@ _FIELDS |= {"timestamp": "string", "unreadable": "string"}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 
-def _with_object_check(messages: DataFrame) -> DataFrame:
+def _with_object_check(parsed: DataFrame) -> DataFrame:
     """Add `is_one_object`, which says whether the payload is exactly one JSON object.
 
-    It is parsed as the first element of an array whose second holds the payload's hash. That element comes out in
-    its place only if the payload is complete and nothing follows it.
+    That is evident if it was read without fault, opens with a brace and ends at its first closing brace. Any other
+    payload is parsed again, as the first element of an array whose second holds the payload's hash. That element
+    comes out in its place only if the payload is complete and nothing follows it.
     """
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal, F.lit("}]"))
-    parsed = with_column_once(messages, "elements", F.from_json(sealed, "array<struct<seal: string>>", _STRICT))
-    is_sealed = F.get("elements", 1)["seal"].eqNullSafe(seal)
-    return parsed.withColumn("is_one_object", F.get("elements", 0).isNotNull() & is_sealed)
+    payload = F.col("payload")
+    is_evident = F.isnull("unreadable") & payload.startswith("{") & (F.instr(payload, "}") == F.length(payload))
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.when(~is_evident, F.concat(F.lit("["), payload, F.lit(',{"seal":'), seal, F.lit("}]")))
+    reparsed = with_column_once(parsed, "elements", F.from_json(sealed, "array<struct<seal: string>>", _STRICT))
+    is_sealed = F.get("elements", 0).isNotNull() & F.get("elements", 1)["seal"].eqNullSafe(seal)
+    return reparsed.withColumn("is_one_object", is_evident | is_sealed)
 
 
 def _is_not_a_string(name: str) -> Column:
@@ -67,7 +70,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
     A valid event is one JSON object with a string id, whose other known fields are absent, null or of their type.
     """
-    parsed = with_column_once(_with_object_check(messages), "fields", F.from_json("payload", ddl(_FIELDS), _STRICT))
+    parsed = with_column_once(messages, "fields", F.from_json("payload", ddl(_FIELDS), _STRICT))
     typed = parsed.select("*", "fields.*").withColumn("event_timestamp", parse_time(F.col("timestamp"), ISO_TIME))
-    checked = with_column_once(with_missing_as_null(typed), "reason", _reason())
+    checked = with_column_once(_with_object_check(with_missing_as_null(typed)), "reason", _reason())
     return checked.selectExpr(*messages.columns, *SALE_EVENTS, "reason")
