@@ -85,7 +85,7 @@ def malformed(parsed: DataFrame) -> DataFrame:
 def _scan(spark: SparkSession, extracts: Sequence[files.Entry], quarantine: str | None) -> DataFrame:
     parsed = parse_lines(read_lines(spark, extracts))
     if quarantine is not None:
-        # Parsing costs far more than writing its result, so it is done once for the good and the bad lines.
+        # Unless the result is kept, the quarantine and every action on the sales would each parse all lines.
         parsed = materialized(parsed.withColumn("line_text", F.when(~F.col("well_formed"), F.col("line_text"))))
         malformed(parsed).write.mode("overwrite").parquet(f"{quarantine}/malformed_lines")
     return well_formed(parsed)
