@@ -52,7 +52,8 @@ def reason_in_python(payload):
 
 def test_damaged_messages_get_the_right_reason(spark):
     fields = {EVENT_JSON_NAMES.get(name, name): value for name, value in event("7", region="1").items()}
-    payloads = damaged(json.dumps(fields, default=datetime.isoformat), ["", *'{}[]",:\\ \t\0-.e1é', "null", "NaN"], 6000)
+    pieces = ["", *'{}[]",:\\ \t\0-.e1é', "null", "NaN"]
+    payloads = damaged(json.dumps(fields, default=datetime.isoformat), pieces, 6000)
     decoded = dict(rows_of(decode(frame(spark, "payload string", zip(payloads))), "payload", "reason"))
     assert len(set(decoded.values())) == 4
     assert [payload for payload in payloads if decoded[payload] != reason_in_python(payload)] == []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.schemas import EVENT_JSON_NAMES, EVENT_JSON_OPTIONS, SALE_EVENTS, SALE_MESSAGES
@@ -68,6 +68,12 @@ class UniqueEvents(AppendingConsumer):
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
 
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None):
+        """A checkpoint keeps its number of state partitions for life; by default it is that of a shuffle."""
+        super().__init__(spark, output)
+        if state_partitions:
+            self.settings = {**self.settings, "spark.sql.shuffle.partitions": str(state_partitions)}
+
     def transform(self, taken: DataFrame) -> DataFrame:
         per_lane = taken.withColumn("lane", F.spark_partition_id()).dropDuplicates(["event_id", "lane"])
         return per_lane.dropDuplicates(["event_id"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,9 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return file_stream(spark, table_path(data_dir, table), INPUT_TABLES[table])
 
 
-def _drained(kind: type[SomeConsumer], spark: SparkSession, data_dir: str, table: str = "sale_events") -> SomeConsumer:
+def _drained(
+    kind: Callable[[SparkSession, str], SomeConsumer], spark: SparkSession, data_dir: str, table: str = "sale_events"
+) -> SomeConsumer:
     folder = work_folder(spark, "stream")
     consumer = kind(spark, f"{folder}/output")
     consumer.drain(_stream(spark, data_dir, table), f"{folder}/checkpoint")
@@ -63,8 +67,9 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events without their redeliveries."""
-    return _drained(consumers.UniqueEvents, spark, data_dir).read()
+    """The events without their redeliveries. The state serves this one run, so it is sized by the cores at hand."""
+    sized = partial(consumers.UniqueEvents, state_partitions=spark.sparkContext.defaultParallelism)
+    return _drained(sized, spark, data_dir).read()
 
 
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
