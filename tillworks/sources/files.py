@@ -104,16 +104,21 @@ class OwnFolders:
             self._paths.remove(path)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, creating its folder if that is absent."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in UTF-8."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if it is absent."""
     file_system, location = _locate(spark, path)
