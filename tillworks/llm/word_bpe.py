@@ -24,7 +24,7 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _UNKNOWN, _SPACE, _LETTER, _NUMBER, _OTHER = range(5)
 
 # Below the combining marks, every text is already composed, and all Unicode versions agree on its lower case.
-_BEYOND_LATIN = re.compile(r"[^\x00-˿]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u02ff]")
 _WHITE_SPACE = re.compile(r"[ \t\n\r]")
 
 _PASSAGE_CHARS = 1 << 18
