@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import tillworks
 from tillworks.session import work_folder
@@ -25,7 +26,7 @@ SLICE_BYTES = 2 << 20
 
 
 @lru_cache(maxsize=1)
-def _ship_library(spark: SparkSession) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library without having it installed."""
     package = Path(tillworks.__file__).parent
     archive = io.BytesIO()
@@ -37,8 +38,8 @@ def _ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
-def _map_partitions(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    _ship_library(rows.sparkSession)
+def _map_partitions(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 
@@ -49,7 +50,7 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def map_slices(
-    rows: DataFrame, sized_by: str, transform: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame, sized_by: str, transform: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
 ) -> DataFrame:
     """Transform rows without a shuffle, in slices that hold about `SLICE_BYTES` of a text or array column."""
 
