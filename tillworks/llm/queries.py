@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import exact_dedup, near_dedup, neighbours, packing, sharding, tokenization, url_filter
+from tillworks.llm import (
+    exact_dedup,
+    html_extraction,
+    line_dedup,
+    near_dedup,
+    neighbours,
+    packing,
+    sharding,
+    tokenization,
+    toxicity,
+    url_filter,
+)
 from tillworks.llm.chosen_path import ChosenPathForest
 from tillworks.llm.columns import text_of
 from tillworks.llm.url_filter import ALLOW, BLOCK, Rule
@@ -57,6 +68,28 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that share 80% of their words with an earlier line of the corpus."""
+    return line_dedup.drop_similar_lines(_read(spark, data_dir, "documents"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of a data folder's labelled documents. A third of them is held out, to measure it on."""
+    labels = _read(spark, data_dir, "labels").filter(~_is_held_out())
+    return toxicity.fit_toxicity(_read(spark, data_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether the model was kept from learning its label."""
+    scores = toxicity.toxicity_scores(_read(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.REJECT_SCORE).cast("int")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for the case of A to Z, of which the newest stays."""
     documents = _read(spark, data_dir, "documents")
@@ -70,6 +103,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    pages = _read(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = html_extraction.extract_main_text(pages, html_extraction.fit_labeller(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in shards of equal row counts, clustered by language, source and size."""
     content = text_of("text").cast("binary")
