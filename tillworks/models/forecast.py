@@ -18,7 +18,6 @@ HORIZON_WEEKS = 4
 
 _RECENT_WEEKS = 4
 _YEAR_WEEKS = 52
-_LARGEST_SEASONAL_CHANGE = 2.0
 
 
 def _cents_where(condition: Column) -> Column:
@@ -32,21 +31,27 @@ def _recent_week(history: DataFrame) -> DataFrame:
     return history.groupBy("category").agg(middle.alias("week_cents"))
 
 
-def _weekday_factors(history: DataFrame) -> Column:
-    """For each of the next seven days, the part of a recent week's revenue that it should bring."""
-    week, total = F.col("week"), F.col("total")
-    days = F.array(*(_cents_where(F.pmod("day", F.lit(7)) == day) for day in range(7)))
-    weeks = history.filter(week >= -_YEAR_WEEKS - _RECENT_WEEKS).groupBy(week)
-    totals = weeks.agg(days.alias("days"), F.sum("net_cents").alias("total"))
+def _seasonal_change(weeks: DataFrame) -> Column:
+    """By what factor the coming weeks should differ from the recent ones, going by the same weeks of all earlier years.
+
+    Few years are weak evidence, so the geometric mean of their changes includes one more year without any.
+    """
+    years_back = F.floor((HORIZON_WEEKS - 1 - F.col("week")) / _YEAR_WEEKS)
+    same_week = F.col("week") + years_back * _YEAR_WEEKS
+
+    def usual(first_week: int, last_week: int) -> Column:
+        return F.median(F.when(same_week.between(first_week, last_week), F.col("total")))
 
-    def a_year_before(first_week: int, last_week: int) -> Column:
-        return F.median(F.when((week + _YEAR_WEEKS).between(first_week, last_week), total))
+    years = weeks.groupBy(years_back).agg(F.log(usual(0, HORIZON_WEEKS - 1) / usual(-_RECENT_WEEKS, -1)).alias("change"))
+    return years.agg(F.exp(sum_or_zero("change") / (F.count("change") + 1))).scalar()
 
-    change = F.coalesce(a_year_before(0, HORIZON_WEEKS - 1) / a_year_before(-_RECENT_WEEKS, -1), F.lit(1.0))
-    limited = F.least(F.greatest(change, F.lit(1 / _LARGEST_SEASONAL_CHANGE)), F.lit(_LARGEST_SEASONAL_CHANGE))
-    # A single earlier year is weak evidence, so only half of its change, in ratio terms, is expected again.
-    factors = (F.median(F.col("days")[day] / total) * F.sqrt(limited) for day in range(7))
-    return totals.agg(F.array(*factors)).scalar()
+
+def _day_factor(history: DataFrame) -> Column:
+    """The part of a recent week's revenue that the coming `day` should bring."""
+    days = F.array(*(_cents_where(F.pmod("day", F.lit(7)) == day) for day in range(7)))
+    weeks = checkpointed(history.groupBy("week").agg(days.alias("days"), F.sum("net_cents").alias("total")))
+    shares = weeks.agg(F.array(*(F.median(F.col("days")[day] / F.col("total")) for day in range(7)))).scalar()
+    return F.get(shares, F.col("day") % 7) * _seasonal_change(weeks)
 
 
 def backtest_category_revenue(staged: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def backtest_category_revenue(staged: DataFrame) -> DataFrame:
     first_day = daily.agg(F.date_sub(F.max("sale_date"), days - 1)).scalar()
     numbered = daily.withColumn("day", F.datediff("sale_date", first_day))
     history = numbered.filter(F.col("day") < 0).withColumn("week", F.floor(F.col("day") / 7))
-    forecast_cents = F.col("week_cents") * F.get(_weekday_factors(history), F.col("day") % 7)
+    forecast_cents = F.col("week_cents") * _day_factor(history)
     return (
         _recent_week(history)
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

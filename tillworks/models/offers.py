@@ -6,7 +6,6 @@ the purchases: no customer is scored against the whole catalogue, and no product
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -15,13 +14,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.models.training import in_fixed_order
+from tillworks.operators.running import running
 from tillworks.orders.facts import completed, with_order_calendar
 from tillworks.session import materialized
 from tillworks.vocabulary import WALK_IN_ACCOUNT
 
-# Product ids are folded into this many slots, which bounds a customer's profile however much they buy.
-_PROFILE_SLOTS = 8192
-_MOST_TASTES = 96
+# The fit ends when no centre moves by more than this cosine distance. Not settling in that many rounds is an error.
+_TOLERANCE = 1e-3
+_MOST_ROUNDS = 1000
+
+# The list of all customers' favourites is ranked like that of one more taste.
+_EVERYONE = -1
 
 
 def purchases_before(
@@ -34,50 +37,61 @@ def purchases_before(
     return lines.select("customer_id", "product_id").distinct().join(customers, "customer_id", "left_semi")
 
 
-def _tastes(purchases: DataFrame, seed: int) -> tuple[DataFrame, int]:
-    """Each customer's `taste` and number of products `bought`, and the number of tastes."""
-    slots = F.collect_set(F.pmod("product_id", F.lit(_PROFILE_SLOTS))).alias("slots")
-    profiles = materialized(purchases.groupBy("customer_id").agg(F.count("*").alias("bought"), slots))
-    customers, last_slot = profiles.agg(F.count("*"), F.max(F.array_max("slots"))).first()
-    taste_count = min(_MOST_TASTES, math.isqrt(customers))
-    if taste_count < 2:
-        return profiles.select("customer_id", "bought", F.lit(0).alias("taste")), 1
-    encoding = CountVectorizerModel.from_vocabulary([str(slot) for slot in range(last_slot + 1)], "slots", "features")
-    vectors = encoding.transform(profiles.withColumn("slots", F.col("slots").cast("array<string>")))
+def _tastes(purchases: DataFrame, taste_count: int, seed: int) -> DataFrame:
+    """Each customer's `taste` and number of products `bought`.
+
+    Every product that has sold is a dimension of its own. The list of them is a small part of the model, whose
+    centres have a value for each; customers are sparse vectors.
+    """
+    products = F.collect_list(F.col("product_id").cast("string")).alias("products")
+    profiles = materialized(purchases.groupBy("customer_id").agg(F.count("*").alias("bought"), products))
+    sold = sorted(row[0] for row in profiles.select(F.explode("products")).distinct().collect())
+    if not sold:
+        return profiles.select("customer_id", "bought", F.lit(0).alias("taste"))
+    vectors = CountVectorizerModel.from_vocabulary(sold, "products", "features").transform(profiles)
     clustering = KMeans(k=taste_count, distanceMeasure="cosine", predictionCol="taste", seed=seed)
-    clustering.setParams(solver="row", initMode="random", maxIter=10)
-    model = clustering.fit(in_fixed_order(vectors, "customer_id", customers))
-    return materialized(model.transform(vectors).select("customer_id", "bought", "taste")), taste_count
+    clustering.setParams(solver="row", initMode="random", tol=_TOLERANCE, maxIter=_MOST_ROUNDS)
+    model = clustering.fit(in_fixed_order(vectors, "customer_id", profiles.count()))
+    if model.summary.numIter == _MOST_ROUNDS:
+        raise ArithmeticError(f"The tastes did not settle within {_MOST_ROUNDS} rounds")
+    return materialized(model.transform(vectors).select("customer_id", "bought", "taste"))
 
 
-def _favourites(purchases: DataFrame, tastes: DataFrame, taste_count: int, products: DataFrame) -> DataFrame:
-    """Every product's `place` with each taste: by its buyers of that taste, then by all its buyers."""
-    buyers = purchases.join(tastes, "customer_id").groupBy("product_id", "taste").agg(F.count("*").alias("buyers"))
-    per_product = buyers.groupBy("product_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("taste", "buyers"))).alias("buyers_by_taste"),
-        F.sum("buyers").alias("all_buyers"),
-    )
-    by_appeal = Window.partitionBy("taste").orderBy(F.desc("buyers"), F.desc("all_buyers"), "product_id")
-    return (
-        products.join(per_product, "product_id", "left")
-        .withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(taste_count - 1))))
-        .withColumn("buyers", F.try_element_at("buyers_by_taste", "taste"))
-        .select("taste", "product_id", F.row_number().over(by_appeal).alias("place"))
-    )
+def _favourites(purchases: DataFrame, tastes: DataFrame, products: DataFrame) -> DataFrame:
+    """The `place` of each product that a taste has bought, by its buyers there and then by all its buyers.
+
+    The whole catalogue is ranked only once, for everyone.
+    """
+    buyers = materialized(purchases.join(tastes, "customer_id").groupBy("product_id", "taste").count())
+    overall = products.select("product_id").join(buyers.groupBy("product_id").sum("count"), "product_id", "left")
+    overall = overall.select("product_id", (-F.coalesce("sum(count)", F.lit(0))).alias("fewer_overall"))
+    by_taste = buyers.join(overall, "product_id").withColumn("fewer", -F.col("count")).drop("count")
+    by_everyone = overall.withColumns({"taste": F.lit(_EVERYONE), "fewer": F.lit(0)})
+    lists = materialized(by_taste.unionByName(by_everyone).withColumn("one", F.lit(1)))
+    ranked = running(lists, "taste", ["fewer", "fewer_overall", "product_id"], {"place": "one"})
+    return materialized(ranked.select("taste", "product_id", "place"))
 
 
-def recommend(purchases: DataFrame, products: DataFrame, offers: int = 10, seed: int = 42) -> DataFrame:
+def recommend(
+    purchases: DataFrame, products: DataFrame, offers: int = 10, taste_count: int = 96, seed: int = 42
+) -> DataFrame:
     """For each customer with a purchase, the best `offers` catalogue products that are new to them, ranked.
 
-    Whoever has bought n products finds those offers within the first n + `offers` favourites of their taste.
+    Customers fall into at most `taste_count` tastes. Whoever has bought n products finds the offers within the first
+    n + `offers` favourites of their taste. Where it has fewer, as many of everyone's favourites fill them up.
     """
     purchases = materialized(purchases)
-    tastes, taste_count = _tastes(purchases, seed)
-    favourites = materialized(_favourites(purchases, tastes, taste_count, products))
-    offer_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    tastes = _tastes(purchases, taste_count, seed)
+    favourites = _favourites(purchases, tastes, products)
+    needed = F.col("bought") + offers
+    short = tastes.join(favourites.groupBy("taste").count(), "taste").filter(F.col("count") < needed)
+    lists = tastes.unionByName(short.select("customer_id", "bought", F.lit(_EVERYONE).alias("taste")))
+    offer_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("appeal"))
     return (
-        tastes.withColumn("place", F.explode(F.sequence(F.lit(1), (F.col("bought") + offers).cast("int"))))
+        lists.withColumn("place", F.explode(F.sequence(F.lit(1), needed)))
         .join(favourites, ["taste", "place"])
+        .groupBy("customer_id", "product_id")
+        .agg(F.min(F.col("place") + F.when(F.col("taste") == _EVERYONE, needed).otherwise(0)).alias("appeal"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", offer_rank.alias("offer_rank"), "product_id")
         .filter(F.col("offer_rank") <= offers)

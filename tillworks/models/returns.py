@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,8 @@ from tillworks.vocabulary import COMPLETED, RETURNED
 _LABELS = ["payment_method", "delivery_region", "main_category"]
 _NUMBERS = ["log_lines", "log_value", "top_discount", "mean_discount"]
 
-# Labels are hashed into this many slots, so that one never seen before needs no special case.
-_LABEL_SLOTS = 1024
-
-# Discounts count in steps of this many basis points. Beyond the last step they are write-offs or typing errors.
+# Discounts are rounded to steps of this many basis points.
 _DISCOUNT_STEP = 250
-_DISCOUNT_STEPS = 8
 
 
 def _log_size(amount: Column) -> Column:
@@ -31,15 +28,19 @@ def _log_size(amount: Column) -> Column:
     return F.rint(F.log2(F.greatest(amount, F.lit(1))) * 2)
 
 
+def _depth(discount_points: Column) -> Column:
+    """A discount on a logarithmic scale, on which write-offs and typing errors stand out without steering the fit."""
+    return F.asinh(F.rint(discount_points / _DISCOUNT_STEP))
+
+
 def _describe_orders(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """What is known of each order when it is placed, and separately its outcome."""
-    discount = F.least(F.greatest(F.col("discount_points") / _DISCOUNT_STEP, F.lit(0)), F.lit(_DISCOUNT_STEPS))
     contents = cost_lines(items, products).groupBy("order_id").agg(
         F.max(F.struct("gross_cents", "category"))["category"].alias("main_category"),
         _log_size(F.count("*")).alias("log_lines"),
         _log_size(F.sum("gross_cents")).alias("log_value"),
-        F.rint(F.max(discount)).alias("top_discount"),
-        F.rint(F.avg(F.rint(discount))).alias("mean_discount"),
+        _depth(F.max("discount_points")).alias("top_discount"),
+        _depth(F.avg("discount_points")).alias("mean_discount"),
     )
     outcome = F.when(has_status(RETURNED), True).when(has_status(COMPLETED), False)
     described = with_order_calendar(orders).join(contents, "order_id", "left")
@@ -47,14 +48,21 @@ def _describe_orders(orders: DataFrame, items: DataFrame, products: DataFrame) -
         "order_id",
         F.col("order_date").cast("date").alias("order_day"),
         outcome.alias("was_returned"),
-        *(F.coalesce(F.lower(F.trim(name)), F.lit("")).alias(name) for name in _LABELS),
+        *(F.concat_ws("=", F.lit(name), F.lower(F.trim(name))).alias(name) for name in _LABELS),
         *(F.coalesce(name, F.lit(0.0)).alias(name) for name in _NUMBERS),
     )
 
 
-def _with_features(described: DataFrame) -> DataFrame:
-    hashed = FeatureHasher(numFeatures=_LABEL_SLOTS, inputCols=_LABELS, outputCol="labels").transform(described)
-    return VectorAssembler(inputCols=["labels", *_NUMBERS], outputCol="features").transform(hashed)
+def _estimator() -> Pipeline:
+    """Every label that the fit has seen gets a weight of its own; an unseen one has a slot without any."""
+    numbers, flags = [f"{name}_number" for name in _LABELS], [f"{name}_flags" for name in _LABELS]
+    stages = [
+        StringIndexer(inputCols=_LABELS, outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=numbers, outputCols=flags, dropLast=False),
+        VectorAssembler(inputCols=[*flags, *_NUMBERS], outputCol="features"),
+        LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4),
+    ]
+    return Pipeline(stages=stages)
 
 
 def return_risk(orders: DataFrame, items: DataFrame, products: DataFrame, score_from: date) -> DataFrame:
@@ -69,8 +77,7 @@ def return_risk(orders: DataFrame, items: DataFrame, products: DataFrame, score_
     outcomes = Counter(dict(kinds.groupBy("label").sum("count").collect()))
     scored = described.filter(F.col("order_day") >= score_from)
     if len(outcomes) == 2:
-        model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=50, tol=1e-4).fit(_with_features(kinds))
-        scored, probability = model.transform(_with_features(scored)), vector_to_array("probability")[1]
+        scored, probability = _estimator().fit(kinds).transform(scored), vector_to_array("probability")[1]
     else:
         probability = F.lit((outcomes[1] + 1) / (outcomes.total() + 2))
     return scored.select("order_id", "was_returned", probability.alias("return_probability"))

@@ -68,17 +68,12 @@ def missing_events(events: DataFrame) -> DataFrame:
 def sample_per_store(sales: DataFrame, size: int = 20, seed: int = 42) -> DataFrame:
     """A uniform sample of each store's sales, with the weight by which a drawn sale stands for the others.
 
-    Every sale draws a lot from its id and the lowest lots win, so the sample does not depend on row order. Only
-    lots low enough to stand a chance are shuffled: about `4 * size + 100` per store, of which fewer than `size`
-    turn up less than once in 10^40 times.
+    Every sale draws a lot from its id and the lowest lots win, so the sample does not depend on row order. Each
+    task passes on only its own `size` best lots per store, which bounds the shuffle.
     """
     cleaned = with_clean_ids(sales).select("transaction_id", "store_id", "sale_timestamp")
-    stores = materialized(cleaned.groupBy("store_id").agg(F.count("*").alias("store_rows")))
-    lot, store_rows = Draws(seed, "transaction_id").uniform("audit"), F.col("store_rows")
-    return (
-        join_per_key(cleaned, stores, ["store_id"])
-        .filter(lot * store_rows < 4 * size + 100)
-        .withColumn("place", F.row_number().over(Window.partitionBy("store_id").orderBy(lot, "transaction_id")))
-        .filter(F.col("place") <= size)
-        .select(*cleaned.columns, store_rows, (store_rows / F.least(store_rows, F.lit(size))).alias("sample_weight"))
-    )
+    by_lot = Window.partitionBy("store_id").orderBy(Draws(seed, "transaction_id").uniform("audit"), "transaction_id")
+    drawn = cleaned.withColumn("place", F.row_number().over(by_lot)).filter(F.col("place") <= size).drop("place")
+    stores = cleaned.groupBy("store_id").agg(F.count("*").alias("store_rows"))
+    weight = F.col("store_rows") / F.least("store_rows", F.lit(size))
+    return join_per_key(drawn, stores, ["store_id"]).withColumn("sample_weight", weight)
