@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import exact_sum
+from tillworks.functions.money import exact_sum, from_cents
 from tillworks.operators.ranking import position
 from tillworks.sales.marts import measures
 from tillworks.sales.staging import having, with_month_start
@@ -13,57 +13,25 @@ from tillworks.sales.staging import having, with_month_start
 CUBE_FILTERS = ("sale_month_start", "category", "region", "channel")
 
 
-def _cell_codes() -> Column:
-    """A struct with a 64-bit hash of the value of each filter."""
-    return F.struct(*(F.xxhash64(F.lit(name), name).alias(name) for name in CUBE_FILTERS))
-
-
-def _row_codes(cell: Column) -> Column:
-    """The codes of the cube rows that a cell belongs to, by `rollup_level`: the XOR of the set filters' hashes."""
-    codes = [F.lit(0).cast("bigint")]
-    for name in reversed(CUBE_FILTERS):
-        codes = [code.bitwiseXOR(cell[name]) for code in codes] + codes
-    return F.array(*codes)
-
-
-def _customers_per_row(sales: DataFrame) -> DataFrame:
-    """The number of distinct customers of each cube row, by the row's `code`.
-
-    `count_distinct` would shuffle every sale sixteen times. Here a customer's cells are gathered once, and the
-    rows that they belong to are listed in place. The busiest customer has no more cells than the cube has.
-    """
-    cells = having(sales, "customer_id").groupBy("customer_id").agg(F.collect_set(_cell_codes()).alias("cells"))
-    codes = F.array_distinct(F.flatten(F.transform("cells", _row_codes)))
-    rows = cells.select(F.explode(codes).alias("code"))
-    return rows.groupBy("code").agg(F.count("*").alias("customers"))
-
-
 def dashboard_cube(staged: DataFrame) -> DataFrame:
     """The figures for every combination of set and open filters, with exact counts of distinct customers.
 
-    An open filter is null and adds 8, 4, 2 or 1 to `rollup_level`, which tells it from a null in the data.
+    An open filter is null and adds 8, 4, 2 or 1 to `rollup_level`, which tells it from a null in the data. Sales
+    are summed per cell and customer before they are repeated for the sixteen combinations. Customers are told apart
+    as ordinary rows of (cube row, customer), so an account with very many cells is spread over all tasks.
     """
-    sales = with_month_start(staged)
     amounts = ("total_net_revenue_ghs", "total_gross_profit_ghs")
     flags = ("high_value_transactions", "discounted_transactions")
-    additive = ("total_transactions", *amounts, *flags)
-    cube = (
-        sales.groupBy(*CUBE_FILTERS)
-        .agg(*measures(*additive))
-        .cube(*CUBE_FILTERS)
-        .agg(F.grouping_id().cast("int").alias("rollup_level"), *(F.sum(name).alias(name) for name in additive))
-        .withColumn("code", F.get(_row_codes(_cell_codes()), "rollup_level"))
-    )
-    has_own_code = F.count("*").over(Window.partitionBy("code")) == 1
-    customers = F.when(has_own_code, F.coalesce("customers", F.lit(0)))
-    return cube.join(_customers_per_row(sales), "code", "left").select(
-        "rollup_level",
-        *CUBE_FILTERS,
-        "total_transactions",
-        customers.otherwise(F.raise_error("Two cube rows have the same 64-bit code")).alias("unique_customers"),
-        *(F.col(name).cast("decimal(18,2)") for name in amounts),
-        *flags,
+    cells = with_month_start(staged).groupBy(*CUBE_FILTERS, "customer_id")
+    cells = cells.agg(*measures("total_transactions", *amounts, *flags))
+    in_cents = cells.withColumns({name: (F.col(name) * 100).cast("bigint") for name in amounts})
+    cube = in_cents.cube(*CUBE_FILTERS).agg(
+        F.grouping_id().cast("int").alias("rollup_level"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        *(F.sum(name).alias(name) for name in ("total_transactions", *flags)),
+        *(from_cents(F.sum(name)).alias(name) for name in amounts),
     )
+    return cube.select("rollup_level", *CUBE_FILTERS, "total_transactions", "unique_customers", *amounts, *flags)
 
 
 def time_of_day_sales(staged: DataFrame) -> DataFrame:

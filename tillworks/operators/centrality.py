@@ -18,46 +18,72 @@ from pyspark.sql import functions as F
 from tillworks.functions.bits import bit_of, word_of
 from tillworks.operators.baskets import NARROW_ITEMS, narrow_pair_counts, wide_baskets
 from tillworks.operators.reshape import union_all
+from tillworks.operators.skew import join_per_key
 from tillworks.session import cached, checkpointed, materialized, shuffle_partitions
 
 # The values of up to this many nodes are broadcast to the links, which saves all shuffles of a step.
 BROADCAST_NODES = 1_000_000
 
+_MEMBERS_PER_TILE = 4096
 _LINKS_PER_TASK = 100_000
 _STEPS_PER_CHECKPOINT = 6
 _MOST_STEPS = 1200
 
 
-def _items(edges: DataFrame, spokes: DataFrame) -> DataFrame:
-    """Each linked `item` with its total `weight`, its number of `hubs` and its number of distinct `partners`.
-
-    The partners in an item's widest hub are counted by that hub's size alone. Its other partners are united as
-    sets of bits, from which those in the widest hub are then cleared.
-    """
-    in_hubs = spokes.groupBy("item").agg(
+def _hub_memberships(spokes: DataFrame) -> DataFrame:
+    """Each item in a hub with its widest `hub`, and a `delegate` for all items that are in the very same hubs."""
+    hub_set = F.struct(F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(seed), "hub")) for seed in range(2)))
+    items = spokes.groupBy("item").agg(
         F.max_by("hub", F.struct("size", "hub")).alias("hub"),
         F.sum(F.col("size") - 1).alias("weight"),
         F.count("*").alias("hubs"),
         F.max(F.col("size") - 1).alias("partners"),
+        hub_set.alias("hub_set"),
     )
-    widest = in_hubs.select("item", "hub")
-    hub_words = spokes.groupBy("hub", word_of("item").alias("word")).agg(F.bit_or(bit_of("item")).alias("in_hub"))
-    other_hubs = spokes.join(widest, ["item", "hub"], "left_anti").join(hub_words, "hub")
-    sources = [
-        edges.select("item", word_of("partner"), bit_of("partner"), "baskets"),
-        other_hubs.select("item", "word", "in_hub", F.lit(0)),
-    ]
-    unseen = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("in_hub", F.lit(0))))
-    elsewhere = (
-        union_all(source.toDF("item", "word", "bits", "weight") for source in sources)
-        .groupBy("item", "word")
-        .agg(F.bit_or("bits").alias("bits"), F.sum("weight").alias("weight"))
-        .join(widest, "item", "left")
-        .join(hub_words, ["hub", "word"], "left")
+    delegates = items.groupBy("hub_set").agg(F.min("item").alias("delegate"))
+    return materialized(join_per_key(items, delegates, ["hub_set"]).drop("hub_set"))
+
+
+def _without(bits: Column, others: str) -> Column:
+    return bits.bitwiseAND(F.bitwise_not(F.coalesce(others, F.lit(0))))
+
+
+def _items(edges: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Each linked `item` with its total `weight`, its number of `hubs` and its number of distinct `partners`.
+
+    The partners in an item's widest hub are counted by that hub's size alone. Those in its other hubs are united as
+    sets of bits, tile by tile and only once per delegate. Partners from narrow baskets count if neither has them.
+    """
+    in_hubs, tiles = _hub_memberships(spokes), F.ceil(F.col("size") / _MEMBERS_PER_TILE)
+    tiled = spokes.withColumn("word", word_of("item")).withColumn("tile", F.pmod(F.hash("word"), tiles))
+    hub_words = materialized(tiled.groupBy("hub", "word", "tile").agg(F.bit_or(bit_of("item")).alias("in_hub")))
+    widest_words = hub_words.drop("tile")
+    delegates = in_hubs.filter("item = delegate").select("item", "hub")
+    beyond_widest = materialized(
+        spokes.join(delegates.toDF("item", "widest"), "item")
+        .filter("hub != widest")
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .join(hub_words, ["hub", "tile"])
+        .groupBy(F.col("item").alias("delegate"), F.col("widest").alias("hub"), "word")
+        .agg(F.bit_or("in_hub").alias("bits"))
+        .join(widest_words, ["hub", "word"], "left")
+        .select("delegate", "word", _without(F.col("bits"), "in_hub").alias("in_other_hubs"))
+    )
+    further = beyond_widest.groupBy("delegate").agg(F.sum(F.bit_count("in_other_hubs")).alias("further"))
+    through_hubs = join_per_key(in_hubs, further, ["delegate"], "left").select(
+        "item", "weight", "hubs", (F.col("partners") + F.coalesce("further", F.lit(0))).alias("partners")
+    )
+    unseen = _without(_without(F.col("bits"), "in_hub"), "in_other_hubs")
+    through_edges = (
+        edges.groupBy("item", word_of("partner").alias("word"))
+        .agg(F.bit_or(bit_of("partner")).alias("bits"), F.sum("baskets").alias("weight"))
+        .join(in_hubs.select("item", "hub", "delegate"), "item", "left")
+        .join(widest_words, ["hub", "word"], "left")
+        .join(beyond_widest, ["delegate", "word"], "left")
         .select("item", "weight", F.lit(0).alias("hubs"), F.bit_count(unseen).alias("partners"))
     )
     totals = (F.sum(name).alias(name) for name in ("weight", "hubs", "partners"))
-    return elsewhere.unionByName(in_hubs.drop("hub")).groupBy("item").agg(*totals)
+    return through_edges.unionByName(through_hubs).groupBy("item").agg(*totals)
 
 
 def _links(edges: DataFrame, spokes: DataFrame, items: DataFrame, damping: float) -> DataFrame:
