@@ -58,7 +58,9 @@ def _extract_lines(pick):
         return pick([",".join(fields)] * 9 + ["", " ", ",".join(SALE), ",".join(fields[:9]), 'A,"open'])
 
     names = ["sales_raw_1.csv", "sales_raw_2 [a+b%20].csv", "sales_raw_0.csv", "sales_raw_3.csv.tmp", "Sales_raw_4.csv"]
-    return [(number, pick(names), datetime(2025, 1, 1), line()) for number in range(250)]
+    lines = [(number, pick(names), datetime(2025, 1, 1), line()) for number in range(250)]
+    timed = ["sales_raw_19990101_030000.csv", "sales_raw_19990102_030000.csv", "sales_raw_19990230_030000.csv"]
+    return lines + [(250 + number, timed[number % 3], time, f"{number // 6}{text}") for number, _, time, text in lines]
 
 
 def _events(pick):
@@ -148,4 +150,5 @@ def odd_tables(seed=7):
         "extract_lines": _extract_lines(pick),
         "sale_events": _events(pick),
         "sale_messages": _messages(pick),
+        "message_repairs": [(number, pick([None, 999, *range(60)]), *rest) for number, _, *rest in _messages(pick)],
     }

@@ -1,20 +1,27 @@
 """What the batch jobs leave behind, and how they behave when they are stopped and run again."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import RUN_TIME, failing, frame, order_book, rows_of, sale, write_parquet, write_tables
-from tillworks.plans import daily_load, mart_refresh, order_reporting
-from tillworks.plans.extract_load import load_extract, store_extract
+from tests.support import RUN_TIME, failing, frame, order_book, rows_of, sale, spec_rows, write_parquet, write_tables
+from tillworks.orders import facts
+from tillworks.plans import daily_load, mart_refresh, order_reporting, queries
+from tillworks.plans.extract_load import load_extract, load_landed_extract, store_extract
 from tillworks.plans.monthly_totals import MONTHLY_TOTALS, MonthlyTotals
-from tillworks.plans.warehouse import FACT_TABLE, STAGING_VIEW, Warehouse
+from tillworks.plans.recovery import recover_snapshots
+from tillworks.plans.warehouse import FACT_TABLE, STAGING_VIEW, Schemas, Warehouse
+from tillworks.sales.enrich import enrich
+from tillworks.sales.inputs import staged_sales
 from tillworks.sales.marts import MARTS, measures, sales_by_region
 from tillworks.sales.staging import with_month_start
-from tillworks.schemas import DELIVERIES, EXTRACT, FACT_SALES, SALE
-from tillworks.sources.fallback import SNAPSHOT, WAREHOUSE
+from tillworks.schemas import DELIVERIES, EXTRACT, FACT_ORDERS, FACT_SALES, SALE
+from tillworks.sources import catalog
+from tillworks.sources.fallback import SNAPSHOT, WAREHOUSE, save_snapshot
 from tillworks.sources.inbox import hand_over
-from tillworks.sources.stored import KeyedTable, ReplacedTable
+from tillworks.sources.keyed import KeyedTable
+from tillworks.sources.stored import ReplacedTable
 from tillworks.sources.tables import MissingColumnsError
 
 FIRST_DAY, SECOND_DAY = date(2025, 1, 2), date(2025, 1, 3)
@@ -52,7 +59,41 @@ def test_a_second_extract_load_changes_only_the_load_time(spark, tmp_path):
     assert rows_of(first.summary) == rows_of(second.summary) == [(2, 200, 200, 80, 40, 0, 0)]
     assert ("region", "Volta", 200, 1) in rows_of(second.revenue_by_dimension)
     quarantined = spark.read.parquet(warehouse.path("quarantine"))
-    assert set(rows_of(quarantined, "store_id", "reason")) == {("far too long", "text_too_long")}
+    assert rows_of(quarantined, "store_id", "reason") == [("far too long", "text_too_long")]
+
+
+def test_an_outsized_price_is_counted_and_quarantined_but_not_summed(spark, tmp_path):
+    sales = [sale("A"), sale("B", unit_price_ghs=1e18), sale("C", unit_price_ghs=1e308, quantity=9), sale("A")]
+    run = load_extract(spark, write_parquet(tmp_path / "extract.parquet", EXTRACT, sales), tmp_path, tmp_path, RUN_TIME)
+    assert rows_of(run.summary, "total_transactions", "total_net_revenue_ghs") == [(4, 200)]
+    quarantined = rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "transaction_id", "reason")
+    assert quarantined == [("B", "number_out_of_range"), ("C", "number_out_of_range")]
+
+
+def test_only_the_newest_landed_extract_is_loaded_and_only_once(spark, tmp_path):
+    line, warehouse = "{},2025-01-06 08:02:00,C1,P1,Cap,Sports,Volta,Online,Cash,{},1,0,SP1,ST1", Warehouse(spark, tmp_path)
+    with pytest.raises(FileNotFoundError):
+        load_landed_extract(spark, tmp_path, tmp_path)
+    (tmp_path / "sales_raw_20251301_030000.csv").write_text(line.format("no real time", 1))
+    for day, price in ((7, 100), (8, 200), (8, 200)):
+        lines = [line.format("A", price), line.format("", price), "malformed"]
+        (tmp_path / f"sales_raw_2025010{day}_030000.csv").write_text("\n".join(lines))
+        assert load_landed_extract(spark, tmp_path, tmp_path).summary.first()[:3] == (2, 2 * price, 2 * price)
+    (stored,) = warehouse.table(FACT_TABLE).collect()
+    assert (stored.net_revenue_ghs, stored.processed_at) == (200, datetime(2025, 1, 8, 3))
+    assert 45 <= stored.cost_ghs == 100 - stored.gross_profit_ghs <= 70 and len(warehouse.fact.load_ids()) == 2
+    names = [(f"sales_raw_2025010{day}_030000.csv",) for day in (7, 8)]
+    for folder in ("quarantine", "reports/*/malformed_lines"):
+        assert rows_of(spark.read.parquet(warehouse.path(folder)), "file_name") == names
+
+
+def test_all_landed_sales_arrive_with_evenly_drawn_costs(spark, real_dir):
+    stored = queries.landed_extract_load(spark, real_dir).collect()
+    records = Counter(line[:2] for line in set(spec_rows("csv_scan", real_dir)[1]))
+    assert {row.transaction_id for row in stored} == {key for (_, key), count in records.items() if key and count == 1}
+    nets = ((row.cost_ghs, row.cost_ghs + row.gross_profit_ghs) for row in stored if row.cost_ghs)
+    fifths = Counter(min(max(int(cost / net * 20), 9), 13) for cost, net in nets if net >= 10)
+    assert len(fifths) == 5 and all(abs(count - fifths.total() / 5) < 2 * fifths.total() ** 0.5 for count in fifths.values())
 
 
 def test_an_extract_without_a_declared_column_is_refused(spark, tmp_path):
@@ -70,7 +111,7 @@ def test_an_extract_is_saved_and_reported_when_the_warehouse_is_out_of_reach(spa
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(KeyedTable, "upsert"), (KeyedTable, "changes"), (ReplacedTable, "replace")]
+    ("owner", "step"), [(KeyedTable, "upsert_all"), (KeyedTable, "changes"), (ReplacedTable, "replace")]
 )
 def test_a_day_can_be_retried_after_a_stop_at_any_step(warehouse, inbox, monkeypatch, owner, step):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -85,6 +126,36 @@ def test_a_day_can_be_retried_after_a_stop_at_any_step(warehouse, inbox, monkeyp
     assert rows_of(regions, "region", "total_transactions") == [("Volta", 2), ("Western", 1)]
 
 
+def test_a_delivery_that_is_still_arriving_waits_and_holds_back_later_ones(warehouse, inbox, tmp_path):
+    marker = tmp_path / f"inbox/batch_date={FIRST_DAY}/_SUCCESS"
+    marker.unlink()
+    with pytest.raises(FileNotFoundError, match="no complete delivery"):
+        daily_load.run_day(warehouse, inbox, FIRST_DAY)
+    assert daily_load.catch_up(warehouse, inbox).collect() == []
+    write_parquet(marker.parent / "late.parquet", EXTRACT, [sale("late")])
+    marker.touch()
+    assert rows_of(daily_load.catch_up(warehouse, inbox), "batch_date", "raw_rows") == [(FIRST_DAY, 5), (SECOND_DAY, 2)]
+
+
+def test_a_day_out_of_order_is_refused(warehouse, inbox):
+    daily_load.load_deliveries(warehouse, inbox, [SECOND_DAY])
+    with pytest.raises(ValueError, match="cannot be loaded after"):
+        daily_load.load_deliveries(warehouse, inbox, [FIRST_DAY])
+    assert ("A", None) in rows_of(warehouse.table(FACT_TABLE), "transaction_id", "net_revenue_ghs")
+
+
+def test_recovery_resumes_after_a_stop_and_undoes_no_newer_correction(spark, warehouse, tmp_path, monkeypatch):
+    for days, ids in ((-1, ["A", "C", None]), (0, ["A"]), (1, ["B"])):
+        night, sales = RUN_TIME + timedelta(days), frame(spark, EXTRACT, [sale(key, quantity=7) for key in ids])
+        save_snapshot(enrich(sales, night), tmp_path, night)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert_all", stop)
+        recover_snapshots(spark, tmp_path, warehouse.location)
+    assert [len(recover_snapshots(spark, tmp_path, warehouse.location)) for _ in range(2)] == [3, 0]
+    assert rows_of(warehouse.table(FACT_TABLE), "transaction_id", "net_revenue_ghs") == [("A", 100), ("B", 700), ("C", 700)]
+    assert rows_of(spark.read.parquet(warehouse.path("quarantine")), "reason") == [("null_key",)]
+
+
 def test_monthly_totals_equal_a_rebuild_even_after_a_stop(warehouse, inbox, monkeypatch):
     totals = MonthlyTotals(warehouse)
     totals.refresh()
@@ -100,16 +171,34 @@ def test_monthly_totals_equal_a_rebuild_even_after_a_stop(warehouse, inbox, monk
     assert rows_of(totals.read()) == rows_of(rebuilt) == [(date(2024, 1, 1), 1, 1, 100), (date(2024, 3, 1), 2, 2, 200)]
 
 
-def test_marts_are_published_by_name_and_survive_a_failed_rebuild(spark, warehouse, monkeypatch):
-    mart_refresh.rebuild_marts(warehouse, database="published")
-    store_extract(warehouse, frame(spark, EXTRACT, [sale("C")]), RUN_TIME)
+def sales_seen_by_others(spark, schemas):
+    totals = mart_refresh.published_totals(spark.newSession(), schemas, [FACT_TABLE, STAGING_VIEW, *MARTS])
+    return [row.total_transactions for row in totals.collect()]
+
+
+def test_published_names_follow_the_loads_and_survive_any_stop(spark, warehouse, monkeypatch):
+    schemas = Schemas("own_facts", "own_staging", "own_marts")
+    mart_refresh.refresh_and_publish(warehouse, schemas)
+    store_extract(Warehouse(spark, warehouse.location), frame(spark, EXTRACT, [sale("C")]), RUN_TIME)
+    assert sales_seen_by_others(spark, schemas) == [3, 3, 2, 2, 2, 2]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(catalog, "publish_view", stop)
+        warehouse.fact.compact()
     monkeypatch.setitem(MARTS, "mart_sales_by_region", lambda staged: sales_by_region(failing(staged)))
     with pytest.raises(Exception, match="stopped on purpose"):
-        mart_refresh.rebuild_marts(warehouse, database="published")
-    assert spark.table(STAGING_VIEW).count() == 3
-    assert spark.table("published.mart_sales_by_channel").first().total_transactions == 3
-    assert spark.table("published.mart_sales_by_region").first().total_transactions == 2
-    assert warehouse.table("mart_sales_by_region").first().total_transactions == 2
+        mart_refresh.rebuild_marts(warehouse)
+    assert sales_seen_by_others(spark, schemas) == [3, 3, 3, 2, 3, 3]
+    warehouse.fact.compact()
+    assert rows_of(spark.newSession().table("own_staging.stg_sales")) == rows_of(warehouse.table(STAGING_VIEW))
+    assert [len(catalog.table_names(spark, schema, "")) for schema in schemas] == [1, 1, 4]
+
+
+def test_the_marts_of_the_whole_extract_keep_values_beyond_the_column_limits(spark, tmp_path):
+    sales = [sale("A"), sale("B", quantity=40_000), sale("C", cost_ratio=200.0), sale("D", unit_price_ghs=2e12)]
+    data_dir = write_tables(tmp_path, raw_transactions=sales)
+    assert {row.total_transactions for row in queries.refresh_marts(spark, data_dir).collect()} == {4}
+    for name, mart in MARTS.items():
+        assert rows_of(spark.table(f"whole_extract.{name}")) == rows_of(mart(staged_sales(spark, data_dir)))
 
 
 def test_the_staging_tests_tell_whether_all_passed(warehouse):
@@ -128,7 +217,8 @@ def test_order_exports_have_their_headers_and_order(spark, tmp_path):
     source = write_tables(tmp_path / "source", **order_book())
     published = order_reporting.run_order_reporting(spark, source, tmp_path, RUN_TIME)
     exports = {path.stem: csv_lines(path) for path in (tmp_path / "reports").glob("*.csv")}
-    assert {name: lines[0] for name, lines in exports.items()} == order_reporting.EXPORT_HEADERS
+    headers = order_reporting.EXPORT_HEADERS | {"returns_analysis": ",".join(FACT_ORDERS)}
+    assert {name: lines[0] for name, lines in exports.items()} == headers
     assert exports["monthly_revenue"][1:] == [
         "2024,1,January,1,0.00,0.00,0.00,",
         "2024,2,February,1,180.00,60.00,180.00,33.3",
@@ -156,10 +246,35 @@ def test_a_rerun_replaces_its_own_snapshots_and_keeps_the_others(spark, tmp_path
 def test_reports_need_an_order_snapshot_but_not_an_item_snapshot(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         order_reporting.publish_reports(spark, tmp_path, tmp_path / "reports")
-    header = order_reporting.EXPORT_HEADERS["returns_analysis"]
+    header = ",".join(FACT_ORDERS)
     order = "1,1,2024-02-01 10:00:00,2024,2,February,Completed,Cash,Volta,Made Up,{},1.00,0.00"
     for stamp, net in (("20250102_030000", "7.00"), ("20250101_030000", "5.00")):
         (tmp_path / f"fact_orders_{stamp}.csv").write_text(f"{header}\n{order.format(net)}\n")
     exports = order_reporting.publish_reports(spark, tmp_path, tmp_path / "reports").exports
     assert set(order_reporting.EXPORT_HEADERS) - set(exports) == {"top_products"}
     assert rows_of(exports["regional_revenue"]) == [("Volta", 1, 7, 1, 1)]
+
+
+@pytest.mark.parametrize("stopped_fact", ["fact_items", "fact_orders"])
+def test_a_stopped_rerun_leaves_the_earlier_pair_of_snapshots(spark, tmp_path, monkeypatch, stopped_fact):
+    order_reporting.publish_snapshots(spark, write_tables(tmp_path / "first", **order_book()), tmp_path, RUN_TIME)
+    changed = write_tables(tmp_path / "second", **order_book() | {"order_items": [(1, 1, 1, 50, 100.0, 0.0)]})
+    build = getattr(facts, stopped_fact)
+    monkeypatch.setattr(facts, stopped_fact, lambda *tables: failing(build(*tables)))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        order_reporting.publish_snapshots(spark, changed, tmp_path, RUN_TIME)
+    exports = order_reporting.publish_reports(spark, tmp_path, tmp_path / "reports").exports
+    for name in ("top_products", "payment_methods"):
+        assert sum(row.Net_Revenue for row in exports[name].collect()) == 180
+
+
+def test_fact_files_of_another_system_are_read_by_column_name(spark, tmp_path, caplog):
+    order = "1,1,2024-02-01 10:00:00,2024,2,February,Returned,Cash,Volta,Made Up,7.00,1.00,0.00".split(",")
+    lines = [[*reversed(FACT_ORDERS), "sent by (v1.2)"], [*reversed(order), '"a, ""b"""']]
+    (tmp_path / "fact_orders_2.csv").write_text("".join(",".join(fields) + "\r\n" for fields in lines))
+    (tmp_path / "fact_items_1.csv").write_text("quantity,order_id,product_id,category,net_revenue,gross_profit\n")
+    (returned,) = order_reporting.publish_reports(spark, tmp_path, tmp_path / "out").exports["returns_analysis"].collect()
+    assert (returned.total_net, returned["sent by (v1.2)"]) == (7, 'a, "b"') and "different runs" in caplog.text
+    (tmp_path / "fact_items_2.csv").write_text("order_id,product_id,category,net_revenue,gross_profit\n")
+    with pytest.raises(MissingColumnsError, match="quantity"):
+        order_reporting.publish_reports(spark, tmp_path, tmp_path / "out")

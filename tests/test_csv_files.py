@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import failing, frame, rows_of
 from tillworks.schemas import SALE
 from tillworks.sources import csv_files, landing
 
@@ -24,10 +24,12 @@ def test_any_text_survives_an_export(spark, tmp_path, options, empty_text):
     assert csv_files.read_csv(spark, path, schema).orderBy("number").collect() == rows
 
 
-def test_an_export_replaces_only_its_predecessor(spark, tmp_path):
+def test_an_export_replaces_only_its_predecessor_and_only_when_complete(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     for size in (5, 2):
         path = csv_files.export_csv(spark.range(size), tmp_path, "numbers")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        csv_files.export_csv(failing(spark.range(9)), tmp_path, "numbers")
     assert rows_of(csv_files.read_csv(spark, path, {"id": "bigint"})) == [(0,), (1,)]
     assert (tmp_path / "notes.txt").exists()
     with pytest.raises(Exception, match="header"):

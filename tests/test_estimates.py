@@ -11,7 +11,8 @@ from tests.support import rows_of
 from tillworks.analytics import queries
 from tillworks.quality.audits import sample_per_store
 from tillworks.quality.queries import audit_sample
-from tillworks.sales.queries import normalize_ids, staged_sales
+from tillworks.sales.inputs import staged_sales
+from tillworks.sales.queries import normalize_ids
 from tillworks.sources.tables import read_table
 
 

@@ -71,11 +71,11 @@ CLEANED_LABELS = {
 @pytest.mark.parametrize("usual", [(), ("MoMo", "2L", "ÎLE VORNÉ")])
 def test_labels_are_cleaned_and_then_stay_as_they_are(spark, usual):
     cleaned = list(CLEANED_LABELS.values())
-    assert evaluate(spark, "string", [*CLEANED_LABELS, *cleaned], clean_label("x", usual)) == cleaned * 2
+    assert evaluate(spark, "string", [*CLEANED_LABELS, *cleaned], F.expr(clean_label("x", usual))) == cleaned * 2
 
 
 def test_ids_lose_spaces_but_not_tabs(spark):
-    assert evaluate(spark, "string", [" cust01 ", "a\t", None], clean_id("x")) == ["CUST01", "A\t", None]
+    assert evaluate(spark, "string", [" cust01 ", "a\t", None], F.expr(clean_id("x"))) == ["CUST01", "A\t", None]
 
 
 def test_only_real_times_in_the_exact_spelling_are_parsed(spark):

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import RUN_TIME, assert_same_rows, duckdb_over, frame, rows_of, sale
 from tillworks.models import forecast, offers, queries, returns, segments
 from tillworks.sales.enrich import enrich
-from tillworks.sales.queries import staged_sales
+from tillworks.sales.inputs import staged_sales
 from tillworks.sales.staging import stage
-from tillworks.schemas import EXTRACT
+from tillworks.schemas import EXTRACT, ORDER_ITEMS, PRODUCTS, SALES_ORDERS
 from tillworks.session import temporary_settings
 from tillworks.sources.tables import read_table
 
@@ -133,3 +133,25 @@ def test_a_small_catalogue_is_offered_whole_even_what_never_sold(spark):
     purchases = frame(spark, "customer_id bigint, product_id bigint", [(2, 1), (3, 1), (3, 3), (4, 3), (5, 3)])
     result = rows_of(offers.recommend(purchases, spark.range(1, 4).toDF("product_id")))
     assert result == [(2, 1, 3), (2, 2, 2), (3, 1, 2), (4, 1, 1), (4, 2, 2), (5, 1, 1), (5, 2, 2)]
+
+
+def test_products_with_distant_ids_stay_distinct(spark):
+    purchases = frame(spark, "customer_id bigint, product_id bigint", enumerate([1, 8193] * 5))
+    assert rows_of(offers._tastes(purchases, taste_count=10, seed=0).groupBy("taste").count(), "count") == [(5,), (5,)]
+
+
+def test_deep_discounts_and_unseen_labels_are_scored_as_what_they_are(spark):
+    past = [("Returned" if number % 2 else "Completed", 100.0 if number % 2 else 25.0, "Cash") for number in range(40)]
+    cases = list(enumerate([*past, (None, 25.0, "Cash"), (None, 100.0, "Cash"), (None, 100.0, "Barter")]))
+    orders = [(n, 1, 1, f"2024-0{1 if status else 8}-01 10:00:00", status, paid, "") for n, (status, _, paid) in cases]
+    items = [(n, n, 1, 1, 10.0, discount) for n, (_, discount, _) in cases]
+    tables = frame(spark, SALES_ORDERS, orders), frame(spark, ORDER_ITEMS, items), frame(spark, PRODUCTS, [])
+    quarter, free, bartered = (row[2] for row in rows_of(returns.return_risk(*tables, queries.SCORE_RETURNS_FROM)))
+    assert quarter < 0.1 < 0.9 < min(free, bartered)
+
+
+def test_the_forecast_learns_a_strong_season_from_all_earlier_years(spark):
+    numbers = range(-3 * 364 - 28, 28)
+    sales = [sale(str(n), sale_timestamp=datetime(2024, 12, 1) + timedelta(n), quantity=16 if n % 364 < 28 else 1) for n in numbers]
+    forecasts = rows_of(forecast.backtest_category_revenue(staged(spark, sales)), "forecast_net_ghs")
+    assert [value for (value,) in forecasts] == pytest.approx([800] * 28)

@@ -4,14 +4,14 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from functools import reduce
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, frame, rows_of
+from tests.support import assert_same_rows, duckdb_over, final_plan, frame, rows_of
+from tillworks.analytics.queries import product_copurchase_rank
 from tillworks.operators import upsert
 from tillworks.operators.baskets import frequent_pairs, frequent_sets
 from tillworks.operators.centrality import basket_centrality
@@ -110,30 +110,53 @@ def test_frequent_sets(baskets, members):
     assert rows_of(frequent_sets(members, 6)) == expected
 
 
-@pytest.mark.parametrize("limits", [{}, {"narrow_items": 4}, {"broadcast_nodes": 0}], ids=["pairs", "hubs", "shuffled"])
-def test_centrality_solves_the_pagerank_equations(baskets, members, limits):
+def assert_solves_pagerank(result, baskets):
     weights = defaultdict(Counter)
     for a, b in (pair for basket in baskets for pair in combinations(basket, 2)):
         weights[a][b] += 1
         weights[b][a] += 1
     items = sorted(weights)
-    walk = np.array([[weights[q][p] / weights[q].total() for q in items] for p in items])
+    walk = np.array([[weights[q][p] for q in items] for p in items]) / [weights[q].total() for q in items]
     scores = np.linalg.solve(np.eye(len(items)) - 0.85 * walk, np.full(len(items), 0.15 / len(items)))
-    result = rows_of(basket_centrality(members, **limits))
     assert [row[:2] for row in result] == [(item, len(weights[item])) for item in items]
     assert [row[2] for row in result] == pytest.approx(scores, rel=1e-7)
 
 
-def test_collapsed_batches_merge_like_successive_ones(spark):
+@pytest.mark.parametrize("limits", [{}, {"narrow_items": 4}, {"broadcast_nodes": 0}], ids=["pairs", "hubs", "shuffled"])
+def test_centrality_solves_the_pagerank_equations(baskets, members, limits):
+    assert_solves_pagerank(rows_of(basket_centrality(members, **limits)), baskets)
+
+
+def test_the_ranking_of_a_data_folder_solves_them_too(spark, data_root):
+    baskets = duckdb_over(data_root / "sf0.001").sql("""
+        SELECT list(DISTINCT product_id) FROM order_items JOIN sales_orders USING (order_id)
+        WHERE order_status = 'Completed' AND product_id IS NOT NULL GROUP BY order_id""")
+    ranking = product_copurchase_rank(spark, str(data_root / "sf0.001"))
+    assert_solves_pagerank(rows_of(ranking), [basket for (basket,) in baskets.fetchall()])
+
+
+def test_overlapping_giants_with_sparse_ids_are_not_multiplied(spark):
+    """They share 40,000 items, which would make 2.4 billion rows if each item met every member of the other basket."""
+    first, second = (spark.range(low, low + 60_000).selectExpr(f"{low} AS basket", "id * 1000 AS item") for low in (0, 20_000))
+    partners = basket_centrality(first.union(second), tolerance=0.1).groupBy("partners").count()
+    assert rows_of(partners) == [(59_999, 40_000), (79_999, 40_000)]
+
+
+def test_loads_merge_as_their_rules_say(spark):
     draw = random.Random(5)
     rules = {rule.name: rule for rule in (upsert.REPLACE, upsert.ADD, upsert.LEAST, upsert.GREATEST)}
-    schema = dict.fromkeys(["load", "key", "keep", *rules], "bigint")
-    rows = [(load, key, *draw.choices([None, 1, 2, 3], k=5)) for load in range(4) for key in draw.sample(range(30), 15)]
-    loads = frame(spark, schema, rows)
-    stored, *batches = (loads.filter(F.col("load") == load).drop("load") for load in range(4))
-    one_by_one = reduce(lambda table, batch: upsert.upsert(table, batch, "key", rules), batches, stored)
-    collapsed = upsert.collapse(loads.filter("load > 0"), "key", "load", rules)
-    assert rows_of(upsert.upsert(stored, collapsed, "key", rules)) == rows_of(one_by_one)
+    schema = dict.fromkeys(["key", "keep", *rules, upsert.LOAD_NUMBER], "bigint")
+    rows = [(key, *draw.choices([None, 1, 2, 3], k=5), load) for load in range(4) for key in draw.sample(range(30), 15)]
+    table, changes = {}, []
+    for *row, load in rows:
+        if stored := table.get(row[0]):
+            known = ([value for value in pair if value is not None] for pair in zip(stored[3:], row[3:]))
+            row = [*stored[:2], row[2], *(how(values) if values else None for how, values in zip((sum, min, max), known))]
+            changes.append((*stored, -1, load))
+        table[row[0]] = tuple(row)
+        changes.append((*row, 1, load))
+    assert_same_rows(rows_of(upsert.collapse(frame(spark, schema, rows), "key", rules)), list(table.values()))
+    assert_same_rows(rows_of(upsert.successive_changes(frame(spark, schema, rows), "key", rules)), changes)
 
 
 def test_composite_keys_are_unambiguous(spark):

@@ -1,15 +1,20 @@
 """The properties of the query plans that decide how they behave on a large cluster."""
 
 import re
+from datetime import datetime
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import RUN_TIME, final_plan, frame, rows_of, sale
 from tillworks.analytics import queries as analytics
 from tillworks.orders import queries as orders
+from tillworks.plans import queries as jobs
+from tillworks.plans.extract_load import store_extract
+from tillworks.plans.warehouse import CORRECTED_COLUMNS, WHOLE_ROW, Warehouse
 from tillworks.quality import queries as quality
 from tillworks.sales import queries as sales
 from tillworks.sales.screening import accepted, in_storage_types, screen_delivery_keys, screen_extract
+from tillworks.schemas import EXTRACT
 from tillworks.session import temporary_settings
 from tillworks.sources.tables import read_table
 
@@ -47,7 +52,69 @@ def test_screening_and_best_sellers_reuse_their_first_shuffle(spark, data_dir):
 
 
 def test_the_widest_projections_stay_small_enough_for_the_jvm_to_compile(spark, data_dir):
-    screened = screen_extract(read_table(spark, data_dir, "raw_transactions"), sales.EXTRACT_RUN_TIME)
+    screened = screen_extract(read_table(spark, data_dir, "raw_transactions"), RUN_TIME)
     for result in (sales.stg_sales(spark, data_dir), in_storage_types(accepted(screened))):
         code = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "codegen")
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= LARGEST_COMPILED_METHOD
+
+
+def steps_above(plan, text):
+    """For each step of a plan that mentions the text, the names of the steps that its rows pass through."""
+    path = []
+    for indent, step in re.findall(r"(?m)^([ :+-]*)(?:\*\(\d+\) )?(.*)", plan):
+        path = [above for above in path if above[0] < len(indent)] + [(len(indent), step.split(" ")[0])]
+        if text in step:
+            yield {name for _, name in path}
+
+
+@pytest.mark.parametrize(("update_columns", "in_march"), [(CORRECTED_COLUMNS, "ABC"), (WHOLE_ROW, "BC")])
+def test_the_fact_table_is_pruned_and_never_shuffled_while_loads_are_pending(
+    spark, data_dir, tmp_path, update_columns, in_march
+):
+    warehouse, in_may = Warehouse(spark, tmp_path, update_columns), datetime(2024, 5, 1)
+    for sales_of_load in ([sale("A"), sale("B")], [sale("A", sale_timestamp=in_may)], [sale("C")]):
+        store_extract(warehouse, frame(spark, EXTRACT, sales_of_load), RUN_TIME)
+    fact = warehouse.fact
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        march = fact.read().filter("sale_month = 3 AND sale_date = '2024-03-05'")
+        next_load = fact.preview([fact.changes(fact.load_ids()[-1]).drop("sign")], fact.rules)
+        reading, loading = final_plan(march), final_plan(next_load)
+    assert fact.pending_batches() == 2 and rows_of(march, "transaction_id") == list(zip(in_march))
+    assert re.search(r"Bucketed: true.*PartitionFilters: [^]]*sale_month.*PushedFilters: [^]]*EqualTo\(sale_date", reading)
+    for plan in (reading, loading):
+        (above_base,) = steps_above(plan[plan.index("Union") :], "Bucketed: true")
+        assert not above_base & {"Exchange", "Sort"}
+    assert "Join" not in final_plan(fact.changes(fact.load_ids()[1]))
+
+
+def scans_of(spark, table, job):
+    """The columns read by each scan of an input table while the job runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = store.executionsList().takeRight(60)
+        return {run.executionId(): run for run in map(latest.apply, range(latest.size()))}
+
+    earlier = executions()
+    with temporary_settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+        job()
+    plans = (run.physicalPlanDescription() for number, run in executions().items() if number > max(earlier, default=-1))
+    scans = (scan for plan in plans for scan in re.findall(r"FileScan.*", plan.split("== Initial Plan ==")[0]))
+    return [re.findall(r"(\w+):", scan.split("ReadSchema: ")[1]) for scan in scans if f"/{table}.parquet" in scan]
+
+
+def test_the_batch_jobs_read_their_large_inputs_sparingly(spark, data_dir):
+    scans = scans_of(spark, "raw_transactions", lambda: jobs.sales_etl_run(spark, data_dir))
+    assert sorted(map(len, scans)) == [1, 15, 15]
+    assert len(scans_of(spark, "order_items", lambda: jobs.order_reports_run(spark, data_dir))) == 1
+
+
+def test_only_the_lines_of_returned_orders_are_priced(spark, data_dir):
+    plan = orders.returns_summary(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(order_status,Returned)" in plan and "LeftSemi" in plan
+
+
+def test_the_cube_never_shuffles_by_customer_alone(spark, data_dir):
+    keys = re.findall(r"hashpartitioning\((.*)\)", final_plan(analytics.dashboard_cube(spark, data_dir)))
+    assert keys and all("category" in key for key in keys)

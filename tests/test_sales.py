@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import RUN_TIME, frame, rows_of, sale
+from tests.support import RUN_TIME, frame, rows_of, sale, write_tables
 from tillworks.sales import marts, screening
 from tillworks.sales.enrich import enrich, with_assumed_cost_ratio
+from tillworks.sales.queries import stg_sales
 from tillworks.sales.staging import stage
 from tillworks.schemas import EXTRACT
 
@@ -85,7 +86,14 @@ def test_each_row_gets_the_first_reason_that_applies(spark, screen):
     others = [(None, "null_key"), ("contested", "repeated_key"), ("long", "text_too_long")]
     assert set(rows_of(screening.rejected(screened), "transaction_id", "reason")) == {*out_of_range, *others}
     assert rows_of(screening.accepted(screened), "transaction_id", "copies") == [("copied", 3), ("just fits", 1)]
-    assert screening.in_storage_types(screened).filter("net_revenue_ghs IS NULL").count() == 2
+    assert screening.in_storage_types(screening.accepted(screened)).dropna().count() == 2
+
+
+@pytest.mark.parametrize(("fault", "column"), [({"quantity": 40000}, "quantity"), ({"cost_ratio": 200.0}, "profit_margin")])
+def test_the_typed_staging_model_names_a_sale_that_does_not_fit(spark, tmp_path, fault, column):
+    data_dir = write_tables(tmp_path, raw_transactions=[sale("fits"), sale("refund", quantity=-40000), sale("big", **fault)])
+    with pytest.raises(Exception, match=f"The {column}.* of sale big is beyond"):
+        stg_sales(spark, data_dir).collect()
 
 
 def test_mobile_money_is_counted_under_its_cleaned_label(spark):

@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import failing, final_plan, frame, rows_of
-from tillworks.operators.upsert import replacing
-from tillworks.sources.stored import KeyedTable, ReplacedTable
+from tests.support import failing, frame, rows_of
+from tillworks.operators.upsert import ADD, replacing
+from tillworks.sources import keyed as keyed_tables
+from tillworks.sources.keyed import BASES_SCHEMA, KeyedTable, StreamedTable
+from tillworks.sources.stored import ReplacedTable
 
 SCHEMA = {"id": "string", "net": "int", "cost": "int"}
 
@@ -53,16 +55,38 @@ def test_a_stopped_upsert_is_invisible_and_can_be_retried(keyed, batch):
     assert rows_of(table.read()) == [("a", 2, 0)]
 
 
-def test_after_compaction_only_the_batch_is_shuffled_even_with_a_new_catalog(spark, keyed, batch):
-    table = keyed(max_pending=2)
+def base_entries(spark):
+    return {row.tableName for row in spark.sql(f"SHOW TABLES IN {BASES_SCHEMA}").collect()}
+
+
+def test_compaction_leaves_one_catalog_entry_which_a_new_catalog_can_do_without(spark, keyed, batch):
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {BASES_SCHEMA}")
+    table, before = keyed(max_pending=2, partition_by=["cost"]), base_entries(spark)
     for load in range(5):
-        table.upsert(batch(("a", load, load), (f"k{load}", load, load)), f"load{load}")
+        table.upsert(batch(("a", load, None), (f"k{load}", load, load)), f"load{load}")
     assert (table.pending_batches(), len(table.superseded())) == (1, 4)
-    for entry in spark.catalog.listTables(pattern="tillworks_base_*"):
-        spark.sql(f"DROP TABLE {entry.name}")
-    assert rows_of(keyed().read()) == [("a", 4, 0)] + [(f"k{load}", load, load) for load in range(5)]
-    plan = final_plan(keyed().read())
-    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    (entry,) = base_entries(spark) - before
+    spark.sql(f"DROP TABLE {BASES_SCHEMA}.{entry}")
+    expected = [("a", 4, None)] + [(f"k{load}", load, load) for load in range(5)]
+    assert rows_of(keyed(partition_by=["cost"]).read()) == expected
+
+
+def test_a_hundred_tiny_loads_do_not_rewrite_a_large_base_but_a_large_one_does(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "_NEGLIGIBLE_BYTES", 0)
+    table = StreamedTable(spark, tmp_path, SCHEMA, "id", {"net": ADD}, max_pending=30)
+
+    def load(count, cost):
+        rows = spark.range(count, numPartitions=1).selectExpr("md5(string(id)) AS id", "1 AS net", f"{cost} AS cost")
+        table.upsert(rows, f"load{cost}")
+        table.drop_own_history(keep=1)
+        return [version.load_id for version in table.versions() if version.buckets][-1]
+
+    assert load(100_000, 0) == "load0" and {load(2, cost) for cost in range(1, 101)} == {"load0"}
+    assert table.pending_batches() <= 30
+    assert rows_of(table.read().groupBy("net", "cost").count()) == [(1, 0, 99_998), (101, 0, 2)]
+    table.max_pending = 1
+    assert load(100_001, 101) == "compaction"
+    assert rows_of(table.read().groupBy("net", "cost").count()) == [(1, 101, 1), (2, 0, 99_998), (102, 0, 2)]
 
 
 def test_a_table_refuses_other_rules_and_unsafe_load_ids(spark, keyed, batch):

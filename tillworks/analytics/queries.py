@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics import cross_selling, customers, dashboard, estimates, trends
-from tillworks.sales.queries import staged_sales
+from tillworks.sales.inputs import staged_sales
 from tillworks.sources.tables import read_table
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 ROW_PRECISION = 14
 TOTAL_PRECISION = 18
 
+# From here on a double no longer holds whole cents.
+SUMMABLE_LIMIT = 2**53 / 100
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -24,6 +27,11 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < float("inf"), _column(value))
 
 
+def summable(amount: Column | str) -> Column:
+    """The amount itself, or null if it is missing or too large to be summed in whole cents."""
+    return F.when(F.abs(amount) < SUMMABLE_LIMIT, _column(amount))
+
+
 def round_cents(amount: Column) -> Column:
     """Round a double as the tills do: scale to cents, go to the nearest even on a tie, and scale back."""
     return F.rint(amount * 100) / 100

@@ -1,40 +1,36 @@
-"""Cleaning of identifiers and labels."""
+"""Cleaning of identifiers and labels. The expressions are SQL, so that a catalog view can hold them too."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
-from tillworks.functions.reuse import built_once
 
-_WORD_BREAK = "| "
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-@built_once
-def clean_id(name: str) -> Column:
+def clean_id(name: str) -> str:
     """An identifier without outer spaces, in upper case."""
-    return F.upper(F.trim(name))
+    return f"upper(trim({name}))"
 
 
-def title_case(text: Column) -> Column:
+def title_case(text: str) -> str:
     """Capitalise every run of letters and digits, so that `in-STORE` becomes `In-Store`.
 
     Spark's `initcap` starts a word only after a space, so other separators get one for its duration.
     """
-    spaced = F.regexp_replace(text, r"[^\p{L}\p{N} ]", "$0" + _WORD_BREAK)
-    return F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
+    return rf"replace(initcap(regexp_replace({text}, r'[^\p{{L}}\p{{N}} ]', '$0| ')), '| ')"
 
 
-@built_once
-def clean_label(name: str, usual: tuple[str, ...] = ()) -> Column:
+def clean_label(name: str, usual: Iterable[str] = ()) -> str:
     """A label without outer spaces, in title case.
 
     The `usual` spellings, single lines without outer spaces, are cleaned while the query is planned and then
     only looked up. They make the cleaning cheaper and do not change its result.
     """
-    cleaned = title_case(F.trim(name))
+    cleaned = title_case(f"trim({name})")
     if not usual:
         return cleaned
-    spellings = F.lit("\n".join(usual))
-    known = F.map_from_arrays(F.split(spellings, "\n"), F.split(title_case(spellings), "\n"))
-    return F.coalesce(F.try_element_at(known, name), cleaned)
+    spellings = _literal("\n".join(usual))
+    known = rf"map_from_arrays(split({spellings}, '\n'), split({title_case(spellings)}, '\n'))"
+    return f"coalesce(try_element_at({known}, {name}), {cleaned})"

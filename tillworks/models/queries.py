@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models import discounts, forecast, offers, returns, segments
-from tillworks.sales.queries import staged_sales
+from tillworks.sales.inputs import staged_sales
 from tillworks.sources.tables import read_table
 
 SCORE_RETURNS_FROM = date(2024, 7, 1)

@@ -1,6 +1,7 @@
-"""Merging batches of rows into a table. The key is never null, and unique in the table and in each batch.
+"""Merging numbered loads of rows by their key, which is never null and unique within a load.
 
-A row with a new key is inserted whole. For a known key, each column follows its rule.
+A row with a new key is inserted whole. For a known key, each column follows its rule, or else keeps its first value.
+The rows of one key are merged in a window, which is never longer than the number of loads.
 """
 
 from __future__ import annotations
@@ -11,73 +12,62 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.reuse import built_once
+LOAD_NUMBER = "load_number"
 
 
 class Rule(NamedTuple):
-    """How a column combines a stored with an incoming value, and the aggregate that does so for many."""
+    """The aggregate that gives a column's value from the values that a key's loads bring, in their order."""
 
     name: str
-    combine: Callable[[Column, Column], Column]
     aggregate: Callable[[str], Column]
 
 
-KEEP = Rule("keep", lambda stored, incoming: stored, F.first)
-REPLACE = Rule("replace", lambda stored, incoming: incoming, F.last)
-ADD = Rule("add", lambda stored, incoming: F.coalesce(stored + incoming, stored, incoming), F.sum)
-LEAST = Rule("least", F.least, F.min)
-GREATEST = Rule("greatest", F.greatest, F.max)
+REPLACE = Rule("replace", F.last)
+ADD = Rule("add", F.sum)
+LEAST = Rule("least", F.min)
+GREATEST = Rule("greatest", F.max)
 
 Rules = Mapping[str, Rule]
 
 
 def replacing(columns: Iterable[str]) -> Rules:
-    """The rules that replace `columns`, even by null. A column without a rule keeps its first value."""
+    """The rules that replace `columns`, even by null."""
     return dict.fromkeys(columns, REPLACE)
 
 
+def replacing_if_later(columns: Iterable[str], stamp: str) -> Rules:
+    """The rules that replace `columns` only from a row whose `stamp` is later than all before it."""
+    return dict.fromkeys(columns, Rule("later", lambda name: F.max_by(name, F.struct(stamp, -F.col(LOAD_NUMBER)))))
+
+
 def composite_key(*columns: str) -> Column:
     """One non-null key for several columns that may be null. Each part carries its length, so none is ambiguous."""
     parts = (F.col(name).cast("string") for name in columns)
     return F.concat(*(F.coalesce(F.concat(F.length(part), F.lit(":"), part), F.lit("-")) for part in parts))
 
 
-def _match(stored: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
-    return stored.alias("stored").join(batch.alias("batch"), F.col(f"stored.{key}") == F.col(f"batch.{key}"), how)
-
-
-@built_once
-def _merged(name: str, key: str, rule: Rule) -> Column:
-    stored, incoming = F.col(f"stored.{name}"), F.col(f"batch.{name}")
-    is_new, is_untouched = F.isnull(f"stored.{key}"), F.isnull(f"batch.{key}")
-    return F.when(is_new, incoming).when(is_untouched, stored).otherwise(rule.combine(stored, incoming)).alias(name)
-
-
-@built_once
-def _leaving_or_entering(name: str, key: str, rule: Rule) -> Column:
-    return F.when(F.col("sign") < 0, F.col(f"stored.{name}")).otherwise(_merged(name, key, rule)).alias(name)
-
-
-def upsert(stored: DataFrame, batch: DataFrame, key: str, rules: Rules) -> DataFrame:
-    """The table after the batch."""
-    columns = (_merged(name, key, rules.get(name, KEEP)) for name in stored.columns)
-    return _match(stored, batch, key, "full").select(*columns)
-
-
-def upsert_changes(stored: DataFrame, batch: DataFrame, key: str, rules: Rules) -> DataFrame:
-    """What the batch changes: rows that leave the table have `sign` -1, and rows that enter it have 1."""
-    columns = (_leaving_or_entering(name, key, rules.get(name, KEEP)) for name in stored.columns)
-    signs = F.when(F.isnull(f"stored.{key}"), F.lit([1])).otherwise(F.lit([-1, 1]))
-    return _match(stored, batch, key, "right").withColumn("sign", F.explode(signs)).select(*columns, "sign")
-
-
-def collapse(batches: DataFrame, key: str, order: str, rules: Rules) -> DataFrame:
-    """The one batch whose upsert has the same effect as upserting `batches` by ascending `order`.
-
-    No window is longer than the number of batches.
-    """
-    in_order = Window.partitionBy(key).orderBy(order)
+def successive_changes(loads: DataFrame, key: str, rules: Rules) -> DataFrame:
+    """What each load changes: the row that leaves the table has `sign` -1, and the row that enters it has 1."""
+    columns = loads.drop(LOAD_NUMBER).columns
+    in_order = Window.partitionBy(key).orderBy(LOAD_NUMBER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_values = F.first(F.struct(*(name for name in columns if name not in rules))).over(so_far)
+    ruled = (rule.aggregate(name).over(so_far).alias(name) for name, rule in rules.items())
+    merged = loads.select(key, LOAD_NUMBER, first_values.alias("first_values"), *ruled)
+    fields = ", ".join(f"`{name}`" if name in rules else f"first_values.`{name}`" for name in columns)
+    return (
+        merged.selectExpr(key, LOAD_NUMBER, f"struct({fields}) AS entering")
+        .withColumn("leaving", F.lag("entering").over(in_order))
+        .selectExpr(LOAD_NUMBER, "stack(2, -1, leaving, 1, entering) AS (sign, changed)")
+        .filter("changed IS NOT NULL")
+        .select("changed.*", "sign", LOAD_NUMBER)
+    )
+
+
+def collapse(loads: DataFrame, key: str, rules: Rules) -> DataFrame:
+    """The one row of each key after all loads, without a load number."""
+    in_order = Window.partitionBy(key).orderBy(LOAD_NUMBER)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     combined = {name: rule.aggregate(name).over(whole) for name, rule in rules.items() if name != key}
-    numbered = batches.withColumns(combined | {"_position": F.row_number().over(in_order)})
-    return numbered.filter(F.col("_position") == 1).drop("_position", order)
+    numbered = loads.withColumns(combined | {"_position": F.row_number().over(in_order)})
+    return numbered.filter(F.col("_position") == 1).drop("_position", LOAD_NUMBER)

@@ -21,7 +21,7 @@ def customer_demographics(customers: DataFrame, orders: DataFrame) -> DataFrame:
     age_band = F.when(age.between(*PLAUSIBLE_AGES), age - age % AGE_BAND_YEARS)
     return (
         customers.join(buyers, "customer_id", "left")
-        .groupBy(clean_id("gender").alias("gender"), age_band.alias("age_band"))
+        .groupBy(F.expr(clean_id("gender")).alias("gender"), age_band.alias("age_band"))
         .agg(
             F.count("*").alias("customer_count"),
             F.count("orders").alias("buyer_count"),

@@ -58,10 +58,10 @@ def cost_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     return lines.withColumn("profit_cents", F.col("net_cents") - F.col("quantity") * F.col("unit_cost_cents"))
 
 
-def fact_items(items: DataFrame, products: DataFrame) -> DataFrame:
-    """One priced row per order line, also where its order or product is unknown."""
+def fact_items(lines: DataFrame) -> DataFrame:
+    """One row per costed line, also where its order or product is unknown."""
     amounts = {name: from_cents(cents, ROW_PRECISION) for name, cents in _ITEM_AMOUNTS.items()}
-    return cost_lines(items, products).withColumns(amounts).selectExpr(*FACT_ITEMS)
+    return lines.withColumns(amounts).selectExpr(*FACT_ITEMS)
 
 
 def with_order_calendar(orders: DataFrame) -> DataFrame:
@@ -92,9 +92,9 @@ def with_salesperson(orders: DataFrame, salespersons: DataFrame) -> DataFrame:
     return orders.join(names, "salesperson_id", "left")
 
 
-def fact_orders(orders: DataFrame, items: DataFrame, products: DataFrame, salespersons: DataFrame) -> DataFrame:
-    """One row per order of any status, with its calendar parts, salesperson and totals."""
-    totalled = with_totals(with_order_calendar(orders), cost_lines(items, products))
+def fact_orders(orders: DataFrame, lines: DataFrame, salespersons: DataFrame) -> DataFrame:
+    """One row per order of any status, with its calendar parts, salesperson and the totals of its costed lines."""
+    totalled = with_totals(with_order_calendar(orders), lines)
     return with_salesperson(totalled, salespersons).selectExpr(*FACT_ORDERS)
 
 

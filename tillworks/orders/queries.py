@@ -4,41 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.functions.money import from_cents, sum_or_zero
 from tillworks.orders import demand, facts, reports
+from tillworks.orders.inputs import costed_lines, orders_with_profit, orders_with_revenue, orders_with_salesperson
 from tillworks.sources.tables import read_table
 
 
-def _dated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.with_order_calendar(read_table(spark, data_dir, "sales_orders"))
-
-
-def orders_with_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders with their net revenue and discount."""
-    lines = facts.price_lines(read_table(spark, data_dir, "order_items"))
-    return facts.with_totals(_dated_orders(spark, data_dir), lines)
-
-
-def orders_with_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders with their net revenue, discount and profit."""
-    lines = facts.cost_lines(read_table(spark, data_dir, "order_items"), read_table(spark, data_dir, "products"))
-    return facts.with_totals(_dated_orders(spark, data_dir), lines)
-
-
-def orders_with_salesperson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders with their net revenue and the name of their salesperson."""
-    salespersons = read_table(spark, data_dir, "salespersons")
-    return facts.with_salesperson(orders_with_revenue(spark, data_dir), salespersons)
-
-
 def fact_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with its category, gross, discount, net revenue and profit."""
-    return facts.fact_items(read_table(spark, data_dir, "order_items"), read_table(spark, data_dir, "products"))
+    return facts.fact_items(costed_lines(spark, data_dir))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its calendar parts, salesperson and totals."""
-    tables = ("sales_orders", "order_items", "products", "salespersons")
-    return facts.fact_orders(*(read_table(spark, data_dir, name) for name in tables))
+    orders, salespersons = (read_table(spark, data_dir, name) for name in ("sales_orders", "salespersons"))
+    return facts.fact_orders(orders, costed_lines(spark, data_dir), salespersons)
 
 
 def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +72,10 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number, rate and lost revenue of returned orders."""
-    return reports.returns_summary(orders_with_revenue(spark, data_dir))
+    """The number, rate and lost revenue of returned orders. Only their own lines are priced."""
+    orders, items = read_table(spark, data_dir, "sales_orders"), read_table(spark, data_dir, "order_items")
+    lines = facts.price_lines(items.join(reports.returned_orders(orders), "order_id", "left_semi"))
+    return reports.returns_summary(orders, lines.agg(from_cents(sum_or_zero("net_cents"))).scalar())
 
 
 def returns_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,9 +144,13 @@ def returned_orders(orders: DataFrame) -> DataFrame:
     return orders.filter(has_status(RETURNED))
 
 
-def returns_summary(orders: DataFrame) -> DataFrame:
-    """The number of returned orders, their share of all orders and the revenue that they would have brought."""
-    return orders.agg(*_return_figures(), _total_with_status("total_net", RETURNED).alias("revenue_lost"))
+def returns_summary(orders: DataFrame, revenue_lost: Column | None = None) -> DataFrame:
+    """The number of returned orders, their share of all orders and the revenue that they would have brought.
+
+    If that revenue is given, the orders need no totals.
+    """
+    lost = _total_with_status("total_net", RETURNED) if revenue_lost is None else revenue_lost
+    return orders.agg(*_return_figures(), lost.alias("revenue_lost"))
 
 
 def returns_by_region(orders: DataFrame) -> DataFrame:

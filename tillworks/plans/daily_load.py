@@ -6,7 +6,6 @@ retry a day, even after later days, without losing or doubling a sale.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -19,15 +18,13 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import nightly_run_time
 from tillworks.functions.money import exact_total, sum_or_zero
 from tillworks.plans.mart_refresh import rebuild_marts
-from tillworks.plans.warehouse import Warehouse, delivery_load_id
+from tillworks.plans.warehouse import DELIVERY_PREFIX, Warehouse, delivery_load_id
 from tillworks.sales.screening import screen_batch
 from tillworks.schemas import Schema, ddl, literal_rows
 from tillworks.session import CONCURRENT_ACTIONS, materialized, run_together
 from tillworks.sources import files
 from tillworks.sources.inbox import delivery_dates, read_delivery
 
-logger = logging.getLogger(__name__)
-
 METRICS_TABLE = "load_metrics"
 
 # The four counts after `raw_rows` add up to it. The first two amounts are those of the rows taken in.
@@ -106,20 +103,24 @@ def _load_together(warehouse: Warehouse, inbox: str, days: Sequence[date]) -> No
         return _table_figures(warehouse.fact.changes(delivery_load_id(day))).first().asDict()
 
     screened, delivered = zip(*run_together(spark, [partial(inspect, day) for day in days]), strict=True)
-    for day, rows in zip(days, screened, strict=True):
-        warehouse.upsert(rows, delivery_load_id(day))
+    warehouse.upsert(dict(zip(map(delivery_load_id, days), screened, strict=True)))
     changed = run_together(spark, [partial(measure, day) for day in days])
     for day, of_delivery, of_table in zip(days, delivered, changed, strict=True):
         _record(warehouse, day, of_delivery | of_table)
 
 
 def load_deliveries(warehouse: Warehouse, inbox: str, days: Iterable[date]) -> None:
-    """Screen and upsert the deliveries in order of date. A day's metrics are written last, and mark it as done."""
+    """Screen and upsert the deliveries in order of date. A day's metrics are written last, and mark it as done.
+
+    A new day that lies before one already loaded is refused, because it would undo that day's corrections.
+    """
     warehouse.fact.create_if_absent()
     done = _recorded_loads(warehouse)
     waiting = sorted(day for day in days if delivery_load_id(day) not in done)
-    if waiting and delivery_load_id(waiting[0]) < max(done, default=""):
-        logger.warning("%s is loaded after later days, and may undo their corrections", waiting[0])
+    loaded = [name for name in warehouse.fact.load_ids() if name.startswith(DELIVERY_PREFIX)]
+    for day in waiting:
+        if delivery_load_id(day) not in loaded and delivery_load_id(day) < max(loaded, default=""):
+            raise ValueError(f"The delivery of {day} cannot be loaded after {max(loaded)}")
     for some_days in batched(waiting, CONCURRENT_ACTIONS):
         _load_together(warehouse, inbox, some_days)
 
@@ -129,17 +130,17 @@ def load_metrics(warehouse: Warehouse) -> DataFrame:
     return _read_metrics(warehouse, _recorded_loads(warehouse)).orderBy("batch_date")
 
 
-def _load_days(warehouse: Warehouse, inbox: str, days: Iterable[date], database: str | None) -> DataFrame:
+def _load_days(warehouse: Warehouse, inbox: str, days: Iterable[date]) -> DataFrame:
     load_deliveries(warehouse, inbox, days)
-    rebuild_marts(warehouse, database)
+    rebuild_marts(warehouse)
     return load_metrics(warehouse)
 
 
-def run_day(warehouse: Warehouse, inbox: str, run_date: date, database: str | None = None) -> DataFrame:
-    """Run the job for one date, and return that day's metrics. `database` is as in `rebuild_marts`."""
-    return _load_days(warehouse, inbox, [run_date], database).filter(F.col("batch_date") == run_date)
+def run_day(warehouse: Warehouse, inbox: str, run_date: date) -> DataFrame:
+    """Run the job for one date, and return that day's metrics."""
+    return _load_days(warehouse, inbox, [run_date]).filter(F.col("batch_date") == run_date)
 
 
-def catch_up(warehouse: Warehouse, inbox: str, database: str | None = None) -> DataFrame:
+def catch_up(warehouse: Warehouse, inbox: str) -> DataFrame:
     """Load all waiting deliveries in order, refresh the marts once, and return the metrics of every day."""
-    return _load_days(warehouse, inbox, delivery_dates(warehouse.spark, inbox), database)
+    return _load_days(warehouse, inbox, delivery_dates(warehouse.spark, inbox))

@@ -1,23 +1,26 @@
-"""The job that loads a full extract of sales into the warehouse and reports what it contained."""
+"""The jobs that load a full extract of sales into the warehouse and report what it contained."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillworks.operators.evaluation import split_generated_code
 from tillworks.plans.warehouse import Warehouse
 from tillworks.sales import summary
 from tillworks.sales.enrich import enrich, with_assumed_cost_ratio
-from tillworks.sales.screening import screen_extract
+from tillworks.sales.screening import rejected, screen_extract
 from tillworks.schemas import EXTRACT
-from tillworks.session import run_together
-from tillworks.sources.csv_files import stamped
-from tillworks.sources.fallback import LoadOutcome, load_or_save
-from tillworks.sources.landing import scan_latest_extract
+from tillworks.session import materialized, run_together
+from tillworks.sources import files, landing
+from tillworks.sources.csv_files import stamped, timed_snapshots
+from tillworks.sources.fallback import WAREHOUSE, LoadOutcome, load_or_save
 from tillworks.sources.tables import publish_figures, read_declared
 
 
@@ -29,42 +32,61 @@ class ExtractLoad(NamedTuple):
     revenue_by_dimension: DataFrame
 
 
-def store_extract(warehouse: Warehouse, sales: DataFrame, run_time: datetime) -> None:
-    """Upsert the rows that fit the fact table and quarantine the others.
+def _new_load_id(run_time: datetime) -> str:
+    return f"{stamped('extract', run_time)}_{uuid.uuid4().hex[:8]}"
 
-    An extract is about as large as the table, so it is folded in at once rather than merged on every read.
-    """
-    warehouse.fact.create_if_absent()
-    screened, load_id = screen_extract(sales, run_time), f"{stamped('extract', run_time)}_{uuid.uuid4().hex[:8]}"
-    writes = [partial(write, screened, load_id) for write in (warehouse.quarantine, warehouse.upsert)]
+
+def store_extract(warehouse: Warehouse, sales: DataFrame, run_time: datetime, name: str = "extract") -> None:
+    """Upsert the rows that fit the fact table, and quarantine the others under the extract's `name`."""
+    screened = screen_extract(sales, run_time)
+    writes = [partial(warehouse.quarantine, screened, name), partial(warehouse.upsert, {_new_load_id(run_time): screened})]
     run_together(warehouse.spark, writes)
-    if warehouse.fact.pending_batches():
-        warehouse.fact.compact()
 
 
-def load_sales(warehouse: Warehouse, sales: DataFrame, output: str, run_time: datetime) -> ExtractLoad:
-    """Load sales and write their reports to `output`, which also takes them if the warehouse is out of reach."""
-    enriched = enrich(sales, run_time)
+def _load_and_report(
+    warehouse: Warehouse, sales: DataFrame, output: str, run_time: datetime, name: str, load_id: str
+) -> ExtractLoad:
+    """One pass over the sales loads them. One more yields both reports and the rejected rows, each a group of its own.
+
+    `output` takes the reports, and also the sales if the warehouse is out of reach.
+    """
+    screened = screen_extract(sales, run_time)
 
-    def report(name: str, figures: DataFrame) -> DataFrame:
-        return publish_figures(figures, output, stamped(name, run_time))
+    def digest() -> tuple[DataFrame, list[DataFrame]]:
+        if_rejected = F.when(F.isnotnull("reason"), F.struct(*rejected(screened).columns)).alias("rejected")
+        subtotals = materialized(summary.subtotals(split_generated_code(screened), F.col("copies"), if_rejected))
+        reports = [
+            partial(publish_figures, report(subtotals), output, stamped(report.__name__, run_time))
+            for report in (summary.run_summary, summary.revenue_by_dimension)
+        ]
+        return subtotals.select("rejected.*"), run_together(warehouse.spark, reports)
 
-    steps = [
-        lambda: load_or_save(lambda: store_extract(warehouse, sales, run_time), enriched, output, run_time),
-        lambda: report("run_summary", summary.run_summary(enriched)),
-        lambda: report("revenue_by_dimension", summary.revenue_by_dimension(enriched)),
-    ]
-    return ExtractLoad(*run_together(warehouse.spark, steps))
+    def load() -> LoadOutcome:
+        return load_or_save(partial(warehouse.upsert, {load_id: screened}), enrich(sales, run_time), output, run_time)
+
+    outcome, (rejected_rows, figures) = run_together(warehouse.spark, [load, digest])
+    if outcome.sink == WAREHOUSE:
+        warehouse.quarantine(rejected_rows, name)
+    return ExtractLoad(outcome, *figures)
 
 
 def load_extract(spark: SparkSession, extract: str, warehouse: str, output: str, run_time: datetime) -> ExtractLoad:
     """Load the Parquet extract at `extract`. Loading it again changes only the stored `processed_at`."""
-    return load_sales(Warehouse(spark, warehouse), read_declared(spark, extract, EXTRACT), output, run_time)
+    name = f"extract_{hashlib.sha256(files.absolute(spark, extract).encode()).hexdigest()[:16]}"
+    sales = read_declared(spark, extract, EXTRACT)
+    return _load_and_report(Warehouse(spark, warehouse), sales, output, run_time, name, _new_load_id(run_time))
 
 
-def load_landed_extract(
-    spark: SparkSession, landing: str, warehouse: str, output: str, run_time: datetime
-) -> ExtractLoad:
-    """Load the newest CSV extract of a landing folder. It reports no costs, so those are assumed."""
-    sales = scan_latest_extract(spark, landing, quarantine=f"{output}/{stamped('landing', run_time)}")
-    return load_sales(Warehouse(spark, warehouse), with_assumed_cost_ratio(sales.drop("file_name")), output, run_time)
+def load_landed_extract(spark: SparkSession, folder: str, warehouse: str, output: str | None = None) -> ExtractLoad:
+    """Load the newest `sales_raw_<date>_<time>.csv` of a landing folder, as of that time.
+
+    Such a file reports no costs, so each sale's cost is drawn from its id. Loading a file again changes nothing.
+    Malformed lines and reports go to `output`, by default the warehouse's folder `reports`.
+    """
+    extracts = timed_snapshots(spark, folder, landing.EXTRACT_PREFIX)
+    if not extracts:
+        raise FileNotFoundError(f"{folder} has no extract named {landing.EXTRACT_PREFIX}_<date>_<time>.csv")
+    target, (run_time, newest) = Warehouse(spark, warehouse), max(extracts.items())
+    output, name = output or target.path("reports"), stamped(landing.EXTRACT_PREFIX, run_time)
+    sales = with_assumed_cost_ratio(landing.scan(spark, [newest], quarantine=f"{output}/{name}"))
+    return _load_and_report(target, sales, output, run_time, name, load_id=name)

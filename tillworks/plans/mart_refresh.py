@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import exact_total, grand_total, sum_or_zero
 from tillworks.operators.reshape import union_named
-from tillworks.plans.warehouse import STAGING_VIEW, Warehouse
+from tillworks.plans.warehouse import STAGING_VIEW, Schemas, Warehouse
 from tillworks.quality.rules import staging_findings
-from tillworks.sales.marts import MART_INPUTS, MARTS, NET_REVENUE
+from tillworks.sales.marts import MARTS, NET_REVENUE
 from tillworks.schemas import literal_rows
-from tillworks.session import cached, run_together
-from tillworks.sources.files import sql_location
+from tillworks.session import run_together
 
 
 class StagingVerdict(NamedTuple):
@@ -26,49 +25,43 @@ class StagingVerdict(NamedTuple):
     findings: DataFrame
 
 
-def _point_catalog_table_at(spark: SparkSession, table: str, folder: str) -> None:
-    location = sql_location(spark, folder)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION {location}")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-
-
-def rebuild_marts(warehouse: Warehouse, database: str | None = None) -> DataFrame:
-    """Publish the staging view and replace the four marts. A mart whose rebuild fails stays as it was.
-
-    The session can then read all five models by name. Given a catalog `database`, the marts are also published
-    there for other sessions and dashboards. Returns each model's size and totals, which must all agree.
-    """
-    spark = warehouse.spark
+def rebuild_marts(warehouse: Warehouse) -> None:
+    """Replace the four marts, each from only the columns that it needs. One whose rebuild fails stays as it was."""
     staged = warehouse.table(STAGING_VIEW)
-    staged.createOrReplaceTempView(STAGING_VIEW)
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
-    def rebuild(name: str, sales: DataFrame) -> None:
-        mart = MARTS[name](sales)
-        folder = warehouse.derived(name).replace(mart)
-        spark.read.schema(mart.schema).parquet(folder).createOrReplaceTempView(name)
-        if database:
-            _point_catalog_table_at(spark, f"`{database}`.{name}", folder)
+    def rebuild(name: str) -> None:
+        warehouse.replace_mart(name, MARTS[name](staged))
+
+    run_together(warehouse.spark, [partial(rebuild, name) for name in MARTS])
 
-    # Pending batches are merged once for all marts. Without any, each mart is best off reading its own columns.
-    shared = cached if warehouse.fact.pending_batches() else nullcontext
-    with shared(staged.selectExpr(*MART_INPUTS)) as inputs:
-        run_together(spark, [partial(rebuild, name, inputs) for name in MARTS])
-    return _model_totals(warehouse)
 
+def published_totals(spark: SparkSession, schemas: Schemas, names: Iterable[str]) -> DataFrame:
+    """What a session that knows only their names finds of the models: their kind, size, sales and net revenue."""
 
-def _model_totals(warehouse: Warehouse) -> DataFrame:
     def totals(name: str) -> DataFrame:
-        is_view = name == STAGING_VIEW
-        return warehouse.table(name).agg(
-            F.lit("view" if is_view else "table").alias("materialized_as"),
+        qualified, is_mart = schemas.qualified(name), name in MARTS
+        kind = "view" if spark.catalog.getTable(qualified).tableType == "VIEW" else "table"
+        return spark.table(qualified).agg(
+            F.lit(kind).alias("materialized_as"),
             F.count("*").alias("row_count"),
-            (F.count("*") if is_view else sum_or_zero("total_transactions")).alias("total_transactions"),
-            (exact_total("net_revenue_ghs") if is_view else grand_total(NET_REVENUE)).alias(NET_REVENUE),
+            (sum_or_zero("total_transactions") if is_mart else F.count("*")).alias("total_transactions"),
+            (grand_total(NET_REVENUE) if is_mart else exact_total("net_revenue_ghs")).alias(NET_REVENUE),
         )
 
-    return union_named({name: totals(name) for name in (STAGING_VIEW, *MARTS)}, "model_name")
+    # The names may soon stand for newer rows, so the few figures are taken now.
+    figures = union_named({name: totals(name) for name in names}, "model_name")
+    return literal_rows(spark, dict(figures.dtypes), figures.collect())
+
+
+def refresh_and_publish(warehouse: Warehouse, schemas: Schemas | None = None) -> DataFrame:
+    """Rebuild the marts, publish all models, and return the totals of staging and the marts, which must agree.
+
+    Without `schemas`, those of the last publication are used, or else the usual ones.
+    """
+    schemas = schemas or warehouse.published_in() or Schemas()
+    rebuild_marts(warehouse)
+    warehouse.publish(schemas)
+    return published_totals(warehouse.spark, schemas, [STAGING_VIEW, *MARTS])
 
 
 def verify_staging(staged: DataFrame) -> StagingVerdict:

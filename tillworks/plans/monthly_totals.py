@@ -19,8 +19,8 @@ from tillworks.operators.upsert import ADD, composite_key
 from tillworks.plans.warehouse import Warehouse
 from tillworks.sales.staging import valid_sales, with_clean_ids, with_month_start
 from tillworks.schemas import Schema
-from tillworks.session import CONCURRENT_ACTIONS, checkpointed, run_together
-from tillworks.sources.stored import KeyedTable
+from tillworks.session import CONCURRENT_ACTIONS, materialized, run_together
+from tillworks.sources.keyed import KeyedTable
 
 MONTHLY_TOTALS: Schema = {
     "sale_month_start": "date",
@@ -66,7 +66,7 @@ def _movements(
     """The summarised changes of several loads, worked out side by side."""
 
     def of_load(load_id: str) -> DataFrame:
-        return checkpointed(summarise(table.changes(load_id)))
+        return materialized(summarise(table.changes(load_id)))
 
     return dict(zip(loads, run_together(table.spark, [partial(of_load, load_id) for load_id in loads]), strict=True))
 

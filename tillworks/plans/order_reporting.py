@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tillworks.orders import facts, reports
 from tillworks.quality.rules import ORDER_TABLES, foreign_key_findings
 from tillworks.schemas import FACT_ITEMS, FACT_ORDERS
-from tillworks.session import cached, run_together
-from tillworks.sources.csv_files import QUOTED_EMPTY_TEXT, WHOLE_SECONDS, export_csv, latest_snapshot, read_csv, stamped
+from tillworks.session import materialized, run_together
+from tillworks.sources import csv_files
+from tillworks.sources.csv_files import QUOTED_EMPTY_TEXT, WHOLE_SECONDS, latest_snapshot, read_csv, stamped
 from tillworks.sources.tables import publish_figures, read_table
 
 logger = logging.getLogger(__name__)
@@ -22,14 +23,16 @@ logger = logging.getLogger(__name__)
 ITEM_SNAPSHOT = "fact_items"
 ORDER_SNAPSHOT = "fact_orders"
 
-# The headers of each CSV export, and the report columns behind the headers that are not named after theirs.
+# The columns of an item snapshot that the product report reads. The reports read all of an order snapshot's.
+_REPORTED_ITEM_COLUMNS = ("order_id", "product_id", "category", "quantity", "net_revenue", "gross_profit")
+
+# The headers of each grouped export, and the report columns behind the headers that are not named after theirs.
 EXPORT_HEADERS = {
     "monthly_revenue": "order_year,order_month,order_month_name,Orders,Net_Revenue,Gross_Profit,Avg_Order_Val,Margin_%",
     "top_products": "product_id,category,Units_Sold,Net_Revenue,Gross_Profit",
     "salesperson_performance": "salesperson_name,Orders,Net_Revenue,Gross_Profit,Avg_Order_Val,Customers",
     "regional_revenue": "delivery_region,Orders,Net_Revenue,Profit,Customers",
     "payment_methods": "payment_method,Orders,Net_Revenue,Revenue_%",
-    "returns_analysis": ",".join(FACT_ORDERS),
 }
 _REPORT_COLUMNS = {
     "Orders": "order_count",
@@ -59,62 +62,69 @@ class OrderReports(NamedTuple):
     figures: dict[str, DataFrame]
 
 
-def _export(rows: DataFrame, folder: str, name: str, options: dict[str, str]) -> DataFrame:
-    return read_csv(rows.sparkSession, export_csv(rows, folder, name, options), dict(rows.dtypes))
-
-
 def export_report(report: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace one CSV export, under the headers that its readers expect, and return it as read back."""
-    headers = EXPORT_HEADERS[name].split(",")
-    columns = (F.col(_REPORT_COLUMNS.get(header, header)).alias(header) for header in headers)
-    return _export(report.select(*columns), folder, name, WHOLE_SECONDS)
+    """Replace one CSV export and return it as read back. A grouped one gets the headers that its readers expect."""
+    if name in EXPORT_HEADERS:
+        headers = EXPORT_HEADERS[name].split(",")
+        report = report.select(*(F.col(_REPORT_COLUMNS.get(header, header)).alias(header) for header in headers))
+    return read_csv(report.sparkSession, csv_files.export_csv(report, folder, name, WHOLE_SECONDS), dict(report.dtypes))
 
 
 def publish_snapshots(spark: SparkSession, source: str, folder: str, run_time: datetime) -> OrderSnapshots:
     """Build both facts from the order tables in `source`, and write them to `folder` under the run's stamp.
 
-    Snapshots of other runs stay. Broken foreign keys are reported, but remove no row.
+    Neither becomes visible, or replaces its predecessor, until both are complete. Snapshots of other runs stay.
+    Broken foreign keys are reported, but remove no row.
     """
     tables = {name: read_table(spark, source, name) for name in ORDER_TABLES}
-    items, products = tables["order_items"], tables["products"]
-    orders = facts.fact_orders(tables["sales_orders"], items, products, tables["salespersons"])
-
-    def snapshot(prefix: str, rows: DataFrame) -> DataFrame:
-        return _export(rows, folder, stamped(prefix, run_time), WHOLE_SECONDS | QUOTED_EMPTY_TEXT)
-
-    steps = [
-        lambda: snapshot(ITEM_SNAPSHOT, facts.fact_items(items, products)),
-        lambda: publish_figures(foreign_key_findings(tables), folder, stamped("foreign_keys", run_time)),
-    ]
-    item_snapshot, foreign_keys = run_together(spark, steps)
-    # The orders come last, so that no report can find them without their lines.
-    return OrderSnapshots(item_snapshot, snapshot(ORDER_SNAPSHOT, orders), foreign_keys)
+    tables["order_items"] = lines = materialized(facts.cost_lines(tables["order_items"], tables["products"]))
+    snapshots = {
+        stamped(ITEM_SNAPSHOT, run_time): facts.fact_items(lines),
+        stamped(ORDER_SNAPSHOT, run_time): facts.fact_orders(tables["sales_orders"], lines, tables["salespersons"]),
+    }
+    dialect = WHOLE_SECONDS | QUOTED_EMPTY_TEXT
+    writes = [partial(csv_files.draft_csv, rows, folder, dialect) for rows in snapshots.values()]
+    writes.append(lambda: publish_figures(foreign_key_findings(tables), folder, stamped("foreign_keys", run_time)))
+    *drafts, foreign_keys = run_together(spark, writes)
+    items, orders = csv_files.switch_to_drafts(spark, folder, dict(zip(snapshots, drafts, strict=True)))
+    return OrderSnapshots(read_csv(spark, items, FACT_ITEMS), read_csv(spark, orders, FACT_ORDERS), foreign_keys)
 
 
 def publish_reports(spark: SparkSession, snapshots: str, folder: str) -> OrderReports:
-    """Write the exports and figures of the newest snapshots. Without an item snapshot, products are skipped."""
+    """Write the exports and figures of the newest snapshots. Without an item snapshot, products are skipped.
+
+    The snapshots may come from another system: columns are found by name, and the returns keep any extra ones.
+    """
     order_snapshot = latest_snapshot(spark, snapshots, ORDER_SNAPSHOT)
     item_snapshot = latest_snapshot(spark, snapshots, ITEM_SNAPSHOT, required=False)
-    with cached(read_csv(spark, order_snapshot.path, FACT_ORDERS)) as orders:
-        exports = {
-            "monthly_revenue": reports.monthly_revenue(orders),
-            "salesperson_performance": reports.salesperson_performance(orders),
-            "regional_revenue": reports.regional_revenue(orders),
-            "payment_methods": reports.payment_methods(orders),
-            "returns_analysis": reports.returned_orders(orders),
-        }
-        if item_snapshot:
-            exports["top_products"] = reports.top_products(read_csv(spark, item_snapshot.path, FACT_ITEMS), orders)
-        else:
-            logger.warning("%s has no item snapshot; the product report is skipped", snapshots)
-        figures = {
-            "executive_summary": reports.executive_summary(orders),
-            "returns_summary": reports.returns_summary(orders),
-            "returns_by_region": reports.returns_by_region(orders),
-        }
-        writes = {name: partial(export_report, report, folder, name) for name, report in exports.items()}
-        writes |= {name: partial(publish_figures, report, folder, name) for name, report in figures.items()}
-        written = dict(zip(writes, run_together(spark, writes.values()), strict=True))
+    orders = materialized(csv_files.read_csv_by_name(spark, order_snapshot.path, FACT_ORDERS, FACT_ORDERS))
+    exports = {
+        "monthly_revenue": reports.monthly_revenue,
+        "salesperson_performance": reports.salesperson_performance,
+        "regional_revenue": reports.regional_revenue,
+        "payment_methods": reports.payment_methods,
+        "returns_analysis": reports.returned_orders,
+    }
+    if item_snapshot:
+        items = csv_files.read_csv_by_name(spark, item_snapshot.path, FACT_ITEMS, _REPORTED_ITEM_COLUMNS)
+        exports["top_products"] = partial(reports.top_products, items)
+        if item_snapshot.name.removeprefix(ITEM_SNAPSHOT) != order_snapshot.name.removeprefix(ORDER_SNAPSHOT):
+            logger.warning("%s and %s are of different runs and may disagree", item_snapshot.name, order_snapshot.name)
+    else:
+        logger.warning("%s has no item snapshot; the product report is skipped", snapshots)
+    figures = {
+        "executive_summary": reports.executive_summary,
+        "returns_summary": reports.returns_summary,
+        "returns_by_region": reports.returns_by_region,
+    }
+
+    def write(name: str) -> DataFrame:
+        if name in exports:
+            return export_report(exports[name](orders), folder, name)
+        return publish_figures(figures[name](orders), folder, name)
+
+    names = [*exports, *figures]
+    written = dict(zip(names, run_together(spark, [partial(write, name) for name in names]), strict=True))
     return OrderReports({name: written[name] for name in exports}, {name: written[name] for name in figures})
 
 

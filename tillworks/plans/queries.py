@@ -18,19 +18,31 @@ from tillworks.orders import queries as order_queries
 from tillworks.orders.reports import returned_orders
 from tillworks.plans import daily_load, order_reporting
 from tillworks.plans.database_load import load_backlog, load_into_database, read_fact
-from tillworks.plans.extract_load import load_extract, store_extract
-from tillworks.plans.mart_refresh import rebuild_marts, verify_staging
+from tillworks.plans.extract_load import load_extract, load_landed_extract, store_extract
+from tillworks.plans.mart_refresh import published_totals, rebuild_marts, refresh_and_publish, verify_staging
 from tillworks.plans.monthly_totals import MONTHLY_TOTALS, MonthlyTotals
+from tillworks.plans.recovery import recover_snapshots
 from tillworks.plans.replay import Replay, replay_loads
-from tillworks.plans.warehouse import CORRECTED_COLUMNS, FACT_TABLE, WHOLE_ROW, Warehouse, delivery_load_id
+from tillworks.plans.warehouse import (
+    CORRECTED_COLUMNS,
+    FACT_TABLE,
+    STAGING_VIEW,
+    WHOLE_ROW,
+    Schemas,
+    Warehouse,
+    delivery_load_id,
+)
 from tillworks.sales.enrich import enrich
-from tillworks.sales.queries import EXTRACT_RUN_TIME, enrich_transactions, staged_sales
+from tillworks.sales.inputs import EXTRACT_RUN_TIME, enriched_sales, staged_sales
+from tillworks.sales.marts import MARTS
 from tillworks.sales.screening import KEY, accepted, in_storage_types, screen_delivery_keys, screen_limits
-from tillworks.schemas import literal_rows
+from tillworks.schemas import ENRICHED_SALES, literal_rows
 from tillworks.session import checkpointed, run_together, work_folder
-from tillworks.sources.csv_files import read_csv, stamped
+from tillworks.sources import files, landing
+from tillworks.sources.csv_files import read_csv, stamped, timed_snapshots
 from tillworks.sources.database import Database, absent_database, embedded_database
-from tillworks.sources.inbox import hand_over
+from tillworks.sources.fallback import save_snapshot
+from tillworks.sources.inbox import delivery_dates, hand_over
 from tillworks.sources.tables import read_table, table_path
 
 
@@ -55,22 +67,55 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(FACT_TABLE)
 
 
-def daily_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the extract, run the nightly job for every delivery, and return each day's metrics."""
+def landed_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the archived CSV extracts land one after the other, load the newest each time, and return the fact table."""
+    warehouse, folder = _new_warehouse(spark), work_folder(spark, "landing")
+    warehouse.fact.create_if_absent()
+    landing.restore_landing_folder(read_table(spark, data_dir, "extract_lines"), f"{folder}/_archive")
+    for extract in timed_snapshots(spark, f"{folder}/_archive", landing.EXTRACT_PREFIX).values():
+        files.rename(spark, extract.path, f"{folder}/{extract.name}")
+        load_landed_extract(spark, folder, warehouse.location)
+    return warehouse.table(FACT_TABLE)
+
+
+def _loaded_warehouse_and_inbox(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
     warehouse, inbox = _new_warehouse(spark), work_folder(spark, "inbox")
     preparations = [
         lambda: store_extract(warehouse, read_table(spark, data_dir, "raw_transactions"), EXTRACT_RUN_TIME),
         lambda: hand_over(_deliveries(spark, data_dir), inbox),
     ]
     run_together(spark, preparations)
-    return daily_load.catch_up(warehouse, inbox)
+    return warehouse, inbox
+
+
+def daily_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract, run the nightly job for every delivery, and return each day's metrics."""
+    return daily_load.catch_up(*_loaded_warehouse_and_inbox(spark, data_dir))
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the whole extract, rebuild the staging view and the marts from it, and return each model's totals."""
-    warehouse = _new_warehouse(spark)
-    warehouse.fact.upsert(in_storage_types(enrich_transactions(spark, data_dir)), "extract")
-    return rebuild_marts(warehouse)
+    """Store the whole extract without column limits, publish its models as `whole_extract`, and return their totals."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"), fact_schema=ENRICHED_SALES)
+    warehouse.fact.upsert(enriched_sales(spark, data_dir), "extract")
+    return refresh_and_publish(warehouse, Schemas(*["whole_extract"] * 3))
+
+
+def shared_warehouse_run(spark: SparkSession, data_dir: str, schemas: Schemas = Schemas()) -> DataFrame:
+    """What a new session reads by name once the warehouse is published, after the deliveries, and after a refresh."""
+
+    def seen_by_others() -> DataFrame:
+        totals = published_totals(spark.newSession(), schemas, [FACT_TABLE, STAGING_VIEW, *MARTS])
+        return literal_rows(spark, dict(totals.dtypes), totals.collect())
+
+    warehouse, inbox = _loaded_warehouse_and_inbox(spark, data_dir)
+    rebuild_marts(warehouse)
+    warehouse.publish(schemas)
+    stages = {"published": seen_by_others()}
+    daily_load.load_deliveries(warehouse, inbox, delivery_dates(spark, inbox))
+    stages["loaded"] = seen_by_others()
+    rebuild_marts(warehouse)
+    stages["refreshed"] = seen_by_others()
+    return union_named(stages, "stage_name").drop("materialized_as").withColumnRenamed("model_name", "relation_name")
 
 
 def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,14 +191,27 @@ def fallback_snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         for day, sales in hand_over(deliveries, work_folder(spark, "inbox")).items()
     ]
     paths = [outcome.snapshot_path for outcome in run_together(spark, attempts)]
-    schema = dict(enrich(deliveries, EXTRACT_RUN_TIME).dtypes)
-    snapshots = {path.rsplit("/", 1)[1]: read_csv(spark, path, schema) for path in paths}
-    saved = union_named(snapshots or {"": literal_rows(spark, schema)}, "snapshot_name")
+    snapshots = {path.rsplit("/", 1)[1]: read_csv(spark, path, ENRICHED_SALES) for path in paths}
+    saved = union_named(snapshots or {"": literal_rows(spark, ENRICHED_SALES)}, "snapshot_name")
     return saved.select(
         "snapshot_name", KEY, "sale_timestamp", "product_name", "category", "net_revenue_ghs", "gross_profit_ghs"
     )
 
 
+def fallback_snapshot_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: save the deliveries of even days as snapshots, load those last, and return the fact table."""
+    warehouse, inbox, snapshots = _new_warehouse(spark), work_folder(spark, "inbox"), work_folder(spark, "output")
+    deliveries = hand_over(_deliveries(spark, data_dir), inbox)
+    missed = {nightly_run_time(day): sales for day, sales in deliveries.items() if day.day % 2 == 0}
+    steps = [partial(save_snapshot, enrich(sales, night), snapshots, night) for night, sales in missed.items()]
+    steps.append(partial(daily_load.load_deliveries, warehouse, inbox, [day for day in deliveries if day.day % 2]))
+    run_together(spark, steps)
+    recover_snapshots(spark, snapshots, warehouse.location)
+    sale = (KEY, "sale_timestamp", "product_name", "category", "quantity")
+    amounts = ("gross_revenue_ghs", "net_revenue_ghs", "gross_profit_ghs")
+    return warehouse.table(FACT_TABLE).select(*sale, *amounts, "is_high_value", "processed_at")
+
+
 def order_snapshots_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the item and order snapshots, and return the size and totals of each."""
     published = order_reporting.publish_snapshots(spark, data_dir, work_folder(spark, "snapshots"), EXTRACT_RUN_TIME)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from tillworks.plans.warehouse import CORRECTED_COLUMNS, Warehouse, delivery_load_id
 from tillworks.sales.enrich import enrich
 from tillworks.sales.screening import accepted, screen_delivery_keys
+from tillworks.schemas import ENRICHED_SALES
 from tillworks.session import run_together, work_folder
 from tillworks.sources.inbox import hand_over
 
@@ -39,7 +40,7 @@ def replay_loads(
     Delivered rows with a null or repeated key are quarantined. Loads that `location` has already are skipped.
     """
     spark, enriched = extract.sparkSession, enrich(extract, run_time)
-    warehouse = Warehouse(spark, location, update_columns, fact_schema=dict(enriched.dtypes))
+    warehouse = Warehouse(spark, location, update_columns, ENRICHED_SALES)
 
     def screen_all_days() -> dict[date, DataFrame]:
         screened, inbox = screen_delivery_keys(deliveries), work_folder(spark, "screened")
@@ -48,6 +49,5 @@ def replay_loads(
         return per_day
 
     _, batches = run_together(spark, [partial(warehouse.fact.upsert, enriched, "extract"), screen_all_days])
-    for day, batch in batches.items():
-        warehouse.fact.upsert(accepted(batch), delivery_load_id(day))
+    warehouse.fact.upsert_all({delivery_load_id(day): accepted(batch) for day, batch in batches.items()})
     return Replay(warehouse, list(batches))

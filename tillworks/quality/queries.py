@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.reshape import union_named
-from tillworks.orders.queries import orders_with_salesperson
+from tillworks.orders.inputs import orders_with_salesperson
 from tillworks.quality import audits, checks, reconciliation, rules
 from tillworks.sales.enrich import enrich
 from tillworks.sales.marts import sales_by_category
-from tillworks.sales.queries import EXTRACT_RUN_TIME, enrich_transactions
+from tillworks.sales.inputs import EXTRACT_RUN_TIME, enriched_sales
 from tillworks.sales.staging import stage
 from tillworks.sources.tables import read_table, table_path
 from tillworks.vocabulary import DIMENSIONS, SALE_LABELS
@@ -39,7 +39,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sales are out of range, and how many events have flags that contradict their amounts."""
-    of_sales = checks.broken_rules(enrich_transactions(spark, data_dir), rules.sale_rules())
+    of_sales = checks.broken_rules(enriched_sales(spark, data_dir), rules.sale_rules())
     return of_sales.unionByName(checks.broken_rules(read_table(spark, data_dir, "sale_events"), rules.event_rules()))
 
 

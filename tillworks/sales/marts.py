@@ -14,29 +14,6 @@ from tillworks.operators.ranking import largest_first, share_of_total
 
 NET_REVENUE = "total_net_revenue_ghs"
 
-# The columns of the staging model that the marts read.
-MART_INPUTS = (
-    "sale_year",
-    "sale_month",
-    "quarter_label",
-    "is_weekend",
-    "customer_id",
-    "product_id",
-    "category",
-    "region",
-    "channel",
-    "payment_method",
-    "unit_price_ghs",
-    "quantity",
-    "gross_revenue_ghs",
-    "discount_amount_ghs",
-    "net_revenue_ghs",
-    "gross_profit_ghs",
-    "profit_margin_pct",
-    "is_high_value",
-    "is_discounted",
-)
-
 # Labels are compared in their staged spelling, in which `MoMo` has become `Momo`.
 MEASURES: dict[str, Callable[[], Column]] = {
     "total_transactions": lambda: F.count("*"),

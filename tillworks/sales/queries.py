@@ -2,38 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import nightly_run_of, nightly_run_time
+from tillworks.functions.dates import nightly_run_of
 from tillworks.operators.evaluation import split_generated_code
 from tillworks.operators.ranking import largest_first, leaderboard
 from tillworks.sales import history, marts, staging, summary
-from tillworks.sales.enrich import enrich, with_calendar, with_fact_columns
-from tillworks.sales.screening import KEY, in_storage_types
+from tillworks.sales.enrich import with_calendar, with_fact_columns
+from tillworks.sales.inputs import EXTRACT_DATE, enriched_sales, staged_sales
+from tillworks.sales.screening import KEY, in_storage_types, required_to_fit
 from tillworks.session import work_folder
 from tillworks.sources.tables import read_table
 
-# The night on which the full extract of a data folder is loaded; its deliveries follow.
-EXTRACT_DATE = date(2025, 1, 1)
-EXTRACT_RUN_TIME = nightly_run_time(EXTRACT_DATE)
-
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its calendar parts, amounts, margin, flags, tier and load time."""
-    return enrich(read_table(spark, data_dir, "raw_transactions"), EXTRACT_RUN_TIME)
-
-
-def staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged sales straight from the extract, without the detour through storage types."""
-    return staging.stage(enrich_transactions(spark, data_dir))
+    return enriched_sales(spark, data_dir)
 
 
 def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging model in the types in which the warehouse publishes it."""
-    return staging.stage(split_generated_code(in_storage_types(enrich_transactions(spark, data_dir))))
+    """The staging model in the types of the warehouse. A valid sale that they cannot hold is an error, not a gap."""
+    valid = required_to_fit(staging.valid_sales(enriched_sales(spark, data_dir)))
+    return staging.cleaned(split_generated_code(in_storage_types(valid)))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +142,7 @@ def sort_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of the extract, without loading it."""
-    return summary.run_summary(enrich_transactions(spark, data_dir))
+    return summary.run_summary(summary.subtotals(enriched_sales(spark, data_dir)))
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,12 +153,12 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's categories, regions and channels, uncleaned, ranked by net revenue."""
-    return summary.revenue_by_dimension(enrich_transactions(spark, data_dir))
+    return summary.revenue_by_dimension(summary.subtotals(enriched_sales(spark, data_dir)))
 
 
 def top_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's leading category, region and channel."""
-    return summary.top_labels(enrich_transactions(spark, data_dir))
+    return summary.top_labels(summary.subtotals(enriched_sales(spark, data_dir)))
 
 
 def _sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tillworks.operators.evaluation import split_generated_code, with_column_onc
 from tillworks.operators.skew import join_per_key
 from tillworks.sales.enrich import with_fact_columns, with_missing_as_null
 from tillworks.schemas import EXTRACT, FACT_SALES, split_type
+from tillworks.session import materialized
 
 KEY = "transaction_id"
 
@@ -46,7 +47,7 @@ def screen_keys(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return join_per_key(distinct, contested, key, "left").withColumn("reason", reason).drop("contested")
 
 
-def _exceeds(name: str) -> Column:
+def exceeds_limit(name: str) -> Column:
     """Whether an enriched value is beyond the limit of its fact column; null for a null, which fits."""
     kind, size = split_type(FACT_SALES[name])
     if kind == "varchar":
@@ -62,8 +63,8 @@ def _columns_of(kind: str) -> list[str]:
 
 @built_once
 def _broken_limit() -> Column:
-    too_long = reduce(or_, (_exceeds(name) for name in _columns_of("varchar") if name in EXTRACT))
-    out_of_range = reduce(or_, map(_exceeds, ["quantity", *_columns_of("decimal")]))
+    too_long = reduce(or_, (exceeds_limit(name) for name in _columns_of("varchar") if name in EXTRACT))
+    out_of_range = reduce(or_, map(exceeds_limit, ["quantity", *_columns_of("decimal")]))
     return F.when(too_long, TEXT_TOO_LONG).when(out_of_range, NUMBER_OUT_OF_RANGE)
 
 
@@ -84,7 +85,7 @@ def screen_extract(sales: DataFrame, run_time: datetime) -> DataFrame:
     """
     faulty_ids = sales.groupBy(KEY).count().filter((F.col("count") > 1) | F.col(KEY).isNull())
     if not faulty_ids.isEmpty():
-        return screen_batch(sales, run_time)
+        return materialized(screen_batch(sales, run_time))
     unique = sales.withColumns({"copies": F.lit(1).cast("bigint"), "reason": F.lit(None).cast("string")})
     return screen_limits(with_fact_columns(unique, run_time))
 
@@ -107,13 +108,26 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 @built_once
 def _stored_numbers() -> dict[str, Column]:
+    """Spark may move a later filter ahead of the screening, so these casts must not fail on a row that is dropped."""
     stored = {name: F.col(name).try_cast("smallint") for name in _columns_of("smallint")}
     for name in _columns_of("decimal"):
         cents = to_cents(two_places(name) if name in EXTRACT else name)
-        stored[name] = F.when(~_exceeds(name), from_cents(cents, split_type(FACT_SALES[name])[1]))
+        stored[name] = F.when(~exceeds_limit(name), from_cents(cents, split_type(FACT_SALES[name])[1]))
     return stored
 
 
 def in_storage_types(enriched: DataFrame) -> DataFrame:
-    """The 31 fact columns in the types of the table. A number beyond its limit becomes null, not an error."""
+    """The 31 fact columns in the types of the table, for rows that are `accepted` or `required_to_fit`."""
     return split_generated_code(enriched).withColumns(_stored_numbers()).selectExpr(*FACT_SALES)
+
+
+@built_once
+def _fits_or_fails() -> Column:
+    too_large = F.coalesce(*(F.when(exceeds_limit(name), name) for name in ["quantity", *_columns_of("decimal")]))
+    message = F.format_string("The %s of sale %s is beyond its column's limit; screen the sales first", too_large, KEY)
+    return F.when(too_large.isNotNull(), F.raise_error(message)).isNull()
+
+
+def required_to_fit(enriched: DataFrame) -> DataFrame:
+    """The same rows, but reading one with a number beyond its fact column is an error that names the sale."""
+    return with_column_once(enriched, "fits", _fits_or_fails()).filter("fits").drop("fits")

@@ -5,12 +5,14 @@ It takes fact rows in storage types or freshly enriched rows, and leaves their a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_start
-from tillworks.functions.reuse import built_once
 from tillworks.functions.text import clean_id, clean_label
+from tillworks.schemas import FACT_SALES
 from tillworks.vocabulary import SALE_LABELS
 
 ID_COLUMNS = ("customer_id", "product_id", "salesperson_id", "store_id")
@@ -20,43 +22,51 @@ LABEL_COLUMNS = ("product_name", "category", "region", "channel", "payment_metho
 DAY_PARTS = {"Morning (6-12)": (6, 11), "Afternoon (12-17)": (12, 16), "Evening (17-21)": (17, 20)}
 NIGHT = "Night (21+)"
 
+_IS_VALID = "transaction_id IS NOT NULL AND net_revenue_ghs > 0"
+_CLEAN_IDS = {name: clean_id(name) for name in ID_COLUMNS}
+_CLEAN_LABELS = {name: clean_label(name, SALE_LABELS.get(name, ())) for name in LABEL_COLUMNS}
+
 
 def valid_sales(fact: DataFrame) -> DataFrame:
     """The identified sales that brought in money; refunds and give-aways are left out."""
-    return fact.filter(F.col("transaction_id").isNotNull() & (F.col("net_revenue_ghs") > 0))
+    return fact.filter(_IS_VALID)
 
 
 def with_clean_ids(sales: DataFrame) -> DataFrame:
     """Trim and upper-case the ids that people type. The transaction id is the key and stays exact."""
-    return sales.withColumns({name: clean_id(name) for name in ID_COLUMNS})
+    return sales.withColumns({name: F.expr(cleaned) for name, cleaned in _CLEAN_IDS.items()})
 
 
 def with_clean_labels(sales: DataFrame) -> DataFrame:
     """Trim and title-case the labels."""
-    usual = {name: tuple(SALE_LABELS.get(name, ())) for name in LABEL_COLUMNS}
-    return sales.withColumns({name: clean_label(name, spellings) for name, spellings in usual.items()})
+    return sales.withColumns({name: F.expr(cleaned) for name, cleaned in _CLEAN_LABELS.items()})
 
 
-@built_once
-def quarter_label(quarter: str) -> Column:
-    """`Q1` to `Q4`. Undated sales are reported with the last quarter."""
-    return F.concat(F.lit("Q"), F.coalesce(quarter, F.lit(4)))
+def _staged_columns(fact_columns: Iterable[str]) -> list[str]:
+    """Undated sales are reported with the last quarter and with the night."""
+    changed = {name: f"{cleaned} AS {name}" for name, cleaned in (_CLEAN_IDS | _CLEAN_LABELS).items()}
+    changed["sale_timestamp"] = "sale_timestamp AS transaction_timestamp"
+    parts = (f"WHEN sale_hour BETWEEN {first} AND {last} THEN '{part}'" for part, (first, last) in DAY_PARTS.items())
+    return [
+        *(changed.get(name, f"`{name}`") for name in fact_columns),
+        "'Q' || coalesce(sale_quarter, 4) AS quarter_label",
+        f"CASE {' '.join(parts)} ELSE '{NIGHT}' END AS time_of_day",
+    ]
 
 
-@built_once
-def time_of_day(hour: str) -> Column:
-    """The part of the trading day. Undated sales are reported with the night."""
-    parts = (F.when(F.col(hour).between(*hours), part) for part, hours in DAY_PARTS.items())
-    return F.coalesce(*parts, F.lit(NIGHT))
+def cleaned(valid: DataFrame) -> DataFrame:
+    """The 33 columns of the staging model, for fact rows that are known to be valid sales."""
+    return valid.selectExpr(*_staged_columns(valid.columns))
 
 
 def stage(fact: DataFrame) -> DataFrame:
-    """The 33 columns of the staging model."""
-    return (
-        with_clean_labels(with_clean_ids(valid_sales(fact)))
-        .withColumnRenamed("sale_timestamp", "transaction_timestamp")
-        .withColumns({"quarter_label": quarter_label("sale_quarter"), "time_of_day": time_of_day("sale_hour")})
-    )
+    """The staging model."""
+    return cleaned(valid_sales(fact))
+
+
+def staging_sql(fact_table: str) -> str:
+    """`stage` as the query of a view over a named fact table."""
+    return f"SELECT {', '.join(_staged_columns(FACT_SALES))} FROM {fact_table} WHERE {_IS_VALID}"
 
 
 def with_month_start(staged: DataFrame) -> DataFrame:

@@ -1,50 +1,67 @@
-"""What a load contained, measured on its enriched rows before any cleaning or filtering."""
+"""What a load contained, measured on its enriched rows before any cleaning or filtering.
+
+The reports take `subtotals`, so that one pass over the sales serves them all. An amount too large to be summed in
+cents is left out of its total; its row is counted, and is in the quarantine because no fact column could hold it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import exact_mean, exact_total
+from tillworks.functions.money import exact_ratio, exact_total, from_cents, sum_or_zero, summable, to_cents
 from tillworks.operators.ranking import leader, position
 from tillworks.operators.reshape import by_dimension
+from tillworks.vocabulary import DIMENSIONS
+
+_AMOUNTS = ("gross_revenue_ghs", "net_revenue_ghs", "gross_profit_ghs")
+
 
+def subtotals(enriched: DataFrame, copies: Column | int = 1, *also_by: Column) -> DataFrame:
+    """Counts, and sums in hundredths, per category, region and channel. Each row stands for `copies` sales."""
+    hundredths = {name: to_cents(summable(name)) for name in (*_AMOUNTS, "profit_margin_pct")}
+    counts = {
+        "sales": F.lit(1),
+        "margins": hundredths["profit_margin_pct"].isNotNull().cast("int"),
+        "high_value": F.col("is_high_value").cast("int"),
+        "discounted": F.col("is_discounted").cast("int"),
+    }
+    sums = (F.sum(value * copies).alias(name) for name, value in (hundredths | counts).items())
+    return enriched.groupBy(*DIMENSIONS, *also_by).agg(*sums)
 
-def run_summary(enriched: DataFrame) -> DataFrame:
+
+def run_summary(subtotals: DataFrame) -> DataFrame:
     """One row of totals, mean margin and flag counts."""
-    return enriched.agg(
-        F.count("*").alias("total_transactions"),
-        exact_total("gross_revenue_ghs").alias("total_gross_revenue_ghs"),
-        exact_total("net_revenue_ghs").alias("total_net_revenue_ghs"),
-        exact_total("gross_profit_ghs").alias("total_gross_profit_ghs"),
-        exact_mean("profit_margin_pct", scale=1).alias("avg_profit_margin_pct"),
-        F.count_if("is_high_value").alias("high_value_transactions"),
-        F.count_if("is_discounted").alias("discounted_transactions"),
+    return subtotals.agg(
+        sum_or_zero("sales").alias("total_transactions"),
+        *(from_cents(sum_or_zero(name)).alias(f"total_{name}") for name in _AMOUNTS),
+        exact_ratio(from_cents(F.sum("profit_margin_pct")), F.sum("margins"), scale=1).alias("avg_profit_margin_pct"),
+        sum_or_zero("high_value").alias("high_value_transactions"),
+        sum_or_zero("discounted").alias("discounted_transactions"),
     )
 
 
 def load_totals() -> list[Column]:
-    """Aggregates: the net revenue and profit that a load brings."""
-    return [exact_total(name).alias(name) for name in ("net_revenue_ghs", "gross_profit_ghs")]
+    """Aggregates over enriched rows: the net revenue and profit that a load brings."""
+    return [exact_total(summable(name)).alias(name) for name in ("net_revenue_ghs", "gross_profit_ghs")]
 
 
-def _revenue_per_label(enriched: DataFrame) -> DataFrame:
-    labelled = by_dimension(enriched, ["net_revenue_ghs"]).filter(F.col("label").isNotNull())
-    return labelled.groupBy("dimension_name", "label").agg(
-        exact_total("net_revenue_ghs").alias("net_revenue_ghs")
-    )
+def _revenue_per_label(subtotals: DataFrame) -> DataFrame:
+    labelled = by_dimension(subtotals, ["net_revenue_ghs"]).filter(F.col("label").isNotNull())
+    revenue = from_cents(sum_or_zero("net_revenue_ghs")).alias("net_revenue_ghs")
+    return labelled.groupBy("dimension_name", "label").agg(revenue)
 
 
-def revenue_by_dimension(enriched: DataFrame) -> DataFrame:
+def revenue_by_dimension(subtotals: DataFrame) -> DataFrame:
     """The categories, regions and channels as delivered, each ranked by net revenue."""
     rank = position("net_revenue_ghs", "label", within=["dimension_name"])
-    return _revenue_per_label(enriched).withColumn("revenue_rank", rank)
+    return _revenue_per_label(subtotals).withColumn("revenue_rank", rank)
 
 
-def top_labels(enriched: DataFrame) -> DataFrame:
+def top_labels(subtotals: DataFrame) -> DataFrame:
     """The category, the region and the channel with the most net revenue."""
     return (
-        _revenue_per_label(enriched)
+        _revenue_per_label(subtotals)
         .groupBy("dimension_name")
         .agg(
             leader(F.col("label"), "net_revenue_ghs").alias("label"),

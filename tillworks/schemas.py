@@ -71,6 +71,10 @@ FACT_SALES: Schema = {
     "processed_at": "timestamp_ntz",
 }
 
+# The same columns as enrichment computes them, before any limit applies.
+_UNLIMITED = {"varchar": "string", "smallint": "int", "decimal": "double"}
+ENRICHED_SALES: Schema = {name: _UNLIMITED.get(kind.partition("(")[0], kind) for name, kind in FACT_SALES.items()}
+
 SALE_EVENTS: Schema = {
     "event_id": "string",
     "transaction_id": "string",
@@ -99,6 +103,12 @@ SALE_MESSAGES: Schema = {
     "received_at": "timestamp_ntz",
     "payload": "string",
 }
+MESSAGE_REPAIRS: Schema = {
+    "repair_id": "bigint",
+    "message_id": "bigint",
+    "submitted_at": "timestamp_ntz",
+    "payload": "string",
+}
 
 CUSTOMERS: Schema = {
     "customer_id": "bigint",
@@ -178,6 +188,7 @@ INPUT_TABLES: dict[str, Schema] = {
     "extract_lines": ARCHIVED_LINES,
     "sale_events": SALE_EVENTS,
     "sale_messages": SALE_MESSAGES,
+    "message_repairs": MESSAGE_REPAIRS,
     "customers": CUSTOMERS,
     "products": PRODUCTS,
     "salespersons": SALESPERSONS,

@@ -13,20 +13,23 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.sources.files import OwnFolders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Trust the sort order of bucketed tables, so that merging into one does not sort it again.
-    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every expression nearly doubles the time it takes to build a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 Result = TypeVar("Result")
 
+_open_jobs: list[OwnFolders] = []
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs. Without `master`, the one given to spark-submit applies."""
@@ -73,7 +76,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if _open_jobs:
+        _open_jobs[-1].add(path)
+    return path
+
+
+@contextmanager
+def releasing_work_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders that this process makes during the block, which must be the only job running in it."""
+    _open_jobs.append(OwnFolders(spark))
+    try:
+        yield
+    finally:
+        _open_jobs.pop().remove_except(())
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

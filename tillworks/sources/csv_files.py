@@ -6,14 +6,17 @@ that its size is not limited by one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Collection, Mapping
+from contextlib import suppress
 from datetime import datetime
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tillworks.schemas import Schema, ddl
 from tillworks.sources import files
+from tillworks.sources.tables import MissingColumnsError
 
 # In this dialect, empty text and null are both an empty field, which is read as null.
 PLAIN_CSV = {
@@ -33,18 +36,57 @@ QUOTED_EMPTY_TEXT = {"emptyValue": '""'}
 # The reader turns an empty field into this text and this text into null. Its default, "", would take `""` along.
 _NULL_MARK = "\0null\0"
 
+# A part may hold line breaks inside its fields, so it cannot be split and is read by a single task.
+_ROWS_PER_PART = 1_000_000
 
-def export_csv(rows: DataFrame, folder: str, name: str, options: Mapping[str, str] | None = None) -> str:
-    """Write `<folder>/<name>.csv` in place of an earlier export of that name, and return its path."""
-    path = f"{folder}/{name}.csv"
-    files.marking_completion(rows.write).options(**PLAIN_CSV | dict(options or {})).mode("overwrite").csv(path)
+
+def draft_csv(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> str:
+    """Write an export into `folder` under a name that no reader looks for, and return its path."""
+    path = f"{folder}/_draft-{uuid.uuid4().hex}"
+    writer = files.marking_completion(rows.write).option("maxRecordsPerFile", _ROWS_PER_PART)
+    writer.options(**PLAIN_CSV | dict(options or {})).csv(path)
     return path
 
 
+def switch_to_drafts(spark: SparkSession, folder: str, drafts: Mapping[str, str]) -> list[str]:
+    """Rename finished drafts, in order, to `<folder>/<name>.csv`, and return these paths.
+
+    Earlier exports of those names first move to `<folder>/_replaced`, where they stay for a retention job. So a
+    stop during a write changes nothing, and old and new exports of the same name are never seen together.
+    """
+    paths = {name: f"{folder}/{name}.csv" for name in drafts}
+    for name, path in reversed(paths.items()):
+        if files.exists(spark, path):
+            files.make_folder(spark, f"{folder}/_replaced")
+            files.rename(spark, path, f"{folder}/_replaced/{name}-{uuid.uuid4().hex}.csv")
+    for name, path in paths.items():
+        files.rename(spark, drafts[name], path)
+    return list(paths.values())
+
+
+def export_csv(rows: DataFrame, folder: str, name: str, options: Mapping[str, str] | None = None) -> str:
+    """Write `<folder>/<name>.csv`, which replaces an earlier export once it is complete, and return its path."""
+    return switch_to_drafts(rows.sparkSession, folder, {name: draft_csv(rows, folder, options)})[0]
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**PLAIN_CSV, nullValue=_NULL_MARK, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read an export. A header or a value that does not fit `schema` is an error."""
-    reader = spark.read.schema(ddl(schema)).options(**PLAIN_CSV, nullValue=_NULL_MARK)
-    return reader.csv(files.literal_path(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return _reader(spark).csv(files.literal_path(path), ddl(schema))
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: Schema, required: Collection[str]) -> DataFrame:
+    """Read a CSV with any columns in any order. Those in `schema` get their type, and the others are text."""
+    *names, last = _reader(spark).csv(files.literal_path(path)).columns or [""]
+    line_end = "\r\n" if last.endswith("\r") else "\n"
+    names.append(last.removesuffix("\r"))
+    if missing := [name for name in required if name not in names]:
+        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
+    found = {name: schema.get(name, "string") for name in names}
+    return _reader(spark).csv(files.literal_path(path), ddl(found), lineSep=line_end)
 
 
 def stamped(prefix: str, run_time: datetime) -> str:
@@ -64,6 +106,17 @@ def list_snapshots(spark: SparkSession, folder: str, prefix: str) -> list[files.
     return [entry for entry in entries if not entry.is_folder or entry.name in completed]
 
 
+def timed_snapshots(spark: SparkSession, folder: str, prefix: str) -> dict[datetime, files.Entry]:
+    """The snapshots that are named exactly as `stamped` names them, by their run time, earliest first."""
+    found = {}
+    for entry in list_snapshots(spark, folder, prefix):
+        with suppress(ValueError):
+            run_time = datetime.strptime(entry.name.removeprefix(prefix), "_%Y%m%d_%H%M%S.csv")
+            if entry.name == f"{stamped(prefix, run_time)}.csv":
+                found[run_time] = entry
+    return found
+
+
 def latest_snapshot(spark: SparkSession, folder: str, prefix: str, required: bool = True) -> files.Entry | None:
     """The snapshot whose name sorts last. If there is none, that is an error only for a required input.
 

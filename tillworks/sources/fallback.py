@@ -55,6 +55,11 @@ def is_connection_failure(spark: SparkSession, error: BaseException) -> bool:
     )
 
 
+def save_snapshot(batch: DataFrame, folder: str, run_time: datetime) -> str:
+    """Save a batch under its run's stamp, for the recovery job to load later, and return its path."""
+    return export_csv(batch, folder, stamped(SNAPSHOT_PREFIX, run_time))
+
+
 def load_or_save(load: Callable[[], object], batch: DataFrame, folder: str, run_time: datetime) -> LoadOutcome:
     """Run `load`. If the warehouse is out of reach, save the whole `batch` as a stamped snapshot in `folder`.
 
@@ -65,7 +70,7 @@ def load_or_save(load: Callable[[], object], batch: DataFrame, folder: str, run_
     except Exception as error:
         if not is_connection_failure(batch.sparkSession, error):
             raise
-        path = export_csv(batch, folder, stamped(SNAPSHOT_PREFIX, run_time))
+        path = save_snapshot(batch, folder, run_time)
         logger.warning("The warehouse is out of reach; the batch is saved as %s", path)
         return LoadOutcome(SNAPSHOT, path)
     return LoadOutcome(WAREHOUSE)

@@ -53,6 +53,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The entries of a folder in code-point order of their names; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
@@ -72,6 +84,11 @@ def completed_folders(spark: SparkSession, folder: str) -> set[str]:
     return {marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []}
 
 
+def is_completed(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of a folder ran to its end."""
+    return exists(spark, f"{folder}/{_COMPLETION_MARKER}")
+
+
 def mark_completed(spark: SparkSession, folder: str) -> None:
     """Declare that a folder has all its files."""
     write_text(spark, f"{folder}/{_COMPLETION_MARKER}", "")

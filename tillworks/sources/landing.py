@@ -82,7 +82,8 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("well_formed")).select("file_name", "line_text")
 
 
-def _scan(spark: SparkSession, extracts: Sequence[files.Entry], quarantine: str | None) -> DataFrame:
+def scan(spark: SparkSession, extracts: Sequence[files.Entry], quarantine: str | None) -> DataFrame:
+    """The sales of the given extracts. Malformed lines go to `<quarantine>/malformed_lines` if that is named."""
     parsed = parse_lines(read_lines(spark, extracts))
     if quarantine is not None:
         # Unless the result is kept, the quarantine and every action on the sales would each parse all lines.
@@ -93,7 +94,7 @@ def _scan(spark: SparkSession, extracts: Sequence[files.Entry], quarantine: str
 
 def scan_extracts(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
     """The sales of all extracts in a folder. Malformed lines go to `<quarantine>/malformed_lines`."""
-    return _scan(spark, list_snapshots(spark, folder, EXTRACT_PREFIX), quarantine)
+    return scan(spark, list_snapshots(spark, folder, EXTRACT_PREFIX), quarantine)
 
 
 def scan_latest_extract(
@@ -101,7 +102,7 @@ def scan_latest_extract(
 ) -> DataFrame:
     """The sales of the extract whose name sorts last. Without one, an optional input gives no rows."""
     latest = latest_snapshot(spark, folder, EXTRACT_PREFIX, required)
-    return _scan(spark, [latest] if latest else [], quarantine)
+    return scan(spark, [latest] if latest else [], quarantine)
 
 
 def restore_landing_folder(archived_lines: DataFrame, folder: str) -> None:

@@ -7,22 +7,16 @@ and leaves the earlier state readable. A table has one writer at a time.
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 from abc import ABC, abstractmethod
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillworks.operators.upsert import Rules, collapse, upsert, upsert_changes
 from tillworks.schemas import Schema, ddl, literal_rows
-from tillworks.session import shuffle_partitions
 from tillworks.sources import files
-from tillworks.sources.tables import in_declared_types
 
-_COMPACTION = "compaction"
 _VERSION_FOLDER = re.compile(r"(?P<number>\d+)\.(?P<load_id>[\w-]+)\.(?P<buckets>\d+)\.(?P<token>[0-9a-f]+)")
 
 
@@ -36,7 +30,9 @@ class Version(NamedTuple):
     path: str
 
 
-class _VersionedTable(ABC):
+class VersionedTable(ABC):
+    """The numbered writes in the folder `path`."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
@@ -49,21 +45,22 @@ class _VersionedTable(ABC):
 
     def load_ids(self) -> list[str]:
         """The ids of the completed loads, oldest first."""
-        return [version.load_id for version in self.versions() if version.load_id != _COMPACTION]
+        return [version.load_id for version in self.versions()]
 
     def superseded(self) -> list[str]:
         """The folders that only earlier states need, for a retention job to remove."""
         versions = self.versions()
-        return [version.path for version in versions[: -len(self._in_use(versions))]]
+        return [version.path for version in versions if version not in self._in_use(versions)]
 
     def drop_own_history(self, keep: int) -> None:
-        """Remove the superseded folders that this object wrote, except the last `keep` for readers under way."""
+        """Remove the folders that this object wrote, except those of the current state and the `keep` before it."""
         versions = self.versions()
-        self._written.remove_except({version.path for version in versions[-len(self._in_use(versions)) - keep :]})
+        oldest = max(len(versions) - keep, 1)
+        self._written.remove_except({version.path for version in self._in_use(versions[:oldest]) + versions[oldest:]})
 
     @abstractmethod
     def _in_use(self, versions: list[Version]) -> list[Version]:
-        """The last of `versions`, which together make up the state after them."""
+        """Those of `versions` that together make up the state after them."""
 
     def _version(self, number: int | str, load_id: str, buckets: int | str, token: str) -> Version:
         folder = f"{int(number):08d}.{load_id}.{buckets}.{token}"
@@ -89,7 +86,7 @@ class _VersionedTable(ABC):
         self._written.add(version.path)
 
 
-class ReplacedTable(_VersionedTable):
+class ReplacedTable(VersionedTable):
     """A table that is rebuilt whole, such as a mart."""
 
     def replace(self, rows: DataFrame, load_id: str = "rebuild") -> str:
@@ -109,136 +106,3 @@ class ReplacedTable(_VersionedTable):
 
     def _in_use(self, versions: list[Version]) -> list[Version]:
         return versions[-1:]
-
-
-class KeyedTable(_VersionedTable):
-    """A table with one row per key that takes upserts at a cost proportional to the batch.
-
-    Corrections hit keys all over a table, so merging them in place would rewrite it with every load. Instead the
-    first load becomes the base, and later batches are stored beside it and merged on reading. When more than
-    `max_pending` have gathered, they are folded into a new base. That one is bucketed and sorted by the key, so
-    from then on a merge shuffles only the batches.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        key: str,
-        rules: Rules,
-        buckets: int | None = None,
-        max_pending: int = 7,
-    ):
-        super().__init__(spark, path)
-        self.schema = schema
-        self.key = key
-        self.rules = rules
-        self.buckets = buckets or shuffle_partitions(spark)
-        self.max_pending = max_pending
-
-    def exists(self) -> bool:
-        """Whether the table has been created. Other rules would give other rows, so a mismatch is an error."""
-        recorded = files.read_text(self.spark, f"{self.path}/_table.json")
-        if recorded and json.loads(recorded) != self._definition():
-            raise ValueError(f"{self.path} was created with other columns, another key or other rules")
-        return bool(recorded)
-
-    def create_if_absent(self) -> None:
-        """Record the table's columns, key and rules, or confirm that they are the recorded ones."""
-        if not self.exists():
-            files.write_text(self.spark, f"{self.path}/_table.json", json.dumps(self._definition(), indent=2))
-
-    def upsert(self, batch: DataFrame, load_id: str) -> None:
-        """Merge a batch of unique, non-null keys, whole or not at all. A load that the table has is skipped."""
-        self.create_if_absent()
-        versions = self.versions()
-        if any(version.load_id == load_id for version in versions):
-            return
-        version = self._next_version(versions, load_id)
-        rows = in_declared_types(batch, self.schema)
-        if versions:
-            rows = rows.withColumn("load_number", F.lit(version.number)).hint("rebalance")
-        self._write(rows, version)
-        if self.pending_batches() > self.max_pending:
-            self.compact()
-
-    def read(self, after: str | None = None) -> DataFrame:
-        """The rows now, or right `after` a load."""
-        return self._merge(self._versions_through(after))
-
-    def changes(self, load_id: str) -> DataFrame:
-        """The rows that a load removed (`sign` -1) and added (`sign` 1); an update is one of each."""
-        *earlier, load = self._versions_through(load_id)
-        if _is_base(load):
-            return self._read_base(load).withColumn("sign", F.lit(1))
-        if not earlier:
-            raise LookupError(f"{self.path} no longer holds the state before load {load_id}")
-        batch = self._read_batches([load])
-        return upsert_changes(self._merge(earlier, keys=batch.select(self.key)), batch, self.key, self.rules)
-
-    def pending_batches(self) -> int:
-        """The number of batches that a read has to merge."""
-        return len(self._in_use(self.versions())[1:])
-
-    def compact(self) -> None:
-        """Rewrite the table as one bucketed base, unless it is one already."""
-        versions = self._versions_through(None)
-        if not versions or versions[-1].buckets:
-            return
-        version = self._next_version(versions, _COMPACTION, self.buckets)
-        writer = files.marking_completion(self.read().repartition(self.buckets, self.key).write)
-        bucketed = writer.bucketBy(self.buckets, self.key).sortBy(self.key).format("parquet")
-        bucketed.saveAsTable(_catalog_name(version), path=files.absolute(self.spark, version.path))
-        self._written.add(version.path)
-
-    def _in_use(self, versions: list[Version]) -> list[Version]:
-        bases = [position for position, version in enumerate(versions) if _is_base(version)]
-        if versions and not bases:
-            raise LookupError(f"{self.path} no longer holds the state after load {versions[-1].load_id}")
-        return versions[bases[-1] :] if bases else []
-
-    def _versions_through(self, load_id: str | None) -> list[Version]:
-        if not self.exists():
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        return super()._versions_through(load_id)
-
-    def _definition(self) -> dict:
-        rules = {name: rule.name for name, rule in self.rules.items()}
-        return {"columns": self.schema, "key": self.key, "rules": rules}
-
-    def _merge(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
-        """The rows after `versions`. Given `keys`, only the rows of those keys can be relied on."""
-        if not versions:
-            return literal_rows(self.spark, self.schema)
-        base, *pending = self._in_use(versions)
-        rows = self._read_base(base)
-        if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
-        return upsert(rows, self._read_batches(pending), self.key, self.rules) if pending else rows
-
-    def _read_batches(self, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.schema | {"load_number": "int"}))
-        batches = reader.parquet(*(version.path for version in versions))
-        if len(versions) == 1:
-            return batches.drop("load_number")
-        return collapse(batches, self.key, "load_number", self.rules)
-
-    def _read_base(self, version: Version) -> DataFrame:
-        if not version.buckets:
-            return self.spark.read.schema(ddl(self.schema)).parquet(version.path)
-        # Spark takes a bucket layout only from its catalog, which need not have outlived the writing session.
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_catalog_name(version)} ({ddl(self.schema)}) USING parquet "
-            f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {version.buckets} BUCKETS "
-            f"LOCATION {files.sql_location(self.spark, version.path)}"
-        )
-        return self.spark.table(_catalog_name(version))
-
-
-def _is_base(version: Version) -> bool:
-    return version.number == 1 or version.load_id == _COMPACTION
-
-
-def _catalog_name(version: Version) -> str:
-    return f"tillworks_base_{version.token}"

@@ -16,11 +16,17 @@ def _text(name: str) -> str:
     return _FILES[name].read_text(encoding="utf-8")
 
 
-def _prerequisites(name: str) -> list[str]:
-    """The files that `name` builds on, each after its own prerequisites."""
-    header = re.match(r"-- uses: (.+)", _text(name))
+def _prerequisites(text: str) -> list[str]:
+    """The files that a statement builds on, each after its own prerequisites."""
+    header = re.match(r"-- uses: (.+)", text)
     used = header[1].split(", ") if header else []
-    return list(dict.fromkeys(step for direct in used for step in [*_prerequisites(direct), direct]))
+    return list(dict.fromkeys(step for direct in used for step in [*_prerequisites(_text(direct)), direct]))
+
+
+def self_contained(text: str, name: str = "result") -> str:
+    """A statement preceded by the files that it builds on."""
+    steps = {step: _text(step) for step in _prerequisites(text)} | {name: text}
+    return "WITH " + ",\n".join(f"{step} AS (\n{body})" for step, body in steps.items()) + f"\nSELECT * FROM {name}"
 
 
 def has_spec(name: str) -> bool:
@@ -30,5 +36,4 @@ def has_spec(name: str) -> bool:
 
 def spec_sql(name: str) -> str:
     """The self-contained statement for the query called `name`."""
-    steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in [*_prerequisites(name), name])
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return self_contained(_text(name), name)
