@@ -6,7 +6,9 @@ import pytest
 
 from tests.support import sale, write_parquet
 from tillworks import cli
-from tillworks.schemas import EXTRACT
+from tillworks.schemas import EXTRACT, MESSAGE_REPAIRS
+from tillworks.session import shared_folder
+from tillworks.sources import files
 from tillworks.sources.database import absent_database
 
 
@@ -18,24 +20,29 @@ def run(spark, tmp_path):
 def test_from_generated_data_to_marts_reports_and_live_metrics(run, tmp_path, capsys):
     assert run("generate @data --sales 321 --orders 123 --events 77") == 0
     assert run("load-extract @data/raw_transactions.parquet @warehouse @output") == 0
-    assert run("compact @warehouse") == run("compact @warehouse") == 0
-    assert len(list(tmp_path.glob("warehouse/fact_sales/*.compaction.*"))) == 1
     assert run("test-staging @warehouse") == 0
     assert "|321 " in capsys.readouterr().out
     write_parquet(tmp_path / "inbox/batch_date=2025-01-02/sales.parquet", EXTRACT, [sale("NEW", category=None)])
+    (tmp_path / "inbox/batch_date=2025-01-02/_SUCCESS").touch()
     assert run("load-deliveries @inbox @warehouse --date 2025-01-02") == 0
+    assert run("compact @warehouse") == run("compact @warehouse") == run("recover @output @warehouse") == 0
+    assert len(list(tmp_path.glob("warehouse/fact_sales/*.compaction.*"))) == 1
     assert run("test-staging @warehouse") == cli.TESTS_FAILED
     assert run("snapshot-orders @data @snapshots") == run("report-orders @snapshots @reports") == 0
     assert "|123 " in capsys.readouterr().out and len(list(tmp_path.glob("reports/*.csv"))) == 6
     assert run("stream @data/sale_messages.parquet @live @checkpoints") == 0
     assert "|77      |77 " in capsys.readouterr().out
+    write_parquet(tmp_path / "repairs.parquet", MESSAGE_REPAIRS, [])
+    assert run("replay @repairs.parquet @live @checkpoints") == 0
+    assert "|77      |77 " in capsys.readouterr().out
 
 
-def test_a_landed_extract_is_loaded_with_assumed_costs(run, tmp_path, capsys):
-    line = "S1,2025-01-06 08:02:00,C1,P1,Cap,Sports,Volta,Online,Cash,6.17,2,0,SP1,ST1"
-    (tmp_path / "sales_raw_1.csv").write_text(line)
+def test_a_job_prints_its_reports_whole_and_releases_its_work_folders(spark, run, tmp_path, capsys):
+    lines = (f"S{n},2025-01-06 08:02:00,C1,P1,Cap,Sports,R{n},Online,Cash,{100 - n},1,0,SP1,ST1" for n in range(60))
+    (tmp_path / "sales_raw_20250107_030000.csv").write_text("\n".join(lines))
+    before = set(files.list_folder(spark, shared_folder(spark)))
     assert run("load-extract @ @warehouse @output --landed") == 0
-    assert "|12.34 " in capsys.readouterr().out
+    assert "|R59 " in capsys.readouterr().out and set(files.list_folder(spark, shared_folder(spark))) <= before
 
 
 def test_an_outage_has_its_own_exit_code(spark, run, tmp_path):

@@ -7,8 +7,9 @@ from operator import methodcaller
 import pytest
 
 from tests.odd_rows import odd_tables
-from tests.support import assert_same_rows, event, frame, rows_of, spec_rows, write_parquet
-from tillworks.schemas import INPUT_TABLES, SALE_EVENTS, SALE_MESSAGES
+from tests.support import assert_same_rows, event, frame, rows_of, sale, spec_rows, write_parquet
+from tillworks.schemas import INPUT_TABLES, MESSAGE_REPAIRS, SALE_EVENTS, SALE_MESSAGES
+from tillworks.session import temporary_settings
 from tillworks.streaming import consumers, metrics, queries, sinks
 from tillworks.streaming.decode import decode
 from tillworks.streaming.deliveries import DeliveredSales
@@ -68,20 +69,22 @@ def test_batching_and_a_crash_change_nothing(spark, tmp_path, odd_dir, kind, tab
     feed, output, checkpoint = Feed(spark, tmp_path, INPUT_TABLES[table]), tmp_path / "output", tmp_path / "checkpoint"
     feed_with_a_crash(feed, odd_tables()[table], checkpoint, lambda: kind(spark, output).drain(feed.stream, checkpoint))
     for query, method in results.items():
-        assert_same_rows(rows_of(methodcaller(method)(kind(spark, output))), spec_rows(query, odd_dir)[1])
+        stored = methodcaller(method)(kind(spark, output)).drop(metrics.OUTSIZED)
+        assert_same_rows(rows_of(stored), spec_rows(query, odd_dir)[1])
     if kind is DeliveredSales:
         without_id = sum(row["transaction_id"] is None for row in odd_tables()[table])
         assert kind(spark, output).quarantined().count() == without_id
 
 
-def test_a_long_run_compacts_its_table_and_drops_its_history(spark, tmp_path, odd_dir, monkeypatch):
+def test_a_long_run_merges_its_loads_and_drops_its_history(spark, tmp_path, odd_dir, monkeypatch):
     monkeypatch.setattr(sinks, "STATES_KEPT", 1)
     feed, windows = Feed(spark, tmp_path), consumers.WindowedRevenue(spark, tmp_path / "windows")
     for part in range(6):
         feed.add(odd_tables()["sale_events"][part::6])
     windows.drain(feed.stream, tmp_path / "checkpoint")
-    assert_same_rows(rows_of(windows.read()), spec_rows("stream_windowed_revenue", odd_dir)[1])
-    assert len(list(tmp_path.glob("windows/*/_SUCCESS"))) == 3
+    assert_same_rows(rows_of(windows.read().drop(metrics.OUTSIZED)), spec_rows("stream_windowed_revenue", odd_dir)[1])
+    kept = sorted(marker.parent.name.split(".")[1][:7] for marker in tmp_path.glob("windows/*/_SUCCESS"))
+    assert kept == ["batch_0", "batch_5", "merged-", "merged-"]
 
 
 def test_the_live_job_survives_a_crash(spark, tmp_path, odd_dir):
@@ -91,7 +94,64 @@ def test_the_live_job_survives_a_crash(spark, tmp_path, odd_dir):
         return LiveJob(spark, tmp_path / "output", checkpoints).run(feed.stream)
 
     summary = feed_with_a_crash(feed, odd_tables()["sale_messages"], checkpoints, run)
-    assert rows_of(summary) == spec_rows("sale_stream_run", odd_dir)[1]
+    assert rows_of(summary.drop(metrics.OUTSIZED)) == spec_rows("sale_stream_run", odd_dir)[1]
+
+
+def test_repairs_count_once_through_batching_a_crash_and_repetition(spark, tmp_path, odd_dir):
+    feed, checkpoints, repairs = Feed(spark, tmp_path, SALE_MESSAGES), tmp_path / "state", odd_tables()["message_repairs"]
+    job = LiveJob(spark, tmp_path / "output", checkpoints)
+    feed.add(odd_tables()["sale_messages"])
+    job.run(feed.stream)
+    job.replay(frame(spark, MESSAGE_REPAIRS, repairs[:100]))
+    forget_last_commits(checkpoints)
+    job.repairs.accept(frame(spark, MESSAGE_REPAIRS, repairs))
+    summary, outcomes = job.run(feed.stream).first(), job.repairs.outcomes()
+    assert_same_rows(rows_of(outcomes), spec_rows("dead_letter_replay", odd_dir)[1])
+    counted = outcomes.filter("outcome != 'dead'")
+    assert rows_of(job.audit.read()) == rows_of(counted, *SALE_EVENTS) and summary.total_events == counted.count()
+    assert summary.alerts == summary.high_value == counted.filter("is_high_value").count()
+    assert counted.filter("repair_id >= 100 AND is_high_value").count() > 0
+    assert job.repairs.open_dead_letters().count() == summary.messages - summary.total_events
+
+
+def test_an_outsized_amount_is_counted_logged_and_reported_and_stops_nothing(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SALE_MESSAGES)
+    for number, net in enumerate(["1e18", "25"]):
+        feed.add([(number, 0, START, f'{{"event_id": "E{number}", "net_revenue": {net}}}')])
+        job = LiveJob(spark, tmp_path / "output", tmp_path / "checkpoints")
+        summary = job.run(feed.stream)
+    assert rows_of(summary, "total_events", "total_revenue", "outsized", "events_logged") == [(2, 25, 1, 2)]
+    assert rows_of(job.outsized.read(), "event_id", "net_revenue") == [("E0", 1e18)]
+
+
+@pytest.mark.parametrize("aggregate", [metrics.revenue_per_label, metrics.windowed_revenue, metrics.alert_slots])
+def test_every_sum_says_how_many_amounts_it_left_out(spark, aggregate):
+    events = frame(spark, SALE_EVENTS, [event("E", net_revenue=net) for net in (1e308, -1e18, 5e12, float("nan"))])
+    assert set(rows_of(aggregate(events), "net_revenue", "outsized")) == {(5 * 10**12, 2)}
+
+
+def test_an_outsized_delivery_is_quarantined(spark, tmp_path):
+    feed, sales = Feed(spark, tmp_path, INPUT_TABLES["transaction_batches"]), DeliveredSales(spark, tmp_path / "output")
+    feed.add([sale("A", unit_price_ghs=1e18, batch_date=START.date()), sale("B", batch_date=START.date())])
+    sales.drain(feed.stream, tmp_path / "checkpoint")
+    assert [rows_of(rows, "transaction_id") for rows in (sales.quarantined(), sales.read())] == [[("A",)], [("B",)]]
+
+
+def test_progress_is_exact_however_few_batches_spark_remembers(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    for number in range(6):
+        feed.add([event(f"E{number}")])
+    with temporary_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"}):
+        assert consumers.AuditLog(spark, tmp_path / "log").drain(feed.stream, tmp_path / "checkpoint") == 6
+
+
+def test_a_flood_of_copies_is_thinned_before_the_one_state_store(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.add([event("E1")] * 5000)
+    query = consumers.UniqueEvents(spark, tmp_path / "output").start(feed.stream, tmp_path / "checkpoint")
+    query.awaitTermination()
+    (store,) = query.lastProgress.stateOperators
+    assert (store.numRowsUpdated, store.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
 
 
 def test_a_running_job_publishes_and_reports_until_it_is_interrupted(spark, tmp_path):
@@ -105,7 +165,7 @@ def test_a_running_job_publishes_and_reports_until_it_is_interrupted(spark, tmp_
         reports.append(report)
         assert report.elapsed_seconds < 120
         if report.events == report.alerts == report.events_logged == 1:
-            assert rows_of(job.summary()) == [(2, 1, 1, 0, 600, 0, "N/A", "N/A", "N/A", 1, 1)]
+            assert rows_of(job.summary()) == [(2, 1, 1, 0, 600, 0, "N/A", "N/A", "N/A", 0, 1, 1)]
             raise InterruptedError
 
     job = LiveJob(spark, tmp_path / "output", tmp_path / "checkpoints", "200 milliseconds", on_report, 0.5)

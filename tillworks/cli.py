@@ -14,10 +14,11 @@ from tillworks.catalogue import all_queries
 from tillworks.plans import daily_load, extract_load, mart_refresh, order_reporting
 from tillworks.plans.database_load import load_into_database
 from tillworks.plans.monthly_totals import MonthlyTotals
-from tillworks.plans.warehouse import STAGING_VIEW, Warehouse
+from tillworks.plans.recovery import recover_snapshots
+from tillworks.plans.warehouse import STAGING_VIEW, Schemas, Warehouse
 from tillworks.sales.enrich import with_assumed_cost_ratio
-from tillworks.schemas import EXTRACT, SALE_MESSAGES, literal_rows
-from tillworks.session import build_session
+from tillworks.schemas import EXTRACT, MESSAGE_REPAIRS, SALE_MESSAGES, literal_rows
+from tillworks.session import build_session, releasing_work_folders
 from tillworks.sources import generate
 from tillworks.sources.database import Database
 from tillworks.sources.fallback import WAREHOUSE, LoadOutcome
@@ -29,12 +30,13 @@ from tillworks.streaming.live import LIVE_REPORT, LiveJob, LiveReport
 TESTS_FAILED = 3
 SAVED_AS_SNAPSHOT = 4
 
-_SHOWN_ROWS = 50
+_PREVIEW_ROWS = 50
 
 
-def _show(*tables: DataFrame) -> None:
-    for table in tables:
-        table.show(_SHOWN_ROWS, truncate=False)
+def _show(*reports: DataFrame) -> None:
+    """Print small reports whole."""
+    for report in reports:
+        report.show(report.count(), truncate=False)
 
 
 def _exit_code(outcome: LoadOutcome) -> int:
@@ -53,8 +55,10 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 
 def _load_extract(spark: SparkSession, args: Namespace) -> int:
     """Load a full Parquet extract, or the newest CSV extract of a landing folder, into the warehouse."""
-    job = extract_load.load_landed_extract if args.landed else extract_load.load_extract
-    run = job(spark, args.extract, args.warehouse, args.output, args.run_time)
+    if args.landed:
+        run = extract_load.load_landed_extract(spark, args.extract, args.warehouse, args.output)
+    else:
+        run = extract_load.load_extract(spark, args.extract, args.warehouse, args.output, args.run_time)
     _show(run.summary, run.revenue_by_dimension.orderBy("revenue_rank", "dimension_name"))
     return _exit_code(run.outcome)
 
@@ -63,9 +67,9 @@ def _load_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Load one day's delivery, or all waiting ones, and refresh the marts."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.date:
-        _show(daily_load.run_day(warehouse, args.inbox, args.date, args.database))
+        _show(daily_load.run_day(warehouse, args.inbox, args.date))
     else:
-        _show(daily_load.catch_up(warehouse, args.inbox, args.database))
+        _show(daily_load.catch_up(warehouse, args.inbox))
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> int:
@@ -74,14 +78,21 @@ def _load_database(spark: SparkSession, args: Namespace) -> int:
     return _exit_code(load_into_database(sales, Database.from_file(args.connection), args.output, args.run_time))
 
 
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Load the batches that were saved as snapshots during an outage, without undoing newer corrections."""
+    recovered = recover_snapshots(spark, args.snapshots, args.warehouse)
+    _show(literal_rows(spark, {"load_id": "string"}, zip(recovered)))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Bucket the fact table by its key now, rather than after a week of deliveries."""
+    """Fold the pending loads into the fact table now, rather than after a week of deliveries."""
     Warehouse(spark, args.warehouse).fact.compact()
 
 
 def _refresh_marts(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the four marts from the fact table."""
-    _show(mart_refresh.rebuild_marts(Warehouse(spark, args.warehouse), args.database))
+    """Rebuild the four marts, and publish them in the catalog with the fact table and the staging view."""
+    schemas = Schemas(*args.schemas) if args.schemas else None
+    _show(mart_refresh.refresh_and_publish(Warehouse(spark, args.warehouse), schemas))
 
 
 def _refresh_months(spark: SparkSession, args: Namespace) -> None:
@@ -122,13 +133,22 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _show(job.run(messages))
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Feed a Parquet table of repaired messages back into the live job."""
+    job, repairs = LiveJob(spark, args.output, args.checkpoints), read_declared(spark, args.repairs, MESSAGE_REPAIRS)
+    if args.running:
+        job.repairs.accept(repairs)
+    else:
+        _show(job.replay(repairs))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a data folder."""
     result = all_queries()[args.name](spark, args.folder)
     if args.save:
         result.write.parquet(args.save)
     else:
-        _show(result)
+        result.show(_PREVIEW_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -145,22 +165,25 @@ def _parser() -> argparse.ArgumentParser:
         "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "the run's stamp; by default, now"},
         "--landed": {"action": "store_true", "help": "the extract is a landing folder of CSV files"},
         "--date": {"type": date.fromisoformat, "help": "the day to load; by default, all that are waiting"},
-        "--database": {"help": "a catalog database in which to publish the marts"},
+        "--schemas": {"nargs": 3, "metavar": ("FACT", "STAGING", "MARTS"), "help": f"at first: {' '.join(Schemas())}"},
+        "--running": {"action": "store_true", "help": "the live job is running, and will pick the repairs up itself"},
         "--kafka": {"metavar": "SERVERS", "help": "the source is a topic on these servers"},
         "--interval": {"help": 'such as "10 seconds"; without it, the job stops when it has caught up'},
     }
     jobs = {
         "generate": (_generate, "folder --sales --orders --events --seed"),
         "load-extract": (_load_extract, "extract warehouse output --landed --run-time"),
-        "load-deliveries": (_load_deliveries, "inbox warehouse --date --database"),
+        "load-deliveries": (_load_deliveries, "inbox warehouse --date"),
         "load-database": (_load_database, "delivery connection output --run-time"),
+        "recover": (_recover, "snapshots warehouse"),
         "compact": (_compact, "warehouse"),
-        "refresh-marts": (_refresh_marts, "warehouse --database"),
+        "refresh-marts": (_refresh_marts, "warehouse --schemas"),
         "refresh-months": (_refresh_months, "warehouse"),
         "test-staging": (_test_staging, "warehouse"),
         "snapshot-orders": (_snapshot_orders, "source snapshots --run-time"),
         "report-orders": (_report_orders, "snapshots reports"),
         "stream": (_stream, "source output checkpoints --kafka --interval"),
+        "replay": (_replay, "repairs output checkpoints --running"),
         "query": (_query, "name folder --save"),
     }
     for name, (job, arguments) in jobs.items():
@@ -176,4 +199,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
-    return args.job(SparkSession.getActiveSession() or build_session(), args) or 0
+    spark = SparkSession.getActiveSession() or build_session()
+    with releasing_work_folders(spark):
+        return args.job(spark, args) or 0

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.schemas import EVENT_JSON_NAMES, EVENT_JSON_OPTIONS, SALE_EVENTS, SALE_MESSAGES
@@ -10,7 +11,7 @@ from tillworks.sources.csv_files import PLAIN_CSV
 from tillworks.streaming import metrics
 from tillworks.streaming.decode import decode
 from tillworks.streaming.inputs import file_stream
-from tillworks.streaming.sinks import AppendingConsumer, ReplacingConsumer, UpdatingConsumer
+from tillworks.streaming.sinks import AppendingConsumer, GrowingStateConsumer, ReplacingConsumer, UpdatingConsumer
 
 _RUNNING_TOTALS = {
     "total_events": "bigint",
@@ -19,6 +20,8 @@ _RUNNING_TOTALS = {
     "total_revenue": "decimal(18,2)",
     "total_profit": "decimal(18,2)",
 }
+_OUTSIZED = {metrics.OUTSIZED: "bigint"}
+_REVENUE = {"net_revenue": "decimal(18,2)"} | _OUTSIZED
 
 
 class Ingest(AppendingConsumer):
@@ -52,31 +55,31 @@ class EnrichedEvents(AppendingConsumer):
         return metrics.fill_in_amounts(taken)
 
 
-class UniqueEvents(AppendingConsumer):
-    """Stores each event once, however much later it is delivered again.
+class UniqueEvents(GrowingStateConsumer, AppendingConsumer):
+    """Stores each event once, however much later it is delivered again, which means remembering every id.
 
-    That means remembering every id, so the state is kept on disk. Spark does not drop duplicates before their
-    shuffle; they are therefore dropped per lane first, and a flood of copies of one event is shared by many tasks.
+    Spark does not drop a stream's duplicates before their shuffle, so a flood of copies would all go to one task.
+    Copies are therefore first dropped within each Arrow batch, which takes neither a shuffle nor any state.
     """
 
     schema = SALE_EVENTS
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
-
-    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None):
-        """A checkpoint keeps its number of state partitions for life; by default it is that of a shuffle."""
-        super().__init__(spark, output)
-        if state_partitions:
-            self.settings = {**self.settings, "spark.sql.shuffle.partitions": str(state_partitions)}
 
     def transform(self, taken: DataFrame) -> DataFrame:
-        per_lane = taken.withColumn("lane", F.spark_partition_id()).dropDuplicates(["event_id", "lane"])
-        return per_lane.dropDuplicates(["event_id"])
+        def thinned(batches):
+            for batch in batches:
+                ids = batch["event_id"].dictionary_encode("encode").indices
+                yield batch.take(np.unique(ids, return_index=True)[1])
+
+        return taken.mapInArrow(thinned, taken.schema).dropDuplicates(["event_id"])
+
+
+class OutsizedEvents(AppendingConsumer):
+    """Stores the events with an amount too large to be summed, so that someone can look into them."""
+
+    schema = SALE_EVENTS
+
+    def select(self, stream: DataFrame) -> DataFrame:
+        return metrics.outsized_events(stream)
 
 
 class AlertExport(AppendingConsumer):
@@ -114,7 +117,7 @@ class AuditLog(AppendingConsumer):
 class RunningTotals(ReplacingConsumer):
     """Publishes the overall counts, revenue and profit."""
 
-    schema = _RUNNING_TOTALS
+    schema = _RUNNING_TOTALS | _OUTSIZED
 
     def transform(self, taken: DataFrame) -> DataFrame:
         return metrics.running_totals(taken)
@@ -123,7 +126,7 @@ class RunningTotals(ReplacingConsumer):
 class RevenuePerLabel(ReplacingConsumer):
     """Publishes the net revenue of every category, channel and region."""
 
-    schema = {"dimension_name": "string", "label": "string", "net_revenue": "decimal(18,2)"}
+    schema = {"dimension_name": "string", "label": "string"} | _REVENUE
 
     def transform(self, taken: DataFrame) -> DataFrame:
         return metrics.revenue_per_label(taken)
@@ -132,7 +135,7 @@ class RevenuePerLabel(ReplacingConsumer):
 class KpiBoard(ReplacingConsumer):
     """Publishes the totals and the leading labels. They come from one aggregate, so they always agree."""
 
-    schema = _RUNNING_TOTALS | {"top_category": "string", "top_channel": "string", "top_region": "string"}
+    schema = _RUNNING_TOTALS | {"top_category": "string", "top_channel": "string", "top_region": "string"} | _OUTSIZED
 
     def transform(self, taken: DataFrame) -> DataFrame:
         return metrics.totals_per_label(taken)
@@ -149,8 +152,7 @@ class WindowedRevenue(UpdatingConsumer):
         "region": "string",
         "total_events": "bigint",
         "high_value": "bigint",
-        "net_revenue": "decimal(18,2)",
-    }
+    } | _REVENUE
     key = ("window_start", "region")
 
     def transform(self, taken: DataFrame) -> DataFrame:
@@ -167,8 +169,7 @@ class AlertBursts(UpdatingConsumer):
         "first_alert_at": "timestamp_ntz",
         "last_alert_at": "timestamp_ntz",
         "alerts": "bigint",
-        "net_revenue": "decimal(18,2)",
-    }
+    } | _REVENUE
     key = ("slot", "region", "channel")
 
     def select(self, stream: DataFrame) -> DataFrame:

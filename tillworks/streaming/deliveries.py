@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillworks.functions.money import ROW_PRECISION, from_cents, to_cents
 from tillworks.operators.upsert import ADD, GREATEST, LEAST
 from tillworks.sales.enrich import with_amounts
-from tillworks.sales.screening import KEY
+from tillworks.sales.screening import KEY, exceeds_limit
 from tillworks.session import cached
-from tillworks.sources.stored import KeyedTable
+from tillworks.sources.keyed import StreamedTable
 from tillworks.streaming.sinks import STATES_KEPT, Consumer
 
 _SCHEMA = {
@@ -26,14 +26,15 @@ _RULES = {"latest": GREATEST, "first_batch_date": LEAST, "deliveries": ADD}
 
 
 class DeliveredSales(Consumer):
-    """Keeps each sale's latest net revenue in `<output>/sales`; rows without an id go to `<output>/quarantine`.
+    """Keeps each sale's latest net revenue in `<output>/sales`.
 
-    The table is the only state. It remembers each micro-batch by its query and number, and skips a repeated one.
+    Rows without an id, or with a net revenue that the table cannot hold, go to `<output>/quarantine`. The table is
+    the only state. It remembers each micro-batch by its query and number, and skips a repeated one.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._table = KeyedTable(spark, f"{output}/sales", _SCHEMA, KEY, _RULES, max_pending=STATES_KEPT)
+        self._table = StreamedTable(spark, f"{output}/sales", _SCHEMA, KEY, _RULES, max_pending=STATES_KEPT)
 
     def writer(self, results: DataFrame) -> DataStreamWriter:
         self._table.create_if_absent()
@@ -49,16 +50,17 @@ class DeliveredSales(Consumer):
         )
 
     def quarantined(self) -> DataFrame:
-        """The rows without an id, each with the `load_id` of its micro-batch."""
+        """The rows that were set aside, each with the `load_id` of its micro-batch."""
         return self.spark.read.parquet(f"{self.output}/quarantine")
 
     def _merge(self, rows: DataFrame, batch_id: int) -> None:
         load_id = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}_{batch_id}"
+        is_unfit = F.isnull(KEY) | F.coalesce(exceeds_limit("net_revenue_ghs"), F.lit(False))
         with cached(rows):
-            without_id = rows.filter(F.col(KEY).isNull())
-            without_id.write.mode("overwrite").parquet(f"{self.output}/quarantine/load_id={load_id}")
-            priced = with_amounts(rows.filter(F.col(KEY).isNotNull()))
-            sales = priced.groupBy(KEY).agg(
+            priced = with_amounts(rows)
+            unfit = priced.filter(is_unfit).select(*rows.columns)
+            unfit.write.mode("overwrite").parquet(f"{self.output}/quarantine/load_id={load_id}")
+            sales = priced.filter(~is_unfit).groupBy(KEY).agg(
                 F.max(F.struct("batch_date", to_cents("net_revenue_ghs").alias("net_cents"))).alias("latest"),
                 F.min("batch_date").alias("first_batch_date"),
                 F.count("*").alias("deliveries"),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.schemas import Schema
-from tillworks.streaming.consumers import AlertExport, AuditLog, Ingest, KpiBoard
-from tillworks.streaming.progress import REPORT_SECONDS, watch
+from tillworks.streaming.consumers import AlertExport, AuditLog, Ingest, KpiBoard, OutsizedEvents
+from tillworks.streaming.progress import REPORT_SECONDS, ProgressLog
+from tillworks.streaming.repairs import Repairs
 
 logger = logging.getLogger(__name__)
 
@@ -58,6 +59,8 @@ class LiveJob:
         self.alerts = AlertExport(spark, f"{output}/alerts")
         self.board = KpiBoard(spark, f"{output}/kpi_board")
         self.audit = AuditLog(spark, f"{output}/audit_log")
+        self.outsized = OutsizedEvents(spark, f"{output}/outsized_events")
+        self.repairs = Repairs(self.ingest, f"{output}/replayed")
         self._checkpoints = checkpoints
         self._interval = interval
         self._report = report
@@ -65,23 +68,35 @@ class LiveJob:
 
     def run(self, messages: DataFrame) -> DataFrame:
         """Decode and consume a stream of topic messages, and return the `summary`."""
-        decoding = self.ingest.start(messages, f"{self._checkpoints}/ingest", self._interval)
-        try:
+        with ProgressLog(messages.sparkSession) as log, ExitStack() as on_exit:
+            decoding = self.ingest.start(messages, f"{self._checkpoints}/ingest", self._interval)
+            on_exit.callback(decoding.stop)
             if self._interval is None:
                 decoding.awaitTermination()
-            self.consume(self.ingest.events(as_stream=True), upstream=decoding)
-        finally:
-            decoding.stop()
+            self._feed(self._accepted_events(), log, {"ingest": decoding})
         return self.summary()
 
-    def consume(self, events: DataFrame, upstream: StreamingQuery | None = None) -> None:
-        """Run the three consumers on decoded events. If one of them or `upstream` fails, all are stopped."""
-        queries = {"upstream": upstream} if upstream else {}
+    def replay(self, repairs: DataFrame) -> DataFrame:
+        """While the job is not running, accept repairs, let the consumers take them, and return the `summary`."""
+        self.repairs.accept(repairs)
+        self.consume(self._accepted_events())
+        return self.summary()
+
+    def consume(self, events: DataFrame) -> None:
+        """Run the consumers on decoded events. If one of them fails, all are stopped."""
+        with ProgressLog(events.sparkSession) as log:
+            self._feed(events, log, {})
+
+    def _accepted_events(self) -> DataFrame:
+        return self.ingest.events(as_stream=True).unionByName(self.repairs.events(as_stream=True).drop("repair_id"))
+
+    def _feed(self, events: DataFrame, log: ProgressLog, queries: dict[str, StreamingQuery]) -> None:
+        consumers = {"board": self.board, "alerts": self.alerts, "audit": self.audit, "outsized": self.outsized}
         with ExitStack() as on_exit:
-            for name, consumer in {"board": self.board, "alerts": self.alerts, "audit": self.audit}.items():
+            for name, consumer in consumers.items():
                 queries[name] = consumer.start(events, f"{self._checkpoints}/{name}", self._interval)
                 on_exit.callback(queries[name].stop)
-            for elapsed, taken, is_final in watch(queries, self._report_seconds):
+            for elapsed, taken, is_final in log.watch(queries, self._report_seconds):
                 rate = taken["board"] / elapsed
                 self._report(LiveReport(elapsed, taken["board"], taken["alerts"], taken["audit"], rate, is_final))
 

@@ -2,6 +2,9 @@
 
 Every delivery counts, however late, so there is no watermark. State stays small all the same: it has one row per
 label, or per label and stretch of the calendar, and never one per event.
+
+No amount can stop a stream. One that is too large to be summed in cents is left out of the sums, while its event
+counts as usual and is also counted as `outsized` beside each sum.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions import pricing
-from tillworks.functions.money import entered_cents, from_cents, grand_total, sum_or_zero
+from tillworks.functions.money import finite, from_cents, grand_total, sum_or_zero, summable, to_cents, two_places
 from tillworks.operators.ranking import leader
 from tillworks.operators.reshape import by_dimension
 from tillworks.sales.enrich import with_missing_as_null
@@ -24,6 +27,7 @@ DEFAULT_COST_RATIO = 0.6
 BURST_GAP = timedelta(minutes=5)
 
 NO_LEADER = "N/A"
+OUTSIZED = "outsized"
 _BOARD_DIMENSIONS = ("category", "channel", "region")
 
 
@@ -48,8 +52,21 @@ def high_value_alerts(events: DataFrame) -> DataFrame:
     return events.filter("is_high_value")
 
 
+def _is_outsized(amount: str) -> Column:
+    return finite(amount).isNotNull() & summable(amount).isNull()
+
+
+def outsized_events(events: DataFrame) -> DataFrame:
+    """The events with an amount that the totals leave out."""
+    return events.filter(_is_outsized("net_revenue") | _is_outsized("gross_profit"))
+
+
 def _total(amount: str) -> Column:
-    return from_cents(sum_or_zero(entered_cents(amount)))
+    return from_cents(sum_or_zero(to_cents(two_places(summable(amount)))))
+
+
+def _revenue() -> tuple[Column, Column]:
+    return _total("net_revenue").alias("net_revenue"), F.count_if(_is_outsized("net_revenue")).alias(OUTSIZED)
 
 
 def running_totals(events: DataFrame, *groups: str) -> DataFrame:
@@ -60,6 +77,7 @@ def running_totals(events: DataFrame, *groups: str) -> DataFrame:
         F.count_if("is_discounted").alias("discounted"),
         _total("net_revenue").alias("total_revenue"),
         _total("gross_profit").alias("total_profit"),
+        F.count_if(_is_outsized("net_revenue") | _is_outsized("gross_profit")).alias(OUTSIZED),
     )
 
 
@@ -72,7 +90,7 @@ def totals_per_label(events: DataFrame) -> DataFrame:
 def revenue_per_label(events: DataFrame) -> DataFrame:
     """The running net revenue of every category, channel and region, null included."""
     labels = by_dimension(events, ["net_revenue"], _BOARD_DIMENSIONS).groupBy("dimension_name", "label")
-    return labels.agg(_total("net_revenue").alias("net_revenue"))
+    return labels.agg(*_revenue())
 
 
 def kpi_snapshot(label_totals: DataFrame) -> DataFrame:
@@ -87,7 +105,7 @@ def kpi_snapshot(label_totals: DataFrame) -> DataFrame:
         F.coalesce(leader(of(dimension, "label"), "total_revenue"), F.lit(NO_LEADER)).alias(f"top_{dimension}")
         for dimension in _BOARD_DIMENSIONS
     )
-    return label_totals.agg(*counts, *amounts, *leaders)
+    return label_totals.agg(*counts, *amounts, *leaders, sum_or_zero(of("category", OUTSIZED)).alias(OUTSIZED))
 
 
 def windowed_revenue(events: DataFrame, length: str = "1 hour", every: str = "15 minutes") -> DataFrame:
@@ -96,7 +114,7 @@ def windowed_revenue(events: DataFrame, length: str = "1 hour", every: str = "15
     return windows.agg(
         F.count("*").alias("total_events"),
         F.count_if("is_high_value").alias("high_value"),
-        _total("net_revenue").alias("net_revenue"),
+        *_revenue(),
     )
 
 
@@ -114,7 +132,7 @@ def alert_slots(alerts: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
         F.min("event_timestamp").alias("first_alert_at"),
         F.max("event_timestamp").alias("last_alert_at"),
         F.count("*").alias("alerts"),
-        _total("net_revenue").alias("net_revenue"),
+        *_revenue(),
     )
 
 
@@ -131,6 +149,7 @@ def bursts(slots: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
             F.max("last_alert_at").alias("last_alert_at"),
             F.sum("alerts").alias("alerts"),
             grand_total("net_revenue").alias("net_revenue"),
+            F.sum(OUTSIZED).alias(OUTSIZED),
         )
         .drop("burst")
     )

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import threading
 import time
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 REPORT_SECONDS = 10.0
 
 _POLL_SECONDS = 0.05
+_LAST_EVENT_SECONDS = 120
 _METRIC = "taken"
 
 
@@ -25,26 +28,10 @@ class Progress(NamedTuple):
 
 
 def counted(stream: DataFrame) -> DataFrame:
-    """Mark the rows that `watch` reports on. They are counted as they pass, without a second read."""
+    """Mark the rows that a `ProgressLog` reports on. They are counted as they pass, without a second read."""
     return stream.observe(_METRIC, F.count(F.lit(1)).alias("rows"))
 
 
-class _Tally:
-    """Adds up a query's micro-batches. Spark keeps only the latest ones, so each is counted as it is seen."""
-
-    def __init__(self, query: StreamingQuery):
-        self._query = query
-        self._last_batch = -1
-        self._rows = 0
-
-    def rows(self) -> int:
-        for batch in self._query.recentProgress:
-            if batch.batchId > self._last_batch and _METRIC in batch.observedMetrics:
-                self._last_batch = batch.batchId
-                self._rows += batch.observedMetrics[_METRIC]["rows"]
-        return self._rows
-
-
 def _wait(queries: list[StreamingQuery], deadline: float) -> bool:
     """Wait until all queries have ended or the deadline has passed, and say which. A query's failure is raised."""
     while True:
@@ -57,11 +44,44 @@ def _wait(queries: list[StreamingQuery], deadline: float) -> bool:
         time.sleep(_POLL_SECONDS)
 
 
-def watch(queries: Mapping[str, StreamingQuery], every: float = REPORT_SECONDS) -> Iterator[Progress]:
-    """Report on the named queries `every` so many seconds, and once more when they have all ended."""
-    started = time.monotonic()
-    tallies = {name: _Tally(query) for name, query in queries.items()}
-    have_ended = False
-    while not have_ended:
-        have_ended = _wait(list(queries.values()), time.monotonic() + every)
-        yield Progress(time.monotonic() - started, {name: tally.rows() for name, tally in tallies.items()}, have_ended)
+class ProgressLog(StreamingQueryListener):
+    """Adds up every micro-batch of the queries that are started inside its `with` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._streams = spark.streams
+        self._rows = Counter()
+        self._ended = defaultdict(threading.Event)
+        self._lock = threading.Lock()
+
+    def __enter__(self) -> ProgressLog:
+        self._streams.addListener(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._streams.removeListener(self)
+
+    def _end_of(self, run_id: object) -> threading.Event:
+        with self._lock:
+            return self._ended[str(run_id)]
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        if observed := event.progress.observedMetrics.get(_METRIC):
+            self._rows[str(event.progress.runId)] += observed["rows"]
+
+    def onQueryTerminated(self, event) -> None:
+        self._end_of(event.runId).set()
+
+    def watch(self, queries: Mapping[str, StreamingQuery], every: float = REPORT_SECONDS) -> Iterator[Progress]:
+        """Report on the named queries `every` so many seconds, and once more when they have all ended."""
+        started, have_ended = time.monotonic(), False
+        while not have_ended:
+            have_ended = _wait(list(queries.values()), time.monotonic() + every)
+            # Events arrive in order but late, so a query's count is final only once its end has been heard of.
+            ends = (self._end_of(query.runId) for query in queries.values())
+            if have_ended and not all(end.wait(_LAST_EVENT_SECONDS) for end in ends):
+                raise TimeoutError("The queries have ended, but Spark has not delivered their last progress")
+            taken = {name: self._rows[query.runId] for name, query in queries.items()}
+            yield Progress(time.monotonic() - started, taken, have_ended)

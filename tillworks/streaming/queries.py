@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+import logging
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.schemas import INPUT_TABLES, literal_rows
 from tillworks.session import work_folder
-from tillworks.sources.tables import table_path
+from tillworks.sources.tables import read_table, table_path
 from tillworks.streaming import consumers
 from tillworks.streaming.deliveries import DeliveredSales
 from tillworks.streaming.inputs import file_stream
 from tillworks.streaming.live import LIVE_REPORT, LiveJob
-from tillworks.streaming.sinks import Consumer
+from tillworks.streaming.metrics import OUTSIZED
+from tillworks.streaming.sinks import Consumer, GrowingStateConsumer
+
+logger = logging.getLogger(__name__)
 
 SomeConsumer = TypeVar("SomeConsumer", bound=Consumer)
 
@@ -24,15 +27,22 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return file_stream(spark, table_path(data_dir, table), INPUT_TABLES[table])
 
 
-def _drained(
-    kind: Callable[[SparkSession, str], SomeConsumer], spark: SparkSession, data_dir: str, table: str = "sale_events"
-) -> SomeConsumer:
+def _drained(kind: type[SomeConsumer], spark: SparkSession, data_dir: str, table: str = "sale_events") -> SomeConsumer:
+    """Run a consumer on a table. Its state serves this one run, so it is sized by the cores at hand."""
     folder = work_folder(spark, "stream")
-    consumer = kind(spark, f"{folder}/output")
+    sizing = [spark.sparkContext.defaultParallelism] if issubclass(kind, GrowingStateConsumer) else []
+    consumer = kind(spark, f"{folder}/output", *sizing)
     consumer.drain(_stream(spark, data_dir, table), f"{folder}/checkpoint")
     return consumer
 
 
+def _figures(totals: DataFrame) -> DataFrame:
+    """Totals without their count of outsized amounts, which is logged instead if there are any."""
+    if not totals.filter(F.col(OUTSIZED) > 0).isEmpty():
+        logger.warning("Some amounts were too large to be summed; the stored totals count them as %s", OUTSIZED)
+    return totals.drop(OUTSIZED)
+
+
 def _live_job(spark: SparkSession, **options) -> LiveJob:
     folder = work_folder(spark, "live")
     return LiveJob(spark, f"{folder}/output", f"{folder}/checkpoints", **options)
@@ -40,7 +50,15 @@ def _live_job(spark: SparkSession, **options) -> LiveJob:
 
 def sale_stream_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job on the topic's messages, and return its final summary."""
-    return _live_job(spark).run(_stream(spark, data_dir, "sale_messages"))
+    return _figures(_live_job(spark).run(_stream(spark, data_dir, "sale_messages")))
+
+
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live job, feed it the repairs of its dead letters, and say what became of every message."""
+    job = _live_job(spark)
+    job.run(_stream(spark, data_dir, "sale_messages"))
+    job.replay(read_table(spark, data_dir, "message_repairs"))
+    return job.repairs.outcomes()
 
 
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +85,8 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events without their redeliveries. The state serves this one run, so it is sized by the cores at hand."""
-    sized = partial(consumers.UniqueEvents, state_partitions=spark.sparkContext.defaultParallelism)
-    return _drained(sized, spark, data_dir).read()
+    """The events without their redeliveries."""
+    return _drained(consumers.UniqueEvents, spark, data_dir).read()
 
 
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,27 +101,27 @@ def stream_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counts, revenue and profit of the stream."""
-    return _drained(consumers.RunningTotals, spark, data_dir).read()
+    return _figures(_drained(consumers.RunningTotals, spark, data_dir).read())
 
 
 def stream_revenue_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final net revenue of every category, channel and region."""
-    return _drained(consumers.RevenuePerLabel, spark, data_dir).read()
+    return _figures(_drained(consumers.RevenuePerLabel, spark, data_dir).read())
 
 
 def stream_kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI board as it stands at the end of the stream."""
-    return _drained(consumers.KpiBoard, spark, data_dir).read()
+    return _figures(_drained(consumers.KpiBoard, spark, data_dir).read())
 
 
 def stream_windowed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's hourly windows, corrected for all late events."""
-    return _drained(consumers.WindowedRevenue, spark, data_dir).read()
+    return _figures(_drained(consumers.WindowedRevenue, spark, data_dir).read())
 
 
 def stream_alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of alerts in a region and channel that can be looked into as one case."""
-    return _drained(consumers.AlertBursts, spark, data_dir).read()
+    return _figures(_drained(consumers.AlertBursts, spark, data_dir).read())
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

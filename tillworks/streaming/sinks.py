@@ -17,9 +17,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.operators.upsert import composite_key, replacing
 from tillworks.schemas import SALE_EVENTS, Schema, ddl, literal_rows
-from tillworks.session import temporary_settings
-from tillworks.sources.stored import KeyedTable, ReplacedTable
-from tillworks.streaming.progress import counted, watch
+from tillworks.session import shuffle_partitions, temporary_settings
+from tillworks.sources.keyed import StreamedTable
+from tillworks.sources.stored import ReplacedTable
+from tillworks.streaming.progress import ProgressLog, counted
 
 logger = logging.getLogger(__name__)
 
@@ -27,8 +28,15 @@ logger = logging.getLogger(__name__)
 STATES_KEPT = 30
 
 # Aggregates per label arrive already summed by each task, so a few state partitions serve any input rate.
-SMALL_STATE_PARTITIONS = 4
-_SMALL_STATE = {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)}
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _ONE_START_AT_A_TIME = threading.Lock()
 
@@ -70,11 +78,22 @@ class Consumer(ABC):
     def drain(self, stream: DataFrame, checkpoint: str) -> int:
         """Take what has arrived since the last run, and return the number of rows taken."""
         name = type(self).__name__
-        for progress in watch({name: self.start(stream, checkpoint)}):
-            logger.info("%s has taken %d rows", name, progress.taken[name])
+        with ProgressLog(stream.sparkSession) as log:
+            for progress in log.watch({name: self.start(stream, checkpoint)}):
+                logger.info("%s has taken %d rows", name, progress.taken[name])
         return progress.taken[name]
 
 
+class GrowingStateConsumer(Consumer):
+    """A consumer whose state never expires, and is therefore kept on disk."""
+
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None):
+        """A checkpoint keeps its number of state partitions for life; by default it is that of a shuffle."""
+        super().__init__(spark, output)
+        partitions = state_partitions or shuffle_partitions(spark)
+        self.settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 class AppendingConsumer(Consumer):
     """Appends its results to a folder of files. Partition columns come last in `schema`."""
 
@@ -118,16 +137,15 @@ class ReplacingConsumer(Consumer):
         return self.present(self.transform(literal_rows(self.spark, SALE_EVENTS)))
 
 
-class UpdatingConsumer(Consumer):
+class UpdatingConsumer(GrowingStateConsumer):
     """Upserts the rows of a growing aggregate that a micro-batch changed."""
 
     schema: Schema
     key: tuple[str, ...]
-    settings = _SMALL_STATE
 
-    def _table(self) -> KeyedTable:
+    def _table(self) -> StreamedTable:
         schema, rules = {"row_key": "string"} | self.schema, replacing(self.schema)
-        return KeyedTable(self.spark, self.output, schema, "row_key", rules, SMALL_STATE_PARTITIONS, STATES_KEPT)
+        return StreamedTable(self.spark, self.output, schema, "row_key", rules, max_pending=STATES_KEPT)
 
     def writer(self, results: DataFrame) -> DataStreamWriter:
         table = self._table()
