@@ -44,7 +44,7 @@ def test_templates_generalise_merge_and_reject(spark):
         "site.test/tag/red/999": ("/tag/*/#", "block"),
         "site.test/tag/mauve/0a1b2c3d4e5f60718293": ("/tag/*/#", "block"),
         "site.test/tag/news/999": ("/tag/news/#", "allow"),
-        "site.test/once/99": ("/once/#", "allow"),
+        "site.test/once/99": ("/*/#", "allow"),
         "other.test/tag/red/1": ("/*/*/*", "allow"),
     }
     rows = [(-1, f"http://site.test{path}", spam) for path, spam in labelled]

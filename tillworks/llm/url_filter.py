@@ -42,7 +42,7 @@ class Rule(NamedTuple):
 class TemplateTree:
     """How templates are learned.
 
-    A segment needs `min_support` URLs to stay literal. Labelled branches are merged unless their share of blocked
+    A segment needs `min_support` URLs to stay literal. Labelled siblings are merged unless their share of blocked
     labels lies more than `significance` standard errors from their parent's. A template's purity counts
     `smoothing` imagined labels at the rate `prior`. Segments below `max_depth` fall under the wildcard `**`.
     """
@@ -76,18 +76,17 @@ def _grown(shapes: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
     shapes = shapes.withColumn("segment", F.col("segments")[depth])
     node = ["host", "template"]
     branches = shapes.groupBy(*node, "segment").agg(*_sums("")).filter(F.col("urls") >= tree.min_support)
-    branches = join_per_key(branches, shapes.groupBy(*node).agg(*_sums("node_")), node)
+    branches = branches.join(shapes.groupBy(*node).agg(*_sums("node_")).hint("rebalance"), node)
 
     rate = F.try_divide("node_blocked", "node_labelled")
     expected = F.col("labelled") * rate
+    has_labelled_siblings = F.col("labelled").between(1, F.col("node_labelled") - 1)
     ordinary = F.abs(F.col("blocked") - expected) <= tree.significance * F.sqrt(expected * (1 - rate))
-    branches = materialized(branches.select(*node, "segment", ((F.col("labelled") > 0) & ordinary).alias("alike")))
-    merges = branches.groupBy(*node).agg((F.count_if("alike") > 1).alias("merging"))
-    literals = join_per_key(branches, merges, node).filter("NOT (alike AND merging)")
+    literals = branches.filter(~(has_labelled_siblings & ordinary))
     literals = literals.select(*node, "segment", F.col("segment").alias("literal"))
 
     extended = F.concat("template", F.lit("/"), F.coalesce("literal", F.lit("*")))
-    grown = join_per_key(shapes, literals, [*node, "segment"], "left").withColumn("template", extended)
+    grown = shapes.join(literals, [*node, "segment"], "left").withColumn("template", extended)
     return grown.drop("segment", "literal")
 
 
