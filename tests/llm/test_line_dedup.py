@@ -7,8 +7,8 @@ import pytest
 
 from tests.llm.support import documents, edited, jaccard, prose
 from tests.support import frame, rows_of
+from tillworks.llm import line_dedup
 from tillworks.llm.line_dedup import drop_similar_lines
-from tillworks.llm.line_join import candidate_postings
 
 
 def words(line):
@@ -19,7 +19,8 @@ def words(line):
 def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold):
     draw = random.Random(0)
     lines = [prose(seed, draw.randint(1, 14), vocabulary=14) for seed in range(300)]
-    lines += [edited(prose(size, size), seed, draw.randint(0, size // 5)) for size in (9, 40, 400) for seed in range(60)]
+    for size in (9, 64, 400):
+        lines += [edited(prose(size, size), seed, draw.randint(0, size // 5)) for seed in range(60)]
     lines += [" ".join(f"v{word}" for word in range(size)) for size in (4, 5, 16, 20, 25, 32, 40, 51, 64, 80, 100, 126)]
     draw.shuffle(lines)
     placed = {(number // 6, number % 6): line for number, line in enumerate(lines)}
@@ -60,11 +61,10 @@ def test_no_rows_give_no_rows(spark):
     assert drop_similar_lines(documents(spark, []), rarity_slots=256).collect() == []
 
 
-def test_the_join_is_native_shuffles_its_postings_once_and_copies_no_table_into_rows(spark, tmp_path):
-    frame(spark, "line_key long, line string", [(1, "a b"), (2, "b a")]).write.parquet(f"{tmp_path}/lines")
-    lines = spark.read.parquet(f"{tmp_path}/lines")
-    postings = candidate_postings(lines, lines.toDF("id", "text"), Fraction(4, 5), 256)
-    assert len(postings.collect()) == 2
-    plan = postings._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in plan
+def test_the_search_is_native_reads_the_texts_once_and_copies_no_table_into_rows(spark, tmp_path):
+    frame(spark, "id long, text string", [(1, "a b"), (2, "b a\nb a")]).write.parquet(f"{tmp_path}/texts")
+    suspects = line_dedup._suspects(line_dedup._lines(spark.read.parquet(f"{tmp_path}/texts")), Fraction(4, 5), 256)
+    assert len(suspects.collect()) == 3
+    plan = suspects._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReusedExchange") >= 3
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "AS levels"))

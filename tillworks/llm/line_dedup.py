@@ -8,41 +8,51 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import ids_and_texts
-from tillworks.llm.line_join import candidate_postings, earlier_matches
+from tillworks.llm.line_join import candidate_postings, earlier_matches, word_hashes
 from tillworks.llm.sieve import possibly_in, surely_not_in
 from tillworks.operators.skew import join_per_key
-from tillworks.session import materialized
+from tillworks.session import materialized, temporary_settings
 
-
-def _document() -> Column:
-    """What orders and identifies a row: its id, with null last, and then a hash of its text."""
-    return F.struct(F.isnull("id").alias("lacks_id"), F.col("id"), F.xxhash64("text").alias("text_key"))
+# The shuffles of the candidate search are larger than the corpus, and are of no use once its result is written.
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    documents = texts.select(_document().alias("document"), "text")
-    lines = documents.select("document", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
-    return lines.filter(F.col("line").rlike(r"\S")).select(
-        F.xxhash64("line").alias("line_key"), F.struct("document", "number").alias("place"), "line"
-    )
+    """The lower-cased lines that hold a word. Their `place` orders them by id, with null last, and by position."""
+    text = F.col("text")
+    spaced = F.when(text.contains("\t") | text.contains("\r"), F.regexp_replace(text, r"[\t\r]", " ")).otherwise(text)
+    documents = texts.select("id", F.xxhash64(text).alias("text_key"), text)
+    lines = documents.select("id", "text_key", F.posexplode_outer(F.split(F.lower(spaced), "\n")).alias("at", "line"))
+    place = F.struct(F.isnull("id").alias("lacks_id"), "id", "text_key", "at").alias("place")
+    return lines.filter(F.ltrim("line") != "").select(F.xxhash64("line").alias("line_key"), place, "line")
+
+
+def _suspects(lines: DataFrame, threshold: Fraction, rarity_slots: int) -> DataFrame:
+    """The postings of the lines that may have a match, and one bare `line_key` for each line that may have a copy."""
+    sets = lines.select("line_key", word_hashes("line").alias("hashes")).groupBy("line_key", "hashes").count()
+    # Asking through the count lets all three readers share the shuffle that finds the distinct lines.
+    postings = candidate_postings(sets.filter("count > 0"), threshold, rarity_slots)
+    return postings.unionByName(sets.filter("count > 1").select("line_key"), allowMissingColumns=True)
 
 
 def _removals(texts: DataFrame, threshold: Fraction, rarity_slots: int) -> DataFrame:
     """The `place` of each line that goes, and that of an earlier `match`."""
-    lines = _lines(texts)
-    repeated_keys = materialized(lines.groupBy("line_key").count().filter("count > 1").select("line_key"))
-    repeated = materialized(possibly_in(lines, repeated_keys, "line_key"))
-    firsts = materialized(repeated.groupBy("line_key", "line").agg(F.min("place").alias("place")))
-    copies = join_per_key(repeated, firsts.withColumnRenamed("place", "match"), ["line_key", "line"])
-
-    distinct = surely_not_in(lines, repeated_keys, "line_key").unionByName(firsts)
-    postings = materialized(candidate_postings(distinct, texts, threshold, rarity_slots))
-    near_copies = earlier_matches(postings, materialized(possibly_in(distinct, postings, "line_key")), threshold)
-    return copies.filter("place != match").select("place", "match").union(near_copies)
+    with temporary_settings(texts.sparkSession, _RELEASE_SHUFFLE_FILES):
+        suspects = materialized(_suspects(_lines(texts), threshold, rarity_slots))
+    uses = materialized(possibly_in(_lines(texts), suspects, "line_key"))
+    firsts = uses.groupBy("line_key", "line").agg(F.min("place").alias("first")).orderBy("first")
+    firsts = materialized(firsts.withColumn("number", F.monotonically_increasing_id()))
+    copies = uses.join(firsts, ["line_key", "line"]).filter("place != first").select("place", "first")
+    near_copies = (
+        earlier_matches(suspects.filter("key IS NOT NULL"), firsts, threshold)
+        .join(firsts.selectExpr("number", "first AS place"), "number")
+        .join(firsts.selectExpr("number AS match", "first"), "match")
+    )
+    return copies.union(near_copies.select("place", "first")).toDF("place", "match")
 
 
 def drop_similar_lines(
@@ -50,26 +60,26 @@ def drop_similar_lines(
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
-    rarity_slots: int = 1 << 20,
+    rarity_slots: int = 1 << 18,
 ) -> DataFrame:
     """For every row: its id, its `text` without the lines that repeat earlier ones, and what was `removed`.
 
     A line goes if the Jaccard index of its lower-cased words and those of any earlier line, kept or not, reaches the
-    `threshold`. Lines are ordered by id, with null last, and by position. `removed` lists each such `line` by its
-    number from 0, with the `match_id` and `match_line` of one earlier line that it repeats.
+    `threshold`. Words end at spaces, tabs and carriage returns. Lines are ordered by id, with null last, and by
+    position. `removed` lists each such `line` from 0, with the `match_id` and `match_line` of one that it repeats.
 
     Lines without words always stay, and a null text is empty. Repeated rows count as one document and each get its
     result; different texts under one id are ordered by their hash. No rows give no rows; other columns are ignored.
     """
     texts = ids_and_texts(docs, id_col, text_col)
     removal = F.struct(
-        F.col("place.number").alias("line"),
-        F.col("match.document.id").alias("match_id"),
-        F.col("match.number").alias("match_line"),
+        F.col("place.at").alias("line"),
+        F.col("match.id").alias("match_id"),
+        F.col("match.at").alias("match_line"),
     )
     removals = _removals(texts, Fraction(threshold).limit_denominator(10_000), rarity_slots)
-    edits = removals.groupBy("place.document.id", "place.document.text_key")
-    edits = materialized(edits.agg(F.sort_array(F.collect_list(removal)).alias("removed")))
+    edits = removals.groupBy("place.id", "place.text_key")
+    edits = materialized(edits.agg(F.sort_array(F.collect_set(removal)).alias("removed")))
 
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     edited = join_per_key(possibly_in(texts, edits, "id"), edits, ["id", "text_key"], "left")

@@ -1,136 +1,127 @@
 """An exact set-similarity self-join of lines, after PPJoin (Xiao, Wang, Lin and Yu, WWW 2008).
 
-A line is the set of its lower-cased words. With the words ordered by rarity, two similar lines must share one near
-the start of both, so only those are indexed. The length and positional filters, and a parity bitmap that bounds the
-difference of two sets from below, discard nearly all other pairs inside the join. None can discard a true match.
+A line is the set of its words. With the words ordered by rarity, two similar lines must share one near the start of
+both, so only those are indexed. The length and positional filters, and parity bitmaps that bound the difference of
+two sets from below, discard nearly all other pairs inside the join. None can discard a true match: where hashes of
+different words collide, two lines only look more alike than they are.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.session import materialized
 
-_BITMAPS = ("even_words", "odd_words")
-_FILTER_COLUMNS = ("line_key", "size", "longest", *_BITMAPS)
+_FILTER_COLUMNS = ("all_bits", "half_bits", "size", "position")
 
-# A word's code has its level of frequency in the top bits and its hash in the others, so codes sort by rarity.
-_LEVELS = 512
-_HASH_BITS = 54
+# One bitmap of 64 bits tells short lines apart. From this size on, a second one splits it in two.
+_LONG_LINE_WORDS = 64
 
 # Lines meet only within a band of sizes, each this much wider than the one before.
-_BAND_GROWTH = 1.25
+_BAND_GROWTH = 1.5
 
-# One earlier match settles a line. So a line first tries the earliest line under each of its keys, then the earliest
-# of each of 32 random shares, and only then all. A flood of near copies never comes to be compared pair by pair.
-_SHARES_PER_ROUND = (1, 32, None)
+_LEVELS = 512
+_WITNESSES_PER_KEY = 4
 
 
-def _pieces(text: str) -> Column:
-    return F.split(F.regexp_replace(F.lower(text), r"[\t-\r]", " "), " ")
+def _words(line: str) -> Column:
+    return F.array_remove(F.array_distinct(F.split(line, " ")), "")
 
 
-def _words(line: str) -> Column:
-    return F.array_remove(_pieces(line), "")
+def word_hashes(line: str) -> Column:
+    """A 32-bit hash for each distinct word between the spaces of a line."""
+    return F.transform(_words(line), lambda word: F.hash(word))
 
 
-def _frequency_levels(texts: DataFrame, slots: int) -> Column:
-    """An array with the top bits of the codes in each hash slot: the logarithm of the slot's count in the corpus.
+def _frequency_levels(sets: DataFrame, slots: int) -> Column:
+    """An array with the logarithm of the number of lines that use each hash slot, placed above the bits of a hash.
 
     Words that share a slot share a count. That costs some speed but never a match, as any fixed order is correct.
     """
-    words = texts.select(F.explode_outer(_pieces("text")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(slots - 1).alias("id")).count()
+    hashes = sets.select(F.explode_outer("hashes").alias("hash"))
+    counts = hashes.groupBy(F.col("hash").bitwiseAND(slots - 1).cast("long").alias("id")).count()
     level = F.coalesce((F.log2("count") * 8).cast("int"), F.lit(0))
     by_slot = F.sort_array(F.collect_list(F.col("id") * _LEVELS + level))
-    table = F.transform(by_slot, lambda entry: F.shiftleft(entry % _LEVELS, _HASH_BITS))
-    return texts.sparkSession.range(slots).join(counts, "id", "left").agg(table).scalar()
-
-
-def _parity_bitmap(half: int) -> Column:
-    def flipped(bitmap: Column, code: Column) -> Column:
-        in_half = (code if half else F.bitwise_not(code)).bitwiseAND(1)
-        return bitmap.bitwiseXOR(F.call_function("shiftleft", in_half, F.shiftright(code, 40).cast("int")))
+    table = F.transform(by_slot, lambda entry: F.shiftleft(entry % _LEVELS, 32))
+    return sets.sparkSession.range(slots).join(counts, "id", "left").agg(table).scalar()
 
-    return F.aggregate("codes", F.lit(0).cast("long"), flipped)
 
+def _parity_bitmap(is_counted: str) -> str:
+    return f"aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft(bigint({is_counted}), hash))"
 
-def _prefix_postings(lines: DataFrame, texts: DataFrame, threshold: Fraction, slots: int) -> DataFrame:
-    """One row for each word of a line's prefix and each band of sizes in which it can meet a match, under a `key`.
-
-    `longest` is the size of the largest set that the line can match if this word is the first that they share.
-    """
-
-    def code(word: Column) -> Column:
-        level = F.col("levels")[F.xxhash64(word).bitwiseAND(slots - 1).cast("int")]
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
-
-    def band(size: Column | str) -> Column:
-        return F.log(_BAND_GROWTH, size).cast("int")
 
+def _prefix_postings(sets: DataFrame, threshold: Fraction, slots: int) -> DataFrame:
+    """One row for each word of a line's prefix and each band of sizes in which it can meet a match, under a `key`."""
     shared, whole = threshold.as_integer_ratio()
-    codes = F.sort_array(F.array_distinct(F.transform(_words("line"), lambda word: F.coalesce(code(word), F.lit(0)))))
-    sets = lines.withColumn("levels", _frequency_levels(texts, slots)).select("line_key", codes.alias("codes"))
-    prefixes = sets.select(
-        "line_key",
-        F.size("codes").alias("size"),
-        *(_parity_bitmap(half).alias(name) for half, name in enumerate(_BITMAPS)),
-        F.expr(f"slice(codes, 1, int(size(codes) * {whole - shared}L DIV {whole}) + 1)").alias("prefix"),
+    by_rarity = f"sort_array(transform(hashes, hash -> coalesce(levels[hash & {slots - 1}], 0) + hash))"
+    described = F.struct(
+        F.expr(f"{_parity_bitmap('true')} AS all_bits"),
+        F.expr(f"if(size(hashes) < {_LONG_LINE_WORDS}, NULL, {_parity_bitmap('hash < 0')}) AS half_bits"),
+        F.expr("size(hashes) AS size"),
+        F.expr(f"slice({by_rarity}, 1, int(size(hashes) * {whole - shared}L DIV {whole}) + 1) AS prefix"),
     )
-    postings = prefixes.select("line_key", "size", *_BITMAPS, F.posexplode_outer("prefix").alias("position", "code"))
-    longest = F.expr(f"int((size - position) * {shared + whole}L DIV {shared} - size)")
-    bands = F.explode_outer(F.sequence(band("size"), band(F.greatest("size", "longest"))))
-    postings = postings.withColumn("longest", longest).withColumn("band", bands)
-    return postings.select(F.hash("code", "band").alias("key"), *_FILTER_COLUMNS)
+    # Coming from a generator, these columns are not computed again for the null checks that the join infers.
+    lines = sets.withColumn("levels", _frequency_levels(sets, slots)).select("line_key", described.alias("described"))
+    lines = lines.select("line_key", F.inline_outer(F.array("described")))
+    postings = lines.select("*", F.posexplode_outer("prefix").alias("position", "code"))
+    longest_match = F.expr(f"greatest(size, (size - position) * {shared + whole}L DIV {shared} - size)")
+    bands = F.sequence(*(F.log(_BAND_GROWTH, size).cast("int") for size in (F.col("size"), longest_match)))
+    postings = postings.withColumn("band", F.explode_outer(bands))
+    return postings.select("line_key", *_FILTER_COLUMNS, F.hash("code", "band").alias("key"))
 
 
 def _may_match(threshold: Fraction) -> Column:
-    """The filters, between the postings `own` and `other`."""
+    """The filters between the postings `own` and `other`. The positional one includes that on their lengths."""
     shared, whole = threshold.as_integer_ratio()
-    differing = " + ".join(f"bit_count(own.{name} ^ other.{name})" for name in _BITMAPS)
+    unlike, unlike_half = "own.all_bits ^ other.all_bits", "own.half_bits ^ other.half_bits"
+    is_few = f"* {whole + shared}L <= (own.size + other.size) * {whole - shared}L"
+    most_overlap = "least(own.size - own.position, other.size - other.position)"
     return F.expr(
-        f"own.key = other.key AND ({differing}) * {whole + shared}L <= (own.size + other.size) * {whole - shared}L"
-        " AND other.size <= own.longest AND own.size <= other.longest AND own.line_key != other.line_key"
+        f"own.key = other.key AND bit_count({unlike}) {is_few}"
+        f" AND {most_overlap} * {whole + shared}L >= (own.size + other.size) * {shared}L"
+        f" AND coalesce(bit_count({unlike_half}) + bit_count({unlike} ^ {unlike_half}), 0) {is_few}"
     )
 
 
-def candidate_postings(lines: DataFrame, texts: DataFrame, threshold: Fraction, slots: int) -> DataFrame:
-    """The postings of the distinct lines (`line_key`, `line`) that pass all filters with at least one other.
+def candidate_postings(sets: DataFrame, threshold: Fraction, slots: int) -> DataFrame:
+    """The postings of the distinct lines (`line_key`, `hashes`) that pass all filters with at least one other.
 
-    Rarity is counted over all `texts` in a table of `slots` hash slots, a power of two, that every task holds.
+    Rarity is counted over all lines in a table of `slots` hash slots, a power of two, that every task holds.
     """
-    postings = _prefix_postings(lines, texts, threshold, slots)
-    return postings.alias("own").join(postings.alias("other").hint("merge"), _may_match(threshold), "left_semi")
+    postings = _prefix_postings(sets, threshold, slots)
+    with_another = _may_match(threshold) & (F.col("own.line_key") != F.col("other.line_key"))
+    return postings.alias("own").join(postings.alias("other").hint("merge"), with_another, "left_semi")
 
 
-def _earliest_per_share(postings: DataFrame, shares: int) -> DataFrame:
-    earliest = F.min(F.struct("place", *_FILTER_COLUMNS)).alias("posting")
-    chosen = postings.groupBy("key", F.pmod(F.xxhash64("key", "line_key"), F.lit(shares))).agg(earliest)
-    return chosen.select("key", "posting.*").hint("rebalance")
+def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each `number` of the pairs, the earliest `match` whose words really are similar enough."""
+    texts = pairs.join(lines.select("number", "line"), "number")
+    texts = texts.join(lines.selectExpr("number AS match", "line AS match_line"), "match")
+    sets = texts.select("number", "match", F.inline_outer(F.array(F.struct(_words("line"), _words("match_line")))))
+    shared, whole = threshold.as_integer_ratio()
+    similar = f"size(array_intersect(one, other)) * {shared + whole}L >= (size(one) + size(other)) * {shared}L"
+    matches = sets.toDF("number", "match", "one", "other").filter(similar)
+    return materialized(matches.groupBy("number").agg(F.min("match").alias("match")))
 
 
 def earlier_matches(postings: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The `place` of each of the `lines` (`line_key`, `place`, `line`) that is similar to one at an earlier place.
+    """Each `number` of the `lines` (`line_key`, `number`, `line`) with a lower one of a similar line as its `match`.
 
-    `match` is the place of such a line. The Jaccard index is verified on the words themselves.
+    One match settles a line. So each line first tries a single candidate, found among the few earliest lines under
+    its keys, and only the lines left over try all of theirs. A flood of near copies is never compared pair by pair.
     """
-    postings = materialized(postings.join(lines.select("line_key", "place"), "line_key"))
-    sets = lines.select("place", F.array_distinct(_words("line")).alias("words"))
-    overlap, both = F.size(F.array_intersect("words", "match_words")), F.size("words") + F.size("match_words")
-    shared, whole = threshold.as_integer_ratio()
-    similar = overlap.cast("long") * (shared + whole) >= both.cast("long") * shared
-
-    unsettled, found = postings, []
-    for shares in _SHARES_PER_ROUND:
-        others = _earliest_per_share(postings, shares) if shares else postings
-        earlier = _may_match(threshold) & (F.col("other.place") < F.col("own.place"))
-        pairs = unsettled.alias("own").join(others.alias("other"), earlier).select("own.place", "other.place")
-        pairs = pairs.toDF("place", "match").distinct().join(sets, "place")
-        verified = pairs.join(sets.toDF("match", "match_words"), "match").filter(similar)
-        found.append(materialized(verified.groupBy("place").agg(F.min("match").alias("match"))))
-        unsettled = unsettled.join(found[-1], "place", "left_anti")
-    return reduce(DataFrame.union, found)
+    postings = materialized(postings.join(lines.select("line_key", "number"), "line_key").drop("line_key"))
+
+    def candidates(own: DataFrame, other: DataFrame) -> DataFrame:
+        earlier = _may_match(threshold) & (F.col("other.number") < F.col("own.number"))
+        return own.alias("own").join(other.alias("other"), earlier).selectExpr("own.number", "other.number AS match")
+
+    shares = postings.groupBy("key", F.pmod(F.hash("number"), F.lit(_WITNESSES_PER_KEY)))
+    earliest = shares.agg(*(F.min_by(name, "number").alias(name) for name in ("number", *_FILTER_COLUMNS)))
+    first_tries = candidates(postings, earliest.hint("rebalance")).groupBy("number").agg(F.min("match").alias("match"))
+    settled = _verified(first_tries, lines, threshold)
+    left_over = postings.join(settled, "number", "left_anti")
+    return settled.union(_verified(candidates(left_over, postings).distinct(), lines, threshold))
