@@ -71,7 +71,8 @@ def test_an_outsized_price_is_counted_and_quarantined_but_not_summed(spark, tmp_
 
 
 def test_only_the_newest_landed_extract_is_loaded_and_only_once(spark, tmp_path):
-    line, warehouse = "{},2025-01-06 08:02:00,C1,P1,Cap,Sports,Volta,Online,Cash,{},1,0,SP1,ST1", Warehouse(spark, tmp_path)
+    line = "{},2025-01-06 08:02:00,C1,P1,Cap,Sports,Volta,Online,Cash,{},1,0,SP1,ST1"
+    warehouse = Warehouse(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
         load_landed_extract(spark, tmp_path, tmp_path)
     (tmp_path / "sales_raw_20251301_030000.csv").write_text(line.format("no real time", 1))
@@ -93,7 +94,7 @@ def test_all_landed_sales_arrive_with_evenly_drawn_costs(spark, real_dir):
     assert {row.transaction_id for row in stored} == {key for (_, key), count in records.items() if key and count == 1}
     nets = ((row.cost_ghs, row.cost_ghs + row.gross_profit_ghs) for row in stored if row.cost_ghs)
     fifths = Counter(min(max(int(cost / net * 20), 9), 13) for cost, net in nets if net >= 10)
-    assert len(fifths) == 5 and all(abs(count - fifths.total() / 5) < 2 * fifths.total() ** 0.5 for count in fifths.values())
+    assert list(fifths.values()) == pytest.approx([fifths.total() / 5] * 5, abs=2 * fifths.total() ** 0.5)
 
 
 def test_an_extract_without_a_declared_column_is_refused(spark, tmp_path):
@@ -152,7 +153,8 @@ def test_recovery_resumes_after_a_stop_and_undoes_no_newer_correction(spark, war
         patch.setattr(KeyedTable, "upsert_all", stop)
         recover_snapshots(spark, tmp_path, warehouse.location)
     assert [len(recover_snapshots(spark, tmp_path, warehouse.location)) for _ in range(2)] == [3, 0]
-    assert rows_of(warehouse.table(FACT_TABLE), "transaction_id", "net_revenue_ghs") == [("A", 100), ("B", 700), ("C", 700)]
+    stored = rows_of(warehouse.table(FACT_TABLE), "transaction_id", "net_revenue_ghs")
+    assert stored == [("A", 100), ("B", 700), ("C", 700)]
     assert rows_of(spark.read.parquet(warehouse.path("quarantine")), "reason") == [("null_key",)]
 
 
@@ -273,7 +275,8 @@ def test_fact_files_of_another_system_are_read_by_column_name(spark, tmp_path, c
     lines = [[*reversed(FACT_ORDERS), "sent by (v1.2)"], [*reversed(order), '"a, ""b"""']]
     (tmp_path / "fact_orders_2.csv").write_text("".join(",".join(fields) + "\r\n" for fields in lines))
     (tmp_path / "fact_items_1.csv").write_text("quantity,order_id,product_id,category,net_revenue,gross_profit\n")
-    (returned,) = order_reporting.publish_reports(spark, tmp_path, tmp_path / "out").exports["returns_analysis"].collect()
+    exports = order_reporting.publish_reports(spark, tmp_path, tmp_path / "out").exports
+    (returned,) = exports["returns_analysis"].collect()
     assert (returned.total_net, returned["sent by (v1.2)"]) == (7, 'a, "b"') and "different runs" in caplog.text
     (tmp_path / "fact_items_2.csv").write_text("order_id,product_id,category,net_revenue,gross_profit\n")
     with pytest.raises(MissingColumnsError, match="quantity"):

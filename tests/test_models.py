@@ -151,7 +151,7 @@ def test_deep_discounts_and_unseen_labels_are_scored_as_what_they_are(spark):
 
 
 def test_the_forecast_learns_a_strong_season_from_all_earlier_years(spark):
-    numbers = range(-3 * 364 - 28, 28)
-    sales = [sale(str(n), sale_timestamp=datetime(2024, 12, 1) + timedelta(n), quantity=16 if n % 364 < 28 else 1) for n in numbers]
+    units = {datetime(2024, 12, 1) + timedelta(n): 16 if n % 364 < 28 else 1 for n in range(-3 * 364 - 28, 28)}
+    sales = [sale(str(day), sale_timestamp=day, quantity=quantity) for day, quantity in units.items()]
     forecasts = rows_of(forecast.backtest_category_revenue(staged(spark, sales)), "forecast_net_ghs")
     assert [value for (value,) in forecasts] == pytest.approx([800] * 28)

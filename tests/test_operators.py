@@ -137,7 +137,8 @@ def test_the_ranking_of_a_data_folder_solves_them_too(spark, data_root):
 
 def test_overlapping_giants_with_sparse_ids_are_not_multiplied(spark):
     """They share 40,000 items, which would make 2.4 billion rows if each item met every member of the other basket."""
-    first, second = (spark.range(low, low + 60_000).selectExpr(f"{low} AS basket", "id * 1000 AS item") for low in (0, 20_000))
+    first = spark.range(60_000).selectExpr("1 AS basket", "id * 1000 AS item")
+    second = spark.range(20_000, 80_000).selectExpr("2 AS basket", "id * 1000 AS item")
     partners = basket_centrality(first.union(second), tolerance=0.1).groupBy("partners").count()
     assert rows_of(partners) == [(59_999, 40_000), (79_999, 40_000)]
 
@@ -151,7 +152,8 @@ def test_loads_merge_as_their_rules_say(spark):
     for *row, load in rows:
         if stored := table.get(row[0]):
             known = ([value for value in pair if value is not None] for pair in zip(stored[3:], row[3:]))
-            row = [*stored[:2], row[2], *(how(values) if values else None for how, values in zip((sum, min, max), known))]
+            combined = (how(values) if values else None for how, values in zip((sum, min, max), known))
+            row = [*stored[:2], row[2], *combined]
             changes.append((*stored, -1, load))
         table[row[0]] = tuple(row)
         changes.append((*row, 1, load))

@@ -16,6 +16,7 @@ from tillworks.sales import queries as sales
 from tillworks.sales.screening import accepted, in_storage_types, screen_delivery_keys, screen_extract
 from tillworks.schemas import EXTRACT
 from tillworks.session import temporary_settings
+from tillworks.sources import keyed
 from tillworks.sources.tables import read_table
 
 LARGEST_COMPILED_METHOD = 8000
@@ -69,8 +70,9 @@ def steps_above(plan, text):
 
 @pytest.mark.parametrize(("update_columns", "in_march"), [(CORRECTED_COLUMNS, "ABC"), (WHOLE_ROW, "BC")])
 def test_the_fact_table_is_pruned_and_never_shuffled_while_loads_are_pending(
-    spark, data_dir, tmp_path, update_columns, in_march
+    spark, data_dir, tmp_path, monkeypatch, update_columns, in_march
 ):
+    monkeypatch.setattr(keyed, "_LEAST_BUCKET_BYTES", 1)
     warehouse, in_may = Warehouse(spark, tmp_path, update_columns), datetime(2024, 5, 1)
     for sales_of_load in ([sale("A"), sale("B")], [sale("A", sale_timestamp=in_may)], [sale("C")]):
         store_extract(warehouse, frame(spark, EXTRACT, sales_of_load), RUN_TIME)
@@ -80,7 +82,8 @@ def test_the_fact_table_is_pruned_and_never_shuffled_while_loads_are_pending(
         next_load = fact.preview([fact.changes(fact.load_ids()[-1]).drop("sign")], fact.rules)
         reading, loading = final_plan(march), final_plan(next_load)
     assert fact.pending_batches() == 2 and rows_of(march, "transaction_id") == list(zip(in_march))
-    assert re.search(r"Bucketed: true.*PartitionFilters: [^]]*sale_month.*PushedFilters: [^]]*EqualTo\(sale_date", reading)
+    pruned = r"Bucketed: true.*PartitionFilters: [^]]*sale_month.*PushedFilters: [^]]*EqualTo\(sale_date"
+    assert re.search(pruned, reading)
     for plan in (reading, loading):
         (above_base,) = steps_above(plan[plan.index("Union") :], "Bucketed: true")
         assert not above_base & {"Exchange", "Sort"}

@@ -89,9 +89,10 @@ def test_each_row_gets_the_first_reason_that_applies(spark, screen):
     assert screening.in_storage_types(screening.accepted(screened)).dropna().count() == 2
 
 
-@pytest.mark.parametrize(("fault", "column"), [({"quantity": 40000}, "quantity"), ({"cost_ratio": 200.0}, "profit_margin")])
+@pytest.mark.parametrize(("fault", "column"), [({"quantity": 40000}, "quantity"), ({"cost_ratio": 200.0}, "profit")])
 def test_the_typed_staging_model_names_a_sale_that_does_not_fit(spark, tmp_path, fault, column):
-    data_dir = write_tables(tmp_path, raw_transactions=[sale("fits"), sale("refund", quantity=-40000), sale("big", **fault)])
+    sales = [sale("fits"), sale("refund", quantity=-40000), sale("big", **fault)]
+    data_dir = write_tables(tmp_path, raw_transactions=sales)
     with pytest.raises(Exception, match=f"The {column}.* of sale big is beyond"):
         stg_sales(spark, data_dir).collect()
 

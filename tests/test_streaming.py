@@ -98,8 +98,8 @@ def test_the_live_job_survives_a_crash(spark, tmp_path, odd_dir):
 
 
 def test_repairs_count_once_through_batching_a_crash_and_repetition(spark, tmp_path, odd_dir):
-    feed, checkpoints, repairs = Feed(spark, tmp_path, SALE_MESSAGES), tmp_path / "state", odd_tables()["message_repairs"]
-    job = LiveJob(spark, tmp_path / "output", checkpoints)
+    feed, checkpoints = Feed(spark, tmp_path, SALE_MESSAGES), tmp_path / "checkpoints"
+    job, repairs = LiveJob(spark, tmp_path / "output", checkpoints), odd_tables()["message_repairs"]
     feed.add(odd_tables()["sale_messages"])
     job.run(feed.stream)
     job.replay(frame(spark, MESSAGE_REPAIRS, repairs[:100]))

@@ -42,7 +42,8 @@ def _seasonal_change(weeks: DataFrame) -> Column:
     def usual(first_week: int, last_week: int) -> Column:
         return F.median(F.when(same_week.between(first_week, last_week), F.col("total")))
 
-    years = weeks.groupBy(years_back).agg(F.log(usual(0, HORIZON_WEEKS - 1) / usual(-_RECENT_WEEKS, -1)).alias("change"))
+    change = F.log(usual(0, HORIZON_WEEKS - 1) / usual(-_RECENT_WEEKS, -1))
+    years = weeks.groupBy(years_back).agg(change.alias("change"))
     return years.agg(F.exp(sum_or_zero("change") / (F.count("change") + 1))).scalar()
 
 

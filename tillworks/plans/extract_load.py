@@ -38,8 +38,8 @@ def _new_load_id(run_time: datetime) -> str:
 
 def store_extract(warehouse: Warehouse, sales: DataFrame, run_time: datetime, name: str = "extract") -> None:
     """Upsert the rows that fit the fact table, and quarantine the others under the extract's `name`."""
-    screened = screen_extract(sales, run_time)
-    writes = [partial(warehouse.quarantine, screened, name), partial(warehouse.upsert, {_new_load_id(run_time): screened})]
+    screened, load_id = screen_extract(sales, run_time), _new_load_id(run_time)
+    writes = [partial(warehouse.quarantine, screened, name), partial(warehouse.upsert, {load_id: screened})]
     run_together(warehouse.spark, writes)
 
 

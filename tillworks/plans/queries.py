@@ -104,8 +104,7 @@ def shared_warehouse_run(spark: SparkSession, data_dir: str, schemas: Schemas =
     """What a new session reads by name once the warehouse is published, after the deliveries, and after a refresh."""
 
     def seen_by_others() -> DataFrame:
-        totals = published_totals(spark.newSession(), schemas, [FACT_TABLE, STAGING_VIEW, *MARTS])
-        return literal_rows(spark, dict(totals.dtypes), totals.collect())
+        return published_totals(spark.newSession(), schemas, [FACT_TABLE, STAGING_VIEW, *MARTS])
 
     warehouse, inbox = _loaded_warehouse_and_inbox(spark, data_dir)
     rebuild_marts(warehouse)
@@ -201,6 +200,7 @@ def fallback_snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def fallback_snapshot_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: save the deliveries of even days as snapshots, load those last, and return the fact table."""
     warehouse, inbox, snapshots = _new_warehouse(spark), work_folder(spark, "inbox"), work_folder(spark, "output")
+    files.make_folder(spark, snapshots)
     deliveries = hand_over(_deliveries(spark, data_dir), inbox)
     missed = {nightly_run_time(day): sales for day, sales in deliveries.items() if day.day % 2 == 0}
     steps = [partial(save_snapshot, enrich(sales, night), snapshots, night) for night, sales in missed.items()]

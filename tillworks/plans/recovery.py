@@ -12,6 +12,7 @@ from tillworks.plans.warehouse import CORRECTED_COLUMNS, Warehouse
 from tillworks.sales.screening import screen_keys, screen_limits
 from tillworks.schemas import ENRICHED_SALES
 from tillworks.session import CONCURRENT_ACTIONS, materialized, run_together
+from tillworks.sources import files
 from tillworks.sources.csv_files import read_csv, stamped, timed_snapshots
 from tillworks.sources.fallback import SNAPSHOT_PREFIX
 
@@ -21,6 +22,8 @@ def recover_snapshots(spark: SparkSession, folder: str, location: str) -> list[s
 
     Later deliveries may have been loaded meanwhile, so a saved row corrects a stored sale only if it is newer.
     """
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no snapshot folder at {folder}")
     warehouse = Warehouse(spark, location)
     snapshots = timed_snapshots(spark, folder, SNAPSHOT_PREFIX)
     paths = {stamped("recovered", run_time): entry.path for run_time, entry in snapshots.items()}
@@ -31,6 +34,7 @@ def recover_snapshots(spark: SparkSession, folder: str, location: str) -> list[s
         warehouse.quarantine(screened, load_id)
         return screened
 
+    # Even an upsert of nothing brings the published names up to date, in case a stop came just before that.
     for load_ids in list(batched(waiting, CONCURRENT_ACTIONS)) or [()]:
         screened = run_together(spark, [partial(screen, load_id) for load_id in load_ids])
         warehouse.upsert(dict(zip(load_ids, screened)), replacing_if_later(CORRECTED_COLUMNS, "processed_at"))

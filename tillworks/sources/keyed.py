@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.reshape import union_all
 from tillworks.operators.upsert import LOAD_NUMBER, Rules, collapse, successive_changes
 from tillworks.schemas import Schema, ddl, spark_type
-from tillworks.session import materialized
+from tillworks.session import shuffle_partitions
 from tillworks.sources import catalog, files
 from tillworks.sources.stored import Version, VersionedTable
 from tillworks.sources.tables import in_declared_types
@@ -30,6 +30,9 @@ BASES_SCHEMA = "tillworks_bases"
 _COMPACTION = "compaction"
 _MERGED = "merged-from-"
 
+# A base has one bucket per task of a shuffle, but none for less than this size.
+_LEAST_BUCKET_BYTES = 32 << 20
+
 # Pending loads of less than this size are never a reason to rewrite the base.
 _NEGLIGIBLE_BYTES = 64 << 20
 
@@ -53,7 +56,6 @@ class _BucketedTable(VersionedTable):
         self.rules = rules
         self.partition_by = list(partition_by)
         self.max_pending = max_pending
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
         self._on_commit = on_commit
 
     @abstractmethod
@@ -119,9 +121,13 @@ class _BucketedTable(VersionedTable):
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self._entry(base.token)}")
 
     def _write_base(self, rows: DataFrame, load_id: str) -> None:
-        base = self._next_version(self.versions(), load_id, self.buckets)
-        writer = files.marking_completion(rows.repartition(self.buckets, self.key).write).format("parquet")
-        writer = writer.partitionBy(self.partition_by).bucketBy(self.buckets, self.key)
+        estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        buckets = min(shuffle_partitions(self.spark), 1 + estimated_bytes // _LEAST_BUCKET_BYTES)
+        base = self._next_version(self.versions(), load_id, buckets)
+        tasks = max(buckets, self.spark.sparkContext.defaultParallelism)
+        one_file_each = rows.repartition(tasks, *self.partition_by, F.pmod(F.hash(self.key), F.lit(buckets)))
+        writer = files.marking_completion(one_file_each.write).format("parquet")
+        writer = writer.partitionBy(self.partition_by).bucketBy(buckets, self.key)
         self._enter(base, lambda name: writer.saveAsTable(name, path=files.absolute(self.spark, base.path)))
         self._written.add(base.path)
 
@@ -222,12 +228,20 @@ class KeyedTable(_BucketedTable):
         return changes.filter(F.col(LOAD_NUMBER) > 0)
 
     def _write_changes(self, batches: Mapping[str, DataFrame], rules: Rules) -> None:
+        """Write the changes of all loads in one job, and then commit the loads one by one."""
         changes, versions = self.preview(list(batches.values()), rules), self.versions()
-        if len(batches) > 1:
-            changes = materialized(changes)
+        drafts, draft = files.OwnFolders(self.spark), f"{self.path}/_draft-{uuid.uuid4().hex}"
+        changes.withColumn("load", F.col(LOAD_NUMBER)).write.partitionBy("load").parquet(draft)
+        drafts.add(draft)
         for load_id in batches:
-            versions.append(self._next_version(versions, load_id))
-            self._write(changes.filter(F.col(LOAD_NUMBER) == versions[-1].number), versions[-1])
+            versions.append(load := self._next_version(versions, load_id))
+            if files.exists(self.spark, f"{draft}/load={load.number}"):
+                files.rename(self.spark, f"{draft}/load={load.number}", load.path)
+                files.mark_completed(self.spark, load.path)
+                self._written.add(load.path)
+            else:
+                self._write(changes.limit(0), load)
+        drafts.remove_except(())
 
 
 class StreamedTable(_BucketedTable):
