@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tests.llm.support import components, documents, edited, jaccard, prose, shingles
-from tests.support import rows_of
+from tests.support import frame, rows_of
+from tillworks.llm import clusters
 from tillworks.llm.chosen_path import ChosenPathForest
 from tillworks.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tillworks.llm.shingles import shingle_set, signature
@@ -47,7 +48,7 @@ def test_components_equal_brute_force(spark, corpus, leaf_size, block_shingles):
     forest = ChosenPathForest(0.85, leaf_size=leaf_size)
     result = near_duplicates(documents(spark, corpus), shingle_words=3, forest=forest, block_shingles=block_shingles)
     smallest = components(corpus, 3, 0.85)
-    expected = [(doc_id, len(shingles(text, 3)), smallest[doc_id], smallest[doc_id] == doc_id) for doc_id, text in corpus]
+    expected = [(own, len(shingles(text, 3)), smallest[own], smallest[own] == own) for own, text in corpus]
     assert rows_of(result, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
@@ -89,6 +90,16 @@ def test_no_rows_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("edges_in_one_task", [0, 1000])
+def test_clusters_of_chains_and_a_star(spark, monkeypatch, edges_in_one_task):
+    monkeypatch.setattr(clusters, "_EDGES_IN_ONE_TASK", edges_in_one_task)
+    names = [bytes([number]) for number in np.random.default_rng(0).permutation(100)]
+    edges = [*zip(names[:39], names[1:40]), *zip(names[40:69], names[41:70]), *((names[70], end) for end in names[70:])]
+    found = clusters.clusters_of(frame(spark, "a binary, b binary", edges))
+    groups = {frozenset(row[1]) for row in found.groupBy("cluster").agg({"node": "collect_list"}).collect()}
+    assert groups == {frozenset(names[:40]), frozenset(names[40:70]), frozenset(names[70:])}
+
+
 def test_signatures_agree_about_as_often_as_their_sets():
     pairs = [(prose(seed, 300), edited(prose(seed, 300), seed, seed % 30)) for seed in range(200)]
     errors = [

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from tillworks.llm.batches import Batches, gathered, map_groups, map_slices
 from tillworks.llm.ragged import ranges
@@ -110,15 +111,17 @@ class ChosenPathForest:
     def _thin_out(self, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Branch a random part of a crowded node, except for the members that branching would never separate.
 
-        Those resemble the node's majority tokens. They leave the tree, tied to the node together with every member
-        close enough to be a partner of theirs, and are compared on their full sets instead.
+        Those resemble the node's majority tokens. They leave the tree, and are compared on their full sets instead,
+        together with every member close enough to be a partner of theirs. All these are tied to the node through a
+        hub named after the majority, so that a flood of near copies gives the same edges in every tree.
         """
         signatures, node = _signatures(part), part["node"][0].as_py()
         majority = np.sort(signatures, axis=0)[len(part) // 2]
         distance = (signatures != majority).sum(axis=1)
         central = distance <= SIGNATURE_SIZE * (1 - self.threshold)
         within_reach = part["set_key"].filter(distance <= SIGNATURE_SIZE * (1 - self.threshold) + self._slack)
-        yield _steps(within_reach, partner=pa.repeat(node.to_bytes(8, signed=True), len(within_reach)))
+        tied = pa.concat_arrays([within_reach, pa.array([node.to_bytes(8, signed=True)])])
+        yield _steps(tied, partner=pa.repeat(xxh3_64_digest(majority), len(tied)))
         yield self._descend(part.filter(~central), node, _SUBTREES)
 
     def _visit(self, group: Batches) -> Batches:
@@ -128,7 +131,7 @@ class ChosenPathForest:
     def candidate_edges(self, sets: DataFrame) -> DataFrame:
         """Edges (`a`, `b`) that connect the similar rows of (`set_key`, `signature`), directly or through others.
 
-        There are at most as many edges as visits to nodes. An end may also be the 8-byte name of a crowded node.
+        There are at most as many edges as visits to nodes. An end may also be the 8-byte name of a hub or node.
         """
         steps = materialized(map_slices(sets, "signature", lambda batch: self._descend(batch, 0, self.trees), _STEPS))
         rounds = []

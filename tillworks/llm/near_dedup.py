@@ -17,11 +17,11 @@ from xxhash import xxh3_128_digest
 
 from tillworks.llm.batches import map_slices
 from tillworks.llm.chosen_path import ChosenPathForest
+from tillworks.llm.clusters import clusters_of
 from tillworks.llm.columns import column, ids_and_texts, text_of, unpacked, whole_row
 from tillworks.llm.set_overlap import BLOCK_SHINGLES, confirmed_components
 from tillworks.llm.shingles import shingle_set, signature
 from tillworks.llm.sieve import possibly_in, surely_not_in
-from tillworks.operators.components import connected_components
 from tillworks.operators.skew import join_per_key
 from tillworks.session import materialized
 
@@ -54,8 +54,7 @@ def _components(texts: DataFrame, width: int, forest: ChosenPathForest, block_sh
     texts = texts.select("id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
     rows = materialized(map_slices(texts, "text", partial(_with_signatures, width), f"{_DESCRIBED}, signature binary"))
     sets = rows.filter("n_shingles > 0").select("set_key", "signature").distinct()
-    clusters = connected_components(forest.candidate_edges(sets))
-    clusters = clusters.select(F.col("node").alias("set_key"), F.col("smallest").alias("cluster"))
+    clusters = clusters_of(forest.candidate_edges(sets)).toDF("set_key", "cluster")
     candidates = materialized(rows.groupBy("set_key").agg(F.min("id").alias("id")).join(clusters, "set_key"))
 
     wanted = possibly_in(texts, candidates, "id")

@@ -1,15 +1,14 @@
 """Confirming links on full shingle sets, inside clusters of candidates.
 
 A cluster that fits one task is settled there. In a larger one, all members are first compared with one anchor,
-which settles a flood of near copies in linear time. Only the members that the anchor does not reach are then
-compared with the whole cluster, block by block. Tasks return spanning forests, never all pairs.
+which settles a flood of near copies in linear time. Counting shingles then rules out the members that share just a
+template. Only the rest are compared with the cluster, block by block. Tasks return spanning forests, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import Batches, gathered, map_groups
+from tillworks.llm.clusters import clusters_of
 from tillworks.llm.ragged import offsets_of, ranges
-from tillworks.operators.components import connected_components
 from tillworks.operators.skew import join_per_key
 from tillworks.session import materialized
 
@@ -27,6 +26,8 @@ BLOCK_SHINGLES = 500_000
 # Short texts count as this many shingles, which bounds the number of members in a block too.
 _LEAST_WEIGHT = 500
 
+_ROOTS = "set_key binary, root binary"
+
 
 def spanning_roots(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """For each of `size` members, the first member of its component. `linked(member, others)` returns a mask."""
@@ -60,8 +61,7 @@ def _deviations(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
     return members[order], numbers[order]
 
 
-def _exact_roots(threshold: Fraction, group: Batches) -> Batches:
-    block = gathered(group)
+def _exact_roots(block: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
     sizes = np.diff(block["shingles"].offsets.to_numpy()).astype(np.int64)
     members, numbers = _deviations(block["shingles"].flatten().to_numpy(), sizes)
     per_member, per_number = np.bincount(members, minlength=len(block)), np.bincount(numbers)
@@ -76,12 +76,24 @@ def _exact_roots(threshold: Fraction, group: Batches) -> Batches:
         return shared * threshold.denominator >= (shared + differing) * threshold.numerator
 
     roots = block["set_key"].take(spanning_roots(len(block), linked))
-    yield pa.record_batch({"set_key": block["set_key"], "root": roots})
+    return pa.record_batch({"set_key": block["set_key"], "root": roots})
+
+
+def _roots_within(rows: DataFrame, keys: list[str], threshold: Fraction) -> DataFrame:
+    def settle(group: Batches) -> Batches:
+        yield _exact_roots(gathered(group), threshold)
+
+    return map_groups(rows, F.xxhash64(*keys), settle, _ROOTS, order=["set_key"])
 
 
-def _roots_within(rows: DataFrame, keys: list[str], threshold: Fraction, order: tuple = ()) -> DataFrame:
-    settle = partial(_exact_roots, threshold)
-    return map_groups(rows, F.xxhash64(*keys), settle, "set_key binary, root binary", [*order, "set_key"])
+def _with_census(block: pa.RecordBatch, roots: pa.RecordBatch) -> pa.RecordBatch:
+    """List each distinct shingle of a block with its first holder: as `alone` if no other has it, else as `shared`."""
+    shingles, offsets = block["shingles"].flatten().to_numpy(), block["shingles"].offsets.to_numpy()
+    _, first_uses, holders = np.unique(shingles, return_index=True, return_counts=True)
+    for name, uses in (("alone", np.sort(first_uses[holders == 1])), ("shared", np.sort(first_uses[holders > 1]))):
+        bounds = pa.array(np.searchsorted(uses, offsets - offsets[0]), pa.int32())
+        roots = roots.append_column(name, pa.ListArray.from_arrays(bounds, shingles[uses]))
+    return roots.append_column("cluster", block["cluster"]).append_column("n_shingles", block["n_shingles"])
 
 
 def _blocks_needed(block_shingles: int, among: Column) -> Column:
@@ -97,20 +109,39 @@ def _each_block(first: Column, end: Column) -> Column:
     return F.explode(F.sequence(first.cast("long"), end - 1))
 
 
+def _beside_anchor(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Settle each block of a cluster together with the cluster's anchor, and take a census of its shingles."""
+
+    def settle(group: Batches) -> Batches:
+        block = gathered(group)
+        yield _with_census(block, _exact_roots(block, threshold))
+
+    is_anchor = F.col("set_key") == F.col("anchor")
+    first = F.when(is_anchor, 0).otherwise(_own_block("blocks"))
+    blocks = members.withColumn("block", _each_block(first, F.when(is_anchor, F.col("blocks")).otherwise(first + 1)))
+    schema = f"{_ROOTS}, alone array<long>, shared array<long>, cluster binary, n_shingles long"
+    return materialized(map_groups(blocks, F.xxhash64("cluster", "block"), settle, schema, [~is_anchor, "set_key"]))
+
+
+def _too_distinct(census: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `set_key` of each member with so many shingles of its own that nothing in its cluster can match it."""
+    uses = census.select("*", F.posexplode(F.concat("alone", "shared")).alias("place", "shingle"))
+    sole_holder = F.when(F.col("place") < F.size("alone"), F.struct("set_key", "n_shingles")).alias("of")
+    shingles = uses.select(F.xxhash64("cluster", "shingle").alias("shingle"), sole_holder).groupBy("shingle")
+    own = shingles.agg(F.count("*").alias("blocks"), F.min("of").alias("of")).filter("blocks = 1 AND of IS NOT NULL")
+    most_shared = (F.col("n_shingles") - F.col("count")) * threshold.denominator
+    members = own.groupBy("of.set_key", "of.n_shingles").count()
+    return members.filter(most_shared < F.col("n_shingles") * threshold.numerator).select("set_key")
+
+
 def _links_in_blocks(members: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
     """Spanning links (`set_key`, `root`) of the clusters that are too large for one task."""
-    anchors = members.groupBy("cluster").agg(F.min_by("set_key", F.struct("id", "set_key")).alias("anchor"))
-    members = join_per_key(members, anchors, ["cluster"])
-    is_anchor = F.col("set_key") == F.col("anchor")
-    block = _each_block(
-        F.when(is_anchor, 0).otherwise(_own_block("blocks")),
-        F.when(is_anchor, F.col("blocks")).otherwise(_own_block("blocks") + 1),
-    )
-    beside_anchor = members.withColumn("block", block)
-    first_links = materialized(_roots_within(beside_anchor, ["cluster", "block"], threshold, (~is_anchor,)))
+    census = _beside_anchor(members, threshold)
+    first_links = census.select("set_key", "root")
+    hopeful = materialized(first_links.join(_too_distinct(census, threshold), "set_key", "left_anti"))
+    members = members.join(hopeful, "set_key").withColumn("reached", F.col("root") == F.col("anchor"))
 
     # Blocks of unreached members are numbered first. A tile pairs one of them with itself or with any later block.
-    members = members.join(first_links, "set_key").withColumn("reached", F.col("root") == F.col("anchor"))
     layout = members.groupBy("cluster").agg(
         _blocks_needed(block_shingles, ~F.col("reached")).alias("open_blocks"),
         _blocks_needed(block_shingles, F.col("reached")).alias("reached_blocks"),
@@ -128,17 +159,16 @@ def _links_in_blocks(members: DataFrame, threshold: Fraction, block_shingles: in
     return first_links.union(_roots_within(tiles, ["cluster", "low", "high"], threshold))
 
 
-def confirmed_components(
-    members: DataFrame, threshold: Fraction, block_shingles: int = BLOCK_SHINGLES
-) -> DataFrame:
+def confirmed_components(members: DataFrame, threshold: Fraction, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """For stored rows of (`cluster`, `set_key`, `id`, `n_shingles`, `shingles`), the `root` of each `set_key`.
 
     Two sets get the same root exactly if a chain of pairs with at least the `threshold` joins them in their cluster.
     """
-    sizes = members.groupBy("cluster").agg(_blocks_needed(block_shingles, F.lit(True)).alias("blocks"))
+    anchor = F.min_by("set_key", F.struct("id", "set_key")).alias("anchor")
+    sizes = members.groupBy("cluster").agg(_blocks_needed(block_shingles, F.lit(True)).alias("blocks"), anchor)
     large = materialized(sizes.filter("blocks > 1"))
     if large.isEmpty():
         return _roots_within(members, ["cluster"], threshold)
     links = _links_in_blocks(members.join(large, "cluster"), threshold, block_shingles)
-    of_large = connected_components(links.toDF("a", "b").distinct()).select("node", "smallest")
+    of_large = clusters_of(links.toDF("a", "b"))
     return _roots_within(members.join(large, "cluster", "left_anti"), ["cluster"], threshold).union(of_large)
