@@ -24,9 +24,11 @@ Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 2 << 20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library without having it installed."""
     package = Path(tillworks.__file__).parent
     archive = io.BytesIO()
@@ -38,8 +40,15 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own limit, send Python batches of megabytes, not dozens."""
+    _ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(2 * SLICE_BYTES))
+
+
 def _map_partitions(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import map_slices, ship_library
+from tillworks.llm.batches import map_slices, prepare_workers
 from tillworks.llm.columns import column, ids_and_texts, text_of
 from tillworks.llm.compression_distance import SHORTEST_STEM, Calibration, DictionaryPair, dictionary_of, words_of
+from tillworks.llm.sampling import hash_sample
 from tillworks.session import materialized
 
 REJECT_SCORE = 0.7
@@ -41,7 +42,7 @@ class ToxicityModel:
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The distinct (`text`, `toxic`) of at most `max_examples` ids, which also bounds the broadcast."""
     known = labels.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
-    chosen = F.broadcast(known.orderBy(F.xxhash64("id")).limit(max_examples))
+    chosen = F.broadcast(hash_sample(known, "id", max_examples, known.count()))
     return materialized(texts.join(chosen, "id").select(F.make_valid_utf8("text").alias("text"), "toxic").distinct())
 
 
@@ -135,7 +136,7 @@ def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array((model.score(text.as_py()) for text in texts), pa.float64())
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return F.arrow_udf(scores, "double")(F.make_valid_utf8(text_of(text_col)))
 
 
