@@ -33,6 +33,10 @@ _LEVELS_PER_ROUND = 5
 # A crowded node grows this many independent subtrees, so that recall does not fade with depth.
 _SUBTREES = 3
 
+# Central members leave the tree where they make up the first share of a part of a node. Every part is a random
+# sample, so all other parts then have the second share of them at least, and know that they must tie theirs too.
+_DENSE_SHARE, _MAYBE_DENSE_SHARE = 0.3, 0.05
+
 _STEPS = "set_key binary, child long, partner binary"
 
 
@@ -79,11 +83,10 @@ class ChosenPathForest:
         missed = 1 - through_round(below_crowded)
         return next(trees for trees in count(1) if likelihood @ missed**trees <= 1 - self.recall)
 
-    @cached_property
-    def _slack(self) -> float:
-        """How many tokens a pair at the threshold may differ in: the mean plus four standard deviations."""
-        differing = SIGNATURE_SIZE * (1 - self.threshold)
-        return differing + 4 * math.sqrt(differing * self.threshold)
+    def _differing_tokens(self, deviations: float) -> float:
+        """In how many tokens a pair at the threshold differs: the mean plus some standard deviations."""
+        mean = SIGNATURE_SIZE * (1 - self.threshold)
+        return mean + deviations * math.sqrt(mean * self.threshold)
 
     def _descend(self, batch: pa.RecordBatch, node: int, trees: int) -> pa.RecordBatch:
         """Follow all paths of each member through one round of levels, in `trees` trees below `node`."""
@@ -99,10 +102,10 @@ class ChosenPathForest:
 
     def _compare_all(self, leaf: pa.RecordBatch) -> pa.RecordBatch:
         """Compare all signatures of a leaf, and keep a spanning forest of the pairs that may reach the threshold."""
-        signatures = _signatures(leaf)
+        signatures, slack = _signatures(leaf), self._differing_tokens(4)
 
         def near(member: int, others: np.ndarray) -> np.ndarray:
-            return (signatures[others] != signatures[member]).sum(axis=1) <= self._slack
+            return (signatures[others] != signatures[member]).sum(axis=1) <= slack
 
         roots = spanning_roots(len(leaf), near)
         tied = np.flatnonzero(roots != np.arange(len(leaf)))
@@ -118,11 +121,12 @@ class ChosenPathForest:
         signatures, node = _signatures(part), part["node"][0].as_py()
         majority = np.sort(signatures, axis=0)[len(part) // 2]
         distance = (signatures != majority).sum(axis=1)
-        central = distance <= SIGNATURE_SIZE * (1 - self.threshold)
-        within_reach = part["set_key"].filter(distance <= SIGNATURE_SIZE * (1 - self.threshold) + self._slack)
-        tied = pa.concat_arrays([within_reach, pa.array([node.to_bytes(8, signed=True)])])
-        yield _steps(tied, partner=pa.repeat(xxh3_64_digest(majority), len(tied)))
-        yield self._descend(part.filter(~central), node, _SUBTREES)
+        central = distance <= self._differing_tokens(2)
+        if central.mean() >= _MAYBE_DENSE_SHARE:
+            within_reach = part["set_key"].filter(distance <= self._differing_tokens(2) + self._differing_tokens(4))
+            tied = pa.concat_arrays([within_reach, pa.array([node.to_bytes(8, signed=True)])])
+            yield _steps(tied, partner=pa.repeat(xxh3_64_digest(majority), len(tied)))
+        yield self._descend(part.filter(~central) if central.mean() >= _DENSE_SHARE else part, node, _SUBTREES)
 
     def _visit(self, group: Batches) -> Batches:
         members = gathered(group)
