@@ -13,6 +13,7 @@ from tillworks.llm.block_labeller import BlockLabeller
 from tillworks.llm.columns import column, text_of, unpacked
 from tillworks.llm.html_blocks import blocks_of
 from tillworks.llm.page_examples import Layouts, self_labelled
+from tillworks.llm.sampling import hash_sample
 
 
 def fit_labeller(
@@ -28,10 +29,9 @@ def fit_labeller(
     The sample has at most `sample_pages` distinct pages of at most `sample_page_bytes`, chosen by a hash of their
     content. If none of them marks its article, or there are none, the layouts alone are used.
     """
-    html = F.make_valid_utf8(text_of(html_col))
-    small = pages.filter(F.octet_length(column(html_col)) <= sample_page_bytes)
-    sample = small.select(html.alias("html")).orderBy(F.xxhash64("html")).take(sample_pages)
-    crawled = list(filter(None, (self_labelled(blocks_of(row.html)) for row in dict.fromkeys(sample))))
+    small = pages.select(text_of(html_col).alias("html")).filter(F.octet_length("html") <= sample_page_bytes)
+    sample = hash_sample(small, "html", sample_pages, pages.count()).select(F.make_valid_utf8("html")).collect()
+    crawled = list(filter(None, (self_labelled(blocks_of(html)) for (html,) in sample)))
     made_up = Layouts([block.text for blocks, labels in crawled for block in compress(blocks, labels)])
     return BlockLabeller.fit([*crawled, *(made_up.example() for _ in range(layouts))], steps)
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import Batches, map_groups, map_slices
 from tillworks.llm.columns import ids_and_texts
 from tillworks.llm.ragged import offsets_of
+from tillworks.llm.sampling import hash_sample
 from tillworks.llm.word_bpe import tokenizer_for
 
 # A word that ends in a full stop, question mark or exclamation mark, perhaps inside closing quotes or brackets.
@@ -135,8 +136,9 @@ def _pack_range(documents: Batches, definition: str, plan: PackingPlan) -> Batch
 
 def _range_starts(texts: DataFrame, plan: PackingPlan) -> np.ndarray:
     """The first id of each range but the first. The sample is drawn by hash, so every run finds the same ranges."""
-    range_count = min(_MOST_RANGES, math.ceil(texts.count() / plan.documents_per_range))
-    sample = texts.select("id").dropna().orderBy(F.xxhash64("id")).limit(range_count * _SAMPLED_IDS_PER_RANGE)
+    row_count = texts.count()
+    range_count = min(_MOST_RANGES, math.ceil(row_count / plan.documents_per_range))
+    sample = hash_sample(texts.select("id").dropna(), "id", range_count * _SAMPLED_IDS_PER_RANGE, row_count)
     return np.sort(sample.toArrow()["id"].to_numpy())[_SAMPLED_IDS_PER_RANGE::_SAMPLED_IDS_PER_RANGE]
 
 
