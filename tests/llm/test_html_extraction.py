@@ -29,7 +29,8 @@ LAYOUTS = [
     f"<article>{BODY.replace('<h2>', f'<div class=ad-slot><p>{ASIDE}</p></div><h2>')}"
     f"<form><label>{ASIDE}</label><button>Send</button></form><div class=comment>{ASIDE}</div></article>",
     f"<div class=x1>{LINKS}</div><div class=x2>{BODY}</div><div class=x3>© All rights reserved. <a>Contact</a></div>",
-    f"<nav>{LINKS}</nav><article>{BODY}",
+    f"<div class=x1>{ASIDE}</div><article>{BODY}</article><div class=x2><p>{ASIDE}</p></div>",
+    f"<nav>{LINKS}</nav><article>{BODY.replace(SECOND, f'<a href=/more>{SECOND}</a>')}",
     BODY,
 ]
 
@@ -51,8 +52,9 @@ def pages(spark, rows):
         ("<p title='a>b'>1 < 2 > 0<p>cut <a href=", ["1 < 2 > 0", "cut"]),
         ("<svg/>kept<svg><text>no</text></svg><script>never closed", ["kept"]),
         ("<div>" * 5000 + "deep" + "</span>" * 5000, ["deep"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A�"]),
     ],
-    ids=["text", "scripts", "broken", "foreign", "deep"],
+    ids=["text", "scripts", "broken", "foreign", "deep", "overlong"],
 )
 def test_blocks(html, texts):
     assert [block.text for block in blocks_of(html)] == texts
@@ -79,7 +81,8 @@ def test_any_markup_gives_trimmed_blocks(fragments):
 def test_gradients_match_finite_differences():
     draw, layouts = np.random.default_rng(0), Layouts([])
     features = block_labeller.Features.of([layouts.example()[0] for _ in range(3)])
-    weights = {name: draw.normal(0, 0.3, values.shape) for name, values in block_labeller._initial_weights(draw).items()}
+    initial = block_labeller._initial_weights(draw)
+    weights = {name: draw.normal(0, 0.3, values.shape) for name, values in initial.items()}
     run = block_labeller._Pass(weights, features)
     mix = draw.normal(size=len(run.logits))
     slots = {"path": features.path_slots, "word": features.word_slots}

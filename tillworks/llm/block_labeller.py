@@ -27,6 +27,9 @@ _HIDDEN = 24
 _PAGES_PER_STEP = 32
 _LEARNING_RATE = 0.03
 
+# Word vectors learn more slowly, or they would memorise the rare words of the training pages.
+_WORD_RATE_SHARE = 0.1
+
 Weights = dict[str, np.ndarray]
 
 
@@ -188,7 +191,8 @@ class BlockLabeller:
                 rows, gradient = (slice(None), gradient) if slots is None else _summed_by_slot(slots, gradient)
                 means[name][rows] = mean = 0.9 * means[name][rows] + 0.1 * gradient
                 squares[name][rows] = square = 0.99 * squares[name][rows] + 0.01 * gradient**2
-                weights[name][rows] -= rate * mean / (np.sqrt(square) + 0.01)
+                share = _WORD_RATE_SHARE if name == "word" else 1
+                weights[name][rows] -= share * rate * mean / (np.sqrt(square) + 0.01)
         return cls(weights)
 
     def label(self, pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:

@@ -43,6 +43,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to convert a number of thousands of digits, and no character has more than seven.
+_OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
 
 # Class names such as "has-sidebar" describe an element's neighbours, not the element.
@@ -85,7 +87,7 @@ class _Page:
         self._last_depth = self._shallowest_since = 1
 
     def add_text(self, source: str) -> None:
-        text = unescape(source)
+        text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
         self._texts.append(text)
         if text.strip():
             self._linked_chars += len(text) if "a" in self._paths[-1] else 0

@@ -31,6 +31,9 @@ _LANDMARKS = frozenset({"article", "main"})
 _ARTICLE_MARKS = "article article article main .article .content .post .entry .story .main .text .body".split()
 _NEUTRAL_MARKS = "div div section center .container .wrapper .page .row .col .inner .site .box .content .main".split()
 
+# The parts that come before, beside and after an article.
+_PLACES = ("header menu menu notice advert form sidebar", "sidebar comments advert form sharing", "footer notice menu")
+
 # Stock phrases of menus, notices and footers.
 _PHRASES = (
     "Home|About us|Contact|Log in|Search|Read more|Share this|Advertisement|Related articles|Next page|Reply|"
@@ -97,19 +100,23 @@ class Layouts:
             text = self._inside(["b", "i", "em", "strong", "span", "code"], text)
         if self._chance(0.15):
             text += f" <a>{self._prose(4)}</a> {self._prose(30)}"
+        item_words = self._random.choice([1, 3, 20])
         forms = {
             f"<p>{text}</p>": 16,
             f"<div>{text}</div>": 2,
             f"<br>{text}<br>": 2,
             self._inside(["h2", "h3", "h4"], mark + self._prose(8)): 2,
-            self._inside(["ul", "ol"], self._several(lambda: f"<li>{mark}{self._prose(20)}</li>", 4)): 1,
+            self._inside(["ul", "ol"], self._several(lambda: f"<li>{mark}{self._prose(item_words)}</li>", 4)): 2,
             self._inside(["blockquote", "pre", "dd", "figcaption"], text): 1,
             f"<table><tr>{self._several(lambda: f'<td>{mark}{self._prose(5)}</td>', 4)}</tr></table>": 1,
         }
         return self._random.choices(list(forms), list(forms.values()))[0]
 
-    def _furniture(self, kinds: str, named: bool) -> str:
-        """One part of the given kinds. Unless it is `named`, only its links and stock phrases give it away."""
+    def _furniture(self, kinds: str, named: bool, beside_article: bool = False) -> str:
+        """One part of the given kinds. Unless it is `named`, only its links and stock phrases give it away.
+
+        `beside_article` is for pages that mark their article, where lying outside it may be the only sign.
+        """
         kind = self._random.choice(kinds.split())
         if not named:
             notice = f"<div>{self._random.choice(_PHRASES)} <a>{self._label()}</a></div>"
@@ -117,23 +124,25 @@ class Layouts:
         if kind in ("menu", "sharing", "sidebar") and self._chance(0.6):
             content = self._links()
         elif kind in ("comments", "sidebar"):
-            wrappers = ["div", "article", "li", *_ARTICLE_MARKS[4:]]
+            wrappers, beside_article = ["div", "article", "li", *_ARTICLE_MARKS[4:]], False
             content = self._several(lambda: self._inside(wrappers, self._several(self._text_block, 2)), 4)
         elif kind == "header":
             content = self._inside(["h1", "h2", "div", "p"], self._label()) + self._text_block() * self._chance(0.3)
         else:
             content = self._random.choice([self._label, self._prose, lambda: self._several(self._text_block, 3)])()
-        return self._inside(_FURNITURE[kind].split(), self._nested(content))
+        marks = ["div", "div", "section", "p"] if beside_article and self._chance(0.3) else _FURNITURE[kind].split()
+        return self._inside(marks, self._nested(content))
 
-    def _some_furniture(self, kinds: str, named: bool) -> str:
-        return "".join(self._furniture(kinds, named) for _ in range(self._random.randint(0, 3)))
+    def _some_furniture(self, kinds: str, named: bool, beside_article: bool = False) -> str:
+        return "".join(self._furniture(kinds, named, beside_article) for _ in range(self._random.randint(0, 3)))
 
-    def _article(self, named: bool) -> str:
+    def _article(self, mark: str, named: bool) -> str:
         def passage() -> str:
+            if named and self._chance(0.05):
+                return self._inside(["p", "li", "h2"], f"<a>{_MAIN_TEXT}{self._prose(30)}</a>")
             interrupted = named and self._chance(0.1)
             return self._text_block(_MAIN_TEXT) + (self._furniture(" ".join(_FURNITURE), True) if interrupted else "")
 
-        mark = self._random.choice(_ARTICLE_MARKS if named and self._chance(0.9) else _NEUTRAL_MARKS)
         headline = f"<h1>{_MAIN_TEXT}{self._prose(12)}</h1>" * self._chance(0.8)
         if mark in _LANDMARKS and self._chance(0.2):
             headline = self._inside(["header", ".header"], headline)
@@ -143,13 +152,15 @@ class Layouts:
 
     def example(self) -> Example:
         """A further page with its labels: mostly a whole one, sometimes a bare fragment or one without an article."""
-        named = self._chance(0.85)
-        article = self._article(named) if self._chance(0.95) else self._furniture("menu advert footer", True)
-        middle = self._nested(article + self._some_furniture("sidebar comments advert form sharing", named))
-        top, bottom = "header menu menu notice advert form sidebar", "footer footer notice menu"
-        html = self._nested(self._some_furniture(top, named) + middle + self._some_furniture(bottom, named))
-        if self._chance(0.05):
-            html = self._several(lambda: self._text_block(_MAIN_TEXT), 3)
+        named = self._chance(0.75)
+        mark = self._random.choice(_ARTICLE_MARKS if named and self._chance(0.9) else _NEUTRAL_MARKS)
+        has_article = self._chance(0.95)
+        article = self._article(mark, named) if has_article else self._furniture("menu advert footer", True)
+        is_marked = has_article and mark in _LANDMARKS
+        top, side, bottom = (self._some_furniture(kinds, named, is_marked) for kinds in _PLACES)
+        html = self._nested(top + self._nested(article + side) + bottom)
+        if self._chance(0.08):
+            html = self._article("body", named=False)
         blocks = blocks_of(html)
         unmarked = [block._replace(text=block.text.removeprefix(_MAIN_TEXT) or "-") for block in blocks]
         return unmarked, [block.text.startswith(_MAIN_TEXT) for block in blocks]
