@@ -34,9 +34,11 @@ def test_the_learned_rotation_finds_the_axes_of_a_tilted_square():
 @pytest.mark.parametrize("clustered", [False, True])
 def test_recall_over_several_shards(spark, clustered):
     draw = np.random.default_rng(2)
-    vectors = draw.normal(size=(3000, 32)) + clustered * (50 + 3 * draw.normal(size=(20, 32)))[draw.integers(20, size=3000)]
+    centres = draw.normal(50, 3, (20, 32)) * clustered
+    vectors = draw.normal(size=(3000, 32)) + draw.choice(centres, 3000)
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    found = rows_of(nearest_neighbours(rows, rows.filter("vec_id % 50 = 0"), plan=IndexPlan(sample_rows=800, shard_rows=800)))
+    plan = IndexPlan(sample_rows=800, least_shard_rows=800)
+    found = rows_of(nearest_neighbours(rows, rows.filter("vec_id % 50 = 0"), plan=plan))
     distances = {query: np.linalg.norm(vectors - vectors[query], axis=1) for query in range(0, 3000, 50)}
     assert [row[:2] for row in found] == [(query, rank) for query in distances for rank in range(1, 11)]
     assert [row[3] for row in found] == pytest.approx([distances[query][other] for query, _, other, _ in found], 1e-12)
@@ -55,7 +57,7 @@ def test_odd_rows_and_ties(spark):
 
 def test_a_flood_of_equal_vectors(spark):
     table = embeddings(spark, [(number, [1.0, 2.0]) for number in range(500)])
-    found = nearest_neighbours(table, table.filter("vec_id = 1"), 3, IndexPlan(shard_rows=100))
+    found = nearest_neighbours(table, table.filter("vec_id = 1"), 3, IndexPlan(shard_components=200))
     assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 

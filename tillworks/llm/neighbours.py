@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import Batches, gathered, map_groups
 from tillworks.llm.binary_codes import BinaryCoder, MultiIndex, hamming
 from tillworks.llm.columns import column
-from tillworks.session import materialized
+from tillworks.llm.sampling import hash_sample
+from tillworks.session import materialized, shuffle_partitions
 
 _CALIBRATION_QUERIES = 200
 _MATCHES = "query_id long, id long, score double"
@@ -32,13 +33,17 @@ class IndexPlan:
 
     The rotation and the Hamming radius are fitted on at most `sample_rows` rows, chosen by a hash of their id. The
     radius is the one within which brute force finds the share `recall` of the true neighbours in that sample.
+
+    Every query visits every shard, so shards are as large as a task can hold: about `shard_components` numbers.
+    Where that would leave tasks idle, they shrink to no less than `least_shard_rows`.
     """
 
     substrings: int = 20
     substring_bits: int = 12
     recall: float = 0.98
     sample_rows: int = 8192
-    shard_rows: int = 8192
+    shard_components: int = 1 << 23
+    least_shard_rows: int = 8192
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -57,8 +62,8 @@ def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", differences, differences))
 
 
-def _fit(vectors: DataFrame, k: int, plan: IndexPlan) -> tuple[BinaryCoder, int]:
-    drawn = vectors.orderBy(F.xxhash64("id"), "vector").limit(plan.sample_rows).toArrow()
+def _fit(vectors: DataFrame, row_count: int, k: int, plan: IndexPlan) -> tuple[BinaryCoder, int]:
+    drawn = hash_sample(vectors, "id", plan.sample_rows, row_count).toArrow()
     sample = np.unique(_matrix(drawn["vector"].combine_chunks()), axis=0)
     coder = BinaryCoder.fit(sample, plan.substrings, plan.substring_bits)
     codes = coder.codes(sample)
@@ -103,12 +108,15 @@ def _search_shard(coder: BinaryCoder, radius: int, k: int, rows: Batches) -> Bat
                     yield shard.nearest(*query, radius, k)
 
 
-def _matches(vectors: DataFrame, queries: DataFrame, row_count: int, k: int, plan: IndexPlan) -> DataFrame:
-    shards = math.ceil(row_count / plan.shard_rows)
+def _matches(vectors: DataFrame, queries: DataFrame, length: int, row_count: int, k: int, plan: IndexPlan) -> DataFrame:
+    """Each shard's `k` best rows for each query, among the `row_count` vectors of one `length`."""
+    busy_tasks = min(shuffle_partitions(vectors.sparkSession), row_count // plan.least_shard_rows)
+    shards = max(math.ceil(row_count * length / plan.shard_components), busy_tasks)
+    vectors, queries = (rows.filter(F.size("vector") == length) for rows in (vectors, queries))
     indexed = vectors.withColumns({"is_query": F.lit(False), "shard": F.pmod(F.hash("id"), F.lit(shards))})
     asked = queries.withColumn("is_query", F.lit(True))
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    search = partial(_search_shard, *_fit(vectors, k, plan), k)
+    search = partial(_search_shard, *_fit(vectors, row_count, k, plan), k)
     return map_groups(indexed.unionByName(asked), F.col("shard"), search, _MATCHES, order=["is_query"])
 
 
@@ -128,11 +136,8 @@ def nearest_neighbours(
     rows; other columns are ignored.
     """
     vectors, queries = materialized(_usable(rows, id_col, vector_col)), _usable(queries, id_col, vector_col)
-    length = F.size("vector")
-    per_length = (
-        _matches(vectors.filter(length == components), queries.filter(length == components), row_count, k, plan)
-        for components, row_count in vectors.groupBy(length).count().collect()
-    )
+    lengths = vectors.groupBy(F.size("vector")).count().collect()
+    per_length = (_matches(vectors, queries, length, row_count, k, plan) for length, row_count in lengths)
     matches = reduce(DataFrame.union, per_length, rows.sparkSession.createDataFrame([], _MATCHES).limit(0))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     ranked = matches.withColumn("rank", rank).filter(F.col("rank") <= k)
