@@ -22,6 +22,14 @@ def prose(seed, count, vocabulary=5000):
     return " ".join(made_up_words(seed, count, vocabulary))
 
 
+def insulting(seed, count):
+    """Made-up prose in which a few invented words play the insults."""
+    draw, words = random.Random(seed), made_up_words(seed, count)
+    for place in draw.sample(range(count), 2 + count // 60):
+        words[place] = draw.choice(["Grubnik", "snorfle,", f"zänk{draw.choice('aeiou')}{draw.randrange(50)}"])
+    return " ".join(words)
+
+
 def edited(text, seed, changes):
     """The text with some of its words replaced by new ones."""
     draw, words = random.Random(seed), text.split(" ")

@@ -25,8 +25,8 @@ def test_no_other_cuts_are_cheaper(seed):
 
 
 def sentences(seed, count):
-    draw = random.Random(seed)
-    return " ".join(" ".join(draw.choices(["cats", "chase", "small", "mice"], k=draw.randint(1, 9))) + "." for _ in range(count))
+    draw, words = random.Random(seed), ["cats", "chase", "small", "mice"]
+    return " ".join(" ".join(draw.choices(words, k=draw.randint(1, 9))) + "." for _ in range(count))
 
 
 def test_pieces_hold_every_id_once_in_order_and_end_at_sentences(spark, definition, library_tokenizer):

@@ -3,6 +3,7 @@
 import re
 from hashlib import sha256
 from html import unescape
+from urllib.parse import urlsplit
 from zlib import crc32
 
 import duckdb
@@ -11,8 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import components, documents, edited, prose
-from tests.llm.test_toxicity import insulting
+from tests.llm.support import components, documents, edited, insulting, prose
 from tests.support import assert_same_rows, rows_of, write_parquet
 from tillworks.llm import queries
 from tillworks.session import materialized
@@ -32,6 +32,20 @@ def test_the_query_returns_what_its_statement_does(spark, real_dir, query):
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def test_every_url_gets_the_verdict_of_its_longest_rule(spark, real_dir):
+    def ruled(url):
+        _, host, path, *_ = urlsplit(url)
+        fitting = (rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}"))
+        names = {rule.host + rule.path: rule.verdict for rule in fitting if path.startswith(rule.path)}
+        longest = max(names, key=len, default=None)
+        return host, path, longest, names.get(longest)
+
+    judged = queries.url_verdicts(spark, real_dir).collect()
+    assert {row.verdict for row in judged} == {"allow", "block"}
+    found = sorted((*row[:4], row.rule and row.verdict) for row in judged)
+    assert found == sorted((page_id, *ruled(url)) for page_id, url in table(real_dir, "pages", "page_id", "url"))
+
+
 def test_token_digests_are_those_of_the_library(spark, real_dir, library_tokenizer):
     def digests(text):
         ids = library_tokenizer.encode(text, add_special_tokens=False).ids
@@ -66,7 +80,8 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     labels = dict(table(data_root / "sf0.1", "labels", "doc_id", "toxic"))
     scores = queries.document_toxicity(spark, str(data_root / "sf0.1")).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 3 == 1) for row in scores)
-    predicted, toxic = np.array([(row.predicted, labels[row[0]]) for row in scores if row.held_out and row[0] in labels]).T
+    held_out = [row for row in scores if row.held_out and row.doc_id in labels]
+    predicted, toxic = np.array([(row.predicted, labels[row.doc_id]) for row in held_out]).T
     assert predicted @ toxic >= 0.95 * predicted.sum() and predicted @ toxic >= 0.85 * toxic.sum()
 
 

@@ -61,7 +61,8 @@ def streamed(merges, widths, word):
     transducer = MergeTransducer(np.array(merges), np.array(widths), letters, letters)
     # The narrowest window that still makes progress leaves no room for a lookahead that is too short.
     transducer.window = transducer.lookahead + max(widths)
-    return [token for tokens, _ in transducer.stable_tokens(np.array(word), np.array([0, len(word)])) for token in tokens]
+    emitted = transducer.stable_tokens(np.array(word), np.array([0, len(word)]))
+    return [token for tokens, _ in emitted for token in tokens]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -99,7 +100,7 @@ def test_another_kind_of_vocabulary_is_refused():
 
 
 def test_odd_rows_make_an_exact_round_trip(spark, definition, library_tokenizer):
-    long = " ".join(prose(0, 100_000).replace("w", "wörd ").translate(str.maketrans("0123456789", "abcdefghij")).split())
+    long = prose(0, 100_000).replace("w", "wörd ").translate(str.maketrans("0123456789", "abcdefghij"))
     rows = [(1, None), (2, ""), (3, "two words"), (3, "two words"), (4, long), (None, "no id")]
     docs = documents(spark, rows)
     expected = [(doc_id, library_ids(library_tokenizer, text or ""), text or "") for doc_id, text in rows]

@@ -1,23 +1,14 @@
 """Toxicity scores on made-up text, in which a few invented words play the insults."""
 
-import random
-
 import numpy as np
 import pytest
 
-from tests.llm.support import documents, made_up_words, prose, with_clashing_columns
+from tests.llm.support import documents, insulting, prose, with_clashing_columns
 from tests.support import frame, rows_of
 from tillworks.llm.compression_distance import DictionaryPair, dictionary_of
 from tillworks.llm.toxicity import REJECT_SCORE, drop_toxic, fit_toxicity, toxicity_scores
 
 
-def insulting(seed, count):
-    draw, words = random.Random(seed), made_up_words(seed, count)
-    for place in draw.sample(range(count), 2 + count // 60):
-        words[place] = draw.choice(["Grubnik", "snorfle,", f"zänk{draw.choice('aeiou')}{draw.randrange(50)}"])
-    return " ".join(words)
-
-
 def labels(spark, rows):
     return with_clashing_columns(frame(spark, "doc_id long, toxic int", rows))
 

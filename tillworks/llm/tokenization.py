@@ -35,7 +35,8 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"id": batch["id"], "ids": tokenizer_for(shared.value).encode(batch["text"].to_pylist())})
+        ids = tokenizer_for(shared.value).encode(batch["text"].to_pylist())
+        return pa.record_batch({"id": batch["id"], "ids": ids})
 
     texts = _valid_texts(docs, id_col, text_col)
     return map_slices(texts, "text", encoded, "id long, ids array<int>").toDF(id_col, "ids")
@@ -52,7 +53,8 @@ def decode(
     shared = sequences.sparkSession.sparkContext.broadcast(definition)
 
     def decoded(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"id": batch["id"], "text": _decoded(tokenizer_for(shared.value), batch["ids"], spelled)})
+        texts = _decoded(tokenizer_for(shared.value), batch["ids"], spelled)
+        return pa.record_batch({"id": batch["id"], "text": texts})
 
     rows = sequences.select(column(id_col).cast("long").alias("id"), column(ids_col).cast("array<int>").alias("ids"))
     return map_slices(rows, "ids", decoded, "id long, text string").toDF(id_col, "decoded")
