@@ -95,9 +95,11 @@ def hilbert_shards(
     points = rows.select(whole_row(), point.alias("point"), size.alias("size"), ties.alias("ties"))
     row_count, total_size = (value or 1 for value in points.agg(F.count("*"), F.sum("size")).first())
 
-    cells = [_cell_of(F.col("point")[axis], F.col("grid")[axis], bits) for axis in range(len(dimensions))]
-    on_curve = points.withColumn("grid", _grid(points, row_count, bits))
-    on_curve = materialized(on_curve.select("row", "size", "ties", hilbert_index(cells, bits).alias("curve_index")))
+    # The grid is mentioned once, so that Spark reads it in place rather than copying it into every row.
+    cells = F.zip_with("point", "grid", lambda value, axis: _cell_of(value, axis, bits))
+    in_cells = points.withColumn("grid", _grid(points, row_count, bits)).withColumn("cells", cells)
+    curve_index = hilbert_index([F.col("cells")[axis] for axis in range(len(dimensions))], bits)
+    on_curve = materialized(in_cells.select("row", "size", "ties", curve_index.alias("curve_index")))
     totals = {"rank": "one", "up_to": "size"}
     ranked = running(
         on_curve.withColumn("one", F.lit(1)), "one", ["curve_index", "ties"], totals, small_group_rows=_ROWS_PER_RANGE
