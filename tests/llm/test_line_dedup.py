@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import documents, edited, jaccard, prose
 from tests.support import frame, rows_of
-from tillworks.llm import line_dedup
+from tillworks.llm import line_dedup, line_join
 from tillworks.llm.line_dedup import drop_similar_lines
 
 
@@ -67,4 +67,26 @@ def test_the_search_is_native_reads_the_texts_once_and_copies_no_table_into_rows
     assert len(suspects.collect()) == 3
     plan = suspects._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ReusedExchange") >= 3
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "AS levels"))
+    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "AS masks"))
+
+
+def test_a_line_with_copies_can_itself_repeat_an_earlier_one(spark):
+    rows = [(1, "a b c d e\nalone"), (2, "a b c d\nx y"), (3, "a b c d\nX  Y\nx y")]
+    result = drop_similar_lines(documents(spark, rows), rarity_slots=2)
+    assert rows_of(result.select("doc_id", "text")) == [(1, "a b c d e\nalone"), (2, "x y"), (3, "")]
+
+
+def test_masked_hashes_stay_distinct_and_sort_from_rare_to_frequent(spark):
+    frequent, middling, rare, its_neighbour = -(1 << 31), 5, (1 << 31) - 2, (1 << 31) - 1
+    lines = [([frequent, middling, rare, its_neighbour],), *[([frequent, middling],)] * 2, ([frequent],)]
+    sets = frame(spark, "hashes array<int>", lines)
+    masks = sets.select(line_join._rarity_masks(sets, 16)).first()[0]
+    by_rarity = sorted(lines[0][0], key=lambda word: word ^ masks[word % (1 << 32) >> 28])
+    assert by_rarity == [rare, its_neighbour, middling, frequent]
+    assert {(mask >> 28 ^ slot) % 16 for slot, mask in enumerate(masks)} == set(range(16))
+
+
+@pytest.mark.parametrize("arguments", [{"threshold": 0}, {"threshold": 1.5}, {"rarity_slots": 1000}])
+def test_impossible_arguments_are_refused(spark, arguments):
+    with pytest.raises(ValueError):
+        drop_similar_lines(documents(spark, []), **arguments)

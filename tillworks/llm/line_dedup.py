@@ -1,7 +1,7 @@
 """Removing every line that repeats an earlier line of the corpus, exactly or nearly. Only DataFrame functions are used.
 
-Identical lines are set aside first, so that a line with a billion copies enters the similarity join once. Texts are
-shuffled only for the lines that have a copy or a candidate, and for the documents that lose a line.
+Identical lines are set aside first, so that a line with a billion copies enters the similarity join once. They are
+known by their SHA-256 digest; texts are shuffled only for lines with a candidate, and documents that lose a line.
 """
 
 from __future__ import annotations
@@ -12,45 +12,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import ids_and_texts
-from tillworks.llm.line_join import candidate_postings, earlier_matches, word_hashes
+from tillworks.llm.exact_dedup import sha256
+from tillworks.llm.line_join import candidate_postings, earlier_matches, word_sets
 from tillworks.llm.sieve import possibly_in, surely_not_in
 from tillworks.operators.skew import join_per_key
 from tillworks.session import materialized, temporary_settings
 
-# The shuffles of the candidate search are larger than the corpus, and are of no use once its result is written.
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Most steps handle a small part of the corpus, so their tasks are sized by their data instead of by the cores.
+_TASKS_BY_SIZE = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+
+
+def _search_settings(rarity_slots: int) -> dict[str, str]:
+    return {
+        # The shuffles of the candidate search are larger than the corpus, and of no use once its result is written.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        # Words are counted three times as fast in a columnar map that holds all slots. No result depends on it.
+        "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(max(16, (rarity_slots - 1).bit_length())),
+    }
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """The lower-cased lines that hold a word. Their `place` orders them by id, with null last, and by position."""
+    """The lines that hold a word. Their `place` orders them by id, with null last, and by position."""
     text = F.col("text")
     spaced = F.when(text.contains("\t") | text.contains("\r"), F.regexp_replace(text, r"[\t\r]", " ")).otherwise(text)
     documents = texts.select("id", F.xxhash64(text).alias("text_key"), text)
-    lines = documents.select("id", "text_key", F.posexplode_outer(F.split(F.lower(spaced), "\n")).alias("at", "line"))
+    lines = documents.select("id", "text_key", F.posexplode_outer(F.split(spaced, "\n")).alias("at", "line"))
     place = F.struct(F.isnull("id").alias("lacks_id"), "id", "text_key", "at").alias("place")
     return lines.filter(F.ltrim("line") != "").select(F.xxhash64("line").alias("line_key"), place, "line")
 
 
 def _suspects(lines: DataFrame, threshold: Fraction, rarity_slots: int) -> DataFrame:
-    """The postings of the lines that may have a match, and one bare `line_key` for each line that may have a copy."""
-    sets = lines.select("line_key", word_hashes("line").alias("hashes")).groupBy("line_key", "hashes").count()
-    # Asking through the count lets all three readers share the shuffle that finds the distinct lines.
-    postings = candidate_postings(sets.filter("count > 0"), threshold, rarity_slots)
-    return postings.unionByName(sets.filter("count > 1").select("line_key"), allowMissingColumns=True)
+    """The postings of the lines that may have a match or a copy, each line's together."""
+    sets = word_sets(lines).groupBy("line_key", "hashes").count()
+    # Asking through the count lets both readers share the shuffle that finds the distinct lines.
+    return candidate_postings(sets.filter("count > 0"), threshold, rarity_slots).repartition("line_key")
 
 
 def _removals(texts: DataFrame, threshold: Fraction, rarity_slots: int) -> DataFrame:
     """The `place` of each line that goes, and that of an earlier `match`."""
-    with temporary_settings(texts.sparkSession, _RELEASE_SHUFFLE_FILES):
+    with temporary_settings(texts.sparkSession, _search_settings(rarity_slots)):
         suspects = materialized(_suspects(_lines(texts), threshold, rarity_slots))
-    uses = materialized(possibly_in(_lines(texts), suspects, "line_key"))
-    firsts = uses.groupBy("line_key", "line").agg(F.min("place").alias("first")).orderBy("first")
-    firsts = materialized(firsts.withColumn("number", F.monotonically_increasing_id()))
-    copies = uses.join(firsts, ["line_key", "line"]).filter("place != first").select("place", "first")
+    uses = materialized(possibly_in(_lines(texts), suspects, "line_key").withColumn("digest", sha256(F.col("line"))))
+    firsts = materialized(uses.groupBy("digest").agg(F.min("place").alias("first")))
+    copies = uses.join(firsts, "digest").filter("place != first").select("place", "first")
+
+    postings = suspects.filter("longest IS NOT NULL")
+    candidates = possibly_in(uses.drop("place"), postings, "line_key").distinct().join(firsts, "digest").drop("digest")
+    candidates = materialized(candidates.orderBy("first").withColumn("number", F.monotonically_increasing_id()))
     near_copies = (
-        earlier_matches(suspects.filter("key IS NOT NULL"), firsts, threshold)
-        .join(firsts.selectExpr("number", "first AS place"), "number")
-        .join(firsts.selectExpr("number AS match", "first"), "match")
+        earlier_matches(postings, candidates, threshold)
+        .join(candidates.selectExpr("number", "first AS place"), "number")
+        .join(candidates.selectExpr("number AS match", "first"), "match")
     )
     return copies.union(near_copies.select("place", "first")).toDF("place", "match")
 
@@ -71,15 +84,18 @@ def drop_similar_lines(
     Lines without words always stay, and a null text is empty. Repeated rows count as one document and each get its
     result; different texts under one id are ordered by their hash. No rows give no rows; other columns are ignored.
     """
+    if not 0 < threshold <= 1 or rarity_slots < 2 or rarity_slots.bit_count() != 1:
+        raise ValueError("The threshold must be above 0 and at most 1, and rarity_slots a power of two from 2 on")
     texts = ids_and_texts(docs, id_col, text_col)
     removal = F.struct(
         F.col("place.at").alias("line"),
         F.col("match.id").alias("match_id"),
         F.col("match.at").alias("match_line"),
     )
-    removals = _removals(texts, Fraction(threshold).limit_denominator(10_000), rarity_slots)
-    edits = removals.groupBy("place.id", "place.text_key")
-    edits = materialized(edits.agg(F.sort_array(F.collect_set(removal)).alias("removed")))
+    with temporary_settings(docs.sparkSession, _TASKS_BY_SIZE):
+        removals = _removals(texts, Fraction(threshold).limit_denominator(10_000), rarity_slots)
+        edits = removals.groupBy("place.id", "place.text_key")
+        edits = materialized(edits.agg(F.sort_array(F.collect_set(removal)).alias("removed")))
 
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     edited = join_per_key(possibly_in(texts, edits, "id"), edits, ["id", "text_key"], "left")

@@ -13,9 +13,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.session import materialized
+from tillworks.session import materialized, shuffle_partitions
 
-_FILTER_COLUMNS = ("all_bits", "half_bits", "size", "position")
+_FILTER_COLUMNS = ("all_bits", "half_bits", "size", "longest")
 
 # One bitmap of 64 bits tells short lines apart. From this size on, a second one splits it in two.
 _LONG_LINE_WORDS = 64
@@ -23,30 +23,55 @@ _LONG_LINE_WORDS = 64
 # Lines meet only within a band of sizes, each this much wider than the one before.
 _BAND_GROWTH = 1.5
 
-_LEVELS = 512
 _WITNESSES_PER_KEY = 4
 
 
+def _pieces(line: str) -> Column:
+    """What stands between the spaces of a line, in lower case. Some pieces are empty."""
+    return F.split(F.lower(line), " ")
+
+
 def _words(line: str) -> Column:
-    return F.array_remove(F.array_distinct(F.split(line, " ")), "")
+    return F.array_remove(F.array_distinct(_pieces(line)), "")
+
+
+def _computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like `select`, but through a generator, so that Spark cannot copy the expressions into later steps."""
+    return rows.select(F.struct(*columns).alias("computed")).select(F.inline_outer(F.array("computed")))
 
 
-def word_hashes(line: str) -> Column:
-    """A 32-bit hash for each distinct word between the spaces of a line."""
-    return F.transform(_words(line), lambda word: F.hash(word))
+def word_sets(lines: DataFrame) -> DataFrame:
+    """The `line_key` of each `line`, and 32-bit `hashes` of its distinct words, which are told apart by 64 bits."""
+    wide = F.array_distinct(F.transform(_pieces("line"), lambda piece: F.xxhash64(piece)))
+    # As the argument of a further `transform`, this would be interpreted instead of compiled.
+    sets = _computed_once(lines, "line_key", F.array_remove(wide, F.xxhash64(F.lit(""))).alias("wide"))
+    return sets.selectExpr("line_key", "transform(wide, word -> int(word >> 32)) AS hashes")
 
 
-def _frequency_levels(sets: DataFrame, slots: int) -> Column:
-    """An array with the logarithm of the number of lines that use each hash slot, placed above the bits of a hash.
+def _slot_shift(slots: int) -> int:
+    """How many bits of a hash lie below its slot, which is its leading bits."""
+    return 32 - (slots - 1).bit_length()
 
-    Words that share a slot share a count. That costs some speed but never a match, as any fixed order is correct.
+
+def _rarity_masks(sets: DataFrame, slots: int) -> Column:
+    """For each hash slot, the mask that turns the slot's bits into its rank by the number of lines that use it.
+
+    Masked hashes stay distinct and sort from rare to frequent. Words that share a slot share a count. That costs
+    some speed but never a match, as any fixed order is correct.
     """
-    hashes = sets.select(F.explode_outer("hashes").alias("hash"))
-    counts = hashes.groupBy(F.col("hash").bitwiseAND(slots - 1).cast("long").alias("id")).count()
-    level = F.coalesce((F.log2("count") * 8).cast("int"), F.lit(0))
-    by_slot = F.sort_array(F.collect_list(F.col("id") * _LEVELS + level))
-    table = F.transform(by_slot, lambda entry: F.shiftleft(entry % _LEVELS, 32))
-    return sets.sparkSession.range(slots).join(counts, "id", "left").agg(table).scalar()
+    spark, shift = sets.sparkSession, _slot_shift(slots)
+    # Every task sends a count for nearly every slot, so few long tasks shuffle less than many short ones.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 8)
+    hashes = sets.coalesce(tasks).select(F.explode_outer("hashes").alias("hash"))
+    counts = hashes.groupBy(F.shiftrightunsigned("hash", shift).cast("long").alias("id")).count()
+    by_count = F.sort_array(F.collect_list(F.coalesce("count", F.lit(0)) * slots + F.col("id")))
+    by_slot = F.sort_array(F.transform(by_count, lambda entry, rank: entry % slots * slots + rank))
+
+    def mask(entry: Column, slot: Column) -> Column:
+        signed_rank = (entry % slots - slots // 2).cast("int")
+        return F.shiftleft(signed_rank.bitwiseXOR(slot), shift)
+
+    return spark.range(slots).join(counts, "id", "left").agg(F.transform(by_slot, mask)).scalar()
 
 
 def _parity_bitmap(is_counted: str) -> str:
@@ -54,57 +79,69 @@ def _parity_bitmap(is_counted: str) -> str:
 
 
 def _prefix_postings(sets: DataFrame, threshold: Fraction, slots: int) -> DataFrame:
-    """One row for each word of a line's prefix and each band of sizes in which it can meet a match, under a `key`."""
+    """One row for each word of a line's prefix and each band of sizes in which it can meet a match, under a `key`.
+
+    A line that has copies gets one more row without a word, in which `longest` is null.
+    """
     shared, whole = threshold.as_integer_ratio()
-    by_rarity = f"sort_array(transform(hashes, hash -> coalesce(levels[hash & {slots - 1}], 0) + hash))"
-    described = F.struct(
+    by_rarity = f"sort_array(transform(hashes, hash -> coalesce(hash ^ masks[hash >>> {_slot_shift(slots)}], 0)))"
+    prefix = f"slice({by_rarity}, 1, int(size(hashes) * {whole - shared}L DIV {whole}) + 1)"
+    lines = _computed_once(
+        sets.withColumn("masks", _rarity_masks(sets, slots)),
+        "line_key",
         F.expr(f"{_parity_bitmap('true')} AS all_bits"),
         F.expr(f"if(size(hashes) < {_LONG_LINE_WORDS}, NULL, {_parity_bitmap('hash < 0')}) AS half_bits"),
         F.expr("size(hashes) AS size"),
-        F.expr(f"slice({by_rarity}, 1, int(size(hashes) * {whole - shared}L DIV {whole}) + 1) AS prefix"),
+        F.expr(f"concat({prefix}, if(count > 1, array(NULL), array())) AS prefix"),
     )
-    # Coming from a generator, these columns are not computed again for the null checks that the join infers.
-    lines = sets.withColumn("levels", _frequency_levels(sets, slots)).select("line_key", described.alias("described"))
-    lines = lines.select("line_key", F.inline_outer(F.array("described")))
     postings = lines.select("*", F.posexplode_outer("prefix").alias("position", "code"))
-    longest_match = F.expr(f"greatest(size, (size - position) * {shared + whole}L DIV {shared} - size)")
-    bands = F.sequence(*(F.log(_BAND_GROWTH, size).cast("int") for size in (F.col("size"), longest_match)))
-    postings = postings.withColumn("band", F.explode_outer(bands))
-    return postings.select("line_key", *_FILTER_COLUMNS, F.hash("code", "band").alias("key"))
+    longest = F.expr(f"(size - position) * {shared + whole}L DIV {shared} - size")
+    postings = postings.withColumn("longest", F.when(F.isnotnull("code"), longest))
+    bands = (F.log(_BAND_GROWTH, size).cast("int") for size in (F.col("size"), F.greatest("size", "longest")))
+    postings = postings.withColumn("band", F.explode_outer(F.sequence(*bands)))
+    return postings.select("line_key", *_FILTER_COLUMNS, F.hash(F.coalesce("code", "line_key"), "band").alias("key"))
+
+
+def _same_key() -> Column:
+    return F.col("own.key") == F.col("other.key")
 
 
 def _may_match(threshold: Fraction) -> Column:
-    """The filters between the postings `own` and `other`. The positional one includes that on their lengths."""
+    """The filters between the postings `own` and `other` of one key.
+
+    `longest` is the size of the longest line that can still match if this is the first shared word, so it serves
+    as both the positional and the length filter.
+    """
     shared, whole = threshold.as_integer_ratio()
     unlike, unlike_half = "own.all_bits ^ other.all_bits", "own.half_bits ^ other.half_bits"
     is_few = f"* {whole + shared}L <= (own.size + other.size) * {whole - shared}L"
-    most_overlap = "least(own.size - own.position, other.size - other.position)"
     return F.expr(
-        f"own.key = other.key AND bit_count({unlike}) {is_few}"
-        f" AND {most_overlap} * {whole + shared}L >= (own.size + other.size) * {shared}L"
+        f"bit_count({unlike}) {is_few}"
+        " AND other.size <= own.longest AND own.size <= other.longest"
         f" AND coalesce(bit_count({unlike_half}) + bit_count({unlike} ^ {unlike_half}), 0) {is_few}"
     )
 
 
 def candidate_postings(sets: DataFrame, threshold: Fraction, slots: int) -> DataFrame:
-    """The postings of the distinct lines (`line_key`, `hashes`) that pass all filters with at least one other.
+    """The postings of the distinct lines (`line_key`, `hashes`, `count`) that pass all filters with another line.
 
-    Rarity is counted over all lines in a table of `slots` hash slots, a power of two, that every task holds.
+    Each line with a `count` above one is also returned once with a null `longest`. Rarity is counted over all lines
+    in a table of `slots` hash slots, a power of two, that every task holds.
     """
     postings = _prefix_postings(sets, threshold, slots)
     with_another = _may_match(threshold) & (F.col("own.line_key") != F.col("other.line_key"))
-    return postings.alias("own").join(postings.alias("other").hint("merge"), with_another, "left_semi")
+    suspect = _same_key() & (with_another | F.isnull("own.longest"))
+    return postings.alias("own").join(postings.alias("other").hint("merge"), suspect, "left_semi")
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """For each `number` of the pairs, the earliest `match` whose words really are similar enough."""
     texts = pairs.join(lines.select("number", "line"), "number")
     texts = texts.join(lines.selectExpr("number AS match", "line AS match_line"), "match")
-    sets = texts.select("number", "match", F.inline_outer(F.array(F.struct(_words("line"), _words("match_line")))))
+    sets = _computed_once(texts, "number", "match", _words("line").alias("one"), _words("match_line").alias("other"))
     shared, whole = threshold.as_integer_ratio()
     similar = f"size(array_intersect(one, other)) * {shared + whole}L >= (size(one) + size(other)) * {shared}L"
-    matches = sets.toDF("number", "match", "one", "other").filter(similar)
-    return materialized(matches.groupBy("number").agg(F.min("match").alias("match")))
+    return materialized(sets.filter(similar).groupBy("number").agg(F.min("match").alias("match")))
 
 
 def earlier_matches(postings: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -116,7 +153,7 @@ def earlier_matches(postings: DataFrame, lines: DataFrame, threshold: Fraction)
     postings = materialized(postings.join(lines.select("line_key", "number"), "line_key").drop("line_key"))
 
     def candidates(own: DataFrame, other: DataFrame) -> DataFrame:
-        earlier = _may_match(threshold) & (F.col("other.number") < F.col("own.number"))
+        earlier = _same_key() & _may_match(threshold) & (F.col("other.number") < F.col("own.number"))
         return own.alias("own").join(other.alias("other"), earlier).selectExpr("own.number", "other.number AS match")
 
     shares = postings.groupBy("key", F.pmod(F.hash("number"), F.lit(_WITNESSES_PER_KEY)))
