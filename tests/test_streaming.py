@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from operator import methodcaller
 
 import pytest
@@ -130,6 +131,22 @@ def test_every_sum_says_how_many_amounts_it_left_out(spark, aggregate):
     assert set(rows_of(aggregate(events), "net_revenue", "outsized")) == {(5 * 10**12, 2)}
 
 
+@pytest.mark.parametrize(
+    ("kind", "total"),
+    [
+        (consumers.KpiBoard, "total_revenue"),
+        (consumers.WindowedRevenue, "net_revenue"),
+        (consumers.AlertBursts, "net_revenue"),
+    ],
+)
+def test_a_total_beyond_64_bits_stays_exact_and_can_be_reversed(spark, tmp_path, kind, total):
+    feed, consumer, huge = Feed(spark, tmp_path), kind(spark, tmp_path / "output"), 9 * 10**13
+    for net, expected in [(huge, 2000 * huge + Decimal("0.07")), (-huge, Decimal("0.14"))]:
+        feed.add([event("E", net_revenue=amount, is_high_value=True) for amount in [float(net)] * 2000 + [0.07]])
+        consumer.drain(feed.stream, tmp_path / "checkpoint")
+        assert set(rows_of(consumer.read(), total, "outsized")) == {(expected, 0)}
+
+
 def test_an_outsized_delivery_is_quarantined(spark, tmp_path):
     feed, sales = Feed(spark, tmp_path, INPUT_TABLES["transaction_batches"]), DeliveredSales(spark, tmp_path / "output")
     feed.add([sale("A", unit_price_ghs=1e18, batch_date=START.date()), sale("B", batch_date=START.date())])

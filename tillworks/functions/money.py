@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 ROW_PRECISION = 14
 TOTAL_PRECISION = 18
+WIDE_PRECISION = 28
 
 # From here on a double no longer holds whole cents.
 SUMMABLE_LIMIT = 2**53 / 100
 
+_LOW_BITS = 26
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -76,9 +79,19 @@ def exact_total(amount: Column | str) -> Column:
     return from_cents(sum_or_zero(to_cents(amount)))
 
 
-def grand_total(subtotal: Column | str) -> Column:
+def wide_total(cents: Column) -> Column:
+    """Aggregate: the exact amount that the non-null cents add up to, even beyond 64 bits, or 0 if there are none.
+
+    The high and the low bits are summed apart, which leaves room for 2^36 of the largest summable amounts.
+    """
+    high = sum_or_zero(F.shiftright(cents, _LOW_BITS)).cast("decimal(19,0)")
+    low = sum_or_zero(cents.bitwiseAND(2**_LOW_BITS - 1))
+    return from_cents(high * 2**_LOW_BITS + low, WIDE_PRECISION)
+
+
+def grand_total(subtotal: Column | str, precision: int = TOTAL_PRECISION) -> Column:
     """Aggregate: the sum of decimal subtotals, which can have more digits than a double holds."""
-    return sum_or_zero(subtotal).cast(f"decimal({TOTAL_PRECISION},2)")
+    return sum_or_zero(subtotal).cast(f"decimal({precision},2)")
 
 
 def exact_mean(amount: Column | str, scale: int = 2) -> Column:

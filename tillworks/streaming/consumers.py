@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.money import WIDE_PRECISION
 from tillworks.schemas import EVENT_JSON_NAMES, EVENT_JSON_OPTIONS, SALE_EVENTS, SALE_MESSAGES
 from tillworks.sources.csv_files import PLAIN_CSV
 from tillworks.streaming import metrics
@@ -13,15 +14,16 @@ from tillworks.streaming.decode import decode
 from tillworks.streaming.inputs import file_stream
 from tillworks.streaming.sinks import AppendingConsumer, GrowingStateConsumer, ReplacingConsumer, UpdatingConsumer
 
+_TOTAL = f"decimal({WIDE_PRECISION},2)"
 _RUNNING_TOTALS = {
     "total_events": "bigint",
     "high_value": "bigint",
     "discounted": "bigint",
-    "total_revenue": "decimal(18,2)",
-    "total_profit": "decimal(18,2)",
+    "total_revenue": _TOTAL,
+    "total_profit": _TOTAL,
 }
 _OUTSIZED = {metrics.OUTSIZED: "bigint"}
-_REVENUE = {"net_revenue": "decimal(18,2)"} | _OUTSIZED
+_REVENUE = {"net_revenue": _TOTAL} | _OUTSIZED
 
 
 class Ingest(AppendingConsumer):

@@ -4,7 +4,8 @@ Every delivery counts, however late, so there is no watermark. State stays small
 label, or per label and stretch of the calendar, and never one per event.
 
 No amount can stop a stream. One that is too large to be summed in cents is left out of the sums, while its event
-counts as usual and is also counted as `outsized` beside each sum.
+counts as usual and is also counted as `outsized` beside each sum. The sums are wide enough for billions of the
+largest amounts that they take.
 """
 
 from __future__ import annotations
@@ -15,7 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions import pricing
-from tillworks.functions.money import finite, from_cents, grand_total, sum_or_zero, summable, to_cents, two_places
+from tillworks.functions.money import (
+    WIDE_PRECISION,
+    finite,
+    grand_total,
+    sum_or_zero,
+    summable,
+    to_cents,
+    two_places,
+    wide_total,
+)
 from tillworks.operators.ranking import leader
 from tillworks.operators.reshape import by_dimension
 from tillworks.sales.enrich import with_missing_as_null
@@ -62,7 +72,7 @@ def outsized_events(events: DataFrame) -> DataFrame:
 
 
 def _total(amount: str) -> Column:
-    return from_cents(sum_or_zero(to_cents(two_places(summable(amount)))))
+    return wide_total(to_cents(two_places(summable(amount))))
 
 
 def _revenue() -> tuple[Column, Column]:
@@ -100,7 +110,9 @@ def kpi_snapshot(label_totals: DataFrame) -> DataFrame:
         return F.when(F.col("dimension_name") == dimension, F.col(column))
 
     counts = (sum_or_zero(of("category", name)).alias(name) for name in ("total_events", "high_value", "discounted"))
-    amounts = (grand_total(of("category", name)).alias(name) for name in ("total_revenue", "total_profit"))
+    amounts = (
+        grand_total(of("category", name), WIDE_PRECISION).alias(name) for name in ("total_revenue", "total_profit")
+    )
     leaders = (
         F.coalesce(leader(of(dimension, "label"), "total_revenue"), F.lit(NO_LEADER)).alias(f"top_{dimension}")
         for dimension in _BOARD_DIMENSIONS
@@ -148,7 +160,7 @@ def bursts(slots: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
             F.min("first_alert_at").alias("first_alert_at"),
             F.max("last_alert_at").alias("last_alert_at"),
             F.sum("alerts").alias("alerts"),
-            grand_total("net_revenue").alias("net_revenue"),
+            grand_total("net_revenue", WIDE_PRECISION).alias("net_revenue"),
             F.sum(OUTSIZED).alias(OUTSIZED),
         )
         .drop("burst")

@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.money import TOTAL_PRECISION
 from tillworks.schemas import INPUT_TABLES, literal_rows
 from tillworks.session import work_folder
 from tillworks.sources.tables import read_table, table_path
@@ -37,10 +38,12 @@ def _drained(kind: type[SomeConsumer], spark: SparkSession, data_dir: str, table
 
 
 def _figures(totals: DataFrame) -> DataFrame:
-    """Totals without their count of outsized amounts, which is logged instead if there are any."""
+    """Totals at the width of a report, and without their count of outsized amounts, which is logged instead."""
     if not totals.filter(F.col(OUTSIZED) > 0).isEmpty():
         logger.warning("Some amounts were too large to be summed; the stored totals count them as %s", OUTSIZED)
-    return totals.drop(OUTSIZED)
+    amounts = [name for name, sql_type in totals.dtypes if sql_type.startswith("decimal")]
+    narrowed = {name: F.col(name).cast(f"decimal({TOTAL_PRECISION},2)") for name in amounts}
+    return totals.drop(OUTSIZED).withColumns(narrowed)
 
 
 def _live_job(spark: SparkSession, **options) -> LiveJob:
