@@ -1,6 +1,7 @@
 """Packing: the cuts against brute force, and the pieces as an exact round trip."""
 
 import random
+from collections import Counter
 from itertools import combinations, groupby, pairwise
 
 import numpy as np
@@ -68,5 +69,18 @@ def test_the_layout_of_the_input_changes_nothing(spark, definition):
     assert rows_of(pack(docs, definition, plan)) == rows_of(pack(docs.repartition(7), definition, plan))
 
 
+def test_rows_that_share_an_id_are_spread_over_ranges_and_stay_in_order(spark, definition, library_tokenizer):
+    rows = [(None, sentences(n, 1)) for n in range(500)] + [(20, "the same row.")] * 500
+    rows += [(n, sentences(n, 1)) for n in range(40)]
+    docs, plan = documents(spark, rows), PackingPlan(64, documents_per_range=50)
+    pieces = pack(docs, definition, plan).orderBy("sequence_id", "offset").collect()
+
+    found = Counter((piece.doc_id, *np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces)
+    assert found == Counter((n, *library_tokenizer.encode(text, add_special_tokens=False).ids, 1) for n, text in rows)
+    assert [doc_id for doc_id, _ in groupby(piece.doc_id for piece in pieces)] == [None, *range(40)]
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) <= 100
+    assert pieces == pack(docs.repartition(7), definition, plan).orderBy("sequence_id", "offset").collect()
+
+
 def test_no_rows_give_no_rows(spark, definition):
     assert pack(documents(spark, []), definition).collect() == []

@@ -2,7 +2,8 @@
 
 A sequence may end at the end of a document or of a sentence. Of all ways to cut, the one is chosen that has the
 least padding plus penalties for cutting into documents. The corpus is divided into ranges of ids that are packed
-side by side, each as a stream of bounded stretches. That costs at most one part-filled sequence per stretch.
+side by side, each as a stream of bounded stretches. That costs at most one part-filled sequence per stretch. An id
+that very many rows share, such as null, gets as many ranges as it fills.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tillworks.llm.columns import ids_and_texts
 from tillworks.llm.ragged import offsets_of
 from tillworks.llm.sampling import hash_sample
 from tillworks.llm.word_bpe import tokenizer_for
+from tillworks.session import materialized, shuffle_partitions
 
 # A word that ends in a full stop, question mark or exclamation mark, perhaps inside closing quotes or brackets.
 _SENTENCE_END = re.compile(r"""[.!?…。！？]["'”’»)\]]* $""")
@@ -134,12 +136,38 @@ def _pack_range(documents: Batches, definition: str, plan: PackingPlan) -> Batch
         sequences_before += len(cuts) - 1
 
 
-def _range_starts(texts: DataFrame, plan: PackingPlan) -> np.ndarray:
+def _sortable(ids: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return ids.fill_null(np.iinfo(np.int64).min).to_numpy()
+
+
+def _crowded_ids(texts: DataFrame, range_rows: int) -> DataFrame:
+    """Each `crowded_id` with more rows than a range takes, and the `parts` it needs. There are fewer than ranges."""
+    counts = texts.groupBy(F.col("id").alias("crowded_id")).count().filter(F.col("count") > range_rows)
+    return materialized(counts.select("crowded_id", F.ceil(F.col("count") / range_rows).alias("parts")))
+
+
+def _range_starts(texts: DataFrame, crowded: DataFrame, row_count: int, range_rows: int) -> np.ndarray:
     """The first id of each range but the first. The sample is drawn by hash, so every run finds the same ranges."""
-    row_count = texts.count()
-    range_count = min(_MOST_RANGES, math.ceil(row_count / plan.documents_per_range))
-    sample = hash_sample(texts.select("id").dropna(), "id", range_count * _SAMPLED_IDS_PER_RANGE, row_count)
-    return np.sort(sample.toArrow()["id"].to_numpy())[_SAMPLED_IDS_PER_RANGE::_SAMPLED_IDS_PER_RANGE]
+    sample_size = math.ceil(row_count / range_rows) * _SAMPLED_IDS_PER_RANGE
+    sample = hash_sample(texts.select("id").dropna(), "id", sample_size, row_count).toArrow()
+    starts = np.sort(_sortable(sample["id"]))[_SAMPLED_IDS_PER_RANGE::_SAMPLED_IDS_PER_RANGE]
+    crowded_ids, parts = crowded.toArrow().columns
+    return np.sort(np.concatenate([starts, np.repeat(_sortable(crowded_ids), parts.to_numpy())]))
+
+
+def _in_parts(texts: DataFrame, crowded: DataFrame, range_rows: int) -> DataFrame:
+    """Every row with its `part` of its id's ranges, which is 0 unless the id is crowded.
+
+    Repeated rows are counted and numbered anew, so they spread too, and a task that is rerun deals them alike.
+    """
+    is_crowded = F.col("id").eqNullSafe(F.col("crowded_id"))
+    counted = texts.join(F.broadcast(crowded), is_crowded).groupBy("id", "text", "parts").count()
+    blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(range_rows))))
+    last = F.least(F.col("first") + range_rows, "count") - 1
+    spread = blocks.repartition(shuffle_partitions(texts.sparkSession), "id", "text", "first")
+    copies = spread.withColumn("copy", F.explode(F.sequence("first", last)))
+    dealt = copies.select("id", "text", F.pmod(F.xxhash64("text", "copy"), "parts").alias("part"))
+    return texts.join(F.broadcast(crowded), is_crowded, "left_anti").withColumn("part", F.lit(0)).union(dealt)
 
 
 def pack(
@@ -152,22 +180,25 @@ def pack(
     with the documents' ids, but are not consecutive. Only a sentence longer than a sequence is cut inside.
 
     A null or empty text is just the end id. Every row is packed, repeated ones too; null ids come first, and rows
-    that share an id are ordered by their tokens. No rows give no rows; other columns are ignored.
+    that share an id follow each other in a repeatable order. No rows give no rows; other columns are ignored.
     """
     texts = ids_and_texts(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
-    range_starts = _range_starts(texts, plan)
+    row_count = texts.count()
+    range_rows = max(plan.documents_per_range, math.ceil(row_count / _MOST_RANGES))
+    crowded = _crowded_ids(texts, range_rows)
+    range_starts = _range_starts(texts, crowded, row_count, range_rows)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = tokenizer_for(shared.value).encode(batch["text"].to_pylist())
         narrow = ids.values.to_numpy().astype(_id_type(shared.value))
         buffers = [None, pa.py_buffer(ids.offsets.to_numpy() * narrow.itemsize), pa.py_buffer(narrow)]
-        id_range = np.searchsorted(range_starts, batch["id"].fill_null(np.iinfo(np.int64).min).to_numpy(), "right")
+        id_range = np.searchsorted(range_starts, _sortable(batch["id"]), "right") - batch["part"].to_numpy()
         packed = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
         return pa.record_batch({"id_range": id_range, "id": batch["id"], "ids": packed})
 
     pieces = map_groups(
-        map_slices(texts, "text", encoded, "id_range long, id long, ids binary"),
+        map_slices(_in_parts(texts, crowded, range_rows), "text", encoded, "id_range long, id long, ids binary"),
         F.col("id_range"),
         lambda documents: _pack_range(documents, shared.value, plan),
         "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
