@@ -5,10 +5,8 @@ import json
 import pytest
 
 from tests.support import sale, write_parquet
-from tillworks import cli
+from tillworks import cli, session
 from tillworks.schemas import EXTRACT, MESSAGE_REPAIRS
-from tillworks.session import shared_folder
-from tillworks.sources import files
 from tillworks.sources.database import absent_database
 
 
@@ -37,12 +35,19 @@ def test_from_generated_data_to_marts_reports_and_live_metrics(run, tmp_path, ca
     assert "|77      |77 " in capsys.readouterr().out
 
 
-def test_a_job_prints_its_reports_whole_and_releases_its_work_folders(spark, run, tmp_path, capsys):
+@pytest.fixture
+def own_shared_folder(tmp_path_factory, monkeypatch):
+    """A shared folder in which no other process works."""
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(session, "shared_folder", lambda spark: str(folder))
+    return folder
+
+
+def test_a_job_prints_its_reports_whole_and_releases_its_work_folders(run, own_shared_folder, tmp_path, capsys):
     lines = (f"S{n},2025-01-06 08:02:00,C1,P1,Cap,Sports,R{n},Online,Cash,{100 - n},1,0,SP1,ST1" for n in range(60))
     (tmp_path / "sales_raw_20250107_030000.csv").write_text("\n".join(lines))
-    before = set(files.list_folder(spark, shared_folder(spark)))
     assert run("load-extract @ @warehouse @output --landed") == 0
-    assert "|R59 " in capsys.readouterr().out and set(files.list_folder(spark, shared_folder(spark))) <= before
+    assert "|R59 " in capsys.readouterr().out and not any(own_shared_folder.iterdir())
 
 
 def test_an_outage_has_its_own_exit_code(spark, run, tmp_path):
