@@ -2,36 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.bits import WORD_BITS, bit_of, word_of
+from tillworks.functions.dates import month_at, month_index
 from tillworks.functions.money import exact_sum, from_cents
 from tillworks.operators.ranking import position
+from tillworks.operators.skew import join_per_key
 from tillworks.sales.marts import measures
 from tillworks.sales.staging import having, with_month_start
+from tillworks.session import shuffle_partitions
 
 CUBE_FILTERS = ("sale_month_start", "category", "region", "channel")
 
+_LABELS = CUBE_FILTERS[1:]
+_CUBE_KEY = ("rollup_level", *CUBE_FILTERS)
+_LEVEL_WHEN_OPEN = dict(zip(CUBE_FILTERS, (8, 4, 2, 1), strict=True))
+
+
+def _unless_open(name: str) -> Column:
+    """A filter's value, or null if the row's `rollup_level` leaves that filter open."""
+    return F.when(F.col("rollup_level").bitwiseAND(_LEVEL_WHEN_OPEN[name]) == 0, F.col(name))
+
+
+def _unique_customers(staged: DataFrame) -> DataFrame:
+    """The exact number of distinct customers in every cube row that has any.
+
+    A customer's months travel as sets of bits, so only the eight choices of labels multiply the shuffled rows. An
+    unknown or open month is the one bit of a null word. The repeated rows are shuffled before they are merged, or a
+    task would hold eight times what it has read. The number of merging tasks is given, because adaptive execution
+    would size them by compressed bytes, about a tenth of the memory that they need.
+    """
+    known = having(staged, "customer_id").withColumn("month", month_index("sale_date"))
+    months = known.groupBy(*_LABELS, "customer_id", word_of("month").alias("word"))
+    buyer = ("rollup_level", *_LABELS, "customer_id")
+    buyers = (
+        months.agg(F.bit_or(bit_of("month")).alias("bits"))
+        .withColumn("rollup_level", F.explode(F.lit(list(range(2 ** len(_LABELS))))))
+        .withColumns({name: _unless_open(name) for name in _LABELS})
+        .repartition(shuffle_partitions(staged.sparkSession), *buyer)
+    )
+    both_ways = buyers.withColumn("any_month", F.explode(F.lit([False, True])))
+    word, bits = (F.when(~F.col("any_month"), F.col(name)) for name in ("word", "bits"))
+    level = F.col("rollup_level") + F.col("any_month").cast("int") * _LEVEL_WHEN_OPEN["sale_month_start"]
+    return (
+        both_ways.groupBy(*buyer, "any_month", word.alias("word"))
+        .agg(F.coalesce(F.bit_or(bits), F.lit(1)).alias("bits"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .filter(F.getbit("bits", "bit") == 1)
+        .groupBy(level.alias("rollup_level"), (F.col("word") * WORD_BITS + F.col("bit")).alias("month"), *_LABELS)
+        .agg(F.count("*").alias("unique_customers"))
+        .withColumn("sale_month_start", month_at("month"))
+        .drop("month")
+    )
+
 
 def dashboard_cube(staged: DataFrame) -> DataFrame:
     """The figures for every combination of set and open filters, with exact counts of distinct customers.
 
     An open filter is null and adds 8, 4, 2 or 1 to `rollup_level`, which tells it from a null in the data. Sales
-    are summed per cell and customer before they are repeated for the sixteen combinations. Customers are told apart
-    as ordinary rows of (cube row, customer), so an account with very many cells is spread over all tasks.
+    are summed per cell before they are repeated for the sixteen combinations. Customers are counted apart, as
+    ordinary rows of (labels, customer), so an account with very many cells is spread over all tasks.
     """
     amounts = ("total_net_revenue_ghs", "total_gross_profit_ghs")
     flags = ("high_value_transactions", "discounted_transactions")
-    cells = with_month_start(staged).groupBy(*CUBE_FILTERS, "customer_id")
+    cells = with_month_start(staged).groupBy(*CUBE_FILTERS)
     cells = cells.agg(*measures("total_transactions", *amounts, *flags))
     in_cents = cells.withColumns({name: (F.col(name) * 100).cast("bigint") for name in amounts})
-    cube = in_cents.cube(*CUBE_FILTERS).agg(
+    totals = in_cents.cube(*CUBE_FILTERS).agg(
         F.grouping_id().cast("int").alias("rollup_level"),
-        F.count_distinct("customer_id").alias("unique_customers"),
         *(F.sum(name).alias(name) for name in ("total_transactions", *flags)),
         *(from_cents(F.sum(name)).alias(name) for name in amounts),
     )
-    return cube.select("rollup_level", *CUBE_FILTERS, "total_transactions", "unique_customers", *amounts, *flags)
+    cube = join_per_key(totals, _unique_customers(staged), _CUBE_KEY, "left").fillna(0, "unique_customers")
+    return cube.select(*_CUBE_KEY, "total_transactions", "unique_customers", *amounts, *flags)
 
 
 def time_of_day_sales(staged: DataFrame) -> DataFrame:

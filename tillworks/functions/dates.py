@@ -57,3 +57,8 @@ def month_start(day: Column | str) -> Column:
 def month_index(day: Column | str) -> Column:
     """A number that rises by one with every calendar month."""
     return F.year(day) * 12 + F.month(day)
+
+
+def month_at(index: str) -> Column:
+    """The first day of the month that has this `month_index`."""
+    return F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), F.col(index) - 1)
